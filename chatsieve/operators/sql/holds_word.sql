@@ -1,0 +1,5 @@
+-- Condition: the text of m holds the word of d, ignoring ASCII case.
+CASE WHEN contains(lower(m.text), lower(d.word))
+     THEN contains(translate(m.text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                   translate(d.word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+     ELSE false END
