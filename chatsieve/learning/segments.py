@@ -57,12 +57,12 @@ def _scaling(raw: DataFrame) -> dict[str, dict[str, float]]:
 
 def _cluster(points: DataFrame, segments: int) -> DataFrame:
     """K-means over distinct, weighted points, in a fixed layout so that the seed decides all."""
+    if points.limit(segments).count() < segments:
+        return points.withColumn("segment", F.lit(0))
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         points.repartition(partitions, *FEATURES).sortWithinPartitions(*FEATURES)
     )
-    if points.isEmpty():
-        return points.withColumn("segment", F.lit(0))
     kmeans = KMeans(k=segments, seed=SEED, maxIter=100, weightCol="weight", predictionCol="segment")
     return materialize(kmeans.fit(vectors).transform(vectors).drop("features"), "points")
 

@@ -5,8 +5,8 @@ SELECT word, banned_at,
        count(*) FILTER (ts < banned_at AND is_use) AS uses_before,
        count(*) FILTER (ts >= banned_at AND is_use) AS uses_after,
        (uses_after / total_after) / (nullif(uses_before, 0) / total_before) AS rate_ratio
-FROM (SELECT word, banned_at, ts, ${holds_word} AS is_use
-      FROM bans d JOIN chat_messages m
-        ON ts >= banned_at - INTERVAL 168 HOUR AND ts < banned_at + INTERVAL 168 HOUR)
+FROM bans
+JOIN chat_messages ON ts >= banned_at - INTERVAL 168 HOUR AND ts < banned_at + INTERVAL 168 HOUR
+LEFT JOIN (SELECT seq, word, true AS is_use FROM ${word_uses}) USING (seq, word)
 GROUP BY word, banned_at
 HAVING total_before > 0 AND total_after > 0

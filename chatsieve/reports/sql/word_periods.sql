@@ -1,3 +1,5 @@
-SELECT *, (SELECT count(*) FROM chat_messages m
-           WHERE ts >= active_from AND coalesce(ts < active_until, true) AND ${holds_word}) AS messages
-FROM ${word_spans} d
+SELECT s.*, count(u.seq) AS messages
+FROM ${word_spans} s
+LEFT JOIN ${word_uses} u
+       ON u.word = s.word AND ts >= active_from AND coalesce(ts < active_until, true)
+GROUP BY ALL

@@ -13,6 +13,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def names() -> list[str]:
+    """The names of all statements, including the fragments that others are built from."""
+    return sorted(_FILES)
+
+
 def statement(name: str) -> str:
     """The complete statement of that name, over views that are named like the stored tables."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

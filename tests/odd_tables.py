@@ -15,13 +15,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from chatsieve import schemas
+from tests import model
 
-NAMES = [None, "", "null", "a", "A", "a ", "b", "c", "a:b", "b:c", "é", "￿", "😀"]
+NAMES = [None, "", "null", "a", "A", "a ", "b", "c", "a:b", "b:c", "é", "\uffff", "😀"]
 NAMES += [f"user{number}" for number in range(14)]
 WORDS = [None, "", "ab", "AB", "ba", "abab", "bca", "b*c", "**", "c*", "a.c", "$1", "x\\Ey", "\\"]
 WORDS += ["für", "FÜR", "😀", "b b", "cabbac", "Bacca", "жабка", "oasis", "a\nb", "x"]
 PIECES = [word for word in WORDS if word]
-PIECES += [*"abcABC *.\t", "  ", "Für", "ЖАБКА", "жабкка", "0a-5​1s", "oasys", "oasi", "cc"]
+PIECES += [*"abcABC *.\t", "  ", "Für", "ЖАБКА", "жабкка", "0a-5\u200b1s", "oasys", "oasi", "cc"]
+PIECES += ["uzuzu", "DRüX", "DRÜX", "vexaq", "🦂"]
 CAMPAIGNS = [f"A long text that is sent  again and again, number {n}" for n in range(3)]
 FLAGS = ["yes"] * 6 + ["no", "YES", "yes ", "", None]
 REASONS = ["spam", "rude", "no", "", None, None, None]
@@ -71,10 +73,6 @@ def _utf8(text: str | None) -> bytes | None:
     return None if text is None else text.encode()
 
 
-def _key(receiver: str | None, sender: str | None) -> str:
-    return ":".join("null" if name is None else name for name in (receiver, sender))
-
-
 class _Inventor:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
@@ -124,8 +122,9 @@ class _Inventor:
         return self.pick(["", " "]).join(self.random.choices(PIECES, k=self.random.randrange(6)))
 
     def block_key(self) -> str | None:
-        odd = self.random.random() < 0.05
-        return self.pick([None, "", "a", ":", "a::b"]) if odd else _key(*reversed(self.pair()))
+        if self.random.random() < 0.05:
+            return self.pick([None, "", "a", ":", "a::b"])
+        return model.block_key(*reversed(self.pair()))
 
     def word_edit(self) -> tuple[str | None, str | None]:
         return self.pick(WORDS), self.pick(FLAGS)
