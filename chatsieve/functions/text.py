@@ -52,36 +52,51 @@ def holds_word(text: Column, word: Column) -> Column:
     return F.regexp_like(text, word_pattern(word))
 
 
+def stars_for(word: Column) -> Column:
+    """What hides a word: one asterisk per UTF-16 unit."""
+    return F.repeat(F.lit(MASK), utf16_length(word))
+
+
 def mask_word(text: Column, word: Column) -> Column:
-    """Replace every match of ``word`` with one asterisk per UTF-16 unit."""
-    return F.regexp_replace(text, word_pattern(word), F.repeat(F.lit(MASK), utf16_length(word)))
+    """Replace every match of ``word`` with asterisks."""
+    return F.regexp_replace(text, word_pattern(word), stars_for(word))
 
 
-def mask_in_turn(text: Column, entries: Column) -> Column:
-    """Mask the ``word`` of each entry of an array, each in the output of the one before.
+def mask_in_turn(text: Column, shortlist: Column) -> Column:
+    """Mask the words of a dictionary's shortlist, each in the output of the one before.
 
     The order matters: ``her`` before ``the`` turns ``there`` into ``t***e``, where a single
     pattern of both words would give ``***re``.
     """
-    return F.aggregate(entries, text, lambda masked, entry: mask_word(masked, entry["word"]))
+
+    def take_turn(masked: Column, entry: Column) -> Column:
+        verbatim = F.replace(masked, entry["needle"], entry["stars"])
+        in_any_case = F.regexp_replace(masked, word_pattern(entry["needle"]), entry["stars"])
+        return F.when(entry["is_verbatim"], verbatim).otherwise(in_any_case)
+
+    return F.aggregate(shortlist, text, take_turn)
 
 
 def measure_turns(
-    text: Column, entries: Column, measure: Callable[[Column, Column], Column], data_type: str
+    text: Column, shortlist: Column, measure: Callable[[Column, Column], Column], data_type: str
 ) -> Column:
-    """Follow ``mask_in_turn`` and note ``measure(text so far, word)`` as each word comes up.
+    """Follow ``mask_in_turn`` and note ``measure(text so far, needle)`` as each word comes up.
 
-    Returns an array of ``(word, value)``, where ``data_type`` is the type of ``value``.
+    Both arguments of ``measure`` have their ASCII letters lower-cased, so it can compare them
+    exactly. Returns an array of ``(word, occurs, value)`` with values of ``data_type``, or null
+    for an empty shortlist.
     """
 
     def take_turn(state: Column, entry: Column) -> Column:
-        word = entry["word"]
-        noted = F.struct(word.alias("word"), measure(state["text"], word).alias("value"))
+        folded, needle = state["text"], entry["needle"]
+        noted = F.struct(entry["word"], entry["occurs"], measure(folded, needle)).cast(turn_type)
         return F.struct(
-            mask_word(state["text"], word).alias("text"),
+            F.replace(folded, needle, entry["stars"]).alias("text"),
             F.array_append(state["turns"], noted).alias("turns"),
         )
 
-    no_turns = F.array().cast(f"array<struct<word: string, value: {data_type}>>")
-    start = F.struct(text.alias("text"), no_turns.alias("turns"))
-    return F.aggregate(entries, start, take_turn, lambda state: state["turns"])
+    turn_type = f"struct<word: string, occurs: boolean, value: {data_type}>"
+    no_turns = F.array().cast(f"array<{turn_type}>")
+    start = F.struct(ascii_lower(text).alias("text"), no_turns.alias("turns"))
+    turns = F.aggregate(shortlist, start, take_turn, lambda state: state["turns"])
+    return F.when(F.size(shortlist) > 0, turns)

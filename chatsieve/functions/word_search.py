@@ -17,46 +17,68 @@ from pyspark.sql.types import ArrayType, StructType
 from chatsieve.functions.text import MASK
 
 
+def shortlist_type(entry_type: StructType) -> ArrayType:
+    """Entries with two findings about the text at hand.
+
+    ``occurs``: the unmasked text holds the word. ``is_verbatim``: every match is known to be
+    spelled exactly like the entry's ``needle``, so a plain replace will do.
+    """
+    fields = StructType(list(entry_type)).add("occurs", "boolean").add("is_verbatim", "boolean")
+    return ArrayType(fields)
+
+
 def word_search(entries: pa.StructArray, entry_type: StructType) -> Callable[[Column], Column]:
-    """Build a column function from a text to the ``entries`` whose non-empty ``word`` it can match.
+    """Build a column function from a text to the ``entries`` that can match it, in their order.
 
-    The entries keep their order. A word that holds an asterisk can also match what another
-    word has masked, so it is listed whenever its longest plain piece occurs beside any word.
+    An entry's ``needle`` is its non-empty word with ASCII letters lower-cased. An asterisk in it
+    can also match what another word has masked, so beside any hit it counts as a wildcard.
     """
-    # Bytes travel as Latin-1 characters, which makes match positions equal to buffer offsets.
-    needles = [w.encode().lower().decode("latin-1") for w in entries.field("word").to_pylist()]
+    needles = entries.field("needle").to_pylist()
+    count, lengths = len(needles), pc.binary_length(entries.field("needle")).to_numpy()
     automaton = ahocorasick.Automaton()
     for index, needle in enumerate(needles):
-        automaton.add_word(needle, (*automaton.get(needle, ()), index))
+        # Bytes are searched as Latin-1 characters, so that positions are byte offsets.
+        key = needle.encode().decode("latin-1")
+        automaton.add_word(key, (*automaton.get(key, ()), index))
     automaton.make_automaton()
-    lengths = np.array([len(needle) for needle in needles])
-    plain_pieces = {
-        index: max(needle.split(MASK), key=len).encode("latin-1").decode()
+    wildcards = {
+        index: "(?s)" + "".join(".?" if sign == MASK else rf"\x{{{ord(sign):x}}}" for sign in needle)
         for index, needle in enumerate(needles)
         if MASK in needle
     }
-    count = len(entries)
+    result_type = shortlist_type(entry_type)
 
-    @F.arrow_udf(ArrayType(entry_type))
+    @F.arrow_udf(result_type)
     def find_words(texts: pa.Array) -> pa.Array:
-        folded = pc.ascii_lower(texts.fill_null(""))
-        starts = np.append(0, np.cumsum(pc.binary_length(folded).to_numpy()))
-        joined = str(folded.buffers()[2] or b"", "latin-1")[: starts[-1]]
-        matches = ((end, index) for end, indexes in automaton.iter(joined) for index in indexes)
-        ends, found = np.fromiter(matches, dtype=(np.int64, 2)).T
-        rows = np.searchsorted(starts, ends, side="right") - 1
-        inside_one_text = ends - lengths[found] + 1 >= starts[rows]
-        rows, found = rows[inside_one_text], found[inside_one_text]
-
-        pairs = [rows * count + found]
-        hit_rows = np.unique(rows)
-        hit_texts = folded.take(hit_rows)
-        for index, piece in plain_pieces.items():
-            has_piece = pc.match_substring(hit_texts, piece).to_numpy(zero_copy_only=False)
-            pairs.append(hit_rows[has_piece] * count + index)
-
-        rows, found = np.divmod(np.unique(np.concatenate(pairs)), count)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, entries.take(found))
+        texts = texts.fill_null("")
+        bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        batch = pa.LargeListArray.from_arrays([0, len(texts)], texts)
+        joined = pc.binary_join(batch, pa.scalar("", texts.type))[0].as_buffer().to_pybytes()
+        folded = joined.lower()
+
+        matches = automaton.iter(folded.decode("latin-1"))
+        hits = ((last + 1, index) for last, indexes in matches for index in indexes)
+        ends, found = np.fromiter(hits, dtype=(np.int64, 2)).T
+        starts, rows = ends - lengths[found], np.searchsorted(bounds, ends) - 1
+        capitals = np.flatnonzero(np.frombuffer(joined, np.uint8) != np.frombuffer(folded, np.uint8))
+        has_capital = np.searchsorted(capitals, starts) < np.searchsorted(capitals, ends)
+        inside_one_text = starts >= bounds[rows]
+
+        # A text and an entry are packed into one number, which sorts by text and then by entry.
+        occurring = (rows * count + found)[inside_one_text]
+        inexact = [occurring[has_capital[inside_one_text]]]
+        hit_rows = np.unique(rows[inside_one_text])
+        hit_texts = pc.ascii_lower(texts.take(hit_rows))
+        for index, pattern in wildcards.items():
+            fits = pc.match_substring_regex(hit_texts, pattern).to_numpy(zero_copy_only=False)
+            inexact.append(hit_rows[fits] * count + index)
+
+        listed = np.unique(np.concatenate([occurring, *inexact]))
+        findings = [np.isin(listed, occurring), ~np.isin(listed, np.concatenate(inexact))]
+        shortlisted = pa.StructArray.from_arrays(
+            [*entries.take(listed % count).flatten(), *findings], result_type.elementType.names
+        )
+        offsets = np.searchsorted(listed // count, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, shortlisted)
 
     return find_words

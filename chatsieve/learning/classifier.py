@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.operators.ordered import SlicedOrder, with_preceding
 from chatsieve.sources.files import Location
+from chatsieve.sources.workspace import discard, materialize
 
 # Partial sums reach the optimizer in any order. Scores are cut to a precision far above that noise.
 SCORE_DECIMALS = 6
@@ -48,7 +49,10 @@ def fit_and_save(
     blanks = spark.range(2, numPartitions=1).select((F.col("id") == 1).alias("label"))
     padded = examples.unionByName(blanks, allowMissingColumns=True).fillna(0)
     training = padded.withColumn("label", F.col("label").cast("double"))
-    Pipeline(stages=[*features, regression]).fit(training).save((folder / "model").path)
+    vectors = PipelineModel(features).transform(training.hint("rebalance"))
+    prepared = materialize(vectors.select("features", "label"), "examples")
+    PipelineModel([*features, regression.fit(prepared)]).save((folder / "model").path)
+    discard(prepared)
 
 
 def score_with_saved(rows: DataFrame, folder: Location, name: str) -> DataFrame:

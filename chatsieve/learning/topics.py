@@ -16,6 +16,8 @@ SEED = 7
 ITERATIONS = 20
 # Online training looks at about this many texts per iteration; all texts are then assigned.
 TEXTS_PER_ITERATION = 100_000
+# A term is this much more common in blocked messages than in all, and short enough to show.
+MIN_LIFT = 1.5
 MAX_TERM_LENGTH = 40
 
 
@@ -59,25 +61,23 @@ def blocked_message_topics(
 
 
 def _telling_tokens(blocked: DataFrame, messages: DataFrame, limit: int) -> list[str]:
-    """At most ``limit`` tokens, those that blocked messages hold most in excess of chance."""
-    token = F.explode(F.array_distinct("tokens")).alias("token")
-    uses = blocked.select(token, F.lit(True).alias("is_blocked")).unionByName(
-        messages.select(letter_tokens("text").alias("tokens")).select(
-            token, F.lit(False).alias("is_blocked")
-        )
+    """At most ``limit`` tokens, those that blocked messages use most in excess of chance."""
+    uses = blocked.select(F.explode("tokens"), F.lit(True)).union(
+        messages.select(F.explode(letter_tokens("text")), F.lit(False))
     )
-    blocked_share = blocked.count() / max(messages.count(), 1)
-    seen, expected = F.col("seen"), F.col("overall") * blocked_share
-    telling = (
-        uses.where(F.length("token") <= MAX_TERM_LENGTH)
+    is_blocked, seen = F.col("is_blocked"), F.col("seen")
+    counts = materialize(
+        uses.toDF("token", "is_blocked")
+        .where(F.length("token") <= MAX_TERM_LENGTH)
         .groupBy("token")
-        .agg(
-            F.count_if("is_blocked").alias("seen"), F.count_if(~F.col("is_blocked")).alias("overall")
-        )
-        .where((seen >= 2) & (seen >= expected + F.sqrt(expected * (1 - blocked_share))))
-        .orderBy((seen - expected).desc(), "token")
+        .agg(F.count_if(is_blocked).alias("seen"), F.count_if(~is_blocked).alias("overall")),
+        "tokens",
     )
-    return [row.token for row in telling.select("token").take(limit)]
+    blocked_share = counts.agg(F.try_divide(F.sum(seen), F.sum("overall"))).first()[0]
+    expected = F.col("overall") * blocked_share
+    telling = counts.where((seen >= 2) & (seen >= MIN_LIFT * expected))
+    ranked = telling.orderBy((seen - expected).desc(), "token")
+    return [row.token for row in ranked.select("token").take(limit)]
 
 
 def _fit(counter: CountVectorizerModel, blocked: DataFrame, topics: int) -> LDAModel:

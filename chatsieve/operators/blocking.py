@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.keys import block_key, names_two_accounts
 from chatsieve.operators import changelog
-from chatsieve.operators.spans import join_spans, time_grids
+from chatsieve.operators.history import History
 
 
 def current_blocks(block_log: DataFrame) -> DataFrame:
@@ -20,14 +20,14 @@ def current_blocks(block_log: DataFrame) -> DataFrame:
     return changelog.current_table(block_log, "block_key", "reason")
 
 
-def block_switches(block_log: DataFrame) -> DataFrame:
-    """The instants ``ts`` at which a key becomes blocked (``turns_on``) or free again."""
-    return changelog.switches(block_log, "block_key", "reason", F.col("reason").isNotNull())
+def block_history(block_log: DataFrame) -> History:
+    """The past states of the block table."""
+    return History(block_log, "block_key", "reason")
 
 
-def block_spans(block_log: DataFrame) -> DataFrame:
-    """Each key's unbroken blocked spans, with the reason that held when the span began."""
-    return changelog.periods(block_log, "block_key", "reason", F.col("reason").isNotNull())
+def is_block() -> Column:
+    """Whether the column ``reason`` blocks its key."""
+    return F.col("reason").isNotNull()
 
 
 def blocking_pairs(blocks: DataFrame) -> DataFrame:
@@ -71,11 +71,13 @@ def drop_blocked_as_of(messages: DataFrame, block_log: DataFrame, at: str = "ts"
 
 
 def _join_block_history(messages: DataFrame, block_log: DataFrame, at: str, how: str) -> DataFrame:
-    in_force = (
-        changelog.versions(block_log, "block_key", "reason")
-        .where(F.col("reason").isNotNull())
-        .withColumnsRenamed({"block_key": "_key", "reason": "block_reason"})
+    history = block_history(block_log)
+    in_force = history.versions().where(is_block())
+    joined = history.cells.join(
+        messages.withColumn("_key", block_key()),
+        in_force.withColumnsRenamed({"block_key": "_key", "reason": "block_reason"}),
+        "_key",
+        at,
+        how,
     )
-    keyed = messages.withColumn("_key", block_key())
-    joined = join_spans(keyed, in_force, time_grids(block_log, "block_key"), "_key", at, how)
     return joined.drop("_key", "valid_from", "valid_until")

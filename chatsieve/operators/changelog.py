@@ -1,8 +1,7 @@
-"""From a log of keyed updates to the table it stands for, now or at any past time.
+"""From a log of keyed updates to the table it stands for.
 
 A changelog has the columns ``seq``, ``ts``, a key and a value. A key's highest ``seq`` wins, a
-null value deletes the key, and a row without a key is skipped. The state at time ``t`` follows
-from the rows with ``ts <= t`` by the same rule, even where ``ts`` and ``seq`` disagree in order.
+null value deletes the key, and a row without a key is skipped.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import utf8_text
-from chatsieve.operators.ordered import SlicedOrder, with_preceding
 
 
 def decode_changelog(records: DataFrame) -> DataFrame:
@@ -52,52 +50,3 @@ def latest_by_key(log: DataFrame, key: str, value: str) -> DataFrame:
 def current_table(log: DataFrame, key: str, value: str) -> DataFrame:
     """The entries that exist after the whole log."""
     return latest_by_key(log, key, value).where(F.col(value).isNotNull())
-
-
-def versions(log: DataFrame, key: str, value: str) -> DataFrame:
-    """Each value that a key ever had, with ``valid_from`` and an exclusive ``valid_until``.
-
-    A row holds from its own time until the earliest time of any later row in the log. The last
-    version has a null ``valid_until``.
-    """
-    rows = _last_per_instant(log, key, value)
-    later = SlicedOrder.by_seq().reversed()
-    return (
-        with_preceding(rows, "valid_until", F.min, F.col("ts"), [key], later)
-        .where(F.col("valid_until").isNull() | (F.col("ts") < F.col("valid_until")))
-        .select(key, value, F.col("ts").alias("valid_from"), "valid_until")
-    )
-
-
-def switches(log: DataFrame, key: str, value: str, is_on: Column) -> DataFrame:
-    """The instants ``ts`` at which ``is_on`` starts or ceases to hold for a key.
-
-    ``turns_on`` tells which. Every key starts off, so the two kinds alternate.
-    """
-    rows = _last_per_instant(log, key, value).withColumn("turns_on", is_on.eqNullSafe(True))
-    state = F.struct("seq", "turns_on")
-    rows = with_preceding(rows, "before", F.max, state, [key], SlicedOrder.by_time("ts"))
-    takes_effect = F.col("before").isNull() | (F.col("seq") > F.col("before.seq"))
-    differs = F.col("turns_on") != F.col("before.turns_on").eqNullSafe(True)
-    return rows.where(takes_effect & differs).select(key, value, "ts", "turns_on")
-
-
-def periods(log: DataFrame, key: str, value: str, is_on: Column) -> DataFrame:
-    """The maximal spans in which ``is_on`` holds for a key, with the value that opened each."""
-    changes = switches(log, key, value, is_on)
-    later = SlicedOrder.by_time("ts").reversed()
-    return (
-        with_preceding(changes, "valid_until", F.min, F.col("ts"), [key], later)
-        .where("turns_on")
-        .select(key, value, F.col("ts").alias("valid_from"), "valid_until")
-    )
-
-
-def _last_per_instant(log: DataFrame, key: str, value: str) -> DataFrame:
-    """Drop repeated rows and updates that another one replaces at the same instant."""
-    return (
-        log.where(F.col(key).isNotNull())
-        .groupBy(key, "ts")
-        .agg(F.max(F.struct("seq", value)).alias("winner"))
-        .select(key, "ts", "winner.*")
-    )

@@ -15,11 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.keys import digest
-from chatsieve.functions.text import MASK, ascii_lower, holds_word, mask_in_turn, measure_turns
-from chatsieve.functions.word_search import word_search
+from chatsieve.functions.text import (
+    MASK,
+    ascii_lower,
+    holds_word,
+    mask_in_turn,
+    measure_turns,
+    stars_for,
+)
+from chatsieve.functions.word_search import shortlist_type, word_search
 from chatsieve.operators import changelog
+from chatsieve.operators.history import History
 from chatsieve.operators.ordered import SlicedOrder, with_position
-from chatsieve.operators.spans import join_spans, time_grids
+from chatsieve.operators.spans import TimeCells
 from chatsieve.sources.workspace import materialize
 
 # The only flag that forbids a word; "YES" and "yes " do not.
@@ -56,9 +64,9 @@ def current_words(word_log: DataFrame) -> DataFrame:
     )
 
 
-def word_spans(word_log: DataFrame) -> DataFrame:
-    """The unbroken spans ``word, valid_from, valid_until`` in which each word was forbidden."""
-    return changelog.periods(word_log, "word", "flag", is_active()).drop("flag")
+def word_history(word_log: DataFrame) -> History:
+    """The past states of the word table."""
+    return History(word_log, "word", "flag")
 
 
 class Dictionary:
@@ -76,7 +84,15 @@ class Dictionary:
         self, entries: DataFrame, at: str | None = None, max_shipped: int = MAX_SHIPPED_ENTRIES
     ) -> None:
         self._at = at
-        self._entries = entries.where(F.col("word") != "")
+        self._own_columns = entries.columns
+        word = F.col("word")
+        # The word comes first, so that entries sort in masking order.
+        self._entries = entries.where(word != "").select(
+            word,
+            ascii_lower(word).alias("needle"),
+            stars_for(word).alias("stars"),
+            *entries.drop("word").columns,
+        )
         self._search = _shipped_search(self._entries, max_shipped)
         if not self.is_shipped:
             self._entries = materialize(self._entries, "dictionary")
@@ -91,7 +107,7 @@ class Dictionary:
         cls, word_log: DataFrame, at: str = "ts", max_shipped: int = MAX_SHIPPED_ENTRIES
     ) -> Dictionary:
         """For each text, the words that were forbidden at its time ``at``."""
-        forbidden = changelog.versions(word_log, "word", "flag").where(is_active())
+        forbidden = word_history(word_log).versions().where(is_active())
         return cls(forbidden.drop("flag"), at, max_shipped)
 
     @property
@@ -108,17 +124,19 @@ class Dictionary:
 
         The first word that occurs in a text always changes it, unless it is all asterisks.
         """
-        text = F.col(column)
         changes = F.exists(
-            "shortlist",
-            lambda entry: (F.btrim(entry["word"], F.lit(MASK)) != "") & _occurs(text, entry),
+            "shortlist", lambda entry: entry["occurs"] & (entry["word"] != entry["stars"])
         )
         return self.shortlist(frame, column).withColumn(into, changes).drop("shortlist")
 
     def occurrences(self, frame: DataFrame, column: str = "text") -> DataFrame:
         """One row, with the entry's columns added, per entry that the unmasked text holds."""
-        held = F.filter("shortlist", lambda entry: _occurs(F.col(column), entry))
-        return self.shortlist(frame, column).select(*frame.columns, F.inline(held))
+        held = F.explode(F.filter("shortlist", lambda entry: entry["occurs"]))
+        return (
+            self.shortlist(frame, column)
+            .withColumn("_entry", held)
+            .select(*frame.columns, *(f"_entry.{name}" for name in self._own_columns))
+        )
 
     def turns(
         self,
@@ -127,7 +145,7 @@ class Dictionary:
         data_type: str,
         column: str = "text",
     ) -> DataFrame:
-        """One row per shortlisted ``word``, with ``value = measure(text at its turn, word)``."""
+        """One row per shortlisted word, with the ``word, occurs, value`` of ``measure_turns``."""
         noted = measure_turns(F.col(column), F.col("shortlist"), measure, data_type)
         return self.shortlist(frame, column).select(*frame.columns, F.inline(noted))
 
@@ -150,42 +168,37 @@ class Dictionary:
         entries = self._entries
         rows = frame.withColumn("_text", digest(column))
         texts = rows.select("_text", ascii_lower(column).alias("folded")).distinct()
-        pairs = _anchored_words(texts, entries.select("word").distinct())
+        pairs = _anchored_words(texts, entries.select("word", "needle").distinct())
         if self._at is None:
             keys = ["_text"]
             found = pairs.join(entries, "word")
         else:
             keys = ["_text", self._at]
             uses = rows.select(*keys).distinct().join(pairs, "_text")
-            grids = time_grids(entries, "word", "valid_from")
-            found = join_spans(uses, entries, grids, "word", self._at)
-        in_order = F.sort_array(F.collect_list(F.struct(*_entry_columns(entries))))
+            found = TimeCells(entries, "word", "valid_from").join(uses, entries, "word", self._at)
+        in_order = F.sort_array(F.collect_list(F.struct(*entries.columns)))
         shortlists = found.groupBy(*keys).agg(in_order.alias("shortlist"))
-        return rows.join(shortlists, keys, "left").select(
-            *frame.columns, F.coalesce("shortlist", F.array()).alias("shortlist")
-        )
 
+        def with_findings(entry: Column) -> Column:
+            occurs = holds_word(F.col(column), entry["word"])
+            return entry.withField("occurs", occurs).withField("is_verbatim", F.lit(False))
 
-def _entry_columns(entries: DataFrame) -> list[str]:
-    """The word comes first, so that entries sort in masking order."""
-    return ["word", *(name for name in entries.columns if name != "word")]
-
-
-def _occurs(text: Column, entry: Column) -> Column:
-    """Only a word with an asterisk can be shortlisted without occurring."""
-    return ~entry["word"].contains(MASK) | holds_word(text, entry["word"])
+        shortlist = F.transform(F.coalesce("shortlist", F.array()), with_findings)
+        return rows.join(shortlists, keys, "left").select(
+            *frame.columns, shortlist.alias("shortlist")
+        )
 
 
 def _shipped_search(entries: DataFrame, max_entries: int) -> Callable[[Column], Column] | None:
     """Fetch the entries and build their search, or return ``None`` if they are too large."""
     fits = F.octet_length("word") <= MAX_SHIPPED_WORD_BYTES
-    bounded = entries.select(F.when(fits, F.struct(*_entry_columns(entries))).alias("entry"))
+    bounded = entries.select(F.when(fits, F.struct(*entries.columns)).alias("entry"))
     entry_type = bounded.schema["entry"].dataType
     fetched = bounded.limit(max_entries + 1).toArrow()["entry"].combine_chunks()
     if len(fetched) > max_entries or fetched.null_count or fetched.nbytes > MAX_SHIPPED_BYTES:
         return None
     if len(fetched) == 0:
-        return lambda _: F.array().cast(f"array<{entry_type.simpleString()}>")
+        return lambda _: F.array().cast(shortlist_type(entry_type))
     return word_search(fetched.take(pc.sort_indices(fetched.field("word"))), entry_type)
 
 
@@ -194,7 +207,7 @@ def _anchored_words(texts: DataFrame, words: DataFrame) -> DataFrame:
 
     Every text offers a digest of each of its substrings that is as long as some piece.
     """
-    pieces = F.split(ascii_lower("word"), rf"\{MASK}")
+    pieces = F.split("needle", rf"\{MASK}")
     by_length = F.transform(pieces, lambda piece: F.struct(F.length(piece), piece.alias("piece")))
     piece = F.array_max(by_length)["piece"]
     anchors = words.select("word", F.length(piece).alias("length"), digest(piece).alias("anchor"))

@@ -1,16 +1,24 @@
 """Graph algorithms over a table of edges ``src, dst``.
 
-Every step is a join followed by an aggregate with a map-side combine; no task ever gathers the
-neighbours of a node, and a hub's side of a join is split by adaptive execution. State goes to a
-scratch table between steps, so a lost executor costs one step at most.
+Every step is a join followed by an aggregate with a map-side combine, so no task ever gathers the
+neighbours of a node. State goes to a scratch table between steps, which keeps plans short and
+limits what a lost executor costs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chatsieve.sources.workspace import materialize
+from chatsieve.sources.workspace import cached, discard, materialize
+
+# A hub's outgoing edges are split into shards of about this many.
+EDGES_PER_SHARD = 50_000
+# Steps that need no decision in between run as one plan.
+STEPS_PER_PLAN = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -27,6 +35,11 @@ def undirected(edges: DataFrame) -> DataFrame:
     )
 
 
+def degrees(edges: DataFrame, end: str = "src") -> DataFrame:
+    """``node`` and ``degree``: how many edges have that node at the given end."""
+    return edges.groupBy(F.col(end).alias("node")).agg(F.count("*").alias("degree"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and the least node of its ``component``, for every node that has a neighbour.
 
@@ -35,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(undirected(edges).distinct(), "links")
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        previous, links = links, materialize(_small_star(_large_star(links)), "links")
+        discard(previous)
     members = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(roots)
@@ -47,33 +61,29 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``edges`` must be distinct and lead between ``nodes``. A node without outgoing edges hands its
     score to all nodes, so the scores always add up to 1.
     """
-    edges = materialize(edges, "links")
-    out_links = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("out_links"))
-    state, totals = _save_rank_state(
-        nodes.join(out_links, "node", "left").withColumn("inflow", F.lit(0.0))
-    )
-    node_count = max(totals["nodes"], 1)
-
-    def score() -> Column:
-        """What did not arrive over an edge is shared equally."""
-        return F.col("inflow") + (1.0 - (totals["inflow"] or 0.0)) / node_count
-
-    for _ in range(iterations):
-        shares = state.where(F.col("out_links").isNotNull()).select(
-            F.col("node").alias("src"), (damping * score() / F.col("out_links")).alias("inflow")
-        )
-        handed = edges.join(shares, "src").select(F.col("dst").alias("node"), "inflow")
-        state, totals = _save_rank_state(
-            state.withColumn("inflow", F.lit(0.0))
-            .unionByName(handed, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("out_links").alias("out_links"), F.sum("inflow").alias("inflow"))
-        )
 
-    in_links = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("in_links"))
-    return state.join(in_links, "node", "left").select(
-        "node", score().alias("score"), F.coalesce("in_links", F.lit(0)).alias("in_links")
-    )
+    def save(state: DataFrame) -> tuple[DataFrame, Column]:
+        """A score is what flowed in over edges plus an equal share of all the rest."""
+        saved, (count, inflow) = _save_observed(state, F.count("*"), F.sum("inflow"))
+        return saved, F.col("inflow") + ((1.0 - inflow) / count if count else 0.0)
+
+    no_inflow = F.lit(0.0).alias("inflow")
+    state, score = save(nodes.join(degrees(edges), "node", "left").select("*", no_inflow))
+    with _sender(edges) as send:
+        for _ in range(iterations):
+            handed = send(state.withColumn("inflow", damping * score / F.col("degree")))
+            previous = state
+            state, score = save(
+                state.select("node", "degree", no_inflow)
+                .unionByName(handed, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.max("degree").alias("degree"), F.sum("inflow").alias("inflow"))
+            )
+            discard(previous)
+
+    in_links = degrees(edges, "dst").withColumnRenamed("degree", "in_links")
+    scores = state.select("node", score.alias("score"))
+    return scores.join(in_links, "node", "left").fillna(0, "in_links")
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -82,20 +92,22 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` must hold both directions. A neighbour of one layer of the search then lies in that
     layer, the one before or the next, so no step has to look at everything visited so far.
     """
-    edges = materialize(edges, "links")
+    edges, hops = materialize(edges, "links"), 0
     layer, size = _save_counted(
-        sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+        sources.select("node", F.lit(hops).alias("hops"), F.col("node").alias("source"))
     )
     reached = recent = layer
     while size:
-        neighbours = (
-            edges.join(layer.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+        hops += 1
+        offers = edges.join(layer, F.col("src") == F.col("node")).select("dst", F.lit(hops), "source")
+        following, size = _save_counted(
+            recent.union(offers)
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+            .where(F.col("hops") == hops)
         )
-        following, size = _save_counted(neighbours.join(recent, "node", "left_anti"))
-        reached, recent = reached.unionByName(following), layer.unionByName(following)
-        layer = following
+        reached, recent, layer = reached.union(following), layer.union(following), following
+    discard(edges)
     return reached
 
 
@@ -104,13 +116,15 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
 
     ``edges`` must be distinct and hold both directions.
     """
-    edges, size = _save_counted(edges)
-    previous = None
-    while size not in (0, previous):
-        strong = edges.groupBy("src").count().where(F.col("count") >= k).select("src")
-        kept = edges.join(strong, "src", "left_semi").join(strong.toDF("dst"), "dst", "left_semi")
-        previous = size
-        edges, size = _save_counted(kept)
+    edges = materialize(edges, "links")
+    while not degrees(edges).where(F.col("degree") < k).isEmpty():
+        supported = edges
+        for _ in range(STEPS_PER_PLAN):
+            strong = degrees(supported).where(F.col("degree") >= k).select("node")
+            supported = edges.join(strong.toDF("dst"), "dst", "left_semi")
+        previous = edges
+        edges = materialize(supported.join(strong.toDF("src"), "src", "left_semi"), "links")
+        discard(previous)
     return edges
 
 
@@ -120,14 +134,47 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     Every node starts with its own name and then takes the most frequent label among itself and
     its neighbours, the least on a tie. ``edges`` must be distinct and hold both directions.
     """
-    edges = materialize(edges, "links")
-    labels = edges.select("src", F.col("src").alias("label")).distinct()
-    for _ in range(iterations):
-        heard = edges.join(labels, "src").select(F.col("dst").alias("src"), "label")
-        votes = heard.unionByName(labels).groupBy("src", "label").count()
-        winner = F.min(F.struct(-F.col("count"), "label"))["label"]
-        labels = materialize(votes.groupBy("src").agg(winner.alias("label")), "labels")
-    return labels.withColumnRenamed("src", "node")
+    own_votes = edges.select(*_edge(F.col("src"), F.col("src"))).distinct()
+    edges = materialize(edges.unionByName(own_votes), "links")
+    labels = saved = materialize(degrees(edges).withColumn("label", F.col("node")), "labels")
+    winner = F.min(F.struct(-F.col("count"), "label"))["label"]
+    with _sender(edges) as send:
+        for step in range(1, iterations + 1):
+            votes = send(labels).groupBy("node", "label").count()
+            labels = votes.groupBy("node").agg(F.sum("count").alias("degree"), winner.alias("label"))
+            if step % STEPS_PER_PLAN == 0 or step == iterations:
+                labels = materialize(labels, "labels")
+                discard(saved)
+                saved = labels
+    discard(edges)
+    return labels.drop("degree")
+
+
+@contextmanager
+def _sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that copies rows with a ``node`` and its ``degree`` to each node it leads to.
+
+    The edges are partitioned once and stay in place, so a step shuffles only the values. The edges
+    of a hub are dealt into shards, each of which gets its own copy of the hub's value.
+    """
+    shards = F.ceil(F.col("degree") / EDGES_PER_SHARD)
+    hubs = degrees(edges).where(shards > 1).select(F.col("node").alias("src"), shards.alias("shards"))
+    shard = F.pmod(F.xxhash64("dst"), F.coalesce("shards", F.lit(1))).alias("shard")
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
+        edges.join(hubs, "src", "left")
+        .select(F.col("src").alias("node"), shard, "dst")
+        .repartition(partitions, "node", "shard")
+        .sortWithinPartitions("node", "shard")
+    )
+
+    def send(values: DataFrame) -> DataFrame:
+        copies = values.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        arrived = placed.join(copies, ["node", "shard"]).drop("node", "shard", "degree")
+        return arrived.withColumnRenamed("dst", "node")
+
+    with cached(placed):
+        yield send
 
 
 def _edge(src: Column, dst: Column) -> tuple[Column, Column]:
@@ -160,15 +207,13 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _save_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    saved, totals = _save_observed(frame, F.count("*").alias("rows"))
-    return saved, totals["rows"]
-
-
-def _save_rank_state(state: DataFrame) -> tuple[DataFrame, dict]:
-    return _save_observed(state, F.count("*").alias("nodes"), F.sum("inflow").alias("inflow"))
+    saved, (count,) = _save_observed(frame, F.count("*"))
+    return saved, count
 
 
-def _save_observed(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+def _save_observed(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """Save ``frame`` and compute ``aggregates`` over it in the same pass."""
-    observation = Observation()
-    return materialize(frame.observe(observation, *aggregates), "graph"), observation.get
+    named = {f"total_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    totals = Observation()
+    observed = frame.observe(totals, *(column.alias(name) for name, column in named.items()))
+    return materialize(observed, "graph"), [totals.get[name] for name in named]

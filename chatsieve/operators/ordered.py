@@ -45,6 +45,7 @@ def with_preceding(
     keys: Sequence[str],
     order: SlicedOrder,
     *,
+    only: Column | bool = True,
     keep_ranges: bool = False,
 ) -> DataFrame:
     """Add ``name``: ``F.min``, ``F.max`` or ``F.sum`` of ``value`` over the key's earlier rows.
@@ -53,15 +54,20 @@ def with_preceding(
     window would sort each key in one task. Here every slice is sorted on its own, behind one seed
     row that carries the aggregate of all slices before it.
 
-    With ``keep_ranges`` the output is also sorted across tasks, ready to be written in order.
+    ``only`` is a condition on the keys that limits the slicing to those that need it. With
+    ``keep_ranges`` the output is also sorted across tasks, ready to be written in order.
     """
     direction = F.desc if order.descending else F.asc
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    rows = frame.withColumns({"_slice": order.slice, "_value": value, "_is_seed": F.lit(False)})
+    is_sliced = F.lit(only)
+    rows = frame.withColumns(
+        {"_slice": F.when(is_sliced, order.slice), "_value": value, "_is_seed": F.lit(False)}
+    )
 
     earlier_slices = earlier.partitionBy(*keys).orderBy(direction("_slice"))
     seeds = (
-        rows.groupBy(*keys, "_slice")
+        rows.where(is_sliced)
+        .groupBy(*keys, "_slice")
         .agg(aggregate("_value").alias("_total"))
         .select(*keys, "_slice", aggregate("_total").over(earlier_slices).alias("_value"))
         .where(F.col("_value").isNotNull())

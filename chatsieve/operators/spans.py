@@ -1,80 +1,109 @@
 """Join each row to the span of its key that covers the row's time.
 
 A join on the key alone would compare every message of a pair with every span of that pair, which
-is quadratic for a busy pair that is blocked and unblocked all the time. Such keys get a grid of
-time cells, sized to hold a few spans each, and the cell becomes part of the join key. That also
-spreads their rows over many tasks. All other keys have a single cell.
+is quadratic for a busy pair that is blocked and unblocked all the time. The time of such a key is
+cut into cells that hold a few changes each, and the cell becomes part of the join key. That also
+spreads the key's rows over many tasks.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import micros_between
 
+# A key or cell with more changes than this is cut up, into cells meant to hold far fewer.
+CROWDED = 256
 CHANGES_PER_CELL = 8
-MAX_CELLS_PER_KEY = 1 << 22
-MAX_GRIDS = 500_000
+MAX_CELLS_PER_CUT = 1 << 20
+# Bounds what is fetched and broadcast per level, at four numbers a cut. Beyond it the least
+# crowded cells stay whole, which costs comparisons and changes no result.
+MAX_CUTS = 200_000
 
+_CUT = "_cell BIGINT, _changes BIGINT, _first TIMESTAMP_NTZ, _last TIMESTAMP_NTZ"
 
-def time_grids(log: DataFrame, key: str, at: str = "ts") -> DataFrame:
-    """The cell layout of the keys that change most often in ``log``.
 
-    It has at most ``MAX_GRIDS`` rows of four numbers, so it is safe to broadcast. A key without a
-    grid is joined just as exactly, only with more comparisons.
+class TimeCells:
+    """A division of each key's time, fitted to the changes at ``at`` in ``log``.
+
+    A crowded key is cut into equal cells. Where its changes come in a burst, the cells that are
+    still crowded are cut again, so the work per row is bounded however the times are spread.
     """
-    cells = F.least(F.floor(F.col("changes") / CHANGES_PER_CELL), F.lit(MAX_CELLS_PER_KEY))
-    return (
-        log.groupBy(F.xxhash64(key).alias("_grid"))
-        .agg(F.count("*").alias("changes"), F.min(at).alias("first"), F.max(at).alias("last"))
-        .where(cells > 1)
-        .orderBy(F.desc("changes"), "_grid")
-        .limit(MAX_GRIDS)
-        .select(
-            "_grid",
-            F.col("first").alias("_origin"),
-            (F.floor(micros_between(F.col("first"), F.col("last")) / cells) + 1).alias("_width"),
-            (cells - 1).alias("_last_cell"),
-        )
-    )
 
+    def __init__(self, log: DataFrame, key: str, at: str = "ts") -> None:
+        self._levels: list[DataFrame] = []
+        changes = log.select(F.xxhash64(key).alias("_cell"), F.col(at).alias("_time"))
+        self._crowded_keys = crowded = _crowded_cells(changes)
+        while (cuts := crowded.filter(pc.field("_first") < pc.field("_last"))).num_rows:
+            level = F.broadcast(log.sparkSession.createDataFrame(cuts, _CUT))
+            self._levels.append(level)
+            inner_cell = F.xxhash64("_cell", _place(F.col("_time"))).alias("_cell")
+            changes = changes.join(level, "_cell").select(inner_cell, "_time")
+            crowded = _crowded_cells(changes)
 
-def join_spans(
-    rows: DataFrame,
-    spans: DataFrame,
-    grids: DataFrame,
-    key: str,
-    at: str = "ts",
-    how: str = "inner",
-) -> DataFrame:
-    """Join on ``key`` and ``valid_from <= at < valid_until``, where a null bound is open.
+    def is_busy(self, key: str, min_changes: int, max_keys: int) -> Column:
+        """Whether ``key`` is among the ``max_keys`` busiest with at least ``min_changes``."""
+        busiest = self._crowded_keys.filter(pc.field("_changes") >= min_changes)[:max_keys]
+        return F.xxhash64(key).isin(busiest["_cell"].to_pylist())
 
-    The spans of a key must not overlap. ``grids`` comes from ``time_grids`` and affects only the
-    speed. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    start, end, time = F.col("valid_from"), F.col("valid_until"), F.col(at)
-    last_cell = F.when(end.isNull(), F.coalesce("_last_cell", F.lit(0))).otherwise(_cell(end))
-    span_cells = (
-        _with_grid(spans, grids, key)
-        .select(*spans.columns, F.explode(F.sequence(_cell(start), last_cell)).alias("_span_cell"))
-        .withColumnRenamed(key, "_span_key")
-    )
-    row_cells = _with_grid(rows, grids, key).select(*rows.columns, _cell(time).alias("_cell"))
-    covers = (
-        (F.col(key) == F.col("_span_key"))
-        & (F.col("_cell") == F.col("_span_cell"))
-        & (start.isNull() | (start <= time))
-        & (end.isNull() | (time < end))
+    def join(
+        self, rows: DataFrame, spans: DataFrame, key: str, at: str = "ts", how: str = "inner"
+    ) -> DataFrame:
+        """Join on ``key`` and ``valid_from <= at < valid_until``, where a null bound is open.
+
+        The spans of a key must not overlap. ``how`` is ``inner``, ``left``, ``left_semi`` or
+        ``left_anti``.
+        """
+        start, end, time = F.col("valid_from"), F.col("valid_until"), F.col(at)
+        rows = rows.withColumn("_cell", F.xxhash64(key))
+        spans = spans.withColumn("_cell", F.xxhash64(key))
+        places = F.sequence(_place(F.coalesce(start, "_first")), _place(F.coalesce(end, "_last")))
+        for level in self._levels:
+            rows = _descend(rows, level, _place(time))
+            spans = _descend(spans, level, F.explode_outer(places))
+
+        spans = spans.withColumnsRenamed({key: "_span_key", "_cell": "_span_cell"})
+        covers = (
+            (F.col(key) == F.col("_span_key"))
+            & (F.col("_cell") == F.col("_span_cell"))
+            & (start.isNull() | (start <= time))
+            & (end.isNull() | (time < end))
+        )
+        return rows.join(spans, covers, how).drop("_cell", "_span_key", "_span_cell")
+
+
+def _crowded_cells(changes: DataFrame) -> pa.Table:
+    return (
+        changes.groupBy("_cell")
+        .agg(
+            F.count("*").alias("_changes"),
+            F.min("_time").alias("_first"),
+            F.max("_time").alias("_last"),
+        )
+        .where(F.col("_changes") > CROWDED)
+        .orderBy(F.desc("_changes"))
+        .limit(MAX_CUTS)
+        .toArrow()
     )
-    return row_cells.join(span_cells, covers, how).drop("_cell", "_span_key", "_span_cell")
 
 
-def _with_grid(frame: DataFrame, grids: DataFrame, key: str) -> DataFrame:
-    return frame.join(F.broadcast(grids), F.xxhash64(key) == F.col("_grid"), "left")
+def _descend(frame: DataFrame, level: DataFrame, place: Column) -> DataFrame:
+    """Move the rows of the cells that ``level`` cuts into the inner cells at ``place``."""
+    inner_cell = F.when(F.col("_place").isNotNull(), F.xxhash64("_cell", "_place"))
+    return (
+        frame.join(level, "_cell", "left")
+        .withColumn("_place", place)
+        .withColumn("_cell", F.coalesce(inner_cell, "_cell"))
+        .select(*frame.columns)
+    )
 
 
-def _cell(time: Column) -> Column:
-    """The cell of a time; the first and last cells reach out for ever."""
-    cell = F.floor(micros_between(F.col("_origin"), time) / F.col("_width"))
-    return F.least(F.greatest(cell, F.lit(0)), F.col("_last_cell"))
+def _place(time: Column) -> Column:
+    """The number of the inner cell at a time, or null without a cut. The outer two are endless."""
+    first, last = F.col("_first"), F.col("_last")
+    cells = F.least(F.col("_changes") / CHANGES_PER_CELL, F.lit(MAX_CELLS_PER_CUT))
+    elapsed = micros_between(first, F.least(F.greatest(time, first), last))
+    return F.floor(elapsed / micros_between(first, last) * cells)

@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from chatsieve.functions.clock import day_of, time_cell
 from chatsieve.functions.keys import block_key, digest
 from chatsieve.operators.blocking import (
-    block_spans,
-    block_switches,
+    block_history,
     blocking_pairs,
     current_blocks,
+    is_block,
     lookup_blocks_as_of,
     with_block_key,
 )
 from chatsieve.operators.changelog import latest_by_key
-from chatsieve.operators.ordered import SlicedOrder, top_per_key, with_preceding
-from chatsieve.operators.spans import join_spans, time_grids
+from chatsieve.operators.ordered import SlicedOrder, top_per_key
 from chatsieve.sources.workspace import materialize
 
 
 def block_periods(block_log: DataFrame) -> DataFrame:
     """When each key was blocked: one row per unbroken span, whose end is exclusive or null."""
-    return block_spans(block_log).select(
+    spans = block_history(block_log).periods(is_block())
+    return spans.select(
         "block_key",
         F.col("valid_from").alias("blocked_from"),
         F.col("valid_until").alias("blocked_until"),
@@ -39,9 +39,11 @@ def daily_blocks_in_force(block_log: DataFrame) -> DataFrame:
     calendar = block_log.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(
         F.explode("days").alias("on_date")
     )
-    changes = block_switches(block_log).select(day.alias("on_date"), "turns_on")
     per_day = (
-        changes.unionByName(calendar, allowMissingColumns=True)
+        block_history(block_log)
+        .switches(is_block())
+        .select(day.alias("on_date"), "turns_on")
+        .unionByName(calendar, allowMissingColumns=True)
         .groupBy("on_date")
         .agg(F.count_if("turns_on").alias("started"), F.count_if(~F.col("turns_on")).alias("ended"))
     )
@@ -53,9 +55,9 @@ def daily_blocks_in_force(block_log: DataFrame) -> DataFrame:
 def blocked_attempts(messages: DataFrame, block_log: DataFrame) -> DataFrame:
     """Who keeps writing after being blocked: the messages stopped during each block."""
     sent = messages.select(block_key().alias("block_key"), "ts")
-    grids = time_grids(block_log, "block_key")
+    history = block_history(block_log)
     return (
-        join_spans(sent, block_spans(block_log), grids, "block_key")
+        history.cells.join(sent, history.periods(is_block()), "block_key")
         .groupBy("block_key", F.col("valid_from").alias("blocked_from"))
         .agg(
             F.count("*").alias("attempts"),
@@ -73,15 +75,15 @@ def messages_before_block(messages: DataFrame, block_log: DataFrame, count: int
     block. Those few are numbered per pair, and each block fetches its evidence by number, so
     neither a talkative pair nor one that is often blocked multiplies the work.
     """
-    key = ["block_key"]
-    starts = block_switches(block_log).where("turns_on").select(*key, "ts")
+    key, history = ["block_key"], block_history(block_log)
+    starts = history.switches(is_block()).where("turns_on").select(*key, "ts")
     starts = materialize(
-        with_preceding(starts, "valid_from", F.max, F.col("ts"), key, SlicedOrder.by_time("ts")),
+        history.with_preceding(starts, "valid_from", F.max, F.col("ts"), SlicedOrder.by_time("ts")),
         "block-starts",
     )
     lead_ups = starts.withColumnRenamed("ts", "valid_until")
     sent = with_block_key(messages).select(*key, "seq", "ts", "text")
-    before_next = join_spans(sent, lead_ups, time_grids(starts, "block_key"), "block_key")
+    before_next = history.cells.join(sent, lead_ups, "block_key")
     newest_first = [F.desc("ts"), F.desc("seq")]
     evidence = top_per_key(before_next, [*key, "valid_until"], newest_first, count)
     evidence = materialize(evidence.select(*sent.columns), "evidence")
@@ -89,8 +91,8 @@ def messages_before_block(messages: DataFrame, block_log: DataFrame, count: int
     # A block has a null seq and so sorts before a message of the same instant.
     timeline = evidence.unionByName(starts.select(*key, "ts"), allowMissingColumns=True)
     is_message = F.col("seq").isNotNull()
-    numbered = with_preceding(
-        timeline, "number", F.sum, is_message.cast("bigint"), key, SlicedOrder.by_time("ts", "seq")
+    numbered = history.with_preceding(
+        timeline, "number", F.sum, is_message.cast("bigint"), SlicedOrder.by_time("ts", "seq")
     ).fillna(0, "number")
     wanted = (
         numbered.where(~is_message)
@@ -136,7 +138,7 @@ def block_key_collisions(messages: DataFrame, block_log: DataFrame) -> DataFrame
         .where(F.col("pairs") > 1)
     )
     return shared.join(current_blocks(block_log), "block_key", "left").select(
-        *shared.columns, F.col("reason").isNotNull().alias("blocked")
+        *shared.columns, is_block().alias("blocked")
     )
 
 
@@ -145,7 +147,7 @@ def block_request_impact(
 ) -> DataFrame:
     """Preview pending requests: what each key's last one would change, and the key's traffic."""
     wanted = latest_by_key(with_block_key(requests), "block_key", "reason").select(
-        "block_key", F.col("reason").isNotNull().alias("wants_block")
+        "block_key", is_block().alias("wants_block")
     )
     traffic = (
         with_block_key(messages)
@@ -153,7 +155,7 @@ def block_request_impact(
         .groupBy("block_key")
         .agg(F.count("*").alias("messages"), F.max("ts").alias("last_message"))
     )
-    wants_block, is_blocked = F.col("wants_block"), F.col("reason").isNotNull()
+    wants_block, is_blocked = F.col("wants_block"), is_block()
     effect = F.when(wants_block == is_blocked, "none").when(wants_block, "block").otherwise("unblock")
     return (
         wanted.join(current_blocks(block_log), "block_key", "left")
@@ -174,7 +176,7 @@ def block_race_messages(
             for name, shift in shifts.items()
         )
     )
-    ever_blocked = block_log.where(F.col("reason").isNotNull()).select("block_key").distinct()
+    ever_blocked = block_log.where(is_block()).select("block_key").distinct()
     probed = (
         with_block_key(messages)
         .join(ever_blocked, "block_key", "left_semi")

@@ -62,12 +62,8 @@ def block_graph_core(block_log: DataFrame, min_opponents: int = 3) -> DataFrame:
     blocks = blocking_pairs(current_blocks(block_log)).select("blocker", "blocked")
     conflicts = graphs.undirected(blocks.toDF("src", "dst")).distinct()
     opponents = materialize(graphs.both_directions(conflicts), "opponents")
-
-    def degrees(edges: DataFrame, name: str) -> DataFrame:
-        return edges.groupBy(F.col("src").alias("account")).agg(F.count("*").alias(name))
-
-    core = degrees(graphs.k_core(opponents, min_opponents), "core_opponents")
-    return core.join(degrees(opponents, "all_opponents"), "account")
+    core = graphs.degrees(graphs.k_core(opponents, min_opponents)).toDF("account", "core_opponents")
+    return core.join(graphs.degrees(opponents).toDF("account", "all_opponents"), "account")
 
 
 def chat_communities(

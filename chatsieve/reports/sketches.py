@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import day_of, micros_between, week_of
 from chatsieve.functions.text import utf8_text
-from chatsieve.operators.blocking import block_spans, lookup_blocks_as_of
+from chatsieve.operators.blocking import block_history, is_block, lookup_blocks_as_of
 from chatsieve.operators.dictionary import Dictionary
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
@@ -69,7 +69,8 @@ def block_durations(block_log: DataFrame) -> DataFrame:
     seconds = micros_between(F.col("valid_from"), F.col("valid_until")) / 1_000_000
     quantiles = F.percentile_approx(seconds, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        block_spans(block_log)
+        block_history(block_log)
+        .periods(is_block())
         .groupBy(week_of(F.col("valid_from")).alias("week_start"))
         .agg(
             F.count("valid_until").alias("lifted"),

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import day_of, time_cell, week_of
-from chatsieve.functions.text import holds_word, mask_in_turn, utf16_length, word_pattern
+from chatsieve.functions.text import count_substring, mask_in_turn, utf16_length, word_pattern
 from chatsieve.operators.blocking import drop_blocked_as_of
-from chatsieve.operators.changelog import latest_by_key, versions
-from chatsieve.operators.dictionary import Dictionary, active_words, is_active, word_spans
+from chatsieve.operators.changelog import latest_by_key
+from chatsieve.operators.dictionary import Dictionary, active_words, is_active, word_history
 from chatsieve.operators.ordered import SlicedOrder, top_per_key, with_preceding
 from chatsieve.operators.verdicts import with_labels
 from chatsieve.sources.workspace import materialize
@@ -23,21 +23,17 @@ def word_hit_counts(messages: DataFrame, word_log: DataFrame) -> DataFrame:
     A word with no ``containing`` messages is dead. One that is ``matched`` in fewer messages than
     contain it is shadowed by words that take their turn earlier.
     """
-
-    def hits(text: Column, word: Column) -> Column:
-        in_original = holds_word(F.col("text"), word).alias("in_original")
-        return F.struct(in_original, F.regexp_count(text, word_pattern(word)).alias("matches"))
-
     words = active_words(word_log)
-    turns = Dictionary(words).turns(messages, hits, "struct<in_original: boolean, matches: int>")
+    unused = words.withColumns({"occurs": F.lit(False), "value": F.lit(0)})
     return (
-        turns.select("word", "value.*")
-        .unionByName(words.withColumns({"in_original": F.lit(False), "matches": F.lit(0)}))
+        Dictionary(words)
+        .turns(messages.select("text"), count_substring, "bigint")
+        .unionByName(unused, allowMissingColumns=True)
         .groupBy("word")
         .agg(
-            F.count_if("in_original").alias("containing"),
-            F.count_if(F.col("matches") > 0).alias("matched"),
-            F.sum("matches").alias("replacements"),
+            F.count_if("occurs").alias("containing"),
+            F.count_if(F.col("value") > 0).alias("matched"),
+            F.sum("value").alias("replacements"),
         )
     )
 
@@ -47,7 +43,7 @@ def mask_spans(messages: DataFrame, word_log: DataFrame) -> DataFrame:
 
     def gaps_before_matches(text: Column, word: Column) -> Column:
         gaps = F.transform(F.split(text, word_pattern(word)), utf16_length)
-        return F.slice(gaps, 1, F.regexp_count(text, word_pattern(word)))
+        return F.slice(gaps, 1, count_substring(text, word).cast("int"))
 
     turns = Dictionary.current(word_log).turns(messages, gaps_before_matches, "array<int>")
     matches = turns.select("seq", "word", F.posexplode("value").alias("index", "gap"))
@@ -59,7 +55,8 @@ def mask_spans(messages: DataFrame, word_log: DataFrame) -> DataFrame:
 
 def word_periods(messages: DataFrame, word_log: DataFrame) -> DataFrame:
     """Each span in which a word was forbidden, and how many messages used the word then."""
-    spans = materialize(word_spans(word_log).where(F.col("word") != ""), "word-spans")
+    spans = word_history(word_log.where(F.col("word") != "")).periods(is_active()).drop("flag")
+    spans = materialize(spans, "word-spans")
     return (
         Dictionary(spans, at="ts")
         .occurrences(messages)
@@ -92,13 +89,17 @@ def word_proposal_impact(
     entries = materialize(entries, "proposed-words")
 
     def makes_a_difference(edit: Column) -> Column:
-        now = F.filter("shortlist", lambda entry: entry["active"])
-        then = F.filter("shortlist", lambda entry: entry["active"] != (entry == edit))
-        text = F.col("text")
-        return edit["edited"] & (mask_in_turn(text, now) != mask_in_turn(text, then))
-
-    effective = F.filter("shortlist", makes_a_difference)
-    affected = Dictionary(entries).shortlist(messages).select("seq", "sender", F.inline(effective))
+        edited = F.filter("shortlist", lambda entry: entry["active"] != (entry == edit))
+        return edit["edited"] & (mask_in_turn(F.col("text"), edited) != F.col("masked_now"))
+
+    masked_now = mask_in_turn(F.col("text"), F.filter("shortlist", lambda entry: entry["active"]))
+    is_touched = F.exists("shortlist", lambda entry: entry["edited"])
+    affected = (
+        Dictionary(entries)
+        .shortlist(messages)
+        .withColumn("masked_now", F.when(is_touched, masked_now))
+        .select("seq", "sender", F.inline(F.filter("shortlist", makes_a_difference)))
+    )
     change = F.when(F.col("active"), "deactivate").otherwise("activate")
     return (
         affected.unionByName(entries.where("edited"), allowMissingColumns=True)
@@ -113,7 +114,8 @@ def word_ban_effect(
     """How often each word was used in the ``window`` before and after it was first forbidden."""
     banned_at = F.col("banned_at")
     bans = materialize(
-        versions(word_log, "word", "flag")
+        word_history(word_log)
+        .versions()
         .where(is_active() & (F.col("word") != ""))
         .groupBy("word")
         .agg(F.min("valid_from").alias("banned_at"))
@@ -152,7 +154,7 @@ def daily_top_words(
 ) -> DataFrame:
     """Per day, the words masked in the most delivered messages, with the day before's count."""
     # Finding the hits first leaves only a small share of narrow rows for the block lookup.
-    hits = Dictionary.as_of(word_log).turns(messages, holds_word, "boolean").where("value")
+    hits = Dictionary.as_of(word_log).turns(messages, F.contains, "boolean").where("value")
     counts = (
         drop_blocked_as_of(hits.select("ts", "sender", "receiver", "word"), block_log)
         .groupBy(day_of(F.col("ts")).alias("sent_on"), "word")

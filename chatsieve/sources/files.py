@@ -34,6 +34,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def children(self) -> list[Location]:
         """What Spark would read here, by name: no hidden entries, and a plain file is its own."""
         if not self.exists():

@@ -20,7 +20,9 @@ class Replay:
     def __init__(self, rows: DataFrame, step: Column) -> None:
         folder = scratch_folder(rows.sparkSession, "replay")
         waiting = folder / "waiting"
-        rows.withColumn("step", step).write.partitionBy("step").parquet(waiting.path)
+        # Small row groups let all cores share a step even if it has only a file or two.
+        writer = rows.withColumn("step", step).write.option("parquet.block.size", 1 << 20)
+        writer.partitionBy("step").parquet(waiting.path)
         self._waiting = {part.name.removeprefix("step="): part for part in waiting.children()}
         self.steps = sorted(self._waiting)
         self.log = FolderLog(folder / "log", rows.schema.toDDL()).create()

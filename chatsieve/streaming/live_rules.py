@@ -16,6 +16,11 @@ from chatsieve.sources.tables import Tables
 from chatsieve.sources.workspace import discard, materialize
 from chatsieve.streaming.runner import Batch, Run
 
+# A large block log is filtered by the keys of the batch before anything shuffles it. Those keys
+# are broadcast as one 8-byte hash each, which only batches of a bounded size may do.
+LARGE_LOG_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class LiveRules:
     """Gives each micro-batch the rules that the logs held when it was first attempted.
@@ -23,13 +28,14 @@ class LiveRules:
     A join between a stream and a static folder would never see new files, so the logs are listed
     anew for every batch. They may hold typed rows or raw records. The dictionary is rebuilt only
     after an edit. The block log is read as a compacted snapshot plus at most ``max_tail`` newer
-    entries, and only the keys of the batch are looked at.
+    entries.
     """
 
     def __init__(self, block_log: FolderLog, word_log: FolderLog, max_tail: int = 16) -> None:
         self._block_log = block_log.existing()
         self._word_log = word_log.existing()
         self._max_tail = max_tail
+        self._is_large = False
         self._snapshot: DataFrame | None = None
         self._in_snapshot: set[str] = set()
         self._dictionary: Dictionary | None = None
@@ -48,7 +54,12 @@ class LiveRules:
         pinned = (run.checkpoint / "rules" / f"{batch.number}.json").remember(
             lambda: {"blocks": self._block_log.entries(), "words": self._word_log.entries()}
         )
-        updates = batch.narrow(self._blocks(pinned["blocks"]), F.col("block_key"), block_key())
+        updates = self._blocks(pinned["blocks"])
+        self._is_large = self._is_large or self._block_log.location.size() > LARGE_LOG_BYTES
+        if self._is_large and batch.size <= MAX_BROADCAST_KEYS:
+            wanted = batch.rows.select(F.xxhash64(block_key()).alias("wanted")).distinct()
+            is_wanted = F.xxhash64("block_key") == F.col("wanted")
+            updates = updates.join(F.broadcast(wanted), is_wanted, "left_semi")
         return Rules.from_tables(current_blocks(updates), self._words(pinned["words"]))
 
     def _words(self, entries: list[str]) -> Dictionary:

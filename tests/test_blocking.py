@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chatsieve import Rules, schemas
 from chatsieve.operators import blocking
 from chatsieve.operators.ordered import SlicedOrder, with_position, with_preceding
-from chatsieve.operators.spans import join_spans, time_grids
+from chatsieve.operators.spans import TimeCells
 from tests import model
 from tests.helpers import at, frame, numbered, rows
 
@@ -61,7 +61,8 @@ def test_a_later_row_with_an_earlier_time_wins_from_its_time(spark):
         (5, at(hours=8), "a:b", None),
         (6, at(hours=8), "a:b", "at once again"),
     ]
-    spans = blocking.block_spans(frame(spark, log + log, schemas.BLOCK_LOG))
+    history = blocking.block_history(frame(spark, log + log, schemas.BLOCK_LOG))
+    spans = history.periods(blocking.is_block())
     assert rows(spans, "reason", "valid_from", "valid_until") == [
         ("first", at(hours=1), at(hours=3)),
         ("second", at(hours=7), None),
@@ -85,7 +86,7 @@ def test_a_flapping_pair_is_judged_like_the_model(spark, outlier_days):
 
 
 def test_spans_with_open_ends_cover_all_time(spark):
-    cuts = [None, *(at(hours=hour) for hour in range(40)), None]
+    cuts = [None, *(at(hours=hour) for hour in range(400)), None]
     spans = frame(
         spark,
         (("k", number, *ends) for number, ends in enumerate(zip(cuts, cuts[1:]))),
@@ -93,8 +94,8 @@ def test_spans_with_open_ends_cover_all_time(spark):
     )
     times = [at(days=-999), at(), at(hours=20, microseconds=-1), at(hours=20), at(days=999)]
     points = frame(spark, (("k", time) for time in times), "key STRING, ts TIMESTAMP_NTZ")
-    joined = join_spans(points, spans, time_grids(spans, "key", "valid_from"), "key")
-    assert rows(joined, "number") == [(0,), (1,), (20,), (21,), (40,)]
+    joined = TimeCells(spans, "key", "valid_from").join(points, spans, "key")
+    assert rows(joined, "number") == [(0,), (1,), (20,), (21,), (400,)]
 
 
 @pytest.mark.parametrize("aggregate", [F.min, F.max, F.sum])

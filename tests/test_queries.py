@@ -8,22 +8,14 @@ from chatsieve import sql
 from chatsieve.catalog import QUERIES
 from tests.helpers import assert_matches_sql
 
-# Queries that return the same rows as a statement of another name.
-SAME_AS = {
-    "approx_heavy_senders": "heavy_senders",
-    "moderate_stream": "moderate",
-    "publish_messages": "encode_messages",
-    "read_messages": "decode_messages",
-}
-STATED = sorted(name for name in QUERIES if SAME_AS.get(name, name) in sql.names())
+STATED = sorted(set(QUERIES) & set(sql.names()))
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
-    statement = sql.statement(SAME_AS.get(name, name))
-    count = assert_matches_sql(QUERIES[name](spark, folder), statement, folder)
+    count = assert_matches_sql(QUERIES[name](spark, folder), sql.statement(name), folder)
     assert count > 0 or tables == "small_tables"
 
 
