@@ -66,7 +66,7 @@ LOCATIONS = {
     "checkpoint": "where the stream saves its progress",
 }
 SETTINGS = {
-    "every": {"help": "keep running with this interval, such as '5 seconds'; else catch up and end"},
+    "every": {"help": "keep running at this interval, such as '5 seconds'; else catch up and end"},
     "token": {"help": "a name for this run; a second run under it writes nothing twice"},
     "first_day": {"type": date.fromisoformat, "help": "the first day to rebuild"},
     "last_day": {"type": date.fromisoformat, "help": "the last day to rebuild"},
@@ -74,6 +74,7 @@ SETTINGS = {
     "late_hours": {"type": float, "help": "bound the state by dropping rows later than this"},
     "max_batch_bytes": {"type": int, "help": "about how much input one micro-batch may take"},
     "servers": {"help": "the brokers, as host:port,..."},
+    "option": {"action": "append", "metavar": "KEY=VALUE", "help": "for the connector; repeatable"},
     "messages_topic": {"help": "default: %(default)s"},
     "blocks_topic": {"help": "default: %(default)s"},
     "words_topic": {"help": "default: %(default)s"},
@@ -81,6 +82,7 @@ SETTINGS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
+_FAILURES = (delivery.InvalidRecordError, OSError, AnalysisException, StreamingQueryException)
 _COMMANDS: dict[str, Callable[..., None]] = {}
 
 
@@ -96,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options[option] = Location(spark, options[option])
     try:
         _COMMANDS[name](spark, **options)
-    except (delivery.InvalidRecordError, OSError, AnalysisException, StreamingQueryException) as error:
+    except _FAILURES as error:
         print(f"{name} failed: {error}", file=sys.stderr)
         return 1
     return 0
@@ -135,8 +137,8 @@ def _moderate(spark, records, blocks, words, output, quarantine, audit=None, tok
 @_command("moderate-strict")
 def _moderate_strict(spark, records, blocks, words, output) -> None:
     """Moderate each partition up to its first invalid record, and fail if there is one."""
-    stops = delivery.moderate_until_invalid(_read(records), _rules(blocks, words), FolderLog(output))
-    delivery.fail_if_halted(stops)
+    job = (_read(records), _rules(blocks, words), FolderLog(output))
+    delivery.fail_if_halted(delivery.moderate_until_invalid(*job))
 
 
 @_command("serve")
@@ -163,7 +165,8 @@ def _serve_topics(
     servers,
     checkpoint,
     quarantine=None,
-    every="1 second",
+    every="5 seconds",
+    option=None,
     messages_topic=schemas.MESSAGES_TOPIC,
     blocks_topic=schemas.BLOCKS_TOPIC,
     words_topic=schemas.WORDS_TOPIC,
@@ -171,7 +174,8 @@ def _serve_topics(
 ) -> None:
     """Run the service between Kafka topics."""
     names = (messages_topic, blocks_topic, words_topic, output_topic)
-    topics = (KafkaTopic(spark, servers, name) for name in names)
+    options = dict(pair.split("=", 1) for pair in option or [])
+    topics = (KafkaTopic(spark, servers, name, options) for name in names)
     run = Run(checkpoint, every)
     _wait(*application.start_between_topics(*topics, _quarantine(quarantine), run))
 
@@ -291,7 +295,8 @@ def _watch_offenders(spark, messages, words, table, checkpoint, every=None) -> N
 def _watch_sessions(spark, messages, words, table, checkpoint, every=None) -> None:
     """Keep a table of conversations between two accounts."""
     dictionary, run = Dictionary.current(_word_log(words)), Run(checkpoint, every)
-    _wait(sessions.start_sessions(_follow(messages), dictionary, sessions.session_table(table), run))
+    stored = sessions.session_table(table)
+    _wait(sessions.start_sessions(_follow(messages), dictionary, stored, run))
 
 
 @_command("watch-block-triggers")
@@ -351,7 +356,9 @@ def _rules(blocks: Location, words: Location) -> Rules:
 
 
 def _live_rules(blocks: Location, words: Location) -> LiveRules:
-    return LiveRules(FolderLog(blocks, schemas.ANY_BLOCK_LOG), FolderLog(words, schemas.ANY_WORD_LOG))
+    return LiveRules(
+        FolderLog(blocks, schemas.ANY_BLOCK_LOG), FolderLog(words, schemas.ANY_WORD_LOG)
+    )
 
 
 def _quarantine(location: Location | None) -> FolderLog | None:

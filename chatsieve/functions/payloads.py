@@ -19,7 +19,9 @@ MEMBER_NAMES = ("text", "receiver")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # Longer values than the parser allows by default would silently be read as null.
     "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
 

@@ -41,11 +41,7 @@ def word_search(entries: pa.StructArray, entry_type: StructType) -> Callable[[Co
         key = needle.encode().decode("latin-1")
         automaton.add_word(key, (*automaton.get(key, ()), index))
     automaton.make_automaton()
-    wildcards = {
-        index: "(?s)" + "".join(".?" if sign == MASK else rf"\x{{{ord(sign):x}}}" for sign in needle)
-        for index, needle in enumerate(needles)
-        if MASK in needle
-    }
+    wildcards = {index: _wildcard(needle) for index, needle in enumerate(needles) if MASK in needle}
     result_type = shortlist_type(entry_type)
 
     @F.arrow_udf(result_type)
@@ -60,7 +56,7 @@ def word_search(entries: pa.StructArray, entry_type: StructType) -> Callable[[Co
         hits = ((last + 1, index) for last, indexes in matches for index in indexes)
         ends, found = np.fromiter(hits, dtype=(np.int64, 2)).T
         starts, rows = ends - lengths[found], np.searchsorted(bounds, ends) - 1
-        capitals = np.flatnonzero(np.frombuffer(joined, np.uint8) != np.frombuffer(folded, np.uint8))
+        capitals = np.flatnonzero(np.frombuffer(joined, "u1") != np.frombuffer(folded, "u1"))
         has_capital = np.searchsorted(capitals, starts) < np.searchsorted(capitals, ends)
         inside_one_text = starts >= bounds[rows]
 
@@ -82,3 +78,8 @@ def word_search(entries: pa.StructArray, entry_type: StructType) -> Callable[[Co
         return pa.ListArray.from_arrays(offsets, shortlisted)
 
     return find_words
+
+
+def _wildcard(needle: str) -> str:
+    """A pattern for all that could become ``needle``; two asterisks may hide a single sign."""
+    return "(?s)" + "".join(".?" if sign == MASK else rf"\x{{{ord(sign):x}}}" for sign in needle)

@@ -18,7 +18,7 @@ from chatsieve.sources.files import Location
 # Runs of three characters see through misspellings and work for any language. The statement is
 # saved with the model, so scoring can never drift from training.
 TRIGRAMS = """
-    SELECT *, regexp_extract_all(concat(' ', lower(coalesce(text, '')), ' '), '(?s)(?=(.{3}))') AS terms
+    SELECT *, regexp_extract_all(concat_ws('', ' ', lower(text), ' '), '(?s)(?=(.{3}))') AS terms
     FROM __THIS__
 """
 HASHED_FEATURES = 1 << 15

@@ -13,6 +13,7 @@ from chatsieve.functions.clock import micros_between, moment
 from chatsieve.learning import classifier
 from chatsieve.operators.blocking import with_block_key
 from chatsieve.operators.dictionary import Dictionary
+from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.files import Location
 from chatsieve.sources.workspace import materialize
 
@@ -90,8 +91,8 @@ def _features(flagged: DataFrame, block_log: DataFrame, day: date) -> DataFrame:
     return (
         pairs.where(~F.col("was_blocked"))
         .join(replies, ["receiver", "sender"], "left")
-        .join(senders, "sender")
-        .join(receivers, "receiver")
+        .transform(skewed_join, senders, "sender")
+        .transform(skewed_join, receivers, "receiver")
         .select("receiver", "sender", *(c.alias(name) for name, c in _feature_columns().items()))
     )
 

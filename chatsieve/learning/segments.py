@@ -1,4 +1,4 @@
-"""Cluster senders by behaviour, so that users, broadcasters and abusers can get different policies."""
+"""Cluster senders by behaviour, to give users, broadcasters and abusers different policies."""
 
 from __future__ import annotations
 
@@ -20,9 +20,8 @@ def segment_senders(scorecard: DataFrame, folder: Location, segments: int = 5) -
     The feature scaling and the segment means are saved to ``folder`` as ``segments.json``.
     """
     sent = F.col("sent")
-    raw = scorecard.select(
-        "sender", F.log1p(sent), F.log1p("receivers"), F.col("blocked") / sent, F.col("masked") / sent
-    )
+    shares = (F.col("blocked") / sent, F.col("masked") / sent)
+    raw = scorecard.select("sender", F.log1p(sent), F.log1p("receivers"), *shares)
     raw = materialize(raw.toDF("sender", *FEATURES), "senders")
     scaling = _scaling(raw)
     senders = raw.withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import letter_tokens
 from chatsieve.operators.dictionary import Dictionary
+from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import materialize
 
 
@@ -34,7 +35,7 @@ def word_substitutes(
     ranking = [F.desc("affinity"), F.asc("token")]
     best = materialize(
         free.where(F.col("contexts") >= min_contexts)
-        .join(pooled, "context")
+        .transform(skewed_join, pooled, "context")
         .groupBy("token", "contexts")
         .agg(affinity.alias("affinity"))
         .withColumn("affinity", F.round(F.col("affinity") / pooled_length, 9))
@@ -44,7 +45,7 @@ def word_substitutes(
         "substitutes",
     )
 
-    others = masked.select("context", F.col("token").alias("other"), F.col("weight").alias("theirs"))
+    others = masked.select("context", "token", "weight").toDF("context", "other", "theirs")
     nearest = (
         free.join(best, "token", "left_semi")
         .join(others, "context")
@@ -90,13 +91,13 @@ def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     contexts = vocabulary.select(F.col("token").alias("context"), F.col("total").alias("spread"))
     expected = F.col("total") / everything * F.col("spread")
     informative = (
-        counts.join(contexts, "context")
-        .join(vocabulary, "token")
+        skewed_join(counts, contexts, "context")
+        .transform(skewed_join, vocabulary, "token")
         .withColumn("weight", F.log(F.col("together") / expected))
         .where(F.col("weight") > 0)
     )
     lengths = informative.groupBy("token").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     weight = (F.col("weight") / F.col("length")).alias("weight")
-    return informative.join(lengths, "token").select(
+    return skewed_join(informative, lengths, "token").select(
         "token", "is_masked", "contexts", "context", weight
     )

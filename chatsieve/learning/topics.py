@@ -34,9 +34,12 @@ def blocked_message_topics(
     in blocked messages than in all messages, which removes filler words in any language. Messages
     that hold none of them are counted under topic -1, so the rows account for every blocked one.
     """
-    judged = lookup_blocks_as_of(messages, block_log)
-    blocked = judged.where(F.col("block_reason").isNotNull())
-    blocked = materialize(blocked.select("sender", letter_tokens("text").alias("tokens")), "blocked")
+    blocked = materialize(
+        lookup_blocks_as_of(messages, block_log)
+        .where(F.col("block_reason").isNotNull())
+        .select("sender", letter_tokens("text").alias("tokens")),
+        "blocked",
+    )
     vocabulary = _telling_tokens(blocked, messages, vocabulary_size)
 
     labels: list[str] = []

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.keys import block_key, names_two_accounts
 from chatsieve.operators import changelog
 from chatsieve.operators.history import History
+from chatsieve.operators.joins import skewed_join
 
 
 def current_blocks(block_log: DataFrame) -> DataFrame:
@@ -51,13 +52,13 @@ def with_block_key(messages: DataFrame) -> DataFrame:
 def lookup_blocks(messages: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add ``block_reason`` from a block table; null where the message is not blocked."""
     reasons = blocks.select(F.col("block_key").alias("_key"), F.col("reason").alias("block_reason"))
-    return messages.join(reasons, block_key() == F.col("_key"), "left").drop("_key")
+    return skewed_join(_keyed(messages), reasons, "_key", how="left").drop("_key")
 
 
 def drop_blocked(messages: DataFrame, blocks: DataFrame) -> DataFrame:
     """Keep the messages that no entry of a block table stops. ``messages`` may be a stream."""
     keys = blocks.select(F.col("block_key").alias("_key"))
-    return messages.join(keys, block_key() == F.col("_key"), "left_anti")
+    return skewed_join(_keyed(messages), keys, "_key", how="left_anti").drop("_key")
 
 
 def lookup_blocks_as_of(messages: DataFrame, block_log: DataFrame, at: str = "ts") -> DataFrame:
@@ -70,11 +71,15 @@ def drop_blocked_as_of(messages: DataFrame, block_log: DataFrame, at: str = "ts"
     return _join_block_history(messages, block_log, at, "left_anti")
 
 
+def _keyed(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_key", block_key())
+
+
 def _join_block_history(messages: DataFrame, block_log: DataFrame, at: str, how: str) -> DataFrame:
     history = block_history(block_log)
     in_force = history.versions().where(is_block())
     joined = history.cells.join(
-        messages.withColumn("_key", block_key()),
+        _keyed(messages),
         in_force.withColumnsRenamed({"block_key": "_key", "reason": "block_reason"}),
         "_key",
         at,

@@ -32,7 +32,8 @@ def typed_changelog(log: DataFrame, key: str, value: str) -> DataFrame:
 
     def either(typed: str, raw: str) -> Column:
         forms = {typed: F.col(typed), raw: utf8_text(F.col(raw))}
-        return F.coalesce(*(form for name, form in forms.items() if name in log.columns)).alias(typed)
+        present = (form for name, form in forms.items() if name in log.columns)
+        return F.coalesce(*present).alias(typed)
 
     return log.select("seq", "ts", either(key, "record_key"), either(value, "record_value"))
 

@@ -26,9 +26,10 @@ from chatsieve.functions.text import (
 from chatsieve.functions.word_search import shortlist_type, word_search
 from chatsieve.operators import changelog
 from chatsieve.operators.history import History
+from chatsieve.operators.joins import skewed_join
 from chatsieve.operators.ordered import SlicedOrder, with_position
 from chatsieve.operators.spans import TimeCells
-from chatsieve.sources.workspace import materialize
+from chatsieve.sources.workspace import discard, materialize
 
 # The only flag that forbids a word; "YES" and "yes " do not.
 ACTIVE_FLAG = "yes"
@@ -72,7 +73,7 @@ def word_history(word_log: DataFrame) -> History:
 class Dictionary:
     """Words to look for in a text column, prepared once and usable on any number of frames.
 
-    ``entries`` has the column ``word`` and any further fixed-width columns, which are passed
+    ``entries`` has the column ``word`` and any further small columns, which are passed
     along with it. If ``at`` names a time column of the texts, an entry applies only from its
     ``valid_from`` until before its ``valid_until``. The empty word matches nothing.
 
@@ -114,6 +115,11 @@ class Dictionary:
     def is_shipped(self) -> bool:
         return self._search is not None
 
+    def release(self) -> None:
+        """Free the scratch table of a joined dictionary that will not be used again."""
+        if not self.is_shipped:
+            discard(self._entries)
+
     def mask(self, frame: DataFrame, column: str = "text", into: str | None = None) -> DataFrame:
         """Mask ``column``, in place or ``into`` a new column. Null stays null."""
         masked = mask_in_turn(F.col(column), F.col("shortlist"))
@@ -174,7 +180,7 @@ class Dictionary:
             found = pairs.join(entries, "word")
         else:
             keys = ["_text", self._at]
-            uses = rows.select(*keys).distinct().join(pairs, "_text")
+            uses = skewed_join(rows.select(*keys).distinct(), pairs, "_text")
             found = TimeCells(entries, "word", "valid_from").join(uses, entries, "word", self._at)
         in_order = F.sort_array(F.collect_list(F.struct(*entries.columns)))
         shortlists = found.groupBy(*keys).agg(in_order.alias("shortlist"))
@@ -184,7 +190,7 @@ class Dictionary:
             return entry.withField("occurs", occurs).withField("is_verbatim", F.lit(False))
 
         shortlist = F.transform(F.coalesce("shortlist", F.array()), with_findings)
-        return rows.join(shortlists, keys, "left").select(
+        return skewed_join(rows, shortlists, *keys, how="left").select(
             *frame.columns, shortlist.alias("shortlist")
         )
 

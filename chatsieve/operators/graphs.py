@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import cached, discard, materialize
 
 # A hub's outgoing edges are split into shards of about this many.
@@ -99,9 +100,9 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     reached = recent = layer
     while size:
         hops += 1
-        offers = edges.join(layer, F.col("src") == F.col("node")).select("dst", F.lit(hops), "source")
+        offers = edges.join(layer, F.col("src") == F.col("node"))
         following, size = _save_counted(
-            recent.union(offers)
+            recent.union(offers.select("dst", F.lit(hops), "source"))
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
             .where(F.col("hops") == hops)
@@ -121,9 +122,9 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         supported = edges
         for _ in range(STEPS_PER_PLAN):
             strong = degrees(supported).where(F.col("degree") >= k).select("node")
-            supported = edges.join(strong.toDF("dst"), "dst", "left_semi")
-        previous = edges
-        edges = materialize(supported.join(strong.toDF("src"), "src", "left_semi"), "links")
+            supported = skewed_join(edges, strong.toDF("dst"), "dst", how="left_semi")
+        kept = skewed_join(supported, strong.toDF("src"), "src", how="left_semi")
+        previous, edges = edges, materialize(kept, "links")
         discard(previous)
     return edges
 
@@ -137,11 +138,11 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     own_votes = edges.select(*_edge(F.col("src"), F.col("src"))).distinct()
     edges = materialize(edges.unionByName(own_votes), "links")
     labels = saved = materialize(degrees(edges).withColumn("label", F.col("node")), "labels")
-    winner = F.min(F.struct(-F.col("count"), "label"))["label"]
+    winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
     with _sender(edges) as send:
         for step in range(1, iterations + 1):
             votes = send(labels).groupBy("node", "label").count()
-            labels = votes.groupBy("node").agg(F.sum("count").alias("degree"), winner.alias("label"))
+            labels = votes.groupBy("node").agg(F.sum("count").alias("degree"), winner)
             if step % STEPS_PER_PLAN == 0 or step == iterations:
                 labels = materialize(labels, "labels")
                 discard(saved)
@@ -158,11 +159,11 @@ def _sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     of a hub are dealt into shards, each of which gets its own copy of the hub's value.
     """
     shards = F.ceil(F.col("degree") / EDGES_PER_SHARD)
-    hubs = degrees(edges).where(shards > 1).select(F.col("node").alias("src"), shards.alias("shards"))
-    shard = F.pmod(F.xxhash64("dst"), F.coalesce("shards", F.lit(1))).alias("shard")
+    hubs = degrees(edges).where(shards > 1).withColumnRenamed("node", "src")
+    shard = F.pmod(F.xxhash64("dst"), F.coalesce(shards, F.lit(1))).alias("shard")
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (
-        edges.join(hubs, "src", "left")
+        skewed_join(edges, hubs, "src", how="left")
         .select(F.col("src").alias("node"), shard, "dst")
         .repartition(partitions, "node", "shard")
         .sortWithinPartitions("node", "shard")
@@ -188,14 +189,14 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node it knows."""
     least = _least_neighbour(links).withColumnRenamed("src", "dst")
-    moved = links.join(least, "dst", "left")
+    moved = skewed_join(links, least, "dst", how="left")
     return moved.select(*_edge(F.col("src"), F.coalesce("least", "dst"))).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     node = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
-    moved = links.join(_least_neighbour(links), "src")
+    moved = skewed_join(links, _least_neighbour(links), "src")
     return moved.select(*_edge(node, F.col("least"))).distinct()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,31 +38,33 @@ class OrderedLog:
         numbered = with_position(
             routed, "position", ["partition_id"], SlicedOrder.by_seq(), keep_ranges=True
         )
-        first_offset = F.get(F.lit(self.end_offsets()), F.col("partition_id")).cast("bigint")
+        starts = [self.end_offset(number) for number in range(self.partitions)]
+        offset = F.get(F.lit(starts), F.col("partition_id")) + F.col("position")
         records = encode_messages(rules.dictionary.mask(numbered)).select(
-            (first_offset + F.col("position")).alias("seq"),
+            offset.alias("seq"),
             "partition_id",
             "topic",
             "ts",
             "record_key",
             "record_value",
             F.col("seq").alias("message_seq"),
-            F.lpad(first_offset.cast("string"), 19, "0").alias("first_offset"),
         )
-        folders = ["partition_id", "first_offset"]
-        in_order = records.sortWithinPartitions(*folders, "seq")
-        in_order.write.mode("append").partitionBy(*folders).parquet(self.location.path)
 
-    def end_offsets(self) -> list[int]:
-        """For each partition, the offset that its next record gets."""
-        if not self.location.exists():
-            return [0] * self.partitions
-        last = dict(self.records().groupBy("partition_id").agg(F.max("seq")).collect())
-        return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
+        pending = self.location / "_pending" / uuid.uuid4().hex
+        in_order = records.sortWithinPartitions("partition_id", "message_seq")
+        in_order.write.partitionBy("partition_id").parquet(pending.path)
+        for written in pending.children():
+            start = starts[int(written.name.removeprefix("partition_id="))]
+            written.move(self.location / written.name / f"first_offset={start:019d}")
+
+    def end_offset(self, partition: int) -> int:
+        """The offset that the partition's next record gets."""
+        appends = (self.location / f"partition_id={partition}").children()
+        return self._read(appends[-1]).agg(F.max("seq")).first()[0] + 1 if appends else 0
 
     def records(self) -> DataFrame:
-        reader = self.location.spark.read.schema(f"{schemas.RECORD}, message_seq BIGINT")
-        return reader.parquet(self.location.path).drop("first_offset")
+        """The stored records, as raw as those of any other log."""
+        return self._read(self.location).drop("first_offset")
 
     def messages(self) -> DataFrame:
         """The stored messages, each with its ``out_partition`` and ``out_offset``."""
@@ -73,3 +76,7 @@ class OrderedLog:
             F.col("partition_id").alias("out_partition"),
             F.col("seq").alias("out_offset"),
         )
+
+    def _read(self, folder: Location) -> DataFrame:
+        schema = f"{schemas.RECORD}, message_seq BIGINT"
+        return folder.spark.read.schema(schema).parquet(folder.path)

@@ -64,7 +64,7 @@ def remoderate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moderated messages in a partitioned log that keeps each sender's order."""
     tables = Tables(spark, data_dir)
-    log = OrderedLog(scratch_folder(spark, "ordered") / schemas.OUTPUT_TOPIC)
+    log = OrderedLog(scratch_folder(spark, "ordered"))
     log.deliver(tables.chat_messages, _rules(tables))
     return log.messages()
 

@@ -26,7 +26,7 @@ def build_screen(blocks: DataFrame) -> DataFrame:
     size = max(1, math.ceil(blocks.count() * BITS_PER_KEY / 64))
     key = F.col("block_key")
     marks = blocks.select(_word_index(key, size).alias("index"), _bits(key).alias("bits"))
-    blanks = blocks.sparkSession.range(size).select(F.col("id").alias("index"), F.lit(0).alias("bits"))
+    blanks = blocks.sparkSession.range(size).toDF("index").withColumn("bits", F.lit(0))
     in_order = F.sort_array(F.collect_list(F.struct("index", "bits")))
     return (
         marks.unionByName(blanks)

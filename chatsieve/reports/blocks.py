@@ -18,6 +18,7 @@ from chatsieve.operators.blocking import (
     with_block_key,
 )
 from chatsieve.operators.changelog import latest_by_key
+from chatsieve.operators.joins import skewed_join
 from chatsieve.operators.ordered import SlicedOrder, top_per_key
 from chatsieve.sources.workspace import materialize
 
@@ -125,7 +126,7 @@ def mutual_blocks(block_log: DataFrame) -> DataFrame:
 
 def block_key_collisions(messages: DataFrame, block_log: DataFrame) -> DataFrame:
     """Block keys that several pairs share, so that one person's block silences someone else."""
-    # Only a colon inside a name, or a name that is missing or spelled "null", makes a key ambiguous.
+    # Only a colon in a name, or a name that is missing or spelled "null", makes a key ambiguous.
     ambiguous = F.col("block_key").rlike(r":[^:]*:|\Anull:|:null\z")
     shared = (
         with_block_key(messages)
@@ -150,13 +151,13 @@ def block_request_impact(
         "block_key", is_block().alias("wants_block")
     )
     traffic = (
-        with_block_key(messages)
-        .join(with_block_key(requests).select("block_key"), "block_key", "left_semi")
+        skewed_join(with_block_key(messages), wanted, "block_key", how="left_semi")
         .groupBy("block_key")
         .agg(F.count("*").alias("messages"), F.max("ts").alias("last_message"))
     )
-    wants_block, is_blocked = F.col("wants_block"), is_block()
-    effect = F.when(wants_block == is_blocked, "none").when(wants_block, "block").otherwise("unblock")
+    wants_block = F.col("wants_block")
+    change = F.when(wants_block, "block").otherwise("unblock")
+    effect = F.when(wants_block != is_block(), change).otherwise("none")
     return (
         wanted.join(current_blocks(block_log), "block_key", "left")
         .join(traffic, "block_key", "left")
@@ -177,11 +178,8 @@ def block_race_messages(
         )
     )
     ever_blocked = block_log.where(is_block()).select("block_key").distinct()
-    probed = (
-        with_block_key(messages)
-        .join(ever_blocked, "block_key", "left_semi")
-        .select("seq", "sender", "receiver", F.inline(probes))
-    )
+    at_risk = skewed_join(with_block_key(messages), ever_blocked, "block_key", how="left_semi")
+    probed = at_risk.select("seq", "sender", "receiver", F.inline(probes))
     return (
         lookup_blocks_as_of(probed, block_log)
         .where(F.col("block_reason").isNotNull())

@@ -9,6 +9,7 @@ from chatsieve.functions.keys import digest
 from chatsieve.operators import graphs
 from chatsieve.operators.blocking import blocking_pairs, current_blocks, lookup_blocks
 from chatsieve.operators.dictionary import Dictionary
+from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import materialize
 
 
@@ -26,9 +27,10 @@ def spam_rings(messages: DataFrame, min_length: int = 40) -> DataFrame:
         .agg(F.min("src").alias("dst"), F.count("*").alias("senders"))
         .where(F.col("senders") > 1)
     )
-    members = graphs.connected_components(sent.join(shared, "content")).toDF("sender", "ring")
+    links = skewed_join(sent, shared, "content")
+    members = graphs.connected_components(links).toDF("sender", "ring")
     sizes = members.groupBy("ring").agg(F.count("*").alias("ring_size"))
-    return members.join(sizes, "ring").select("sender", "ring", "ring_size")
+    return skewed_join(members, sizes, "ring")
 
 
 def account_reputation(
@@ -86,9 +88,7 @@ def chat_communities(
             (F.sum("masked") / F.sum("sent")).alias("masked_share"),
         )
     )
-    return members.join(communities, "community").select(
-        "account", "community", "community_size", "masked_share"
-    )
+    return skewed_join(members, communities, "community")
 
 
 def _pairs(messages: DataFrame, block_log: DataFrame) -> DataFrame:

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.operators.blocking import current_blocks
-from chatsieve.reports import block_screen, blocks, logs, network, senders, sketches, spelling, words
+from chatsieve.reports import (
+    block_screen,
+    blocks,
+    logs,
+    network,
+    senders,
+    sketches,
+    spelling,
+    words,
+)
 from chatsieve.sources.tables import Tables
 from chatsieve.sources.workspace import materialize
 

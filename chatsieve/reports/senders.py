@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.keys import digest
 from chatsieve.functions.text import ascii_lower
 from chatsieve.operators.blocking import lookup_blocks_as_of
+from chatsieve.operators.joins import skewed_join
 from chatsieve.operators.moderation import Rules
 from chatsieve.operators.ordered import top_per_key
 from chatsieve.sources.workspace import materialize
@@ -58,7 +59,7 @@ def suggest_blocks(
     candidates = pairs.where(F.col("offending") >= min_offending)
     return (
         top_per_key(candidates, ["receiver"], [F.desc("offending"), F.asc("sender")], top)
-        .join(reach, "sender")
+        .transform(skewed_join, reach, "sender")
         .select("receiver", "place", "sender", "offending", "last_offence", "other_receivers")
     )
 
@@ -94,7 +95,7 @@ def copy_paste_campaigns(
         "campaigns",
     )
     return (
-        lookup_blocks_as_of(copies.join(campaigns, "content"), block_log)
+        lookup_blocks_as_of(skewed_join(copies, campaigns, "content"), block_log)
         .groupBy("plain_text")
         .agg(
             F.count("*").alias("messages"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import ascii_lower, count_substring, letter_tokens
 from chatsieve.operators.dictionary import Dictionary, active_words
+from chatsieve.operators.joins import skewed_join
 from chatsieve.operators.verdicts import with_labels
 from chatsieve.sources.workspace import materialize
 
@@ -90,7 +91,7 @@ def near_miss_spellings(messages: DataFrame, word_log: DataFrame) -> DataFrame:
     )
     near_misses = materialize(_unmasked_tokens(pairs, Dictionary(words)), "near-misses")
     return (
-        uses.join(near_misses, "token")
+        skewed_join(uses, near_misses, "token")
         .groupBy("token", "word")
         .agg(F.count("*").alias("messages"), F.count_distinct("sender").alias("senders"))
     )

@@ -12,6 +12,7 @@ from chatsieve.functions.text import count_substring, mask_in_turn, utf16_length
 from chatsieve.operators.blocking import drop_blocked_as_of
 from chatsieve.operators.changelog import latest_by_key
 from chatsieve.operators.dictionary import Dictionary, active_words, is_active, word_history
+from chatsieve.operators.joins import skewed_join
 from chatsieve.operators.ordered import SlicedOrder, top_per_key, with_preceding
 from chatsieve.operators.verdicts import with_labels
 from chatsieve.sources.workspace import materialize
@@ -193,12 +194,12 @@ def _count_earlier(marks: DataFrame, messages: DataFrame) -> DataFrame:
     Messages are counted by the minute, and by the instant only in minutes that hold a mark. A
     running total over those counts and the marks then answers all marks at once.
     """
-    minute = time_cell(F.col("ts"), timedelta(minutes=1))
-    marked = marks.select(minute.alias("marked_minute")).distinct()
-    instant = F.when(F.col("marked_minute").isNotNull(), F.col("ts"))
+    minute = time_cell(F.col("ts"), timedelta(minutes=1)).alias("minute")
+    marked = marks.select(minute, F.lit(True).alias("is_marked")).distinct()
+    instant = F.when(F.col("is_marked"), F.col("ts"))
     counts = (
-        messages.join(marked, minute == F.col("marked_minute"), "left")
-        .groupBy(minute, instant)
+        skewed_join(messages.select("ts", minute), marked, "minute", how="left")
+        .groupBy("minute", instant)
         .agg(F.min("ts").alias("ts"), F.count("*").alias("sent"))
         .select("ts", "sent")
     )

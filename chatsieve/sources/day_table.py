@@ -29,6 +29,8 @@ class DayTable:
         Unlike a dynamic partition overwrite, this also empties a day that has no rows any more.
         The earlier content stays under ``_replaced``, hidden from readers, for a rollback.
         """
+        if (self.location / "_spark_metadata").exists():
+            raise OSError(f"{self.location.path} is written by a stream, which tracks its files")
         run = uuid.uuid4().hex
         pending = self.location / "_pending" / run
         # Rebalancing yields few files per day and still splits a day that is too big for a task.

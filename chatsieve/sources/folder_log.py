@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from chatsieve import schemas
 from chatsieve.sources.files import Location
 
+# By default a micro-batch takes at most about one input split per core.
+BYTES_PER_CORE = 128 * 1024 * 1024
+
 _TOKEN = r"[A-Za-z0-9_.-]+"
 _APPEND = re.compile(rf"/entry=(?P<number>\d+)-(?P<token>{_TOKEN})$")
 
@@ -42,9 +45,19 @@ class FolderLog:
             raise FileNotFoundError(f"no log at {self.location.path}")
         return self
 
-    def entries(self) -> list[str]:
-        """The paths of all entries, oldest append first."""
-        return [child.path for child in self.location.children()]
+    def position(self) -> dict[str, Any]:
+        """A small JSON value that stands for the entries that the log has now."""
+        paths = self.entries()
+        others = [path for path in paths if not _APPEND.search(path)]
+        return {"appends": _next_number(paths), "others": others}
+
+    def entries(self, position: dict[str, Any] | None = None) -> list[str]:
+        """The paths of all entries, or of those up to an earlier ``position``, in order."""
+        paths = [child.path for child in self.location.children()]
+        if position is None:
+            return paths
+        older = (entry for entry in _appends(paths) if int(entry["number"]) < position["appends"])
+        return [*position["others"], *(entry.string for entry in older)]
 
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given entries, by default of all that exist now."""
@@ -56,15 +69,14 @@ class FolderLog:
         return self.spark.read.schema(self.schema).parquet(*entries).select(*self.schema.names)
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The log as a stream from its earliest entry."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if max_bytes_per_batch is not None:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(self.location.path)
+        """The log as a stream from its earliest entry; a backlog comes in several batches."""
+        limit = max_bytes_per_batch or BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", limit)
+        return reader.parquet(self.location.path, recursiveFileLookup=True)
 
     def tokens(self) -> dict[str, str]:
         """The path of each entry under the token of its append, oldest first."""
-        return {entry["token"]: entry.string for entry in self._appends()}
+        return {entry["token"]: entry.string for entry in _appends(self.entries())}
 
     def holds(self, token: str) -> bool:
         """Whether an append was made under ``token``."""
@@ -90,12 +102,17 @@ class FolderLog:
 
     def next_number(self) -> int:
         """The number that the next append gets; it keeps rising if old entries are retired."""
-        return max((int(entry["number"]) for entry in self._appends()), default=-1) + 1
+        return _next_number(self.entries())
 
     def last_note(self) -> Any:
         """The note of the latest entry that has one, or ``None``."""
         notes = (child / "_note.json" for child in reversed(self.location.children()))
         return next((note.read_json() for note in notes if note.exists()), None)
 
-    def _appends(self) -> list[re.Match]:
-        return [match for path in self.entries() if (match := _APPEND.search(path))]
+
+def _appends(paths: Sequence[str]) -> list[re.Match]:
+    return [match for path in paths if (match := _APPEND.search(path))]
+
+
+def _next_number(paths: Sequence[str]) -> int:
+    return max((int(entry["number"]) for entry in _appends(paths)), default=-1) + 1

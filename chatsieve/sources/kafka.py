@@ -17,6 +17,7 @@ from chatsieve.functions.clock import to_utc_clock
 READ_OPTIONS = {"kafka.isolation.level": "read_committed", "startingOffsets": "earliest"}
 # An idempotent producer keeps a partition's order and does not repeat records on its own retries.
 WRITE_OPTIONS = {"kafka.enable.idempotence": "true", "kafka.acks": "all"}
+RECORDS_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,11 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self) -> dict[str, str]:
-        return self._options({"subscribe": self.name, **READ_OPTIONS})
+        """A backlog comes in several batches, and a busy partition is read by several tasks."""
+        cores = self.spark.sparkContext.defaultParallelism
+        limit = cores * RECORDS_PER_CORE
+        sizing = {"minPartitions": str(cores), "maxOffsetsPerTrigger": str(limit)}
+        return self._options({"subscribe": self.name, **READ_OPTIONS, **sizing})
 
     def write_options(self) -> dict[str, str]:
         return self._options({"topic": self.name, **WRITE_OPTIONS})

@@ -82,4 +82,6 @@ class KeyedTable:
 
     def _read(self, entries: list[str], matching: DataFrame | None) -> DataFrame:
         rows = self._log.read(entries)
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        if matching is None:
+            return rows
+        return rows.join(matching.distinct(), matching.columns, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import millis_between, time_cell, to_utc_clock
 from chatsieve.functions.keys import block_key
-from chatsieve.streaming.state import with_event_time
+from chatsieve.streaming.state import first_seen, with_event_time
 
 
 def block_triggers(
@@ -30,17 +30,14 @@ def block_triggers(
         cell.alias("message_cell"),
         "sent_at",
     )
-    blocks = (
-        with_event_time(block_log, "blocked_at", lateness)
-        .dropna(subset=["block_key", "reason"])
-        .dropDuplicates(["seq", "blocked_at"])
-        .select(
-            F.col("seq").alias("block_seq"),
-            "block_key",
-            "reason",
-            "blocked_at",
-            F.explode(F.array(cell - 1, cell)).alias("block_cell"),
-        )
+    events = block_log.dropna(subset=["block_key", "reason"])
+    timed_events = with_event_time(events, "blocked_at", lateness)
+    blocks = first_seen(timed_events, ["seq", "blocked_at"]).select(
+        F.col("seq").alias("block_seq"),
+        "block_key",
+        "reason",
+        "blocked_at",
+        F.explode(F.array(cell - 1, cell)).alias("block_cell"),
     )
     sent_at, blocked_at = F.col("sent_at"), F.col("blocked_at")
     follows = (

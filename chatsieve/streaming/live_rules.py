@@ -52,18 +52,21 @@ class LiveRules:
     def for_batch(self, batch: Batch, run: Run) -> Rules:
         """The rules for a batch of messages; the checkpoint remembers them for a retry."""
         pinned = (run.checkpoint / "rules" / f"{batch.number}.json").remember(
-            lambda: {"blocks": self._block_log.entries(), "words": self._word_log.entries()}
+            lambda: {"blocks": self._block_log.position(), "words": self._word_log.position()}
         )
-        updates = self._blocks(pinned["blocks"])
+        updates = self._blocks(self._block_log.entries(pinned["blocks"]))
         self._is_large = self._is_large or self._block_log.location.size() > LARGE_LOG_BYTES
         if self._is_large and batch.size <= MAX_BROADCAST_KEYS:
             wanted = batch.rows.select(F.xxhash64(block_key()).alias("wanted")).distinct()
             is_wanted = F.xxhash64("block_key") == F.col("wanted")
             updates = updates.join(F.broadcast(wanted), is_wanted, "left_semi")
-        return Rules.from_tables(current_blocks(updates), self._words(pinned["words"]))
+        dictionary = self._words(self._word_log.entries(pinned["words"]))
+        return Rules.from_tables(current_blocks(updates), dictionary)
 
     def _words(self, entries: list[str]) -> Dictionary:
         if self._dictionary is None or entries != self._in_dictionary:
+            if self._dictionary is not None:
+                self._dictionary.release()
             log = typed_changelog(self._word_log.read(entries), "word", "flag")
             self._dictionary, self._in_dictionary = Dictionary.current(log), entries
         return self._dictionary

@@ -28,7 +28,8 @@ def first_seen(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Pass on one row per key.
 
     Streaming deduplication has no map-side combine. Copies are therefore thinned out under a salt
-    taken from ``seq`` first, and a flood of them does not land in a single task.
+    first, and a flood of them does not land in a single task.
     """
-    salted = stream.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(SALTS)))
+    salt = F.pmod(F.hash("seq", F.spark_partition_id()), F.lit(SALTS))
+    salted = stream.withColumn("_salt", salt)
     return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(keys).drop("_salt")

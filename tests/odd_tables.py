@@ -80,6 +80,7 @@ class _Inventor:
 
     def tables(self) -> dict[str, list[tuple]]:
         messages = self.messages(1500)
+        documents = [None, "abc " * 30_000, *(row[-1] for row in messages[:40])]
         return {
             "chat_messages": messages,
             "message_records": self.message_records(),
@@ -91,7 +92,7 @@ class _Inventor:
             "message_reviews": self.log(
                 900, lambda: (self.pick(messages)[0], self.pick([True, False, None]))
             ),
-            "documents": [(0, None), (1, "abc " * 30_000), *((n, self.text()) for n in range(2, 40))],
+            "documents": list(enumerate(documents)),
         }
 
     def time(self) -> datetime:

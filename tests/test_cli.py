@@ -69,9 +69,15 @@ def test_commands_write_the_moderated_log(spark, run, small_tables, tmp_path, li
         (["watch-sessions messages words table checkpoint"], "table"),
         (["watch-block-triggers messages blocks output checkpoint"], "output"),
         (["drop-resends messages output checkpoint"], "output"),
-        (["publish-and-moderate home block-requests word-edits messages"], "home/filtered-messages"),
         (
-            ["train-abuse messages reviews model before=2025-03-24", "score-abuse messages model report"],
+            ["publish-and-moderate home block-requests word-edits messages"],
+            "home/filtered-messages",
+        ),
+        (
+            [
+                "train-abuse messages reviews model before=2025-03-24",
+                "score-abuse messages model report",
+            ],
             "report",
         ),
         (

@@ -52,7 +52,8 @@ def damaged_payloads(count):
     """Plausible payloads, many with one byte added, dropped or replaced."""
     draw = random.Random(5)
     names = ['"text"', '"text"', '"receiver"', '"receiver"', '"t\\u0065xt"', '"extra"', '"_text"']
-    values = ['"a b"', '"é\\n"', '"{x"', '"\\""', "7", "-1", "true", "null", '["x"]', '{"a":1,"a":2}']
+    values = ['"a b"', '"é\\n"', '"{x"', '"\\""', "7", "-1", "true", "null"]
+    values += ['["x"]', '{"a":1,"a":2}']
     for _ in range(count):
         members = (f"{draw.choice(names)}:{draw.choice(values)}" for _ in range(draw.randint(0, 4)))
         data = bytearray(f"{{{draw.choice([',', ' , ']).join(members)}}}".encode())
@@ -102,9 +103,16 @@ def test_a_long_payload_full_of_escapes_is_ok(spark):
     assert rows(decoded, "text") == [(text,)]
 
 
+def test_a_text_of_many_megabytes_is_read_whole(spark):
+    value = F.concat(F.lit('{"text":"'), F.repeat(F.lit("a"), F.col("length")), F.lit('"}'))
+    huge = with_values(spark, [b""]).withColumn("length", F.lit(21_000_000) + F.col("partition_id"))
+    decoded = decode_messages(huge.withColumn("record_value", value.cast("binary")))
+    assert rows(decoded.select(F.length("text"))) == [(21_000_000,)]
+
+
 def test_keys_become_senders(spark):
     keys = [None, b"", b"a\xff", b"\xe2\x82b"]
-    raw = frame(spark, ((n, 0, "t", at(), key, b"{}") for n, key in enumerate(keys)), schemas.RECORD)
+    raw = frame(spark, ((0, 0, "t", at(), key, b"{}") for key in keys), schemas.RECORD)
     assert rows(decode_messages(raw), "sender") == [(None,), ("",), ("a\ufffd",), ("\ufffdb",)]
 
 
@@ -129,6 +137,7 @@ def test_exactly_the_invalid_stored_records_have_a_problem(spark, medium_tables)
     checked = queries.validate_messages(spark, medium_tables)
     assert_matches_sql(
         checked.withColumn("problem", F.col("problem").isNotNull()),
-        "SELECT partition_id, seq, status, status = 'invalid' AS problem FROM ${classified_records}",
+        "SELECT partition_id, seq, status, status = 'invalid' AS problem "
+        "FROM ${classified_records}",
         medium_tables,
     )

@@ -30,7 +30,8 @@ def auc(scores, labels):
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
     data = [(0.1, False), (0.4, False), (0.4, True), (0.4, True), (0.4005, False), (0.9, True)]
-    quality = classifier.measure(frame(spark, data, "score DOUBLE, label BOOLEAN"), "score", "label")
+    scored = frame(spark, data, "score DOUBLE, label BOOLEAN")
+    quality = classifier.measure(scored, "score", "label")
     assert quality == classifier.Quality(pytest.approx(auc(*zip(*data))), 3, 3)
 
 
@@ -59,7 +60,8 @@ def test_later_verdicts_do_not_influence_abuse_scores(spark, home, small_tables)
     flipped = reviews.withColumn("abusive", F.col("abusive") != F.col("message_seq").isin(later))
     abuse.train(messages, reviews, CUT, home / "true")
     abuse.train(messages, flipped, CUT, home / "flipped")
-    assert rows(abuse.score(messages, home / "true")) == rows(abuse.score(messages, home / "flipped"))
+    expected = rows(abuse.score(messages, home / "true"))
+    assert rows(abuse.score(messages, home / "flipped")) == expected
 
 
 def test_block_risks_rank_the_following_week(spark, large_tables):
@@ -123,7 +125,10 @@ def test_a_planted_code_word_ranks_first(spark):
 
 def test_planted_themes_are_told_apart(spark):
     draw = random.Random(4)
-    themes = [{"coin", "profit", "wallet", "invest", "bonus"}, {"fool", "loser", "ugly", "dumb", "rat"}]
+    themes = [
+        {"coin", "profit", "wallet", "invest", "bonus"},
+        {"fool", "loser", "ugly", "dumb", "rat"},
+    ]
     sent = [("pest", "me", None)]
     for words in themes * 100:
         sent.append(("pest", "me", "the " + " ".join(draw.choices(sorted(words), k=8))))

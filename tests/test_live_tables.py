@@ -85,7 +85,8 @@ def test_a_late_message_joins_two_sessions(spark, home):
     log, table = FolderLog(home / "in", schemas.MESSAGE), sessions.session_table(home / "sessions")
 
     def catch_up():
-        sessions.start_sessions(log.stream(), red(spark), table, Run(home / "run")).awaitTermination()
+        run = Run(home / "run")
+        sessions.start_sessions(log.stream(), red(spark), table, run).awaitTermination()
         return rows(table.read(), "started", "ended", "messages", "sent_by_a", "masked")
 
     send(spark, log, (0, at(), "b", "a", "red"), (1, at(minutes=60), "a", "b", None))
@@ -126,7 +127,8 @@ def test_a_lateness_bound_lets_old_state_go(spark, home, job):
 
     def state_rows_after(day, count):
         send(spark, log, *((day * 100 + n, at(days=day), "b", f"r{n}", "hi") for n in range(count)))
-        blocks.append(frame(spark, [(day, at(days=day, minutes=1), "r0:b", "x")], schemas.BLOCK_LOG))
+        block = (day, at(days=day, minutes=1), "r0:b", "spam")
+        blocks.append(frame(spark, [block], schemas.BLOCK_LOG))
         stream = starts[job]()
         stream.awaitTermination()
         return sum(operator.numRowsTotal for operator in stream.lastProgress.stateOperators)

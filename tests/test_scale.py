@@ -36,7 +36,13 @@ def assert_still_right(spark, name, folder):
 
 @pytest.mark.parametrize(
     "name",
-    ["drop_blocked_as_of", "block_periods", "blocked_attempts", "messages_before_block", "word_periods"],
+    [
+        "drop_blocked_as_of",
+        "block_periods",
+        "blocked_attempts",
+        "messages_before_block",
+        "word_periods",
+    ],
 )
 def test_hot_keys_are_sliced_and_cut_into_cells(spark, odd_tables, monkeypatch, name):
     monkeypatch.setattr(spans, "CROWDED", 3)
@@ -78,9 +84,8 @@ def test_a_burst_of_changes_does_not_make_the_span_join_quadratic(spark):
     count = 100_000
     number = F.col("id")
     millis = F.when(number == 0, -(10**12)).otherwise(number)
-    times = spark.range(count).select(
-        number, F.lit("k").alias("key"), (moment(START) + F.expr("INTERVAL 1 MILLISECOND") * millis).alias("ts")
-    )
+    ts = moment(START) + F.expr("INTERVAL 1 MILLISECOND") * millis
+    times = spark.range(count).select(number, F.lit("k").alias("key"), ts.alias("ts"))
     own_spans = times.select(
         "key",
         number.alias("span"),
@@ -91,6 +96,29 @@ def test_a_burst_of_changes_does_not_make_the_span_join_quadratic(spark):
     assert joined.agg(F.count("*"), F.count_if(number == F.col("span"))).first() == (count, count)
 
 
+@pytest.mark.parametrize("rules_from", [Rules.current, Rules.as_of])
+def test_a_hot_pair_is_split_when_the_blocks_are_too_large_to_broadcast(
+    spark, odd_tables, rules_from
+):
+    tables = Tables(spark, odd_tables)
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    name = F.sha1(F.col("id").cast("string"))
+    messages = spark.range(30_000, numPartitions=8).select(
+        moment(START).alias("ts"),
+        F.when(F.col("id") % 3 == 0, "b").otherwise(name).alias("sender"),
+        F.lit("a").alias("receiver"),
+        name.alias("text"),
+    )
+    with settings(spark, {**NO_BROADCASTS, **small_partitions}):
+        delivered = rules_from(tables.block_log, tables.word_log).moderate(messages)
+        delivered.collect()
+        assert "skew=true" in plan_of(delivered)
+
+
 def test_moderation_shuffles_no_message_while_the_block_table_is_small(spark, medium_tables):
     tables = Tables(spark, medium_tables)
     rules = Rules.current(tables.block_log, tables.word_log)

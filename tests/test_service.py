@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from chatsieve import decode_messages, schemas
 from chatsieve.sources.folder_log import FolderLog
+from chatsieve.sources.kafka import to_broker
 from chatsieve.sources.logs import Logs
 from chatsieve.streaming import application
 from chatsieve.streaming.live_rules import LiveRules
@@ -82,6 +83,18 @@ def test_a_crashed_batch_is_written_once_under_its_first_rules(spark, home, fail
         assert len(logs.output.entries()) == 2
 
 
+def test_a_batch_with_nothing_to_produce_is_still_quarantined(spark, home):
+    class DiscardingTopic:
+        def append(self, delivered_rows, token=None):
+            to_broker(delivered_rows).write.format("noop").mode("append").save()
+            return True
+
+    logs = Logs.create(home)
+    logs.messages.append(records(spark, [BROKEN]))
+    start(logs, home, output=DiscardingTopic()).awaitTermination()
+    assert rows(logs.quarantine.read(), "record_value") == [(b"{",)]
+
+
 def test_a_new_checkpoint_does_not_mistake_old_batches_for_its_own(spark, home):
     first, second = Logs.create(home / "first"), Logs.create(home / "second")
     first.messages.append(records(spark, [RED_SKY]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,8 +41,8 @@ def test_block_durations(spark, folder):
         for estimate, share in zip(row[3:], sketches.QUANTILES.values()):
             assert (estimate is None) == (not lengths)
             if lengths:
-                assert sum(length < estimate for length in lengths) <= (share + 0.005) * len(lengths)
-                assert sum(length <= estimate for length in lengths) >= (share - 0.005) * len(lengths)
+                assert np.less(lengths, estimate).mean() <= share + 0.005
+                assert np.less_equal(lengths, estimate).mean() >= share - 0.005
 
 
 def test_a_heavy_sender_is_found_among_far_more_senders_than_counters(spark):

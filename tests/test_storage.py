@@ -96,6 +96,7 @@ def test_topics_are_read_committed_and_from_the_start(spark):
         "subscribe": "messages",
         "kafka.isolation.level": "read_committed",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "9",
     }
 
