@@ -21,7 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve import schemas
 from chatsieve.catalog import QUERIES
-from chatsieve.learning import abuse
+from chatsieve.learning import abuse, block_risk
+from chatsieve.learning.segments import segment_senders
+from chatsieve.operators.blocking import current_blocks
 from chatsieve.operators.changelog import typed_changelog
 from chatsieve.operators.dictionary import Dictionary
 from chatsieve.operators.moderation import Rules
@@ -31,6 +33,9 @@ from chatsieve.plans.ordered_log import OrderedLog
 from chatsieve.plans.publishing import publish_blocks, publish_messages, publish_words
 from chatsieve.plans.quarantine import replay_quarantine
 from chatsieve.plans.reconcile import reconcile
+from chatsieve.reports import sketches
+from chatsieve.reports.block_screen import build_screen
+from chatsieve.reports.senders import sender_scorecard
 from chatsieve.session import build_session
 from chatsieve.sources.day_table import DayTable
 from chatsieve.sources.files import Location
@@ -329,6 +334,35 @@ def _score_abuse(spark, messages, model, report=None) -> None:
     _present(abuse.score(_read(messages, schemas.MESSAGE), model).select("seq", "score"), report)
 
 
+@_command("predict-blocks")
+def _predict_blocks(spark, messages, blocks, words, before, model, report=None) -> None:
+    """Train and save the block risk model, and score the pairs in contact."""
+    inputs = (_read(messages, schemas.MESSAGE), _block_log(blocks), _word_log(words))
+    _present(block_risk.predict(*inputs, before, model), report)
+
+
+@_command("segment-senders")
+def _segment_senders(spark, messages, blocks, words, model, report=None) -> None:
+    """Cluster the senders and save the segment means with the feature scaling."""
+    inputs = (_read(messages, schemas.MESSAGE), _block_log(blocks), _word_log(words))
+    _present(segment_senders(sender_scorecard(*inputs), model), report)
+
+
+@_command("sketch-senders")
+def _sketch_senders(spark, messages, blocks, table, token=None, report=None) -> None:
+    """Add new messages to the stored daily sketches and estimate the reach of all days."""
+    stored = FolderLog(table, sketches.DAILY_SKETCH)
+    new = sketches.daily_sender_sketches(_read(messages, schemas.MESSAGE), _block_log(blocks))
+    stored.append(new, token)
+    _present(sketches.daily_reach(stored.read()), report)
+
+
+@_command("build-screen")
+def _build_screen(spark, blocks, output) -> None:
+    """Write a Bloom filter of the current blocks to a new folder."""
+    build_screen(current_blocks(_block_log(blocks))).write.parquet(output.path)
+
+
 @_command("query")
 def _query(spark, name, tables, report=None) -> None:
     """Run any named report or job over a folder of stored tables."""

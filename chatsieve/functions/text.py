@@ -77,6 +77,14 @@ def mask_in_turn(text: Column, shortlist: Column) -> Column:
     return F.aggregate(shortlist, text, take_turn)
 
 
+def would_mask(shortlist: Column) -> Column:
+    """Whether ``mask_in_turn`` changes the text.
+
+    The first word that occurs in a text always changes it, unless that word is all asterisks.
+    """
+    return F.exists(shortlist, lambda entry: entry["occurs"] & (entry["word"] != entry["stars"]))
+
+
 def measure_turns(
     text: Column, shortlist: Column, measure: Callable[[Column, Column], Column], data_type: str
 ) -> Column:

@@ -22,6 +22,7 @@ from chatsieve.functions.text import (
     mask_in_turn,
     measure_turns,
     stars_for,
+    would_mask,
 )
 from chatsieve.functions.word_search import shortlist_type, word_search
 from chatsieve.operators import changelog
@@ -34,10 +35,12 @@ from chatsieve.sources.workspace import discard, materialize
 # The only flag that forbids a word; "YES" and "yes " do not.
 ACTIVE_FLAG = "yes"
 
-# A dictionary is shipped to every task only within all three limits, and joined beyond them.
+# A dictionary is shipped to every task only within both limits, and joined beyond them.
 MAX_SHIPPED_ENTRIES = 200_000
-MAX_SHIPPED_WORD_BYTES = 1024
-MAX_SHIPPED_BYTES = 8 * 1024 * 1024
+MAX_SHIPPED_BYTES = 2 * 1024 * 1024
+USUAL_WORD_BYTES = 100
+# A joined dictionary looks a word up by at most this many of its characters.
+ANCHOR_LENGTH = 12
 
 
 def is_active() -> Column:
@@ -73,9 +76,9 @@ def word_history(word_log: DataFrame) -> History:
 class Dictionary:
     """Words to look for in a text column, prepared once and usable on any number of frames.
 
-    ``entries`` has the column ``word`` and any further small columns, which are passed
-    along with it. If ``at`` names a time column of the texts, an entry applies only from its
-    ``valid_from`` until before its ``valid_until``. The empty word matches nothing.
+    ``entries`` has the column ``word`` and any further small columns, which are passed along with
+    it. If ``at`` names a time column of the texts, an entry applies only from its ``valid_from``
+    until before its ``valid_until``. The empty word matches nothing.
 
     A dictionary that passes the size check travels to the tasks and texts are not shuffled. A
     larger one stays a table and is joined to the texts, with the same results.
@@ -126,13 +129,8 @@ class Dictionary:
         return self.shortlist(frame, column).withColumn(into or column, masked).drop("shortlist")
 
     def flag(self, frame: DataFrame, column: str = "text", into: str = "is_masked") -> DataFrame:
-        """Add whether masking would change ``column``, without doing the masking.
-
-        The first word that occurs in a text always changes it, unless it is all asterisks.
-        """
-        changes = F.exists(
-            "shortlist", lambda entry: entry["occurs"] & (entry["word"] != entry["stars"])
-        )
+        """Add whether masking would change ``column``, without doing the masking."""
+        changes = would_mask(F.col("shortlist"))
         return self.shortlist(frame, column).withColumn(into, changes).drop("shortlist")
 
     def occurrences(self, frame: DataFrame, column: str = "text") -> DataFrame:
@@ -177,7 +175,7 @@ class Dictionary:
         pairs = _anchored_words(texts, entries.select("word", "needle").distinct())
         if self._at is None:
             keys = ["_text"]
-            found = pairs.join(entries, "word")
+            found = skewed_join(pairs, entries, "word")
         else:
             keys = ["_text", self._at]
             uses = skewed_join(rows.select(*keys).distinct(), pairs, "_text")
@@ -197,35 +195,39 @@ class Dictionary:
 
 def _shipped_search(entries: DataFrame, max_entries: int) -> Callable[[Column], Column] | None:
     """Fetch the entries and build their search, or return ``None`` if they are too large."""
-    fits = F.octet_length("word") <= MAX_SHIPPED_WORD_BYTES
-    bounded = entries.select(F.when(fits, F.struct(*entries.columns)).alias("entry"))
-    entry_type = bounded.schema["entry"].dataType
-    fetched = bounded.limit(max_entries + 1).toArrow()["entry"].combine_chunks()
-    if len(fetched) > max_entries or fetched.null_count or fetched.nbytes > MAX_SHIPPED_BYTES:
+    word_bytes, entry = F.octet_length("word"), F.struct(*entries.columns)
+    # Holding back unusually long words bounds the first fetch without measuring the table first.
+    bounded = entries.select(F.when(word_bytes <= USUAL_WORD_BYTES, entry)).limit(max_entries + 1)
+    fetched = bounded.toArrow()[0].combine_chunks()
+    if len(fetched) > max_entries:
         return None
+    if fetched.null_count:
+        if entries.agg(F.sum(word_bytes)).first()[0] > MAX_SHIPPED_BYTES:
+            return None
+        fetched = entries.select(entry).toArrow()[0].combine_chunks()
     if len(fetched) == 0:
-        return lambda _: F.array().cast(shortlist_type(entry_type))
-    return word_search(fetched.take(pc.sort_indices(fetched.field("word"))), entry_type)
+        return lambda _: F.array().cast(shortlist_type(entries.schema))
+    words = fetched.field("word")
+    if pc.sum(pc.binary_length(words)).as_py() > MAX_SHIPPED_BYTES:
+        return None
+    return word_search(fetched.take(pc.sort_indices(words)), entries.schema)
 
 
 def _anchored_words(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """The pairs ``_text, word`` in which the text holds the word's longest asterisk-free piece.
+    """The pairs ``_text, word`` in which the text holds the word's anchor.
 
-    Every text offers a digest of each of its substrings that is as long as some piece.
+    The anchor is the start of the word's longest piece without an asterisk, which no match can
+    lack. Every text offers the hashes of all its substrings that are as long as some anchor.
     """
     pieces = F.split("needle", rf"\{MASK}")
     by_length = F.transform(pieces, lambda piece: F.struct(F.length(piece), piece.alias("piece")))
-    piece = F.array_max(by_length)["piece"]
-    anchors = words.select("word", F.length(piece).alias("length"), digest(piece).alias("anchor"))
-    lengths = anchors.agg(F.collect_set("length")).first()[0]
-
-    folded, length = F.col("folded"), F.col("length")
-    window = F.format_string("(?s)(?=(.{%d}))", length)
-    substrings = F.array_distinct(F.regexp_extract_all(folded, window, 1))
-    return (
-        texts.withColumn("length", F.explode(F.lit(lengths)))
-        .select("_text", F.explode(substrings).alias("substring"))
-        .select("_text", digest("substring").alias("anchor"))
-        .join(anchors, "anchor")
-        .select("_text", "word")
+    anchor = F.left(F.array_max(by_length)["piece"], F.lit(ANCHOR_LENGTH))
+    lengths = words.agg(F.collect_set(F.length(anchor))).first()[0]
+
+    substrings = F.regexp_extract_all("folded", F.format_string("(?s)(?=(.{%d}))", "length"), 1)
+    hashes = F.array_distinct(F.transform(substrings, lambda substring: F.xxhash64(substring)))
+    offered = texts.withColumn("length", F.explode(F.lit(lengths))).select(
+        "_text", F.explode(hashes).alias("anchor")
     )
+    wanted = words.select("word", F.xxhash64(anchor).alias("anchor"))
+    return offered.join(wanted, "anchor").select("_text", "word").distinct()

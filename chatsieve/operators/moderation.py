@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.payloads import EMPTY, INVALID, OK
+from chatsieve.functions.text import mask_in_turn, would_mask
 from chatsieve.operators import blocking
 from chatsieve.operators.dictionary import Dictionary
 
@@ -71,18 +72,18 @@ class Rules:
         The outcome is the first of ``OUTCOMES`` that fits. ``original_text`` is the unmasked text.
         Masking comes before the join, so a job that only counts outcomes shuffles no text.
         """
-        messages = classified.withColumnRenamed("text", "original_text")
-        masked = self.dictionary.mask(messages, "original_text", into="text").withColumn(
-            "_changed", F.col("text") != F.col("original_text")
+        text, words = F.col("text"), F.col("shortlist")
+        masked = self.dictionary.shortlist(classified).withColumns(
+            {"original_text": text, "text": mask_in_turn(text, words), "changed": would_mask(words)}
         )
         outcome = (
             F.when(F.col("status") != OK, F.col("status"))
             .when(F.col("block_reason").isNotNull(), BLOCKED)
-            .when(F.col("_changed"), MASKED)
+            .when(F.col("changed"), MASKED)
             .otherwise(CLEAN)
         )
         judged = self.lookup_blocks(masked).withColumn("outcome", outcome)
-        return judged.drop("status", "block_reason", "_changed")
+        return judged.drop("status", "block_reason", "shortlist", "changed")
 
 
 def is_delivered() -> Column:

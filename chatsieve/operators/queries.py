@@ -97,4 +97,5 @@ def mask_words_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long texts from outside the chat, masked, with the number of units hidden in each."""
     tables = Tables(spark, data_dir)
-    return redaction.mask_and_count(tables.documents, Dictionary.current(tables.word_log))
+    documents = redaction.over_all_cores(tables.documents)
+    return redaction.mask_and_count(documents, Dictionary.current(tables.word_log))

@@ -10,6 +10,8 @@ from chatsieve.functions.text import utf8_text
 from chatsieve.operators.blocking import block_history, is_block, lookup_blocks_as_of
 from chatsieve.operators.dictionary import Dictionary
 
+DAILY_SKETCH = "sent_on DATE, messages BIGINT, senders BINARY, blocked_senders BINARY"
+
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 REGISTER_BITS = 14
 QUANTILE_ACCURACY = 10_000
@@ -31,7 +33,7 @@ def daily_sender_sketches(messages: DataFrame, block_log: DataFrame) -> DataFram
 
 
 def daily_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Daily and trailing numbers of senders from ``daily_sender_sketches`` alone."""
+    """Daily and trailing numbers of senders from sketches alone; a day may have several."""
     is_own_day = F.col("age") == 0
 
     def estimate(sketch: Column) -> Column:

@@ -62,7 +62,10 @@ class FolderLog:
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given entries, by default of all that exist now."""
         if entries is None:
-            entries = [self.location.path] if self.location.exists() else []
+            entries = self.entries()
+            # A folder written by others is read as a whole, with its own partitions and metadata.
+            if entries and not _appends(entries):
+                entries = [self.location.path]
         if not entries:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*columns).limit(0)

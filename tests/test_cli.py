@@ -68,6 +68,10 @@ def test_commands_write_the_moderated_log(spark, run, small_tables, tmp_path, li
         (["watch-offenders messages words table checkpoint"], "table"),
         (["watch-sessions messages words table checkpoint"], "table"),
         (["watch-block-triggers messages blocks output checkpoint"], "output"),
+        (["predict-blocks messages blocks words model report before=2025-03-24"], "report"),
+        (["segment-senders messages blocks words model report"], "report"),
+        (["sketch-senders messages blocks table report"], "report"),
+        (["build-screen blocks output"], "output"),
         (["drop-resends messages output checkpoint"], "output"),
         (
             ["publish-and-moderate home block-requests word-edits messages"],

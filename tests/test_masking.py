@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatsieve import Dictionary, Tables, schemas
-from chatsieve.operators.dictionary import MAX_SHIPPED_WORD_BYTES, current_words
+from chatsieve.operators.dictionary import current_words
 from chatsieve.operators.redaction import mask_and_count, redact_each
 from tests import model
 from tests.helpers import frame, numbered, rows, settings
@@ -88,12 +88,16 @@ def test_a_word_never_matches_across_two_texts(spark):
     assert found == [("ab", "ab")] * 5
 
 
-def test_a_word_too_long_to_ship_is_still_masked(spark):
-    word = "ab" * MAX_SHIPPED_WORD_BYTES
+@pytest.mark.parametrize(("max_bytes", "is_shipped"), [(4001, True), (4000, False)])
+def test_a_very_long_word_is_masked_whether_or_not_it_ships(
+    spark, monkeypatch, max_bytes, is_shipped
+):
+    monkeypatch.setattr("chatsieve.operators.dictionary.MAX_SHIPPED_BYTES", max_bytes)
+    word = "ab" * 2000
     dictionary = dictionary_of(spark, [word, "x"])
-    assert not dictionary.is_shipped
-    masked = dictionary.mask(texts(spark, [f"x {word} y", word[1:]]))
-    assert rows(masked) == [(0, f"* {'*' * len(word)} y"), (1, word[1:])]
+    assert dictionary.is_shipped == is_shipped
+    masked = dictionary.mask(texts(spark, [f"x {word} y", word[:-1]]))
+    assert rows(masked) == [(0, f"* {'*' * len(word)} y"), (1, word[:-1])]
 
 
 def test_the_end_of_a_very_long_text_is_masked(spark):

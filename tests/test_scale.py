@@ -13,7 +13,9 @@ from chatsieve import Rules, Tables, classify_records, decode_messages, sql
 from chatsieve.catalog import QUERIES
 from chatsieve.functions.clock import moment
 from chatsieve.operators import dictionary, graphs, history, spans
+from chatsieve.sources.folder_log import FolderLog
 from chatsieve.streaming import live_rules
+from chatsieve.streaming.runner import Run
 from tests.helpers import START, assert_matches_sql, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -119,6 +121,16 @@ def test_a_hot_pair_is_split_when_the_blocks_are_too_large_to_broadcast(
         assert "skew=true" in plan_of(delivered)
 
 
+def test_micro_batches_are_planned_adaptively(spark, home):
+    log, plans = FolderLog(home / "log", "id BIGINT"), []
+    log.append(spark.range(3))
+    stream = Run(home / "run").each_batch(
+        log.stream(), lambda batch: plans.append(plan_of(batch.rows.distinct()))
+    )
+    stream.awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_moderation_shuffles_no_message_while_the_block_table_is_small(spark, medium_tables):
     tables = Tables(spark, medium_tables)
     rules = Rules.current(tables.block_log, tables.word_log)

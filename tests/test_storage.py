@@ -6,6 +6,8 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,16 @@ def test_an_append_under_a_token_happens_once(spark, home):
     assert rows(spark.read.parquet(log.location.path), "key", "value") == rows(log.read())
 
 
+def test_files_of_other_producers_are_read_beside_appends(spark, home):
+    log = FolderLog(home / "log", "id BIGINT")
+    log.append(spark.range(1))
+    before = log.position()
+    pq.write_table(pa.table({"id": [7]}), (log.location / "dropped.parquet").path)
+    log.append(spark.range(1, 2))
+    assert rows(log.read()) == [(0,), (1,), (7,)]
+    assert rows(log.read(log.entries(before))) == [(0,)]
+
+
 def test_a_failed_append_leaves_nothing_visible(spark, home):
     log = FolderLog(home / "log", "id BIGINT")
     failing = spark.range(100, numPartitions=4).where(F.assert_true(F.col("id") < 99).isNull())
