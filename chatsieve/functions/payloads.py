@@ -30,9 +30,13 @@ def _any_spelling(name: str) -> str:
     return "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in name)
 
 
-# Every repetition is possessive, so texts of any length match in linear time and constant stack.
+# No repetition is ever retried, so texts of any length match in linear time and constant stack.
+# The control characters are listed one by one because Java tests that faster than a range.
 _SPACE = r"[ \t\r\n]*+"
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(0x20))
+_UNESCAPED = rf'[^"\\{_CONTROLS}]*'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_STRING_BODY = rf"(?>{_UNESCAPED})(?:{_ESCAPE}{_UNESCAPED})*+"
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _SCALAR = rf'(?:"{_STRING_BODY}"|{_NUMBER}|true|false|null)'
 _NAME = "|".join([*MEMBER_NAMES, *map(_any_spelling, MEMBER_NAMES)])

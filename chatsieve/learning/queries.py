@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.learning import abuse, block_risk, segments, substitutes, topics
 from chatsieve.reports.queries import sender_scorecard
-from chatsieve.sources.tables import Tables
+from chatsieve.sources.tables import Tables, over_all_cores
 from chatsieve.sources.workspace import scratch_folder
 
 # Unless told otherwise, models learn from what happened before this day and are tested on the rest.
@@ -19,7 +19,7 @@ def abuse_classifier(spark: SparkSession, data_dir: str, cut: date = HOLD_OUT_FR
     """An abuse score for every stored message, learned from moderators' verdicts."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "abuse-model")
     abuse.train(tables.chat_messages, tables.message_reviews, cut, folder)
-    return abuse.score(tables.chat_messages, folder).select("seq", "score")
+    return abuse.score(over_all_cores(tables.chat_messages), folder).select("seq", "score")
 
 
 def block_risk_model(spark: SparkSession, data_dir: str, cut: date = HOLD_OUT_FROM) -> DataFrame:

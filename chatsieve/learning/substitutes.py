@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import letter_tokens
 from chatsieve.operators.dictionary import Dictionary
+from chatsieve.operators.graphs import both_directions
 from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import materialize
 
@@ -64,25 +65,21 @@ def word_substitutes(
 
 def _context_counts(messages: DataFrame, reach: int) -> DataFrame:
     """How often each token has each other one nearby; a copied text counts once."""
-    tokens = F.col("tokens")
-    steps = [step for step in range(-reach, reach + 1) if step]
-    with_neighbours = F.transform(
-        tokens,
-        lambda token, index: F.struct(
-            token.alias("token"),
-            F.array(*(F.get(tokens, index + step) for step in steps)).alias("neighbours"),
-        ),
+    places = [f"at{step}" for step in range(reach + 1)]
+    shifted = (
+        F.slice("tokens", start, F.size("tokens")).alias(name)
+        for start, name in enumerate(places, 1)
     )
-    return (
+    adjacent = (
         messages.select("text")
         .distinct()
         .select(letter_tokens("text").alias("tokens"))
-        .select(F.inline(with_neighbours))
-        .select("token", F.explode("neighbours").alias("context"))
-        .where(F.col("context").isNotNull())
-        .groupBy("token", "context")
-        .agg(F.count("*").alias("together"))
+        .select(F.inline(F.arrays_zip(*shifted)))
+        .select(F.col(places[0]).alias("src"), F.explode(F.array(*places[1:])).alias("dst"))
+        .dropna()
     )
+    pairs = both_directions(adjacent).toDF("token", "context")
+    return pairs.groupBy("token", "context").agg(F.count("*").alias("together"))
 
 
 def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:

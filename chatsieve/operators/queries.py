@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatsieve import schemas
 from chatsieve.operators import blocking, changelog, codec, dictionary, redaction
 from chatsieve.operators.dictionary import Dictionary
-from chatsieve.sources.tables import Tables
+from chatsieve.sources.tables import Tables, over_all_cores
 
 # The literals that ``mask_word`` redacts unless it is given others.
 URGENT_WORDS = ("uzu", "vex.q", "$9z", "drüx", "🦂")
@@ -97,5 +97,5 @@ def mask_words_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long texts from outside the chat, masked, with the number of units hidden in each."""
     tables = Tables(spark, data_dir)
-    documents = redaction.over_all_cores(tables.documents)
+    documents = over_all_cores(tables.documents)
     return redaction.mask_and_count(documents, Dictionary.current(tables.word_log))

@@ -31,12 +31,6 @@ def redact_each(frame: DataFrame, words: Sequence[str], column: str = "text") ->
     )
 
 
-def over_all_cores(documents: DataFrame) -> DataFrame:
-    """Deal out a table that is stored in no more splits than there are cores; else do nothing."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() <= cores else documents
-
-
 def mask_and_count(frame: DataFrame, dictionary: Dictionary, column: str = "text") -> DataFrame:
     """Mask ``column`` and add ``masked_units``, the number of asterisks that it gained."""
     before, after = F.col(column), F.col("_masked")

@@ -15,7 +15,7 @@ from chatsieve.reports import (
     spelling,
     words,
 )
-from chatsieve.sources.tables import Tables
+from chatsieve.sources.tables import Tables, over_all_cores
 from chatsieve.sources.workspace import materialize
 
 
@@ -125,7 +125,7 @@ def overmasked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_evasions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forbidden words that slip past masking in disguise."""
     tables = Tables(spark, data_dir)
-    return spelling.mask_evasions(tables.chat_messages, tables.word_log)
+    return spelling.mask_evasions(over_all_cores(tables.chat_messages), tables.word_log)
 
 
 def near_miss_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

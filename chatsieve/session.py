@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2000 partitions Spark reports average block sizes, which would hide that skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where every partition of the rule side fits in memory, join without sorting the messages.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Micro-batches and graph steps build the same plans over and over; make that cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

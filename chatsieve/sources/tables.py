@@ -67,3 +67,12 @@ class Tables:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(table).path)
+
+
+def over_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out a table of only a few splits before costly work on its texts.
+
+    A table with more splits than there are cores is returned as it is, without a shuffle.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table

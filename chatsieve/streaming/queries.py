@@ -159,11 +159,11 @@ def stream_block_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(start: Callable[..., StreamingQuery], *inputs: DataFrame) -> None:
-    """Call ``start(*streams, run)`` and let it catch up, once per step of the inputs."""
+    """Call ``start(*streams, run=...)`` and let it catch up, once per step of the inputs."""
     replays = [Replay.in_arrival_order(rows, STEPS) for rows in inputs]
     run = Run(scratch_folder(inputs[0].sparkSession, "checkpoint"))
     for _ in zip_longest(*replays):
-        start(*(replay.log.stream() for replay in replays), run).awaitTermination()
+        start(*(replay.log.stream() for replay in replays), run=run).awaitTermination()
 
 
 def _replay_into_files(transform: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
@@ -171,8 +171,7 @@ def _replay_into_files(transform: Callable[..., DataFrame], *inputs: DataFrame)
     spark = inputs[0].sparkSession
     output = scratch_folder(spark, "output")
 
-    def start(*arguments: DataFrame | Run) -> StreamingQuery:
-        *streams, run = arguments
+    def start(*streams: DataFrame, run: Run) -> StreamingQuery:
         return run.append_files(transform(*streams), output)
 
     _replay(start, *inputs)

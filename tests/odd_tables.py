@@ -53,14 +53,14 @@ _ARROW_TYPES = {
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
-    return _write(folder, _Inventor(seed).tables())
+    return write_tables(folder, _Inventor(seed).tables())
 
 
 def write_empty_tables(folder: Path) -> str:
-    return _write(folder, dict.fromkeys(SCHEMAS, []))
+    return write_tables(folder, dict.fromkeys(SCHEMAS, []))
 
 
-def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, data in tables.items():
         fields = [column.split() for column in SCHEMAS[name].split(", ")]
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])

@@ -16,6 +16,8 @@ from chatsieve.learning import abuse, block_risk, classifier, queries
 from chatsieve.learning.segments import segment_senders
 from chatsieve.learning.substitutes import word_substitutes
 from chatsieve.learning.topics import blocked_message_topics
+from chatsieve.sources.folder_log import FolderLog
+from chatsieve.streaming.runner import Run
 from tests.helpers import frame, numbered, rows, run_sql
 
 CUT = date(2025, 3, 24)
@@ -64,6 +66,33 @@ def test_later_verdicts_do_not_influence_abuse_scores(spark, home, small_tables)
     assert rows(abuse.score(messages, home / "flipped")) == expected
 
 
+def test_a_model_without_verdicts_scores_a_stream_as_undecided(spark, home):
+    log = FolderLog(home / "messages", schemas.MESSAGE)
+    log.append(numbered(spark, [("b", "a", "hello"), (None, None, None)], schemas.MESSAGE))
+    quality = abuse.train(log.read(), frame(spark, [], schemas.VERDICT), CUT, home)
+    assert quality == classifier.Quality(None, 0, 0)
+    scored = abuse.score(log.stream(), home)
+    Run(home / "run").append_files(scored, home / "scores").awaitTermination()
+    assert rows(spark.read.parquet((home / "scores").path), "score") == [(0.5,), (0.5,)]
+
+
+def test_models_account_for_every_odd_row(spark, odd_tables):
+    def count(statement):
+        return len(run_sql(statement, odd_tables).fetchall())
+
+    scores = queries.abuse_classifier(spark, odd_tables)
+    assert scores.where(F.col("score").between(0, 1)).count() == count("FROM chat_messages")
+    risks = queries.block_risk_model(spark, odd_tables)
+    assert risks.where(F.col("risk").between(0, 1)).count() == count("${blocks_after_the_cut}")
+    segments = queries.sender_segments(spark, odd_tables)
+    assert segments.where(F.col("distance") >= 0).count() == count("${sender_scorecard}")
+    themed = queries.blocked_message_topics(spark, odd_tables).agg(F.sum("messages")).first()[0]
+    assert themed == count("FROM chat_messages m WHERE ${blocked_then}")
+    suggested = {row.token for row in queries.word_substitutes(spark, odd_tables).collect()}
+    free = run_sql("SELECT token FROM ${masked_tokens} WHERE token = masked_token", odd_tables)
+    assert suggested and suggested <= {token for (token,) in free.fetchall()}
+
+
 def test_block_risks_rank_the_following_week(spark, large_tables):
     risks = {row[:2]: row[2] for row in rows(queries.block_risk_model(spark, large_tables))}
     outcomes = run_sql("${blocks_after_the_cut}", large_tables).fetchall()

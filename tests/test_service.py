@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chatsieve import decode_messages, schemas
+from chatsieve import Rules, decode_messages, encode_messages, schemas
 from chatsieve.sources.folder_log import FolderLog
 from chatsieve.sources.kafka import to_broker
 from chatsieve.sources.logs import Logs
@@ -95,6 +95,27 @@ def test_a_batch_with_nothing_to_produce_is_still_quarantined(spark, home):
     assert rows(logs.quarantine.read(), "record_value") == [(b"{",)]
 
 
+def test_fixed_rules_apply_directly_to_a_stream(spark, home):
+    logs = Logs.create(home)
+    logs.messages.append(records(spark, [RED_SKY, BROKEN, ("c", RED_SKY[1])]))
+    rules = Rules.current(
+        numbered(spark, [("a:c", "spam")], schemas.BLOCK_LOG),
+        numbered(spark, [("red", "yes")], schemas.WORD_LOG),
+    )
+    moderated = encode_messages(rules.moderate(decode_messages(logs.messages.stream())))
+    Run(home / "checkpoint").append_files(moderated, logs.output.location).awaitTermination()
+    assert delivered(logs) == [(0, "*** sky")]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, home):
+    logs, sizes = Logs.create(home), []
+    for first in range(3):
+        logs.messages.append(records(spark, [RED_SKY], first).coalesce(1))
+    backlog = logs.messages.stream(max_bytes_per_batch=1)
+    Run(home / "run").each_batch(backlog, lambda batch: sizes.append(batch.size)).awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
 def test_a_new_checkpoint_does_not_mistake_old_batches_for_its_own(spark, home):
     first, second = Logs.create(home / "first"), Logs.create(home / "second")
     first.messages.append(records(spark, [RED_SKY]))
