@@ -1,7 +1,8 @@
 """Search for many words at once, the one text operation that Spark has no function for.
 
 An Aho-Corasick automaton reads each Arrow batch in a single pass, whatever the number of words.
-It only shortlists words; the masking itself stays with Spark's own string functions.
+It only shortlists words; the masking itself stays with Spark's own string functions. Everything
+that runs in a task is a closure, so executors do not need this package.
 """
 
 from collections.abc import Callable
@@ -27,59 +28,106 @@ def shortlist_type(entry_type: StructType) -> ArrayType:
     return ArrayType(fields)
 
 
-def word_search(entries: pa.StructArray, entry_type: StructType) -> Callable[[Column], Column]:
-    """Build a column function from a text to the ``entries`` that can match it, in their order.
+def word_search(
+    entries: pa.StructArray, entry_type: StructType, is_timed: bool
+) -> Callable[..., Column]:
+    """Build a column function from a text to the ``entries`` that can match it, ordered by word.
 
-    An entry's ``needle`` is its non-empty word with ASCII letters lower-cased. An asterisk in it
-    can also match what another word has masked, so beside any hit it counts as a wildcard.
+    An entry's ``needle`` is its non-empty ``word`` with ASCII letters lower-cased. If the entries
+    are timed, the function also takes a time and lists only those that are valid then.
     """
-    needles = entries.field("needle").to_pylist()
-    count, lengths = len(needles), pc.binary_length(entries.field("needle")).to_numpy()
+    order = ["word", "valid_from"] if is_timed else ["word"]
+    entries = entries.take(pc.sort_indices(entries, [(name, "ascending") for name in order]))
+    word_numbers = entries.field("word").dictionary_encode().indices.to_numpy().astype(np.int64)
+    _, first_entries = np.unique(word_numbers, return_index=True)
+    match = _matcher(entries.field("needle").take(first_entries).to_pylist())
+    entry_at = _entry_lookup(entries, word_numbers) if is_timed else None
+    result_type = shortlist_type(entry_type)
+
+    @F.arrow_udf(result_type)
+    def find_words(texts: pa.Array, *times: pa.Array) -> pa.Array:
+        rows, words, *findings = match(texts.fill_null(""))
+        chosen = entry_at(words, times[0].take(rows)) if is_timed else first_entries[words]
+        applies = chosen >= 0
+        shortlisted = pa.StructArray.from_arrays(
+            [*entries.take(chosen[applies]).flatten(), *(found[applies] for found in findings)],
+            result_type.elementType.names,
+        )
+        offsets = np.searchsorted(rows[applies], np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, shortlisted)
+
+    return find_words
+
+
+def _matcher(needles: list[str]) -> Callable[[pa.Array], tuple[np.ndarray, ...]]:
+    """A function from texts to sorted pairs of text and needle number, and the two findings.
+
+    An asterisk in a needle can also match what another word has masked, so beside any hit it
+    counts as a wildcard. It may stand for no sign at all, because two asterisks can hide one.
+    """
+    count, lengths = len(needles), np.array([len(needle.encode()) for needle in needles])
     automaton = ahocorasick.Automaton()
-    for index, needle in enumerate(needles):
+    for number, needle in enumerate(needles):
         # Bytes are searched as Latin-1 characters, so that positions are byte offsets.
         key = needle.encode().decode("latin-1")
-        automaton.add_word(key, (*automaton.get(key, ()), index))
+        automaton.add_word(key, (*automaton.get(key, ()), number))
     automaton.make_automaton()
-    wildcards = {index: _wildcard(needle) for index, needle in enumerate(needles) if MASK in needle}
-    result_type = shortlist_type(entry_type)
+    wildcards = {
+        number: "".join("(?s:.?)" if sign == MASK else rf"\x{{{ord(sign):x}}}" for sign in needle)
+        for number, needle in enumerate(needles)
+        if MASK in needle
+    }
 
-    @F.arrow_udf(result_type)
-    def find_words(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
+    def match(texts: pa.Array) -> tuple[np.ndarray, ...]:
         bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
         batch = pa.LargeListArray.from_arrays([0, len(texts)], texts)
         joined = pc.binary_join(batch, pa.scalar("", texts.type))[0].as_buffer().to_pybytes()
         folded = joined.lower()
 
         matches = automaton.iter(folded.decode("latin-1"))
-        hits = ((last + 1, index) for last, indexes in matches for index in indexes)
+        hits = ((last + 1, number) for last, numbers in matches for number in numbers)
         ends, found = np.fromiter(hits, dtype=(np.int64, 2)).T
         starts, rows = ends - lengths[found], np.searchsorted(bounds, ends) - 1
         capitals = np.flatnonzero(np.frombuffer(joined, "u1") != np.frombuffer(folded, "u1"))
         has_capital = np.searchsorted(capitals, starts) < np.searchsorted(capitals, ends)
         inside_one_text = starts >= bounds[rows]
 
-        # A text and an entry are packed into one number, which sorts by text and then by entry.
+        # A pair is packed into one number, which sorts by text and then by needle.
         occurring = (rows * count + found)[inside_one_text]
         inexact = [occurring[has_capital[inside_one_text]]]
         hit_rows = np.unique(rows[inside_one_text])
         hit_texts = pc.ascii_lower(texts.take(hit_rows))
-        for index, pattern in wildcards.items():
+        for number, pattern in wildcards.items():
             fits = pc.match_substring_regex(hit_texts, pattern).to_numpy(zero_copy_only=False)
-            inexact.append(hit_rows[fits] * count + index)
+            inexact.append(hit_rows[fits] * count + number)
 
-        listed = np.unique(np.concatenate([occurring, *inexact]))
-        findings = [np.isin(listed, occurring), ~np.isin(listed, np.concatenate(inexact))]
-        shortlisted = pa.StructArray.from_arrays(
-            [*entries.take(listed % count).flatten(), *findings], result_type.elementType.names
-        )
-        offsets = np.searchsorted(listed // count, np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, shortlisted)
+        pairs = np.unique(np.concatenate([occurring, *inexact]))
+        is_verbatim = ~np.isin(pairs, np.concatenate(inexact))
+        return *np.divmod(pairs, count), np.isin(pairs, occurring), is_verbatim
 
-    return find_words
+    return match
+
+
+def _entry_lookup(
+    entries: pa.StructArray, word_numbers: np.ndarray
+) -> Callable[[np.ndarray, pa.Array], np.ndarray]:
+    """A function from word numbers and times to the entry that is valid for each, or -1.
+
+    It is a binary search, so a word that is switched on and off all the time costs no more.
+    """
+    limits = np.iinfo(np.int64)
+    starts = entries.field("valid_from").cast(pa.int64()).to_numpy()
+    ends = entries.field("valid_until").cast(pa.int64()).fill_null(limits.max).to_numpy()
+    instants = np.unique(starts)
+
+    def sort_key(words: np.ndarray, micros: np.ndarray) -> np.ndarray:
+        return words * (len(instants) + 1) + np.searchsorted(instants, micros, side="right")
+
+    keys = sort_key(word_numbers, starts)
 
+    def entry_at(words: np.ndarray, times: pa.Array) -> np.ndarray:
+        micros = times.cast(pa.int64()).fill_null(limits.min).to_numpy()
+        latest = np.searchsorted(keys, sort_key(words, micros), side="right") - 1
+        return np.where((word_numbers[latest] == words) & (micros < ends[latest]), latest, -1)
 
-def _wildcard(needle: str) -> str:
-    """A pattern for all that could become ``needle``; two asterisks may hide a single sign."""
-    return "(?s)" + "".join(".?" if sign == MASK else rf"\x{{{ord(sign):x}}}" for sign in needle)
+    return entry_at

@@ -97,7 +97,7 @@ class Dictionary:
             stars_for(word).alias("stars"),
             *entries.drop("word").columns,
         )
-        self._search = _shipped_search(self._entries, max_shipped)
+        self._search = _shipped_search(self._entries, at is not None, max_shipped)
         if not self.is_shipped:
             self._entries = materialize(self._entries, "dictionary")
 
@@ -157,15 +157,8 @@ class Dictionary:
         """Add ``shortlist``: in masking order, all entries that can match at their turn."""
         if self._search is None:
             return self._join_shortlist(frame, column)
-        found = self._search(F.col(column))
-        if self._at is not None:
-            time = F.col(self._at)
-            found = F.filter(
-                found,
-                lambda entry: (entry["valid_from"] <= time)
-                & (entry["valid_until"].isNull() | (time < entry["valid_until"])),
-            )
-        return frame.withColumn("shortlist", found)
+        arguments = [column] if self._at is None else [column, self._at]
+        return frame.withColumn("shortlist", self._search(*arguments))
 
     def _join_shortlist(self, frame: DataFrame, column: str) -> DataFrame:
         """Shortlist through joins; copies of a text are searched once."""
@@ -193,7 +186,9 @@ class Dictionary:
         )
 
 
-def _shipped_search(entries: DataFrame, max_entries: int) -> Callable[[Column], Column] | None:
+def _shipped_search(
+    entries: DataFrame, is_timed: bool, max_entries: int
+) -> Callable[..., Column] | None:
     """Fetch the entries and build their search, or return ``None`` if they are too large."""
     word_bytes, entry = F.octet_length("word"), F.struct(*entries.columns)
     # Holding back unusually long words bounds the first fetch without measuring the table first.
@@ -206,11 +201,10 @@ def _shipped_search(entries: DataFrame, max_entries: int) -> Callable[[Column],
             return None
         fetched = entries.select(entry).toArrow()[0].combine_chunks()
     if len(fetched) == 0:
-        return lambda _: F.array().cast(shortlist_type(entries.schema))
-    words = fetched.field("word")
-    if pc.sum(pc.binary_length(words)).as_py() > MAX_SHIPPED_BYTES:
+        return lambda *_: F.array().cast(shortlist_type(entries.schema))
+    if pc.sum(pc.binary_length(fetched.field("word"))).as_py() > MAX_SHIPPED_BYTES:
         return None
-    return word_search(fetched.take(pc.sort_indices(words)), entries.schema)
+    return word_search(fetched, entries.schema, is_timed)
 
 
 def _anchored_words(texts: DataFrame, words: DataFrame) -> DataFrame:

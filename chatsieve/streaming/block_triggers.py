@@ -17,17 +17,19 @@ def block_triggers(
     block_log: DataFrame,
     within: timedelta = timedelta(minutes=10),
     lateness: timedelta | None = None,
+    salts: int = 8,
 ) -> DataFrame:
     """One row per message and block of its pair that came later by at most ``within``.
 
-    A time cell is part of the join key, so a busy pair is spread over many state partitions and
-    each row meets only the other side's rows from about the same time. No text enters the state.
+    A time cell is part of the join key, so each row meets only the other side's rows from about
+    the same time. The messages of a cell are dealt into ``salts`` groups, each with its own copy
+    of the blocks: more salts spread a busy pair further and take more state. No text enters it.
     """
     cell = time_cell(F.col("ts"), within)
     sent = with_event_time(messages, "sent_at", lateness).select(
         F.col("seq").alias("message_seq"),
         block_key().alias("message_key"),
-        cell.alias("message_cell"),
+        (cell * salts + F.pmod(F.hash("seq"), F.lit(salts))).alias("message_group"),
         "sent_at",
     )
     events = block_log.dropna(subset=["block_key", "reason"])
@@ -37,12 +39,12 @@ def block_triggers(
         "block_key",
         "reason",
         "blocked_at",
-        F.explode(F.array(cell - 1, cell)).alias("block_cell"),
+        F.explode(F.sequence((cell - 1) * salts, (cell + 1) * salts - 1)).alias("block_group"),
     )
     sent_at, blocked_at = F.col("sent_at"), F.col("blocked_at")
     follows = (
         (F.col("message_key") == F.col("block_key"))
-        & (F.col("message_cell") == F.col("block_cell"))
+        & (F.col("message_group") == F.col("block_group"))
         & (blocked_at > sent_at)
         & (blocked_at <= sent_at + within)
     )
