@@ -51,6 +51,8 @@ from chatsieve.streaming.rule_tables import RuleTables
 from chatsieve.streaming.runner import Run, running
 from chatsieve.streaming.service import start_service
 
+_PAIRS = {"action": "append", "metavar": "KEY=VALUE", "type": lambda pair: pair.partition("=")[::2]}
+
 LOCATIONS = {
     "records": "raw message records",
     "messages": "typed messages",
@@ -79,7 +81,7 @@ SETTINGS = {
     "late_hours": {"type": float, "help": "bound the state by dropping rows later than this"},
     "max_batch_bytes": {"type": int, "help": "about how much input one micro-batch may take"},
     "servers": {"help": "the brokers, as host:port,..."},
-    "option": {"action": "append", "metavar": "KEY=VALUE", "help": "for the connector; repeatable"},
+    "option": {**_PAIRS, "help": "an option of the Kafka connector"},
     "messages_topic": {"help": "default: %(default)s"},
     "blocks_topic": {"help": "default: %(default)s"},
     "words_topic": {"help": "default: %(default)s"},
@@ -94,10 +96,10 @@ _COMMANDS: dict[str, Callable[..., None]] = {}
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(_parser().parse_args(arguments))
-    name = options.pop("command")
+    name, settings = options.pop("command"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chatsieve").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"chatsieve {name}")
+    spark = SparkSession.getActiveSession() or build_session(f"chatsieve {name}", None, settings)
     for option in options.keys() & LOCATIONS.keys():
         if options[option] is not None:
             options[option] = Location(spark, options[option])
@@ -111,6 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chatsieve", description="Chat moderation on Spark.")
+    parser.add_argument("--conf", **_PAIRS, default=[], help="override a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -179,8 +182,7 @@ def _serve_topics(
 ) -> None:
     """Run the service between Kafka topics."""
     names = (messages_topic, blocks_topic, words_topic, output_topic)
-    options = dict(pair.split("=", 1) for pair in option or [])
-    topics = (KafkaTopic(spark, servers, name, options) for name in names)
+    topics = (KafkaTopic(spark, servers, name, dict(option or [])) for name in names)
     run = Run(checkpoint, every)
     _wait(*application.start_between_topics(*topics, _quarantine(quarantine), run))
 

@@ -38,16 +38,19 @@ def word_search(
     """
     order = ["word", "valid_from"] if is_timed else ["word"]
     entries = entries.take(pc.sort_indices(entries, [(name, "ascending") for name in order]))
-    word_numbers = entries.field("word").dictionary_encode().indices.to_numpy().astype(np.int64)
-    _, first_entries = np.unique(word_numbers, return_index=True)
-    match = _matcher(entries.field("needle").take(first_entries).to_pylist())
-    entry_at = _entry_lookup(entries, word_numbers) if is_timed else None
+    needles, entry_at = entries.field("needle"), None
+    if is_timed:
+        # All versions of a word are searched as one.
+        numbers = entries.field("word").dictionary_encode().indices.to_numpy().astype(np.int64)
+        needles = needles.take(np.unique(numbers, return_index=True)[1])
+        entry_at = _entry_lookup(entries, numbers)
+    match = _matcher(needles.to_pylist())
     result_type = shortlist_type(entry_type)
 
     @F.arrow_udf(result_type)
     def find_words(texts: pa.Array, *times: pa.Array) -> pa.Array:
         rows, words, *findings = match(texts.fill_null(""))
-        chosen = entry_at(words, times[0].take(rows)) if is_timed else first_entries[words]
+        chosen = entry_at(words, times[0].take(rows)) if entry_at else words
         applies = chosen >= 0
         shortlisted = pa.StructArray.from_arrays(
             [*entries.take(chosen[applies]).flatten(), *(found[applies] for found in findings)],

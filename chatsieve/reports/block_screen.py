@@ -19,6 +19,7 @@ from chatsieve.functions.keys import block_key
 BITS_PER_KEY = 24
 BITS_SET_PER_KEY = 7
 WORDS_PER_SHARD = 4096
+SHARDS_PER_FILE = 256
 
 
 def build_screen(blocks: DataFrame) -> DataFrame:
@@ -32,7 +33,9 @@ def build_screen(blocks: DataFrame) -> DataFrame:
         marks.unionByName(blanks)
         .groupBy("index")
         .agg(F.bit_or("bits").alias("bits"))
-        .groupBy(F.floor(F.col("index") / WORDS_PER_SHARD).alias("shard"))
+        .withColumn("shard", F.floor(F.col("index") / WORDS_PER_SHARD))
+        .repartition(math.ceil(size / WORDS_PER_SHARD / SHARDS_PER_FILE), "shard")
+        .groupBy("shard")
         .agg(in_order["bits"].alias("words"))
     )
 

@@ -1,4 +1,4 @@
-"""Reports on blocks: their history, the traffic they stop and the ways past them."""
+"""Reports on blocks: their history, the traffic they stop and their side effects."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.clock import day_of, time_cell
-from chatsieve.functions.keys import block_key, digest
+from chatsieve.functions.clock import day_of
+from chatsieve.functions.keys import block_key
 from chatsieve.operators.blocking import (
     block_history,
     blocking_pairs,
@@ -187,59 +187,3 @@ def block_race_messages(
         .agg(*(F.bool_or(F.col("probe") == name).alias(name) for name in shifts))
         .where(~F.least(*shifts))
     )
-
-
-def block_evasion(
-    messages: DataFrame,
-    block_log: DataFrame,
-    within: timedelta = timedelta(hours=1),
-    min_length: int = 20,
-) -> DataFrame:
-    """Second accounts that soon get a blocked sender's text through to the same receiver.
-
-    Messages are not paired up. Time is cut into cells as long as ``within``, and the attempts of
-    a blocked sender are reduced to two times per cell: a delivered message echoes one of them if
-    it follows the first attempt of its own cell, or is close enough to the last of the cell before.
-    """
-    long_enough = messages.dropna(subset=["sender", "receiver"]).where(
-        F.length("text") >= min_length
-    )
-    sent = long_enough.select(
-        "sender",
-        "receiver",
-        "ts",
-        digest("text").alias("content"),
-        time_cell(F.col("ts"), within).alias("cell"),
-    )
-    judged = lookup_blocks_as_of(sent, block_log)
-    judged = materialize(
-        judged.select(*sent.columns, F.col("block_reason").isNotNull().alias("is_blocked")), "sent"
-    )
-
-    ts, same_cell = F.col("ts"), F.col("ahead") == 0
-    attempts = (
-        judged.where("is_blocked")
-        .withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy(
-            "receiver",
-            "content",
-            (F.col("cell") + F.col("ahead")).alias("cell"),
-            F.col("sender").alias("blocked_sender"),
-        )
-        .agg(
-            F.min(F.when(same_cell, ts)).alias("first_here"),
-            F.max(F.when(~same_cell, ts)).alias("last_before"),
-        )
-    )
-    in_time = (F.col("first_here") < ts) | (ts <= F.col("last_before") + within)
-    return (
-        judged.where(~F.col("is_blocked"))
-        .join(attempts, ["receiver", "content", "cell"])
-        .where(in_time & (F.col("sender") != F.col("blocked_sender")))
-        .groupBy("blocked_sender", F.col("sender").alias("other_sender"))
-        .agg(
-            F.count("*").alias("echoes"),
-            F.count_distinct("receiver").alias("receivers"),
-            F.min("ts").alias("first_echo"),
-        )
-    )

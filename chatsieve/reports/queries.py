@@ -8,6 +8,7 @@ from chatsieve.operators.blocking import current_blocks
 from chatsieve.reports import (
     block_screen,
     blocks,
+    evasion,
     logs,
     network,
     senders,
@@ -69,7 +70,7 @@ def block_race_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second accounts that get a blocked sender's text through within an hour."""
     tables = Tables(spark, data_dir)
-    return blocks.block_evasion(tables.chat_messages, tables.block_log)
+    return evasion.block_evasion(tables.chat_messages, tables.block_log)
 
 
 def word_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,15 +86,22 @@ def run_sql(statement: str, folder: str) -> duckdb.DuckDBPyRelation:
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
     """Compare names, types and rows, and return the number of rows."""
+    actual = rows(result)
+    assert_rows_match_sql(result.dtypes, actual, statement, folder)
+    return len(actual)
+
+
+def assert_rows_match_sql(
+    types: list[tuple[str, str]], actual: list[tuple], statement: str, folder: str
+) -> None:
     relation = run_sql(statement, folder)
-    assert [(name, _SQL_TYPES[kind]) for name, kind in result.dtypes] == [
+    assert [(name, _SQL_TYPES[kind]) for name, kind in types] == [
         (name, str(kind)) for name, kind in zip(relation.columns, relation.types)
     ]
-    actual, expected = rows(result), in_order(relation.fetchall())
+    expected = in_order(relation.fetchall())
     if len(actual) != len(expected) or not all(map(_same_row, actual, expected)):
         extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
         raise AssertionError(f"unexpected: {list(extra)[:5]}\nmissing: {list(missing)[:5]}")
-    return len(actual)
 
 
 @contextmanager

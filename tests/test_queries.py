@@ -2,23 +2,47 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chatsieve import sql
 from chatsieve.catalog import QUERIES
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_rows_match_sql, rows
 
 STATED = sorted(set(QUERIES) & set(sql.names()))
 
 
-@pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
+@pytest.fixture(scope="module")
+def folders(odd_tables, small_tables, empty_tables):
+    return {"odd": odd_tables, "small": small_tables, "empty": empty_tables}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Types and rows of all selected cases. Tiny jobs mostly wait, so several run side by side."""
+
+    def run(name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        return result.dtypes, rows(result)
+
+    selected = (item for item in request.session.items if item.parent is request.node)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["odd", "small"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    count = assert_matches_sql(QUERIES[name](spark, folder), sql.statement(name), folder)
-    assert count > 0 or tables == "small_tables"
+def test_query_matches_its_sql(results, folders, name, tables):
+    types, found = results[name, tables].result()
+    assert_rows_match_sql(types, found, sql.statement(name), folders[tables])
+    assert found or tables == "small"
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_over_empty_tables_is_empty(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_query_over_empty_tables_is_empty(results, name, tables):
+    _, found = results[name, tables].result()
+    assert found == []

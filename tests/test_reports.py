@@ -24,11 +24,11 @@ def test_echoes_are_counted_like_comparing_all_messages(spark, tmp_path):
     senders, receivers = [f"s{number}" for number in range(8)], ["r0", "r1"]
 
     def time():
-        return at(minutes=20 * draw.randrange(40), microseconds=draw.choice([0, 0, 1, -1]))
+        return at(minutes=20 * draw.randrange(40), microseconds=draw.choice([0, 0, 1, 2, -1]))
 
     sent = [
         (seq, time(), draw.choice(senders), draw.choice(receivers), "x" * draw.randint(19, 21))
-        for seq in range(600)
+        for seq in range(1500)
     ]
     log = [
         (seq, time(), f"{draw.choice(receivers)}:{draw.choice(senders)}", draw.choice(["x", None]))
@@ -92,5 +92,5 @@ def test_an_edit_that_other_words_cover_affects_nothing(spark):
 
 def test_disguises_are_seen_through_but_masked_words_are_no_evasion(spark):
     sent = texts(spark, "0-a-5-1-s", "oa\N{ZERO WIDTH SPACE}sis", "ЖАБКА жаб ка", "Oasis", "oa*sis")
-    evasions = spelling.mask_evasions(sent, forbidden(spark, "oasis", "жабка"))
-    assert rows(evasions) == [(0, "oasis", 1), (1, "oasis", 1), (2, "жабка", 2)]
+    evasions = spelling.mask_evasions(sent, forbidden(spark, "oasis", "жабка", "Жабка"))
+    assert rows(evasions) == [(0, "oasis", 1), (1, "oasis", 1), (2, "Жабка", 2), (2, "жабка", 2)]
