@@ -25,7 +25,6 @@ from chatsieve.learning import abuse, block_risk
 from chatsieve.learning.segments import segment_senders
 from chatsieve.operators.blocking import current_blocks
 from chatsieve.operators.changelog import typed_changelog
-from chatsieve.operators.dictionary import Dictionary
 from chatsieve.operators.moderation import Rules
 from chatsieve.plans import archive, block_store, delivery
 from chatsieve.plans.backfill import backfill
@@ -45,7 +44,7 @@ from chatsieve.sources.logs import Logs
 from chatsieve.streaming import application, floods, offenders, outcomes, sessions
 from chatsieve.streaming.block_triggers import block_triggers
 from chatsieve.streaming.ingest import start_ingest
-from chatsieve.streaming.live_rules import LiveRules
+from chatsieve.streaming.live_rules import LiveRules, LiveWords
 from chatsieve.streaming.resends import drop_resends
 from chatsieve.streaming.rule_tables import RuleTables
 from chatsieve.streaming.runner import Run, running
@@ -293,7 +292,7 @@ def _watch_floods(spark, messages, table, checkpoint, every=None, late_hours=Non
 @_command("watch-offenders")
 def _watch_offenders(spark, messages, words, table, checkpoint, every=None) -> None:
     """Keep a table of senders with three masked messages within 24 hours."""
-    dictionary, run = Dictionary.current(_word_log(words)), Run(checkpoint, every)
+    dictionary, run = LiveWords(FolderLog(words, schemas.ANY_WORD_LOG)), Run(checkpoint, every)
     strikes = offenders.strike_table(table)
     _wait(offenders.start_repeat_offenders(_follow(messages), dictionary, strikes, run))
 
@@ -301,7 +300,7 @@ def _watch_offenders(spark, messages, words, table, checkpoint, every=None) -> N
 @_command("watch-sessions")
 def _watch_sessions(spark, messages, words, table, checkpoint, every=None) -> None:
     """Keep a table of conversations between two accounts."""
-    dictionary, run = Dictionary.current(_word_log(words)), Run(checkpoint, every)
+    dictionary, run = LiveWords(FolderLog(words, schemas.ANY_WORD_LOG)), Run(checkpoint, every)
     stored = sessions.session_table(table)
     _wait(sessions.start_sessions(_follow(messages), dictionary, stored, run))
 

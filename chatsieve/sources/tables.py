@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve import schemas
 from chatsieve.sources.files import Location
+from chatsieve.sources.folder_log import FolderLog
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,21 @@ class Tables:
         """Long texts from outside the chat."""
         return self._read("documents", schemas.DOCUMENT)
 
-    def location(self, table: str) -> Location:
+    @property
+    def live_block_log(self) -> FolderLog:
+        """The changelog of blocks, for a stream to follow as it grows."""
+        return FolderLog(self._location("block_log"), schemas.BLOCK_LOG)
+
+    @property
+    def live_word_log(self) -> FolderLog:
+        """The changelog of the dictionary, for a stream to follow as it grows."""
+        return FolderLog(self._location("word_log"), schemas.WORD_LOG)
+
+    def _location(self, table: str) -> Location:
         return Location(self.spark, self.folder) / f"{table}.parquet"
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.location(table).path)
+        return self.spark.read.schema(schema).parquet(self._location(table).path)
 
 
 def over_all_cores(table: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
-"""Rules that follow their two logs while a stream runs."""
+"""Rules that follow their logs while a stream runs.
+
+A join between a stream and a static folder would never see new files, so the logs are listed anew
+for every micro-batch. The checkpoint remembers how far they reached, and a retry of the batch gets
+the same rules. A log may hold typed rows or raw records.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve import schemas
 from chatsieve.functions.keys import block_key
 from chatsieve.operators.blocking import current_blocks
 from chatsieve.operators.changelog import latest_by_key, typed_changelog
 from chatsieve.operators.dictionary import Dictionary
 from chatsieve.operators.moderation import Rules
 from chatsieve.sources.folder_log import FolderLog
-from chatsieve.sources.tables import Tables
 from chatsieve.sources.workspace import discard, materialize
-from chatsieve.streaming.runner import Batch, Run
+from chatsieve.streaming.runner import Batch
 
 # A large block log is filtered by the keys of the batch before anything shuffles it. Those keys
 # are broadcast as one 8-byte hash each, which only batches of a bounded size may do.
@@ -23,63 +26,63 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 class LiveRules:
-    """Gives each micro-batch the rules that the logs held when it was first attempted.
-
-    A join between a stream and a static folder would never see new files, so the logs are listed
-    anew for every batch. They may hold typed rows or raw records. The dictionary is rebuilt only
-    after an edit. The block log is read as a compacted snapshot plus at most ``max_tail`` newer
-    entries.
-    """
+    """Blocks and forbidden words for each micro-batch of messages."""
 
     def __init__(self, block_log: FolderLog, word_log: FolderLog, max_tail: int = 16) -> None:
-        self._block_log = block_log.existing()
-        self._word_log = word_log.existing()
+        self._blocks = LiveBlocks(block_log, max_tail)
+        self._words = LiveWords(word_log)
+
+    def for_batch(self, batch: Batch) -> Rules:
+        return Rules.from_tables(self._blocks.for_batch(batch), self._words.for_batch(batch))
+
+
+class LiveWords:
+    """The dictionary for each micro-batch, which is rebuilt only after an edit."""
+
+    def __init__(self, log: FolderLog) -> None:
+        self._log = log.existing()
+        self._dictionary: Dictionary | None = None
+        self._entries: list[str] = []
+
+    def for_batch(self, batch: Batch) -> Dictionary:
+        entries = self._log.entries(batch.remember("words", self._log.position))
+        if self._dictionary is None or entries != self._entries:
+            if self._dictionary is not None:
+                self._dictionary.release()
+            edits = typed_changelog(self._log.read(entries), "word", "flag")
+            self._dictionary, self._entries = Dictionary.current(edits), entries
+        return self._dictionary
+
+
+class LiveBlocks:
+    """The blocks for each micro-batch, from a snapshot and at most ``max_tail`` newer entries."""
+
+    def __init__(self, log: FolderLog, max_tail: int) -> None:
+        self._log = log.existing()
         self._max_tail = max_tail
         self._is_large = False
         self._snapshot: DataFrame | None = None
         self._in_snapshot: set[str] = set()
-        self._dictionary: Dictionary | None = None
-        self._in_dictionary: list[str] = []
-
-    @classmethod
-    def stored_in(cls, tables: Tables) -> LiveRules:
-        """The rules of the two typed changelogs in a folder of tables."""
-        return cls(
-            FolderLog(tables.location("block_log"), schemas.BLOCK_LOG),
-            FolderLog(tables.location("word_log"), schemas.WORD_LOG),
-        )
-
-    def for_batch(self, batch: Batch, run: Run) -> Rules:
-        """The rules for a batch of messages; the checkpoint remembers them for a retry."""
-        pinned = (run.checkpoint / "rules" / f"{batch.number}.json").remember(
-            lambda: {"blocks": self._block_log.position(), "words": self._word_log.position()}
-        )
-        updates = self._blocks(self._block_log.entries(pinned["blocks"]))
-        self._is_large = self._is_large or self._block_log.location.size() > LARGE_LOG_BYTES
+
+    def for_batch(self, batch: Batch) -> DataFrame:
+        """A block table with at least those current blocks that concern the batch's messages."""
+        updates = self._updates(self._log.entries(batch.remember("blocks", self._log.position)))
+        self._is_large = self._is_large or self._log.location.size() > LARGE_LOG_BYTES
         if self._is_large and batch.size <= MAX_BROADCAST_KEYS:
             wanted = batch.rows.select(F.xxhash64(block_key()).alias("wanted")).distinct()
             is_wanted = F.xxhash64("block_key") == F.col("wanted")
             updates = updates.join(F.broadcast(wanted), is_wanted, "left_semi")
-        dictionary = self._words(self._word_log.entries(pinned["words"]))
-        return Rules.from_tables(current_blocks(updates), dictionary)
-
-    def _words(self, entries: list[str]) -> Dictionary:
-        if self._dictionary is None or entries != self._in_dictionary:
-            if self._dictionary is not None:
-                self._dictionary.release()
-            log = typed_changelog(self._word_log.read(entries), "word", "flag")
-            self._dictionary, self._in_dictionary = Dictionary.current(log), entries
-        return self._dictionary
+        return current_blocks(updates)
 
-    def _blocks(self, entries: list[str]) -> DataFrame:
+    def _updates(self, entries: list[str]) -> DataFrame:
         tail = [entry for entry in entries if entry not in self._in_snapshot]
-        log = typed_changelog(self._block_log.read(tail), "block_key", "reason")
+        updates = typed_changelog(self._log.read(tail), "block_key", "reason")
         if self._snapshot is not None:
-            log = log.unionByName(self._snapshot)
+            updates = updates.unionByName(self._snapshot)
         if len(tail) <= self._max_tail:
-            return log
+            return updates
         outdated = self._snapshot
-        self._snapshot = materialize(latest_by_key(log, "block_key", "reason"), "blocks")
+        self._snapshot = materialize(latest_by_key(updates, "block_key", "reason"), "blocks")
         self._in_snapshot = set(entries)
         if outdated is not None:
             discard(outdated)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.functions.clock import time_cell
-from chatsieve.operators.dictionary import Dictionary
 from chatsieve.operators.ordered import top_per_key
 from chatsieve.sources.files import Location
 from chatsieve.sources.keyed_table import KeyedTable
 from chatsieve.sources.workspace import cached
+from chatsieve.streaming.live_rules import LiveWords
 from chatsieve.streaming.runner import Batch, Run
 
 
@@ -33,7 +33,7 @@ def flagged_senders(table: KeyedTable) -> DataFrame:
 
 def start_repeat_offenders(
     messages: DataFrame,
-    dictionary: Dictionary,
+    words: LiveWords,
     table: KeyedTable,
     run: Run,
     limit: int = 3,
@@ -46,7 +46,8 @@ def start_repeat_offenders(
     """
 
     def add(batch: Batch) -> None:
-        strikes = dictionary.flag(batch.rows).where("is_masked").select("sender", "ts", "seq")
+        flagged = words.for_batch(batch).flag(batch.rows)
+        strikes = flagged.where("is_masked").select("sender", "ts", "seq")
         with cached(strikes):
             known = table.read(matching=strikes.select("sender"))
             table.merge(_add_strikes(known, strikes, limit, within), token=batch.token)

@@ -30,7 +30,7 @@ def start_hourly_outcomes(
     """
 
     def add(batch: Batch) -> None:
-        judged = rules.for_batch(batch, run).judge(batch.rows)
+        judged = rules.for_batch(batch).judge(batch.rows)
         new = judged.select(*_KEYS, F.lit(1).alias("records"), "value_bytes")
         so_far = table.read(matching=batch.rows.select("hour_start"))
         totals = (

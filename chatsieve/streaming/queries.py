@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.functions.clock import week_of
 from chatsieve.operators.codec import decode_messages, decode_valid
-from chatsieve.operators.dictionary import Dictionary
 from chatsieve.sources.day_table import DayTable
 from chatsieve.sources.logs import Logs
 from chatsieve.sources.replay import Replay
@@ -23,7 +22,7 @@ from chatsieve.sources.tables import Tables
 from chatsieve.sources.workspace import scratch_folder
 from chatsieve.streaming import application, floods, ingest, offenders, outcomes, sessions
 from chatsieve.streaming.block_triggers import block_triggers
-from chatsieve.streaming.live_rules import LiveRules
+from chatsieve.streaming.live_rules import LiveRules, LiveWords
 from chatsieve.streaming.resends import drop_resends
 from chatsieve.streaming.rule_tables import RuleTables
 from chatsieve.streaming.runner import Run, running
@@ -43,7 +42,7 @@ def moderate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, logs = Tables(spark, data_dir), Logs.in_scratch_space(spark)
     records = Replay.in_arrival_order(tables.message_records, STEPS + 1)
     run = Run(scratch_folder(spark, "checkpoint"), POLL_INTERVAL)
-    rules = LiveRules.stored_in(tables)
+    rules = LiveRules(tables.live_block_log, tables.live_word_log)
     service = start_service(records.log.stream(), rules, logs.output, logs.quarantine, run)
     with running(service):
         for _ in records:
@@ -104,7 +103,7 @@ def stream_rule_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of moderation outcomes, as kept for a live dashboard."""
     tables, counts = Tables(spark, data_dir), outcomes.outcome_table(scratch_folder(spark, "hours"))
-    rules = LiveRules.stored_in(tables)
+    rules = LiveRules(tables.live_block_log, tables.live_word_log)
     _replay(
         lambda records, run: outcomes.start_hourly_outcomes(records, rules, counts, run),
         tables.message_records,
@@ -125,10 +124,10 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders flagged on their third masked message within 24 hours."""
     tables = Tables(spark, data_dir)
-    dictionary = Dictionary.current(tables.word_log)
+    words = LiveWords(tables.live_word_log)
     strikes = offenders.strike_table(scratch_folder(spark, "strikes"))
     _replay(
-        lambda messages, run: offenders.start_repeat_offenders(messages, dictionary, strikes, run),
+        lambda messages, run: offenders.start_repeat_offenders(messages, words, strikes, run),
         tables.chat_messages,
     )
     return offenders.flagged_senders(strikes)
@@ -137,10 +136,10 @@ def stream_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversations between two accounts, with the number of masked messages in each."""
     tables = Tables(spark, data_dir)
-    dictionary = Dictionary.current(tables.word_log)
+    words = LiveWords(tables.live_word_log)
     table = sessions.session_table(scratch_folder(spark, "sessions"))
     _replay(
-        lambda messages, run: sessions.start_sessions(messages, dictionary, table, run),
+        lambda messages, run: sessions.start_sessions(messages, words, table, run),
         tables.chat_messages,
     )
     return table.read()

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +25,11 @@ class Batch:
     size: int
     number: int
     token: str
+    checkpoint: Location
+
+    def remember(self, name: str, decide: Callable[[], Any]) -> Any:
+        """The JSON value that ``decide`` gave when this batch was first attempted."""
+        return (self.checkpoint / "decisions" / f"{self.number}-{name}.json").remember(decide)
 
 
 @dataclass(frozen=True)
@@ -70,7 +76,7 @@ class Run:
             with cached(arrived.coalesce(max(arrived.rdd.getNumPartitions(), 1))) as rows:
                 # Counting also commits upstream state when a retry has nothing left to write.
                 if size := rows.count():
-                    handle(Batch(rows, size, number, f"{stream_id}-{number}"))
+                    handle(Batch(rows, size, number, f"{stream_id}-{number}", self.checkpoint))
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(process))
 

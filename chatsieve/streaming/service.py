@@ -42,7 +42,7 @@ def start_service(
     def moderate(batch: Batch) -> None:
         if quarantine is None:
             fail_if_halted(first_invalid(batch.rows))
-        tally = deliver(rules.for_batch(batch, run).judge(batch.rows), output, batch.token)
+        tally = deliver(rules.for_batch(batch).judge(batch.rows), output, batch.token)
         if tally.invalid:
             rejected = batch.rows.where(F.col("status") == INVALID)
             quarantine.append(invalid_records(rejected), batch.token)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.functions.clock import time_cell
-from chatsieve.operators.dictionary import Dictionary
 from chatsieve.sources.files import Location
 from chatsieve.sources.keyed_table import KeyedTable
 from chatsieve.sources.workspace import cached
+from chatsieve.streaming.live_rules import LiveWords
 from chatsieve.streaming.runner import Batch, Run
 
 _PAIR = ["account_a", "account_b"]
@@ -34,7 +34,7 @@ def session_table(location: Location) -> KeyedTable:
 
 def start_sessions(
     messages: DataFrame,
-    dictionary: Dictionary,
+    words: LiveWords,
     table: KeyedTable,
     run: Run,
     gap: timedelta = timedelta(minutes=30),
@@ -42,8 +42,9 @@ def start_sessions(
     """Keep ``table`` up to date; a silence of more than ``gap`` ends a session."""
 
     def add(batch: Batch) -> None:
+        flagged = words.for_batch(batch).flag(batch.rows)
         stored = table.read(matching=batch.rows.select(*_PAIR)).withColumn("is_new", F.lit(False))
-        new = _pieces(dictionary.flag(batch.rows), gap).withColumn("is_new", F.lit(True))
+        new = _pieces(flagged, gap).withColumn("is_new", F.lit(True))
         with cached(_stitch(stored.unionByName(new), gap)) as pieces:
             table.merge(_changes(pieces), F.col("ended").isNull(), batch.token)
 

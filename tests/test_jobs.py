@@ -190,6 +190,16 @@ def test_compaction_keeps_the_block_table(spark, odd_tables):
     assert rows(current_blocks(block_store.compacted(log))) == rows(current_blocks(log))
 
 
+def test_compaction_keeps_an_unblock_for_exactly_a_day(spark):
+    log = [
+        (0, at(microseconds=-1), "too old", None),
+        (1, at(), "a day old", None),
+        (2, at(days=1), None, "the newest row, although it has no key"),
+    ]
+    kept = block_store.compacted(frame(spark, log, schemas.BLOCK_LOG))
+    assert rows(kept) == [log[1]]
+
+
 def test_an_interrupted_or_repeated_replay_delivers_once(spark, home):
     logs = Logs.create(home)
     faulty = [

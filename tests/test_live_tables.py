@@ -10,12 +10,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from chatsieve import Dictionary, Tables, schemas, sql
+from chatsieve import Tables, schemas, sql
 from chatsieve.sources.folder_log import FolderLog
 from chatsieve.sources.keyed_table import KeyedTable
 from chatsieve.sources.replay import Replay
 from chatsieve.streaming import floods, offenders, queries, sessions
 from chatsieve.streaming.block_triggers import block_triggers
+from chatsieve.streaming.live_rules import LiveWords
 from chatsieve.streaming.resends import drop_resends
 from chatsieve.streaming.runner import Run
 from tests.helpers import assert_matches_sql, at, frame, rows
@@ -43,8 +44,10 @@ def send(spark, log, *messages):
     log.append(frame(spark, messages, schemas.MESSAGE))
 
 
-def red(spark):
-    return Dictionary(frame(spark, [("red",)], "word STRING"))
+def forbid(spark, home, word):
+    log = FolderLog(home / "words", schemas.WORD_LOG)
+    log.append(frame(spark, [(0, at(), word, "yes")], schemas.WORD_LOG))
+    return LiveWords(log)
 
 
 @pytest.mark.parametrize("name", [*TABLE_STREAMS, "ingest_messages", "stream_block_triggers"])
@@ -83,10 +86,11 @@ def test_one_copy_of_each_message_is_passed_on(spark, odd_tables, shuffled_arriv
 
 def test_a_late_message_joins_two_sessions(spark, home):
     log, table = FolderLog(home / "in", schemas.MESSAGE), sessions.session_table(home / "sessions")
+    words = forbid(spark, home, "red")
 
     def catch_up():
         run = Run(home / "run")
-        sessions.start_sessions(log.stream(), red(spark), table, run).awaitTermination()
+        sessions.start_sessions(log.stream(), words, table, run).awaitTermination()
         return rows(table.read(), "started", "ended", "messages", "sent_by_a", "masked")
 
     send(spark, log, (0, at(), "b", "a", "red"), (1, at(minutes=60), "a", "b", None))
@@ -97,10 +101,11 @@ def test_a_late_message_joins_two_sessions(spark, home):
 
 def test_a_late_strike_moves_the_flag_and_a_flood_of_strikes_stays_small(spark, home):
     log, table = FolderLog(home / "in", schemas.MESSAGE), offenders.strike_table(home / "strikes")
+    words = forbid(spark, home, "red")
 
     def catch_up():
         run = Run(home / "run")
-        offenders.start_repeat_offenders(log.stream(), red(spark), table, run).awaitTermination()
+        offenders.start_repeat_offenders(log.stream(), words, table, run).awaitTermination()
         return rows(offenders.flagged_senders(table))
 
     burst = ((seq, at(days=5, seconds=seq), "b", "a", "red") for seq in range(10, 1010))
@@ -109,6 +114,24 @@ def test_a_late_strike_moves_the_flag_and_a_flood_of_strikes_stays_small(spark,
     assert rows(table.read().select(F.size("earliest"))) == [(5,)]
     send(spark, log, (2000, at(hours=1), "b", "a", "red"))
     assert catch_up() == [("b", 1, at(days=1), 1003)]
+    forbid(spark, home, "sky")
+    send(spark, log, (2001, at(days=9), "b", "a", "sky"))
+    assert catch_up() == [("b", 1, at(days=1), 1004)]
+
+
+def test_the_tenth_distinct_receiver_raises_the_alert(spark, home):
+    log, alerts = FolderLog(home / "in", schemas.MESSAGE), floods.alert_table(home / "alerts")
+
+    def catch_up():
+        floods.start_flood_alerts(log.stream(), alerts, Run(home / "run")).awaitTermination()
+        return rows(alerts.read())
+
+    receivers = [None, *(f"r{number % 9}" for number in range(12))]
+    send(spark, log, *((seq, at(), "b", name, "hi") for seq, name in enumerate(receivers)))
+    send(spark, log, (20, at(minutes=10), "b", "just too late", "hi"))
+    assert catch_up() == []
+    send(spark, log, (21, at(minutes=10, microseconds=-1), "b", "r9", "hi"))
+    assert catch_up() == [("b", at(), 10, 14)]
 
 
 @pytest.mark.parametrize("job", ["resends", "floods", "triggers"])

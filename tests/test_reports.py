@@ -6,7 +6,7 @@ import itertools
 import random
 
 from chatsieve import schemas
-from chatsieve.reports import blocks, queries, spelling, words
+from chatsieve.reports import blocks, logs, queries, spelling, words
 from tests.helpers import assert_matches_sql, at, frame, numbered, rows
 from tests.odd_tables import write_tables
 
@@ -50,6 +50,13 @@ def test_evidence_reaches_back_past_earlier_blocks(spark):
     assert found == [(2, 2), (2, 1), (2, 0), (6, 4), (6, 3), (6, 2), (8, 4), (8, 3), (8, 2)]
 
 
+def test_a_record_is_late_only_beyond_an_hour(spark):
+    times = [at(hours=1), at(), at(microseconds=-1999)]
+    raw = [(seq << 30, 0, "messages", ts, None, None) for seq, ts in enumerate(times)]
+    health = logs.partition_health(frame(spark, raw, schemas.RECORD))
+    assert rows(health) == [(0, 3, 0, 0, 1, 3_600_001)]
+
+
 def test_no_spelling_one_edit_away_is_missed(spark, tmp_path):
     spellings = (map("".join, itertools.product("abж", repeat=length)) for length in range(3, 8))
     sent = [(0, at(), None, "a", " ".join(itertools.chain(*spellings)))]

@@ -7,6 +7,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chatsieve import Rules, Tables, classify_records, decode_messages, sql
@@ -81,6 +82,24 @@ def test_a_large_block_log_is_narrowed_to_the_batch(spark, odd_tables, monkeypat
     assert_still_right(spark, "moderate_stream", odd_tables)
 
 
+@pytest.mark.parametrize("name", ["chat_communities", "moderate_stream", "stream_rule_tables"])
+def test_losing_all_cached_blocks_before_every_write_changes_nothing(
+    spark, odd_tables, monkeypatch, name
+):
+    """What an executor has cached is gone when the executor is."""
+    write, context, lost = DataFrameWriter.parquet, spark.sparkContext._jsc, []
+
+    def lose_blocks_then_write(writer, *arguments, **options):
+        for rdd in list(context.getPersistentRDDs()):
+            context.env().blockManager().master().removeRdd(rdd, True)
+            lost.append(rdd)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_blocks_then_write)
+    assert_still_right(spark, name, odd_tables)
+    assert lost
+
+
 def test_a_burst_of_changes_does_not_make_the_span_join_quadratic(spark):
     """Joined on the key or on equal cells alone, this would take ten billion comparisons."""
     count = 100_000
