@@ -46,7 +46,8 @@ class History:
         last version has a null ``valid_until``.
         """
         spans = self._until_next(self._rows, SlicedOrder.by_seq())
-        return spans.where(~(F.col("valid_from") >= F.col("valid_until")).eqNullSafe(True))
+        end = F.col("valid_until")
+        return spans.where(end.isNull() | (F.col("valid_from") < end))
 
     def switches(self, is_on: Column) -> DataFrame:
         """The instants ``ts`` at which ``is_on`` starts or ceases to hold for a key.

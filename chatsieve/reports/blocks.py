@@ -185,5 +185,5 @@ def block_race_messages(
         .where(F.col("block_reason").isNotNull())
         .groupBy("seq", block_key().alias("block_key"))
         .agg(*(F.bool_or(F.col("probe") == name).alias(name) for name in shifts))
-        .where(~F.least(*shifts))
+        .where(~(F.col("blocked_before") & F.col("blocked_at") & F.col("blocked_after")))
     )
