@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import time_cell
+from chatsieve.sources.workspace import discard, materialize
 
 SEQ_SLICE_BITS = 20
 TIME_SLICE = timedelta(minutes=10)
@@ -37,6 +38,21 @@ class SlicedOrder:
         return replace(self, descending=not self.descending)
 
 
+def in_ranges(
+    frame: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> tuple[DataFrame, SlicedOrder]:
+    """Store ``frame`` with an order by ``columns`` whose slices fit however the values are spread.
+
+    The slices are range partitions. Their bounds come from a sample, so they are saved with the
+    rows, as ``_range``; a retried task then cannot see other bounds. ``frame`` is computed once.
+    """
+    rows = materialize(frame, "unsorted")
+    ranged = rows.repartitionByRange(*keys, *columns).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    discard(rows)
+    return ranged, SlicedOrder(tuple(columns), F.col("_range"))
+
+
 def with_preceding(
     frame: DataFrame,
     name: str,

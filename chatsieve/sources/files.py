@@ -30,6 +30,12 @@ class Location:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def uri(self) -> str:
+        """The full URI with its scheme, for libraries that do not know Spark's default."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
