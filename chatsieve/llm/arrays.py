@@ -1,0 +1,40 @@
+"""Array expressions whose cost stays close to linear in very long rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SCAN_CHUNK = 128
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if a loop inside ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sum or maximum of non-negative integers, each value included.
+
+    Appending copies an array, so the values are scanned in chunks, each from the total before it.
+    """
+
+    def scan(items: Column, start: Column) -> Column:
+        return F.aggregate(
+            items,
+            F.array(start),
+            lambda done, item: F.array_append(done, combine(F.element_at(done, -1), item)),
+        )
+
+    def in_chunks(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_CHUNK))
+        return F.transform(starts, lambda start: F.slice(items, start, _SCAN_CHUNK))
+
+    def scan_each(chunks: Column) -> Column:
+        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), combine))
+        starts = F.slice(scan(totals, F.lit(0)), 1, F.size(chunks))
+        return F.zip_with(chunks, starts, lambda a, b: F.slice(scan(a, b), 2, _SCAN_CHUNK))
+
+    return F.flatten(let(let(values, in_chunks), scan_each))
