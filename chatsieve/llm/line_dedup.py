@@ -6,7 +6,7 @@ patience diff, and the later one loses the common blocks. Only that last step mo
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chatsieve.llm.arrays import let
 from chatsieve.llm.batches import offsets_of, places_in, text_function
 from chatsieve.llm.hashing import RangeHashes
-from chatsieve.llm.patience import common_blocks
+from chatsieve.llm.patience import common_blocks, moved_blocks
 from chatsieve.llm.rows import attach, unused_name
 from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import discard, materialize
@@ -148,25 +148,13 @@ def _aligned_blocks(repeats: DataFrame, outlines: DataFrame, min_chars: int) ->
 
 
 def _all_blocks(old: np.ndarray, new: np.ndarray, sizes: np.ndarray, min_chars: int) -> list[range]:
-    """The long enough common blocks of ``new``, wherever they were moved to.
-
-    One alignment keeps the order of both sides, so the stretches that it leaves over are aligned
-    with the whole of ``old`` again.
-    """
-    old_lines, new_lines, chars = old.tolist(), new.tolist(), offsets_of(sizes).tolist()
-    found: list[range] = []
-    stretches = [range(len(new_lines))]
-    while stretches:
-        stretch = stretches.pop()
-        if chars[stretch.stop] - chars[stretch.start] < max(min_chars, 1):
-            continue
-        aligned = common_blocks(old_lines, new_lines[stretch.start : stretch.stop])
-        blocks = [stretch[block.start : block.stop] for block in aligned]
-        found += [block for block in blocks if chars[block.stop] - chars[block.start] >= min_chars]
-        if blocks:
-            starts = [stretch.start, *(block.stop for block in blocks)]
-            stops = [*(block.start for block in blocks), stretch.stop]
-            stretches += map(range, starts, stops)
+    """The long enough common blocks of ``new``: the aligned ones, then those that were moved."""
+    sides, chars = (old.tolist(), new.tolist()), offsets_of(sizes).tolist()
+    found, is_open = [], [True] * len(new)
+    for block in chain(common_blocks(*sides), moved_blocks(*sides, is_open)):
+        if chars[block.stop] - chars[block.start] >= min_chars:
+            found.append(block)
+            is_open[block.start : block.stop] = [False] * len(block)
     return found
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 Match = tuple[int, int]
 
@@ -19,6 +19,24 @@ def common_blocks(old: Sequence[int], new: Sequence[int]) -> list[range]:
     return blocks
 
 
+def moved_blocks(old: Sequence[int], new: Sequence[int], is_open: Sequence[bool]) -> Iterator[range]:
+    """Common blocks that an alignment misses because they changed places or are repeated.
+
+    Each is grown from a line of ``new`` that ``is_open`` and that line's first place in ``old``.
+    The caller may close the lines of a block, which then start no further one.
+    """
+    first_places = {line: place for place, line in reversed(list(enumerate(old)))}
+    for seed, line in enumerate(new):
+        if not is_open[seed] or line not in first_places:
+            continue
+        shift, start, stop = first_places[line] - seed, seed, seed + 1
+        while start > max(0, -shift) and new[start - 1] == old[start - 1 + shift]:
+            start -= 1
+        while stop < min(len(new), len(old) - shift) and new[stop] == old[stop + shift]:
+            stop += 1
+        yield range(start, stop)
+
+
 def align(old: Sequence[int], new: Sequence[int]) -> list[Match]:
     """The places of matching lines, rising on both sides.
 
