@@ -69,11 +69,13 @@ class IMatch:
     ) -> IMatch:
         """Keep the words for which ln(all documents / documents with the word) is in the band.
 
-        Every row counts, repeated ones too. An empty corpus gives an empty lexicon.
+        The edges belong to it, and repeated rows each count. An empty corpus gives no words.
         """
         frequencies = document_counts(docs).groupBy("term").agg(F.sum("documents").alias("count"))
         idf = F.log(F.lit(docs.count()) / F.col("count"))
-        lexicon = frequencies.where(idf.between(*idf_band)).withColumn("weight", F.lit(1.0))
+        # The margin keeps rounding from deciding about words right on an edge of the band.
+        is_in_band = idf.between(idf_band[0] - 1e-12, idf_band[1] + 1e-12)
+        lexicon = frequencies.where(is_in_band).withColumn("weight", F.lit(1.0))
         return cls(TermTable(lexicon, max_broadcast), subsets)
 
     def fingerprint(
