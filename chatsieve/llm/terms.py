@@ -125,10 +125,8 @@ class TermTable:
         shipped = self._shipped
 
         @F.arrow_udf(result_type)
-        def with_whole_table(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            weigh = _weigher(*shipped.value)
-            for texts in batches:
-                yield _over_words(texts, weigh, compute)
+        def with_whole_table(texts: pa.Array) -> pa.Array:
+            return _over_words(texts, _weigher(*shipped.value), compute)
 
         return rows.withColumn(name, with_whole_table(text))
 
