@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm.hashing import scramble
-from chatsieve.llm.terms import MAX_BROADCAST_TERMS, TermTable, Weigh, Words, document_counts
+from chatsieve.llm.terms import MAX_BROADCAST_TERMS, TermTable, Weigh, Words, term_counts
 
 SEPARATOR = ":"
 
@@ -71,7 +71,7 @@ class IMatch:
 
         The edges belong to it, and repeated rows each count. An empty corpus gives no words.
         """
-        frequencies = document_counts(docs).groupBy("term").agg(F.sum("documents").alias("count"))
+        frequencies = term_counts(docs).groupBy("term").agg(F.sum("uses").alias("count"))
         idf = F.log(F.lit(docs.count()) / F.col("count"))
         # The margin keeps rounding from deciding about words right on an edge of the band.
         is_in_band = idf.between(idf_band[0] - 1e-12, idf_band[1] + 1e-12)

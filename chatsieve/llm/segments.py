@@ -61,6 +61,8 @@ class ExtremeValues:
         """Match the rate, mean and spread of the segment ``scores`` of texts without a signal.
 
         One imagined segment with mean and variance 1 keeps the law defined if there are none.
+        True log-odds have decay 1. A steeper fit only reflects many weak segments and would
+        overrate a strong one, so 1 is the limit.
         """
 
         def total(power: int) -> Column:
@@ -71,7 +73,7 @@ class ExtremeValues:
             (value or 0) + imagined for value, imagined in zip(observed, (1, 1, 1, 2))
         )
         mean = sums / count
-        decay = 1 / math.sqrt(squares / count - mean**2)
+        decay = 1 / math.sqrt(max(squares / count - mean**2, 1))
         return cls(math.log(count / length) + decay * mean - 1, decay)
 
     def surprise(self, score: Column, words: Column) -> Column:

@@ -19,7 +19,7 @@ from chatsieve.llm.rows import attach, unused_name
 from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import materialize
 
-STEM_LENGTH = 4
+STEM_LENGTHS = range(3, 10)
 # 16 bytes each.
 MAX_BROADCAST_TERMS = 2_000_000
 
@@ -48,25 +48,37 @@ class Words:
         return self._hashes.of(self._starts, self._stops)
 
     def terms_and_stems(self) -> np.ndarray:
-        """Two hashes per word: its own, and one that it shares with words that begin alike."""
-        stems = ~self._hashes.of(self._starts, np.minimum(self._stops, self._starts + STEM_LENGTH))
-        return np.column_stack([self.terms(), stems])
+        """A row per word: its own hash, then one for each of its shorter beginnings, or zero.
+
+        The lowest bit of a stem's hash comes from the word, and so deals the words that begin
+        alike into two halves.
+        """
+        features = np.zeros((len(self._starts), 1 + len(STEM_LENGTHS)), np.int64)
+        features[:, 0] = terms = self.terms()
+        for column, length in enumerate(STEM_LENGTHS, 1):
+            longer = np.flatnonzero(self._stops - self._starts > length)
+            stems = self._hashes.of(self._starts[longer], self._starts[longer] + length)
+            features[longer, column] = stems & ~1 | terms[longer] & 1
+        return features
 
     def span(self, text: int, first: int, stop: int) -> tuple[int, int]:
         """The code points that a range of one text's words covers, the end excluded."""
         word, origin = self.offsets[text], self._text_starts[text]
         return int(self._starts[word + first] - origin), int(self._stops[word + stop - 1] - origin)
 
-    def distinct(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From hashes with a row per word: each text's distinct ones, sorted, and their offsets."""
+    def distinct(self, hashes: np.ndarray, repeats: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """Sort each text's hashes, given as a row per word, and keep ``repeats`` of equal ones.
+
+        Returns them with the offsets of the texts.
+        """
         offsets = self.offsets * int(np.prod(hashes.shape[1:]))
         ordered = hashes.flatten()
         for start, stop in pairwise(offsets.tolist()):
             ordered[start:stop].sort()
-        is_new = np.ones(len(ordered) + 1, bool)
-        is_new[1:-1] = ordered[1:] != ordered[:-1]
-        is_new[offsets] = True
-        kept = np.flatnonzero(is_new[:-1])
+        is_kept = np.ones(len(ordered) + repeats, bool)
+        is_kept[repeats:-repeats] = ordered[repeats:] != ordered[:-repeats]
+        is_kept[offsets[:, None] + np.arange(repeats)] = True
+        kept = np.flatnonzero(is_kept[:-repeats])
         return ordered[kept], np.searchsorted(kept, offsets)
 
 
@@ -74,27 +86,27 @@ Features = Callable[[Words], np.ndarray]
 Weigh = Callable[[np.ndarray], np.ndarray]
 
 
-def document_counts(
-    docs: DataFrame, features: Features = Words.terms, group: Column | int = 0
+def term_counts(
+    docs: DataFrame, features: Features = Words.terms, group: Column | int = 0, repeats: int = 1
 ) -> DataFrame:
-    """``group``, ``term`` and the number of ``documents`` that hold it, in one batch of rows each.
+    """Partial sums of the ``uses`` of each ``term``, of which a text adds at most ``repeats``.
 
-    The caller sums these up; a frequent term costs the shuffle one row per task. ``group`` must
-    take only a few integer values.
+    The caller adds these up; a frequent term costs the shuffle one row per task. They are kept
+    apart by ``group``, which must take only a few integer values.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["group"].unique():
                 chunks = text_chunks(batch["text"].filter(pc.equal(batch["group"], number)))
-                held = [words.distinct(features(words))[0] for words in map(Words, chunks)]
-                terms, documents = np.unique(np.concatenate(held), return_counts=True)
-                yield pa.record_batch(
-                    {"group": pa.repeat(number, len(terms)), "term": terms, "documents": documents}
-                )
+                held = (words.distinct(features(words), repeats)[0] for words in map(Words, chunks))
+                present = np.concatenate([hashes[hashes != 0] for hashes in held])
+                terms, uses = np.unique(present, return_counts=True)
+                groups = pa.repeat(number, len(terms))
+                yield pa.record_batch({"group": groups, "term": terms, "uses": uses})
 
     texts = docs.select("text", F.lit(group).cast("int").alias("group"))
-    return texts.mapInArrow(count, "group INT, term BIGINT, documents BIGINT")
+    return texts.mapInArrow(count, "group INT, term BIGINT, uses BIGINT")
 
 
 class TermTable:

@@ -20,14 +20,17 @@ from chatsieve.llm.batches import text_function
 from chatsieve.llm.hashing import RangeHashes
 from chatsieve.llm.rows import unused_name
 from chatsieve.llm.segments import ExtremeValues, joint_surprise, maximal_segments
-from chatsieve.llm.terms import MAX_BROADCAST_TERMS, TermTable, Weigh, Words, document_counts
+from chatsieve.llm.terms import MAX_BROADCAST_TERMS, TermTable, Weigh, Words, term_counts
 from chatsieve.sources.workspace import discard, materialize
 
 SHINGLE_WORDS = 5
+# Words come in bursts, so more uses than these in one example are no further evidence.
+USES_PER_TEXT = 3
 # One example in so many is held back to calibrate on.
 CALIBRATION_FOLDS = 3
 # Intercept and slope of the link from evidence to log-odds until examples say otherwise.
 PRIOR_LINK = (-4.0, 2.0)
+PRIOR_PRECISION = 0.1
 
 _SCAN = "STRUCT<words: BIGINT, segments: ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>>"
 _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
@@ -42,13 +45,15 @@ class ToxicitySettings:
     ids are broadcast.
     ``prior_count``: the mass that the Dirichlet priors of both classes together give each term.
     ``min_evidence``: the log-likelihood ratio from which a term's log-odds are believed.
+    ``min_log_odds``: weaker ones are put down to the topic or language of the toxic examples.
     ``gap_cost``: what any other word subtracts, and so how far apart one passage's terms can be.
     ``max_expected``: a passage is significant if chance gives at most so many like it per text.
     """
 
     max_examples: int = 1_000_000
     prior_count: float = 1.0
-    min_evidence: float = 8.0
+    min_evidence: float = 10.0
+    min_log_odds: float = 1.5
     gap_cost: float = 0.1
     max_expected: float = 0.05
     max_broadcast: int = MAX_BROADCAST_TERMS
@@ -138,14 +143,15 @@ def _least_shingles(texts: list[str]) -> pa.Array:
 
 
 def _class_counts(examples: DataFrame, is_held_back: Column) -> DataFrame:
-    """Per term, the toxic and clean examples that hold it: all, and those not held back."""
+    """Per term, its uses in toxic and clean examples: in all, and in those not held back."""
     group = 2 * is_held_back.cast("int") + F.col("toxic").cast("int")
     groups = {"clean": (0, 2), "toxic": (1, 3), "trial_clean": (0,), "trial_toxic": (1,)}
     sums = (
-        F.sum(F.when(F.col("group").isin(*numbers), F.col("documents")).otherwise(0)).alias(name)
+        F.sum(F.when(F.col("group").isin(*numbers), F.col("uses")).otherwise(0)).alias(name)
         for name, numbers in groups.items()
     )
-    return document_counts(examples, Words.terms_and_stems, group).groupBy("term").agg(*sums)
+    counts = term_counts(examples, Words.terms_and_stems, group, USES_PER_TEXT)
+    return counts.groupBy("term").agg(*sums)
 
 
 def _log_odds(counts: DataFrame, toxic: str, clean: str, settings: ToxicitySettings) -> TermTable:
@@ -164,7 +170,7 @@ def _log_odds(counts: DataFrame, toxic: str, clean: str, settings: ToxicitySetti
         return F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * shares[name]))
 
     weighed = counts.withColumn("weight", log_rate(toxic) - log_rate(clean))
-    evidence = F.when(F.col("weight") > 0, misfit(toxic) + misfit(clean))
+    evidence = F.when(F.col("weight") > settings.min_log_odds, misfit(toxic) + misfit(clean))
     return TermTable(weighed.where(evidence >= settings.min_evidence), settings.max_broadcast)
 
 
@@ -172,7 +178,7 @@ def _scan(docs: DataFrame, name: str, log_odds: TermTable, gap_cost: float) -> D
     """Add ``name``: the number of ``words`` and all maximal-scoring ``segments``."""
 
     def scan(words: Words, weigh: Weigh) -> pa.Array:
-        scores = np.maximum(*weigh(words.terms_and_stems()).T)
+        scores = _word_scores(words, weigh)
         scores[scores == 0] = -gap_cost
         scans = []
         for text, (start, stop) in enumerate(pairwise(words.offsets.tolist())):
@@ -183,6 +189,22 @@ def _scan(docs: DataFrame, name: str, log_odds: TermTable, gap_cost: float) -> D
     return log_odds.annotate(docs, "text", name, scan, _SCAN)
 
 
+def _word_scores(words: Words, weigh: Weigh) -> np.ndarray:
+    """The greatest log-odds of each word and its stems.
+
+    A stem has the lesser log-odds of its two halves, so a single toxic word cannot taint all that
+    begin like it.
+    """
+    features = words.terms_and_stems()
+    rows, columns = np.nonzero(features)
+    weights = weigh(features[rows, columns])
+    rows, columns, weights = (values[weights > 0] for values in (rows, columns, weights))
+    other_half = np.where(columns > 0, weigh(features[rows, columns] ^ 1), np.inf)
+    scores = np.zeros(len(features))
+    np.maximum.at(scores, rows, np.minimum(weights, other_half))
+    return scores
+
+
 def _significant(scan: Column, chance: ExtremeValues, max_expected: float) -> Column:
     return F.filter(
         scan["segments"],
@@ -207,8 +229,8 @@ def _fit_link(trial: DataFrame, evidence: Column) -> tuple[float, float]:
     values, toxic, totals = np.array(sorted(bins), float).reshape(-1, 3).T
     inputs, link = np.column_stack([np.ones_like(values), values]), np.array(PRIOR_LINK)
     # A bound on the curvature instead of the curvature itself: slower, but no step overshoots.
-    step = np.linalg.inv(inputs.T * totals @ inputs / 4 + np.eye(2))
+    step = np.linalg.inv(inputs.T * totals @ inputs / 4 + PRIOR_PRECISION * np.eye(2))
     for _ in range(5000):
         predicted = totals / (1 + np.exp(-inputs @ link))
-        link += step @ (inputs.T @ (toxic - predicted) - (link - PRIOR_LINK))
+        link += step @ (inputs.T @ (toxic - predicted) - PRIOR_PRECISION * (link - PRIOR_LINK))
     return float(link[0]), max(float(link[1]), 0.0)
