@@ -8,17 +8,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.functions.keys import digest
 from chatsieve.functions.text import letter_tokens
 from chatsieve.operators.blocking import lookup_blocks_as_of
+from chatsieve.operators.joins import skewed_join
+from chatsieve.operators.ordered import top_per_key
 from chatsieve.sources.workspace import materialize
 
 SEED = 7
 ITERATIONS = 20
-# Online training looks at about this many texts per iteration; all texts are then assigned.
-TEXTS_PER_ITERATION = 100_000
-# A term is this much more common in blocked messages than in all, and short enough to show.
+# A term is this much more common in blocked messages than in all.
 MIN_LIFT = 1.5
-MAX_TERM_LENGTH = 40
+NO_TOPIC = -1
 
 
 def blocked_message_topics(
@@ -26,68 +27,85 @@ def blocked_message_topics(
     block_log: DataFrame,
     topics: int = 6,
     terms_shown: int = 8,
-    vocabulary_size: int = 5000,
+    features: int = 1 << 17,
 ) -> DataFrame:
     """One row per theme: its leading terms and the blocked messages in which it dominates.
 
-    Themes come from latent Dirichlet allocation. Its vocabulary is the tokens that are more common
-    in blocked messages than in all messages, which removes filler words in any language. Messages
-    that hold none of them are counted under topic -1, so the rows account for every blocked one.
+    Themes come from latent Dirichlet allocation over all distinct texts, however many. Its
+    terms are the tokens that are more common in blocked messages than in all messages, which
+    removes filler words in any language; all of them are hashed into so many ``features``.
+    Messages that hold none are counted under topic -1, so the rows account for every blocked one.
     """
     blocked = materialize(
         lookup_blocks_as_of(messages, block_log)
         .where(F.col("block_reason").isNotNull())
-        .select("sender", letter_tokens("text").alias("tokens")),
+        .select("sender", letter_tokens("text").alias("tokens"))
+        .withColumn("text_id", digest(F.concat_ws(" ", "tokens"))),
         "blocked",
     )
-    vocabulary = _telling_tokens(blocked, messages, vocabulary_size)
-
-    labels: list[str] = []
-    themed = blocked.withColumn("topic", F.lit(-1))
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-        model = _fit(counter, blocked, topics)
-        described = sorted(model.describeTopics(terms_shown).collect())
-        labels = [" ".join(vocabulary[term] for term in row.termIndices) for row in described]
+    texts = _distinct_texts(blocked, _telling_tokens(blocked, messages))
+
+    themed = texts.withColumn("topic", F.lit(NO_TOPIC))
+    if not texts.isEmpty():
+        counted = _with_features(texts, features)
+        scored = _fit(counted, topics).transform(counted)
         shares = vector_to_array(F.col("topicDistribution"))
-        strongest = F.array_position(shares, F.array_max(shares)) - 1
-        topic = F.when(F.array_max(shares) > 0, strongest).otherwise(-1).cast("int")
-        themed = model.transform(counter.transform(blocked)).withColumn("topic", topic)
+        topic = (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic")
+        themed = materialize(scored.select("text_id", "terms", topic), "themes")
 
-    top_terms = F.get(F.lit(labels).cast("array<string>"), F.col("topic")).alias("top_terms")
     return (
-        themed.groupBy("topic")
+        skewed_join(blocked, themed.drop("terms"), "text_id", how="left")
+        .fillna(NO_TOPIC, "topic")
+        .groupBy("topic")
         .agg(F.count("*").alias("messages"), F.count_distinct("sender").alias("senders"))
-        .select("topic", top_terms, "messages", "senders")
+        .join(_labels(themed, terms_shown), "topic", "left")
+        .select("topic", "top_terms", "messages", "senders")
         .withColumn("share", F.try_divide("messages", F.lit(blocked.count())))
     )
 
 
-def _telling_tokens(blocked: DataFrame, messages: DataFrame, limit: int) -> list[str]:
-    """At most ``limit`` tokens, those that blocked messages use most in excess of chance."""
+def _telling_tokens(blocked: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every ``token`` that blocked messages use clearly in excess of chance."""
     uses = blocked.select(F.explode("tokens"), F.lit(True)).union(
         messages.select(F.explode(letter_tokens("text")), F.lit(False))
     )
     is_blocked, seen = F.col("is_blocked"), F.col("seen")
     counts = materialize(
         uses.toDF("token", "is_blocked")
-        .where(F.length("token") <= MAX_TERM_LENGTH)
         .groupBy("token")
         .agg(F.count_if(is_blocked).alias("seen"), F.count_if(~is_blocked).alias("overall")),
         "tokens",
     )
     blocked_share = counts.agg(F.try_divide(F.sum(seen), F.sum("overall"))).first()[0]
     expected = F.col("overall") * blocked_share
-    telling = counts.where((seen >= 2) & (seen >= MIN_LIFT * expected))
-    ranked = telling.orderBy((seen - expected).desc(), "token")
-    return [row.token for row in ranked.select("token").take(limit)]
-
-
-def _fit(counter: CountVectorizerModel, blocked: DataFrame, topics: int) -> LDAModel:
-    """Train on distinct texts, so that one campaign does not become a theme of its own."""
-    partitions = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = blocked.select("tokens").distinct()
-    rate = min(1.0, TEXTS_PER_ITERATION / texts.count())
-    fixed_layout = texts.repartition(partitions, "tokens").sortWithinPartitions("tokens")
-    lda = LDA(k=topics, seed=SEED, maxIter=ITERATIONS, subsamplingRate=rate, learningOffset=1.0)
-    return lda.fit(counter.transform(fixed_layout))
+    return counts.where((seen >= 2) & (seen >= MIN_LIFT * expected)).select("token")
+
+
+def _distinct_texts(blocked: DataFrame, telling: DataFrame) -> DataFrame:
+    """The ``terms`` of each ``text_id``; copies count once, lest a campaign become a theme."""
+    uses = blocked.dropDuplicates(["text_id"]).select("text_id", F.explode("tokens").alias("token"))
+    terms = F.collect_list("token").alias("terms")
+    return materialize(skewed_join(uses, telling, "token").groupBy("text_id").agg(terms), "texts")
+
+
+def _with_features(texts: DataFrame, features: int) -> DataFrame:
+    """Count the hashed terms. Unused slots are left out, as their priors would drown the rest."""
+    slots = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(features)).cast("string"))
+    used = sorted(slot for (slot,) in texts.select(F.explode(slots)).distinct().collect())
+    counter = CountVectorizerModel.from_vocabulary(used, "slots", "features")
+    return counter.transform(texts.withColumn("slots", slots))
+
+
+def _fit(texts: DataFrame, topics: int) -> LDAModel:
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fixed_layout = texts.repartition(partitions, "text_id").sortWithinPartitions("text_id")
+    lda = LDA(k=topics, seed=SEED, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0)
+    return lda.fit(fixed_layout)
+
+
+def _labels(themed: DataFrame, terms_shown: int) -> DataFrame:
+    """Per ``topic``, the ``top_terms`` that its texts use most."""
+    counts = themed.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    leading = top_per_key(counts, ["topic"], [F.desc("count"), F.col("term")], terms_shown)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))

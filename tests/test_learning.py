@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from datetime import date
 
@@ -155,7 +156,7 @@ def test_a_planted_code_word_ranks_first(spark):
 def test_planted_themes_are_told_apart(spark):
     draw = random.Random(4)
     themes = [
-        {"coin", "profit", "wallet", "invest", "bonus"},
+        {"coin", "profit", "wallet", "invest", "bonus" * 10},
         {"fool", "loser", "ugly", "dumb", "rat"},
     ]
     sent = [("pest", "me", None)]
@@ -169,3 +170,12 @@ def test_planted_themes_are_told_apart(spark):
     found = {frozenset((row.top_terms or "").split()): row.messages for row in result}
     assert found == {frozenset(themes[0]): 100, frozenset(themes[1]): 100, frozenset(): 1}
     assert sum(row.share for row in result) == pytest.approx(1)
+
+
+def test_every_telling_token_counts_however_many_there_are(spark):
+    tokens = ["".join(letters) for letters in itertools.product("abcdefghi", repeat=4)]
+    sent = [("pest", "me", f"{token} {token}") for token in tokens]
+    sent += [("friend", "me", "fine " * 20_000)]
+    blocks = numbered(spark, [("me:pest", "spam")], schemas.BLOCK_LOG)
+    found = blocked_message_topics(numbered(spark, sent, schemas.MESSAGE), blocks, topics=2)
+    assert sum(row.messages for row in found.collect() if row.topic >= 0) == len(tokens)
