@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chatsieve.operators.joins import skewed_join
-from chatsieve.sources.workspace import cached, discard, materialize
+from chatsieve.sources.workspace import cached, discard, materialize, scratch_folder
 
 # A hub's outgoing edges are split into shards of about this many.
 EDGES_PER_SHARD = 50_000
@@ -93,39 +93,57 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` must hold both directions. A neighbour of one layer of the search then lies in that
     layer, the one before or the next, so no step has to look at everything visited so far.
     """
-    edges, hops = materialize(edges, "links"), 0
-    layer, size = _save_counted(
-        sources.select("node", F.lit(hops).alias("hops"), F.col("node").alias("source"))
-    )
-    reached = recent = layer
-    while size:
-        hops += 1
-        offers = edges.join(layer, F.col("src") == F.col("node"))
-        following, size = _save_counted(
-            recent.union(offers.select("dst", F.lit(hops), "source"))
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") == hops)
-        )
-        reached, recent, layer = reached.union(following), layer.union(following), following
+    spark, edges = edges.sparkSession, materialize(edges, "links")
+    layers, sizes, hops = scratch_folder(spark, "layers"), degrees(edges), 0
+
+    def save(layer: DataFrame) -> tuple[DataFrame, int]:
+        path, size = (layers / f"layer={hops}").path, Observation()
+        layer.observe(size, F.count("*").alias("nodes")).write.parquet(path)
+        return spark.read.schema(layer.schema).parquet(path), size.get["nodes"]
+
+    first = {"hops": F.lit(hops), "source": F.col("node")}
+    layer, size = save(sources.select("node").join(sizes, "node", "left").withColumns(first))
+    recent = layer
+    # Each edge knows the degree at its far end, which a node needs when its own turn comes.
+    with _sender(skewed_join(edges, sizes.toDF("dst", "next_degree"), "dst")) as send:
+        while size:
+            hops += 1
+            offers = send(layer).select("node", "next_degree", F.lit(hops), "source")
+            following, size = save(
+                recent.union(offers)
+                .groupBy("node")
+                .agg(*(F.min(name).alias(name) for name in ("degree", "hops", "source")))
+                .where(F.col("hops") == hops)
+            )
+            recent, layer = layer.union(following), following
     discard(edges)
-    return reached
+    return spark.read.schema(layer.schema).parquet(layers.path).select("node", "hops", "source")
 
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The edges among the largest set of nodes that all have ``k`` neighbours inside the set.
 
-    ``edges`` must be distinct and hold both directions.
+    ``edges`` must be distinct and hold both directions. They stay in place: in each round the nodes
+    that drop out tell their neighbours, and a table counts how many each of those has ``left``.
     """
-    edges = materialize(edges, "links")
-    while not degrees(edges).where(F.col("degree") < k).isEmpty():
-        supported = edges
-        for _ in range(STEPS_PER_PLAN):
-            strong = degrees(supported).where(F.col("degree") >= k).select("node")
-            supported = skewed_join(edges, strong.toDF("dst"), "dst", how="left_semi")
-        kept = skewed_join(supported, strong.toDF("src"), "src", how="left_semi")
-        previous, edges = edges, materialize(kept, "links")
-        discard(previous)
+    edges, is_weak = materialize(edges, "links"), F.col("left") < k
+    nodes = degrees(edges).withColumn("left", F.col("degree"))
+    nodes, (weak,) = _save_observed(nodes, F.count_if(is_weak))
+    with _sender(edges) as send:
+        while weak:
+            losses = send(nodes.where(is_weak).withColumn("left", F.lit(-1)))
+            previous = nodes
+            nodes, (weak,) = _save_observed(
+                nodes.where(~is_weak)
+                .unionByName(losses, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.max("degree").alias("degree"), F.sum("left").alias("left"))
+                .dropna(subset="degree"),
+                F.count_if(is_weak),
+            )
+            discard(previous)
+    for end in ("src", "dst"):
+        edges = skewed_join(edges, nodes.select(F.col("node").alias(end)), end, how="left_semi")
     return edges
 
 
@@ -156,7 +174,8 @@ def _sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that copies rows with a ``node`` and its ``degree`` to each node it leads to.
 
     The edges are partitioned once and stay in place, so a step shuffles only the values. The edges
-    of a hub are dealt into shards, each of which gets its own copy of the hub's value.
+    of a hub are dealt into shards, each of which gets its own copy of the hub's value. Further
+    columns of an edge arrive with the row.
     """
     shards = F.ceil(F.col("degree") / EDGES_PER_SHARD)
     hubs = degrees(edges).where(shards > 1).withColumnRenamed("node", "src")
@@ -164,7 +183,7 @@ def _sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (
         skewed_join(edges, hubs, "src", how="left")
-        .select(F.col("src").alias("node"), shard, "dst")
+        .select(F.col("src").alias("node"), shard, *edges.drop("src").columns)
         .repartition(partitions, "node", "shard")
         .sortWithinPartitions("node", "shard")
     )
@@ -207,11 +226,6 @@ def _is_star_forest(links: DataFrame) -> bool:
     return roles.where(F.col("leaf") & (F.col("links") > 1)).isEmpty()
 
 
-def _save_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    saved, (count,) = _save_observed(frame, F.count("*"))
-    return saved, count
-
-
 def _save_observed(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """Save ``frame`` and compute ``aggregates`` over it in the same pass."""
     named = {f"total_{index}": aggregate for index, aggregate in enumerate(aggregates)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -116,6 +116,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows all tasks read from files, or batches from caches, while ``work`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = (stage for stage in stages if context.statusTracker().getStageInfo(stage).isDefined())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def _same_row(left: tuple, right: tuple) -> bool:
     return all(
         math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and b is not None else a == b

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from chatsieve.operators import graphs
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, rows_read
 
 
 def edges(spark, pairs):
@@ -38,6 +38,20 @@ def test_peeling_cascades_until_the_core_is_stable(spark):
     assert rows(core, "src", "dst") == rows(graphs.both_directions(edges(spark, triangle)))
 
 
+def test_a_chain_is_walked_and_peeled_without_reading_all_edges_per_step(spark):
+    clique = spark.range(200 * 200).selectExpr("int(id div 200) AS src", "int(id % 200) AS dst")
+    chain = graphs.both_directions(edges(spark, [(n, n + 1) for n in range(199, 214)]))
+    links, found = clique.where("src <> dst").union(chain), {}
+
+    def search():
+        found["hops"] = dict(rows(graphs.nearest_sources(nodes(spark, [214]), links), "node", "hops"))
+        found["core"] = graphs.k_core(links, 2).count()
+
+    assert rows_read(spark, search) < 14 * 200 * 200
+    assert found["hops"] == {node: min(214 - node, 16) for node in range(215)}
+    assert found["core"] == 200 * 199
+
+
 def test_page_rank_follows_the_definition(spark):
     links = [(0, 1), (0, 2), (1, 2), (2, 0), (3, 4)]
     scores = [1 / 6] * 6
