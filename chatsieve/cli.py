@@ -12,6 +12,7 @@ import logging
 import signal
 import sys
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -26,10 +27,9 @@ from chatsieve.learning.segments import segment_senders
 from chatsieve.operators.blocking import current_blocks
 from chatsieve.operators.changelog import typed_changelog
 from chatsieve.operators.moderation import Rules
-from chatsieve.plans import archive, block_store, delivery
+from chatsieve.plans import archive, block_store, delivery, publishing
 from chatsieve.plans.backfill import backfill
 from chatsieve.plans.ordered_log import OrderedLog
-from chatsieve.plans.publishing import publish_blocks, publish_messages, publish_words
 from chatsieve.plans.quarantine import replay_quarantine
 from chatsieve.plans.reconcile import reconcile
 from chatsieve.reports import sketches
@@ -39,7 +39,7 @@ from chatsieve.session import build_session
 from chatsieve.sources.day_table import DayTable
 from chatsieve.sources.files import Location
 from chatsieve.sources.folder_log import FolderLog
-from chatsieve.sources.kafka import KafkaTopic
+from chatsieve.sources.kafka import open_topic
 from chatsieve.sources.logs import Logs
 from chatsieve.streaming import application, floods, offenders, outcomes, sessions
 from chatsieve.streaming.block_triggers import block_triggers
@@ -79,7 +79,7 @@ SETTINGS = {
     "before": {"type": date.fromisoformat, "help": "train on earlier days and test on the rest"},
     "late_hours": {"type": float, "help": "bound the state by dropping rows later than this"},
     "max_batch_bytes": {"type": int, "help": "about how much input one micro-batch may take"},
-    "servers": {"help": "the brokers, as host:port,..."},
+    "servers": {"help": "the brokers, as host:port,..., or the path of a folder of topics"},
     "option": {**_PAIRS, "help": "an option of the Kafka connector"},
     "messages_topic": {"help": "default: %(default)s"},
     "blocks_topic": {"help": "default: %(default)s"},
@@ -88,7 +88,13 @@ SETTINGS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
-_FAILURES = (delivery.InvalidRecordError, OSError, AnalysisException, StreamingQueryException)
+_FAILURES = (
+    delivery.InvalidRecordError,
+    publishing.StalePositionError,
+    OSError,
+    AnalysisException,
+    StreamingQueryException,
+)
 _COMMANDS: dict[str, Callable[..., None]] = {}
 
 
@@ -142,10 +148,16 @@ def _moderate(spark, records, blocks, words, output, quarantine, audit=None, tok
 
 
 @_command("moderate-strict")
-def _moderate_strict(spark, records, blocks, words, output) -> None:
-    """Moderate each partition up to its first invalid record, and fail if there is one."""
-    job = (_read(records), _rules(blocks, words), FolderLog(output))
-    delivery.fail_if_halted(delivery.moderate_until_invalid(*job))
+def _moderate_strict(spark, records, blocks, words, output, token=None, report=None) -> None:
+    """Moderate each partition up to its first invalid record, and fail if there is one.
+
+    The report on all partitions is always stored, by default under _reports in the output.
+    """
+    job = (_read(records), _rules(blocks, words), FolderLog(output), token)
+    report = report or output / "_reports" / uuid.uuid4().hex
+    _present(delivery.moderate_until_invalid(*job), report)
+    print(f"the report is in {report.path}")
+    delivery.fail_if_halted(spark.read.parquet(report.path))
 
 
 @_command("serve")
@@ -166,6 +178,16 @@ def _serve(
     _wait(start_service(stream, rules, FolderLog(output), _quarantine(quarantine), run))
 
 
+@_command("serve-ordered")
+def _serve_ordered(
+    spark, records, blocks, words, output, checkpoint, quarantine=None, every=None
+) -> None:
+    """Run the service into a partitioned log that keeps each sender's order."""
+    stream = FolderLog(records).stream_whole_entries()
+    rules, run = _live_rules(blocks, words), Run(checkpoint, every)
+    _wait(start_service(stream, rules, OrderedLog(output), _quarantine(quarantine), run))
+
+
 @_command("serve-topics")
 def _serve_topics(
     spark,
@@ -181,7 +203,7 @@ def _serve_topics(
 ) -> None:
     """Run the service between Kafka topics."""
     names = (messages_topic, blocks_topic, words_topic, output_topic)
-    topics = (KafkaTopic(spark, servers, name, dict(option or [])) for name in names)
+    topics = (open_topic(spark, servers, name, dict(option or [])) for name in names)
     run = Run(checkpoint, every)
     _wait(*application.start_between_topics(*topics, _quarantine(quarantine), run))
 
@@ -189,13 +211,32 @@ def _serve_topics(
 @_command("publish")
 def _publish(spark, home, block_requests=None, word_edits=None, messages=None, token=None) -> None:
     """Append rule updates and messages to their logs, creating the logs that are missing."""
-    logs = Logs.create(home)
-    if block_requests:
-        publish_blocks(_read(block_requests, schemas.BLOCK_REQUEST), logs.blocks, token)
-    if word_edits:
-        publish_words(_read(word_edits, schemas.WORD_LOG), logs.words, token)
-    if messages:
-        publish_messages(_read(messages, schemas.MESSAGE), logs.messages, token)
+    pending = _pending(block_requests, word_edits, messages)
+    publishing.publish_to_logs(pending, Logs.create(home), token)
+
+
+@_command("publish-topics")
+def _publish_topics(
+    spark,
+    servers,
+    block_requests=None,
+    word_edits=None,
+    messages=None,
+    token=None,
+    report=None,
+    option=None,
+    messages_topic=schemas.MESSAGES_TOPIC,
+    blocks_topic=schemas.BLOCKS_TOPIC,
+    words_topic=schemas.WORDS_TOPIC,
+) -> None:
+    """Send rule updates and messages to topics, creating missing ones, and list the receipts."""
+    pending = _pending(block_requests, word_edits, messages)
+    names = publishing.TopicNames(blocks_topic, words_topic, messages_topic)
+    sent = publishing.publish_to_topics(spark, pending, servers, names, dict(option or []), token)
+    _present(sent.receipts, report)
+    if count := sent.unsent.count():
+        _present(sent.unsent, report and report / "_unsent")
+        raise OSError(f"{count} records were too large for their topic and were not sent")
 
 
 @_command("publish-and-moderate")
@@ -211,9 +252,9 @@ def _publish_and_moderate(spark, home, block_requests, word_edits, messages, tok
 
 
 @_command("write-ordered")
-def _write_ordered(spark, messages, blocks, words, output) -> None:
+def _write_ordered(spark, messages, blocks, words, output, token=None) -> None:
     """Moderate typed messages into a partitioned log that keeps each sender's order."""
-    OrderedLog(output).deliver(_read(messages, schemas.MESSAGE), _rules(blocks, words))
+    OrderedLog(output).deliver(_read(messages, schemas.MESSAGE), _rules(blocks, words), token)
 
 
 @_command("backfill")
@@ -263,7 +304,7 @@ def _compact_blocks(spark, blocks, output) -> None:
 def _ingest(spark, records, table, quarantine, checkpoint, every=None) -> None:
     """Land the raw message stream in a typed table by day."""
     stream, run = FolderLog(records).stream(), Run(checkpoint, every)
-    _wait(*start_ingest(stream, DayTable(table), _quarantine(quarantine), run))
+    _wait(start_ingest(stream, DayTable(table), _quarantine(quarantine), run))
 
 
 @_command("follow-rules")
@@ -374,6 +415,11 @@ def _read(location: Location, schema: str = schemas.RECORD) -> DataFrame:
     return FolderLog(location, schema).existing().read()
 
 
+def _pending(*locations: Location | None) -> publishing.Pending:
+    shapes = (schemas.BLOCK_REQUEST, schemas.WORD_LOG, schemas.MESSAGE)
+    return publishing.Pending(*(at and _read(at, shape) for at, shape in zip(locations, shapes)))
+
+
 def _follow(messages: Location) -> DataFrame:
     return FolderLog(messages, schemas.MESSAGE).stream()
 

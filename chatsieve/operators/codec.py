@@ -87,3 +87,22 @@ def bytes_as_text(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {name: utf8_text(F.col(name)) for name in ("record_key", "record_value")}
     )
+
+
+def carrying_invalid(rows: DataFrame, is_invalid: Column) -> DataFrame:
+    """Put the topic and bytes of invalid records into ``sender``, ``receiver`` and ``text``.
+
+    They can then share one write with typed messages without adding columns to the files.
+    """
+    key, value = F.base64("record_key"), F.base64("record_value")
+    carried = {"sender": key, "receiver": F.col("topic"), "text": value}
+    return rows.withColumns(
+        {name: F.when(is_invalid, raw).otherwise(F.col(name)) for name, raw in carried.items()}
+    )
+
+
+def carried_records(rows: DataFrame) -> DataFrame:
+    """What ``carrying_invalid`` put into ``rows``, as ``invalid_records`` would give it."""
+    key, value = F.unbase64("sender"), F.unbase64("text")
+    raw = {"topic": F.col("receiver"), "record_key": key, "record_value": value}
+    return invalid_records(rows.withColumns(raw))

@@ -29,7 +29,9 @@ class History:
         self._key, self._value = key, value
         rows = log.where(F.col(key).isNotNull()).select(key, "ts", "seq", value)
         self.cells = TimeCells(rows, key)
-        self._is_hot = self.cells.is_busy(key, HOT_KEY_ROWS, MAX_HOT_KEYS)
+        hot_keys = self.cells.busiest(HOT_KEY_ROWS, MAX_HOT_KEYS)
+        self._is_hot = F.xxhash64(key).isin(hot_keys)
+        self._hot_rows = rows.where(self._is_hot) if hot_keys else None
         # No slicing could part a hot key's copies of a row, or its updates at a single instant.
         last_per_instant = (
             rows.where(self._is_hot)
@@ -45,7 +47,9 @@ class History:
         A row holds from its own time until the earliest time of any later row in the log. The
         last version has a null ``valid_until``.
         """
-        spans = self._until_next(self._rows, SlicedOrder.by_seq())
+        unsliced = SlicedOrder(("seq",), F.lit(0))
+        order = unsliced if self._hot_rows is None else SlicedOrder.by_seq(self._hot_rows)
+        spans = self._until_next(self._rows, order)
         end = F.col("valid_until")
         return spans.where(end.isNull() | (F.col("valid_from") < end))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.clock import time_cell
 from chatsieve.sources.workspace import discard, materialize
 
-SEQ_SLICE_BITS = 20
+SLICES_PER_TASK = 4
 TIME_SLICE = timedelta(minutes=10)
 
 
@@ -25,9 +26,12 @@ class SlicedOrder:
     descending: bool = False
 
     @classmethod
-    def by_seq(cls) -> SlicedOrder:
-        """Log order; a slice spans about a million positions."""
-        return cls(("seq",), F.shiftright("seq", SEQ_SLICE_BITS))
+    def by_seq(cls, rows: DataFrame, *tie_breakers: str) -> SlicedOrder:
+        """Log order, cut at quantiles of ``rows`` so that gaps and clusters make no difference."""
+        slices = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = _array_literal([index / slices for index in range(1, slices)], "DOUBLE")
+        (cuts,) = rows.agg(F.percentile_approx("seq", shares, 10 * slices)).first()
+        return cls(("seq", *tie_breakers), _count_below(sorted(set(cuts or [])), F.col("seq")))
 
     @classmethod
     def by_time(cls, column: str, *tie_breakers: str) -> SlicedOrder:
@@ -127,3 +131,19 @@ def top_per_key(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn(name, place).where(F.col(name) <= limit)
+
+
+def _array_literal(values: list, element_type: str) -> Column:
+    """One literal for the whole array, where ``F.lit`` would make an expression per value."""
+    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")
+
+
+def _count_below(cuts: list[int], value: Column) -> Column:
+    """How many of the sorted ``cuts`` are less than ``value``, by binary search."""
+    table = _array_literal(cuts, "BIGINT")
+    steps = _array_literal([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "INT")
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve import schemas
-from chatsieve.operators import blocking, changelog, codec, dictionary, redaction
+from chatsieve.operators import blocking, changelog, codec, dictionary, redaction, transactions
 from chatsieve.operators.dictionary import Dictionary
 from chatsieve.sources.tables import Tables, over_all_cores
 
@@ -20,6 +20,12 @@ def read_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.decode_changelog(Tables(spark, data_dir).rule_records)
 
 
+def read_committed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, time and size of the records in a broker's own log that consumers may see."""
+    kept = transactions.committed_records(Tables(spark, data_dir).broker_records)
+    return kept.select("partition_id", "seq", "ts", codec.value_bytes().alias("value_bytes"))
+
+
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw record is a message, empty or invalid, and why."""
     checked = codec.validate_records(Tables(spark, data_dir).message_records)

@@ -44,10 +44,10 @@ class TimeCells:
             changes = changes.join(level, "_cell").select(inner_cell, "_time")
             crowded = _crowded_cells(changes)
 
-    def is_busy(self, key: str, min_changes: int, max_keys: int) -> Column:
-        """Whether ``key`` is among the ``max_keys`` busiest with at least ``min_changes``."""
+    def busiest(self, min_changes: int, max_keys: int) -> list[int]:
+        """The ``xxhash64`` of the ``max_keys`` busiest keys with at least ``min_changes``."""
         busiest = self._crowded_keys.filter(pc.field("_changes") >= min_changes)[:max_keys]
-        return F.xxhash64(key).isin(busiest["_cell"].to_pylist())
+        return busiest["_cell"].to_pylist()
 
     def join(
         self, rows: DataFrame, spans: DataFrame, key: str, at: str = "ts", how: str = "inner"

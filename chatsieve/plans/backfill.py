@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import day_of, moment
-from chatsieve.operators.codec import decode_messages, invalid_records
-from chatsieve.operators.moderation import Rules
+from chatsieve.functions.payloads import INVALID
+from chatsieve.operators.codec import carried_records, carrying_invalid, classify_records
+from chatsieve.operators.moderation import Rules, is_delivered
+from chatsieve.sources.commits import DIVERTED
 from chatsieve.sources.day_table import DAY_COLUMN, DayTable
 from chatsieve.sources.folder_log import FolderLog
 
@@ -26,12 +28,19 @@ def backfill(
     """Judge the records sent from ``first`` to ``last`` by the rules of their own time.
 
     Those days of ``table`` are replaced and the others stay. An invalid record is quarantined
-    unless it is there already, so a rerun leaves both outputs as they were.
+    unless it is there already, so a rerun leaves both outputs as they were. The records are read
+    once.
     """
     in_range = F.col("ts").between(moment(first), moment(datetime.combine(last, time.max)))
-    records = records.where(in_range)
-    delivered = Rules.as_of(block_log, word_log).moderate(decode_messages(records))
-    table.replace_days(delivered.withColumn(DAY_COLUMN, day_of(F.col("ts"))), first, last)
-
-    known = quarantine.read().where(in_range)
-    quarantine.append(invalid_records(records).join(known, ["partition_id", "seq"], "left_anti"))
+    judged = Rules.as_of(block_log, word_log).judge(classify_records(records.where(in_range)))
+    is_invalid = F.col("outcome") == INVALID
+    marks = day_of(F.col("ts")).alias(DAY_COLUMN), is_invalid.alias(DIVERTED)
+    routed = carrying_invalid(judged.where(is_delivered() | is_invalid), is_invalid).select(
+        "partition_id", "seq", "ts", "sender", "receiver", "text", *marks
+    )
+
+    def set_aside(invalid: DataFrame) -> None:
+        known = quarantine.read().where(in_range)
+        quarantine.append(carried_records(invalid).join(known, ["partition_id", "seq"], "anti"))
+
+    table.replace_days(routed, first, last, set_aside)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.payloads import EMPTY, INVALID
 from chatsieve.operators import codec
 from chatsieve.operators.moderation import BLOCKED, MASKED, Rules, is_delivered, outcome_counts
+from chatsieve.sources.commits import DIVERTED
 from chatsieve.sources.folder_log import FolderLog
 from chatsieve.sources.workspace import materialize
 
@@ -27,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 
 class RecordSink(Protocol):
-    """Where records can be appended: a ``FolderLog`` or a ``KafkaTopic``."""
+    """Where records can be appended: a ``FolderLog``, an ``OrderedLog`` or a ``Topic``."""
 
     def append(self, rows: DataFrame, token: str | None = None) -> bool: ...
 
@@ -58,17 +59,26 @@ class Tally:
 def moderate_records(
     records: DataFrame,
     rules: Rules,
-    output: RecordSink,
+    output: FolderLog,
     quarantine: RecordSink,
     token: str | None = None,
 ) -> Tally:
     """Append the delivered messages to ``output`` and the invalid records to ``quarantine``.
 
-    With a ``token``, running the job again completes what is missing and repeats nothing.
+    The records are read once. With a ``token``, running the job again completes what is missing
+    and repeats nothing.
     """
-    tally = deliver(rules.judge(codec.classify_records(records)), output, token)
-    if tally.invalid:
-        quarantine.append(codec.invalid_records(records), token)
+    judged, counts = rules.judge(codec.classify_records(records)), Observation()
+    is_invalid, raw = F.col("outcome") == INVALID, ("topic", "record_key", "record_value")
+    kept = judged.observe(counts, *outcome_counts()).where(is_delivered() | is_invalid)
+    encoded = codec.encode_messages(kept.withColumns({DIVERTED: is_invalid, "raw": F.struct(*raw)}))
+    routed = encoded.withColumns(
+        {name: F.when(is_invalid, F.col("raw")[name]).otherwise(F.col(name)) for name in raw}
+    )
+    written = output.append(
+        routed, token, divert=lambda rows: quarantine.append(codec.invalid_records(rows), token)
+    )
+    tally = _tally(judged, counts if written else None)
     logger.info("received %d, delivered %d: %s", tally.received, tally.delivered, tally)
     return tally
 
@@ -81,14 +91,17 @@ def deliver(judged: DataFrame, output: RecordSink, token: str | None = None) ->
     counts = Observation()
     delivered = judged.observe(counts, *outcome_counts()).where(is_delivered())
     written = output.append(codec.encode_messages(delivered), token)
-    return Tally(**(counts.get if written else judged.agg(*outcome_counts()).first().asDict()))
+    return _tally(judged, counts if written else None)
 
 
-def moderate_until_invalid(records: DataFrame, rules: Rules, output: RecordSink) -> DataFrame:
+def moderate_until_invalid(
+    records: DataFrame, rules: Rules, output: RecordSink, token: str | None = None
+) -> DataFrame:
     """Moderate each log partition up to its first invalid record and report per partition.
 
     ``stop_seq`` is the position of that record, or null, and ``unprocessed`` counts the records
-    from there on. Pass the report to ``fail_if_halted`` to turn a stop into an error.
+    from there on. Pass the report to ``fail_if_halted`` to turn a stop into an error. With a
+    ``token``, running the job again repeats nothing.
     """
     partitions = materialize(first_invalid(codec.validate_records(records)), "stops")
     before_stop = records.join(partitions, "partition_id").where(
@@ -99,7 +112,7 @@ def moderate_until_invalid(records: DataFrame, rules: Rules, output: RecordSink)
         judged.select("partition_id", "seq", "ts", "sender", "receiver", "text", "outcome"),
         "judged",
     )
-    deliver(judged, output)
+    deliver(judged, output, token)
 
     counts = judged.groupBy("partition_id").agg(
         F.count("*").alias("processed"),
@@ -123,12 +136,14 @@ def first_invalid(checked: DataFrame) -> DataFrame:
 
 
 def fail_if_halted(partitions: DataFrame) -> None:
-    """Raise ``InvalidRecordError``, naming partition and position, if any ``stop_seq`` is set."""
+    """Raise ``InvalidRecordError``, counting all stops and naming the first, if there is one."""
     halted = partitions.where(F.col("stop_seq").isNotNull()).orderBy("partition_id")
     stops = halted.select("partition_id", "stop_seq").take(_MAX_NAMED_STOPS)
     if stops:
         places = ", ".join(f"partition {partition} at seq {seq}" for partition, seq in stops)
-        raise InvalidRecordError(f"halted by an invalid record: {places}")
+        raise InvalidRecordError(
+            f"invalid records halted {halted.count()} of {partitions.count()} partitions: {places}"
+        )
 
 
 def moderate_with_audit(
@@ -144,27 +159,43 @@ def moderate_with_audit(
     The audit table holds unmasked text, so restrict access to it. Returns the rows per stage.
     """
     token = token or uuid.uuid4().hex
-    audit.append(audit_trail(rules.judge(codec.classify_records(records))), token)
+    judged, seen = rules.judge(codec.classify_records(records)), Observation()
+    written = audit.append(
+        audit_trail(judged.observe(seen, *outcome_counts())),
+        token,
+        divert=lambda rows: quarantine.append(codec.carried_records(rows), token),
+    )
     trail = audit.read([audit.tokens()[token]])
     output.append(codec.encode_messages(trail.where(F.col("stage") == "delivered")), token)
-    quarantine.append(codec.invalid_records(records), token)
-    stages = [F.count_if(F.col("stage") == name).alias(name) for name in ("received", "delivered")]
-    counts = trail.agg(*stages).first().asDict()
+    if written:
+        tally = Tally(**seen.get)
+        counts = {"received": tally.received - tally.invalid, "delivered": tally.delivered}
+    else:
+        counts = {"received": 0, "delivered": 0, **dict(trail.groupBy("stage").count().collect())}
     logger.info("received %(received)d, delivered %(delivered)d", counts)
     return counts
 
 
 def audit_trail(judged: DataFrame) -> DataFrame:
-    """One row per judged record and stage that it reached; invalid records reach none."""
+    """One row per judged record and stage that it reached; an invalid one is carried to divert."""
 
     def stage(name: str, text: str) -> Column:
         return F.struct(F.lit(name).alias("stage"), F.col(text).alias("text"))
 
+    is_invalid = F.col("outcome") == INVALID
     received, delivered = stage("received", "original_text"), stage("delivered", "text")
-    stages = F.when(is_delivered(), F.array(received, delivered)).when(
-        F.col("outcome") != INVALID, F.array(received)
+    stages = (
+        F.when(is_delivered(), F.array(received, delivered))
+        .when(is_invalid, F.array(stage(INVALID, "text")))
+        .otherwise(F.array(received))
     )
-    has_message = (F.col("outcome") != EMPTY).alias("has_message")
-    return judged.select(
-        "partition_id", "seq", "ts", has_message, "sender", "receiver", F.inline(stages)
+    marks = (F.col("outcome") != EMPTY).alias("has_message"), is_invalid.alias(DIVERTED)
+    return codec.carrying_invalid(judged, is_invalid).select(
+        "partition_id", "seq", "ts", *marks, "sender", "receiver", F.inline(stages)
     )
+
+
+def _tally(judged: DataFrame, observed: Observation | None) -> Tally:
+    """The counts from the pass that wrote the records, or from a new one if none was needed."""
+    counts = observed.get if observed else judged.agg(*outcome_counts()).first().asDict()
+    return Tally(**counts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_right
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,63 +14,87 @@ from chatsieve.functions.keys import log_partition
 from chatsieve.operators.codec import encode_messages, with_message
 from chatsieve.operators.moderation import Rules
 from chatsieve.operators.ordered import SlicedOrder, with_position
+from chatsieve.sources.commits import Journal, draft
 from chatsieve.sources.files import Location
+from chatsieve.sources.workspace import discard, materialize
+
+_STORED = f"{schemas.RECORD}, message_partition INT, message_seq BIGINT, first_offset BIGINT"
 
 
 @dataclass(frozen=True)
 class OrderedLog:
     """Keyed JSON records in one folder per partition, each numbered from 0 without gaps.
 
-    A record's ``seq`` is its offset and ``message_seq`` is the ``seq`` that the message came with.
-    Every append adds a ``first_offset=...`` folder to the partitions it touches, so reading a
-    partition's files by name yields its records in offset order. It takes one writer at a time.
+    A record's ``seq`` is its offset; ``message_partition`` and ``message_seq`` are the position
+    that it came with. Every append adds a ``first_offset=...`` folder to the partitions it touches,
+    so reading a partition's files by name yields its records in offset order. A record never moves
+    once it is visible. The log takes one writer at a time.
     """
 
     location: Location
     partitions: int = 12
 
-    def deliver(self, messages: DataFrame, rules: Rules) -> None:
-        """Moderate ``messages`` and append them, continuing each partition's offsets.
+    def deliver(self, messages: DataFrame, rules: Rules, token: str | None = None) -> None:
+        """Moderate typed ``messages`` and append them."""
+        records = encode_messages(rules.moderate(messages))
+        self.append(records.withColumn("partition_id", F.lit(None).cast("int")), token)
+
+    def append(self, rows: DataFrame, token: str | None = None) -> bool:
+        """Add records in ``seq`` order, continuing each partition's offsets.
 
-        A partition is numbered and written in slices, so a dominant sender occupies many tasks.
+        ``rows`` are computed once. A partition is numbered and written in slices, so a dominant
+        sender occupies many tasks. An interrupted append is finished by the next one, and a second
+        append under the same ``token`` adds nothing; the result says whether this one did.
         """
-        partition = log_partition(F.col("sender"), F.col("seq"), self.partitions)
-        routed = rules.drop_blocked(messages).withColumn("partition_id", partition)
-        numbered = with_position(
-            routed, "position", ["partition_id"], SlicedOrder.by_seq(), keep_ranges=True
-        )
-        starts = [self.end_offset(number) for number in range(self.partitions)]
-        offset = F.get(F.lit(starts), F.col("partition_id")) + F.col("position")
-        records = encode_messages(rules.dictionary.mask(numbered)).select(
-            offset.alias("seq"),
-            "partition_id",
-            "topic",
-            "ts",
-            "record_key",
-            "record_value",
-            F.col("seq").alias("message_seq"),
-        )
+        journal, token = Journal(self.location), token or uuid.uuid4().hex
+        if journal.holds(token):
+            return False
+        placing = {
+            "message_partition": F.col("partition_id"),
+            "partition_id": log_partition(F.col("record_key"), F.col("seq"), self.partitions),
+        }
+        records = rows.select("seq", "partition_id", "topic", "ts", "record_key", "record_value")
+        routed = materialize(records.withColumns(placing), "routed")
+        order = SlicedOrder.by_seq(routed, "message_partition")
+        numbered = with_position(routed, "position", ["partition_id"], order, keep_ranges=True)
 
-        pending = self.location / "_pending" / uuid.uuid4().hex
-        in_order = records.sortWithinPartitions("partition_id", "message_seq")
-        in_order.write.partitionBy("partition_id").parquet(pending.path)
-        for written in pending.children():
-            start = starts[int(written.name.removeprefix("partition_id="))]
-            written.move(self.location / written.name / f"first_offset={start:019d}")
+        starts = self.end_offsets()
+        offset = F.get(F.lit(starts), F.col("partition_id")) + F.col("position")
+        stored = numbered.withColumns({"message_seq": F.col("seq"), "seq": offset}).drop("position")
+        in_order = stored.sortWithinPartitions("partition_id", "seq")
+        with draft(in_order, self.location, partition_by=["partition_id"]) as written:
+            new = journal.keep(written)
+        discard(routed)
+        moves = [
+            (f"{new}/partition_id={number}", f"partition_id={number}/first_offset={start:019d}")
+            for number, start in enumerate(starts)
+        ]
+        journal.commit(token, moves)
+        return True
 
-    def end_offset(self, partition: int) -> int:
-        """The offset that the partition's next record gets."""
-        appends = (self.location / f"partition_id={partition}").children()
-        return self._read(appends[-1]).agg(F.max("seq")).first()[0] + 1 if appends else 0
+    def end_offsets(self) -> list[int]:
+        """For each partition, the offset that its next record gets."""
+        newest = [last.path for part in self.location.children() for last in part.children()[-1:]]
+        ends = dict(self._read(newest).groupBy("partition_id").max("seq").collect() if newest else [])
+        return [ends.get(number, -1) + 1 for number in range(self.partitions)]
 
     def records(self) -> DataFrame:
         """The stored records, as raw as those of any other log."""
-        return self._read(self.location).drop("first_offset")
+        return self._read([self.location.path])
+
+    def records_from(self, partition: int, offset: int) -> DataFrame:
+        """One partition's records from ``offset`` on, without opening the appends before it."""
+        appends = (self.location / f"partition_id={partition}").children()
+        firsts = [int(folder.name.removeprefix("first_offset=")) for folder in appends]
+        needed = [folder.path for folder in appends[max(bisect_right(firsts, offset) - 1, 0) :]]
+        return self._read(needed).where(F.col("seq") >= offset)
 
     def messages(self) -> DataFrame:
-        """The stored messages, each with its ``out_partition`` and ``out_offset``."""
+        """The stored messages at their input position, with ``out_partition`` and ``out_offset``."""
         return with_message(self.records()).select(
+            F.col("message_partition").alias("partition_id"),
             F.col("message_seq").alias("seq"),
+            "ts",
             "sender",
             "receiver",
             "text",
@@ -77,6 +102,6 @@ class OrderedLog:
             F.col("seq").alias("out_offset"),
         )
 
-    def _read(self, folder: Location) -> DataFrame:
-        schema = f"{schemas.RECORD}, message_seq BIGINT"
-        return folder.spark.read.schema(schema).parquet(folder.path)
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self.location.spark.read.schema(_STORED).option("basePath", self.location.path)
+        return reader.parquet(*folders).drop("first_offset")

@@ -1,47 +1,187 @@
-"""Append typed messages and rule updates to their logs as keyed records.
+"""Append typed messages and rule updates to their logs or topics as keyed records.
 
-The caller's ``seq`` becomes the record's position, so it must continue that of the log.
+In a folder log the caller's ``seq`` becomes the record's position, so it must continue that of the
+log. A topic hands out positions itself, so there a later publication always wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve import schemas
 from chatsieve.functions.keys import block_key, log_partition
-from chatsieve.operators.codec import encode_messages, encode_records
-from chatsieve.plans.delivery import RecordSink
+from chatsieve.functions.text import utf8_text
+from chatsieve.operators.codec import bytes_as_text, encode_messages, encode_records, value_bytes
+from chatsieve.operators.ordered import SlicedOrder, with_preceding
+from chatsieve.sources.folder_log import FolderLog
+from chatsieve.sources.kafka import Topic, as_produced, open_topic, produced_under
+from chatsieve.sources.logs import Logs
 
 PARTITIONS = 12
 
+_RECEIPT = (
+    "topic STRING, seq BIGINT, ts TIMESTAMP_NTZ, record_key STRING, record_value STRING, "
+    "log_offset BIGINT, replaced_value STRING"
+)
+_UNSENT = "topic STRING, seq BIGINT, bytes INT"
+
+
+class StalePositionError(ValueError):
+    """Records were refused because what the log already holds would have overruled them."""
+
+
+@dataclass(frozen=True)
+class Pending:
+    """What is to be published; any part may be missing."""
+
+    block_requests: DataFrame | None = None
+    word_edits: DataFrame | None = None
+    messages: DataFrame | None = None
+
+    def records(self) -> dict[str, DataFrame]:
+        """The encoded parts by name. Rules come first, so that they apply to every message."""
+        parts = {
+            "blocks": (_block_records, self.block_requests),
+            "words": (_word_records, self.word_edits),
+            "messages": (_message_records, self.messages),
+        }
+        return {name: encode(rows) for name, (encode, rows) in parts.items() if rows is not None}
+
+
+@dataclass(frozen=True)
+class TopicNames:
+    """The names of the three input topics."""
+
+    blocks: str = schemas.BLOCKS_TOPIC
+    words: str = schemas.WORDS_TOPIC
+    messages: str = schemas.MESSAGES_TOPIC
+
+
+@dataclass(frozen=True)
+class Publication:
+    """What became of the records sent to topics.
+
+    ``receipts`` has each stored one as text, with its ``log_offset`` and, for a rule, the
+    ``replaced_value`` of its key. ``unsent`` has the ``topic``, ``seq`` and size in ``bytes`` of
+    those that were too large for their topic.
+    """
+
+    receipts: DataFrame
+    unsent: DataFrame
+
+
+def publish_to_logs(pending: Pending, logs: Logs, token: str | None = None) -> None:
+    """Append blocks, word flags and then messages to the logs of one installation."""
+    for name, records in pending.records().items():
+        publish_records(records, getattr(logs, name), token)
+
 
-def publish_messages(messages: DataFrame, log: RecordSink, token: str | None = None) -> None:
+def publish_to_topics(
+    spark: SparkSession,
+    pending: Pending,
+    address: str,
+    names: TopicNames = TopicNames(),
+    options: Mapping[str, str] | None = None,
+    token: str | None = None,
+) -> Publication:
+    """Create the missing topics at ``address`` and send blocks, word flags and then messages.
+
+    A topic that fails ends the job before the next is tried. Sending again under the same
+    ``token`` marks the records as repeats, which readers can drop.
+    """
+    topics = {key: open_topic(spark, address, name, options) for key, name in vars(names).items()}
+    for topic in topics.values():
+        topic.create()
+    token = token or uuid.uuid4().hex
+    receipts, unsent = [spark.createDataFrame([], _RECEIPT)], [spark.createDataFrame([], _UNSENT)]
+    for key, records in pending.records().items():
+        topic, name = topics[key], F.lit(getattr(names, key))
+        size = F.coalesce(F.octet_length("record_key"), F.lit(0)) + value_bytes()
+        fits = F.lit(True) if topic.max_record_bytes is None else size <= topic.max_record_bytes
+        topic.append(records.where(fits).withColumn("partition_id", F.lit(0)), token)
+        receipts.append(_receipts(topic, token, is_changelog=key != "messages"))
+        unsent.append(records.where(~fits).select(name, "seq", size))
+    return Publication(*(reduce(DataFrame.union, parts) for parts in (receipts, unsent)))
+
+
+def publish_messages(messages: DataFrame, log: FolderLog, token: str | None = None) -> None:
     """Append one JSON record per message, keyed by its sender."""
-    publish_records(encode_messages(messages, schemas.MESSAGES_TOPIC), log, token)
+    publish_records(_message_records(messages), log, token)
 
 
-def publish_blocks(requests: DataFrame, log: RecordSink, token: str | None = None) -> None:
+def publish_blocks(requests: DataFrame, log: FolderLog, token: str | None = None) -> None:
     """Append blocks and, where the reason is null, unblocks."""
-    _publish_updates(requests, schemas.BLOCKS_TOPIC, block_key(), F.col("reason"), log, token)
+    publish_records(_block_records(requests), log, token)
 
 
-def publish_words(edits: DataFrame, log: RecordSink, token: str | None = None) -> None:
+def publish_words(edits: DataFrame, log: FolderLog, token: str | None = None) -> None:
     """Append dictionary edits; a null flag deletes the word."""
-    _publish_updates(edits, schemas.WORDS_TOPIC, F.col("word"), F.col("flag"), log, token)
+    publish_records(_word_records(edits), log, token)
 
 
 def publish_records(
-    records: DataFrame, log: RecordSink, token: str | None = None, partitions: int = PARTITIONS
+    records: DataFrame, log: FolderLog, token: str | None = None, partitions: int = PARTITIONS
 ) -> None:
-    """Append encoded records, giving all records of a key the same ``partition_id``."""
+    """Append encoded records, giving all records of a key the same ``partition_id``.
+
+    Raises ``StalePositionError``, and appends nothing, unless every ``seq`` is beyond the log's.
+    """
     partition = log_partition(F.col("record_key"), F.col("seq"), partitions)
-    log.append(records.withColumn("partition_id", partition), token)
+    log.append(records.withColumn("partition_id", partition), token, partial(_new_end, log))
 
 
-def _publish_updates(
-    updates: DataFrame, topic: str, key: Column, value: Column, log: RecordSink, token: str | None
-) -> None:
-    """Publish every update of a key, a repeated row once, stored in ``seq`` order."""
-    in_order = updates.distinct().orderBy("seq")
-    publish_records(encode_records(in_order, topic, key, value), log, token)
+def _message_records(messages: DataFrame) -> DataFrame:
+    return encode_messages(messages, schemas.MESSAGES_TOPIC)
+
+
+def _block_records(requests: DataFrame) -> DataFrame:
+    return _update_records(requests, schemas.BLOCKS_TOPIC, block_key(), F.col("reason"))
+
+
+def _word_records(edits: DataFrame) -> DataFrame:
+    return _update_records(edits, schemas.WORDS_TOPIC, F.col("word"), F.col("flag"))
+
+
+def _update_records(updates: DataFrame, topic: str, key: Column, value: Column) -> DataFrame:
+    """Every update of a key, a repeated row once, in ``seq`` order."""
+    return encode_records(updates.distinct().orderBy("seq"), topic, key, value)
+
+
+def _new_end(log: FolderLog, written: DataFrame) -> int | None:
+    """The highest ``seq`` of records that continue the log; the append keeps it as its note."""
+    first, last = written.agg(F.min("seq"), F.max("seq")).first()
+    if first is not None and (end := _end(log)) is not None and first <= end:
+        raise StalePositionError(
+            f"seq {first} does not continue {log.location.path}, which has reached seq {end}"
+        )
+    return last
+
+
+def _end(log: FolderLog) -> int | None:
+    """The log's highest ``seq``; of the appends before the latest noted one, none is read."""
+    noted, covered = None, list(log.tokens().values())
+    while covered and (noted := log.note_of(covered[-1])) is None:
+        covered.pop()
+    others = sorted(set(log.entries()) - set(covered))
+    if not others:
+        return noted
+    return log.read(others).agg(F.greatest(F.max("seq"), F.lit(noted))).first()[0]
+
+
+def _receipts(topic: Topic, token: str, is_changelog: bool) -> DataFrame:
+    sent = bytes_as_text(as_produced(topic.fetch().where(produced_under(token))))
+    replaced = F.lit(None)
+    if is_changelog:
+        log = topic.read().where(F.col("record_key").isNotNull())
+        update, in_order = F.struct("seq", "record_value"), SlicedOrder.by_seq(log)
+        chained = with_preceding(log, "before", F.max, update, ["record_key"], in_order)
+        earlier = bytes_as_text(chained).select("record_key", F.col("seq").alias("offset"), "before")
+        sent = sent.join(earlier, ["record_key", "offset"], "left")
+        replaced = utf8_text(F.col("before.record_value"))
+    return sent.select("topic", "seq", "ts", "record_key", "record_value", "offset", replaced)

@@ -7,14 +7,16 @@ runs the same jobs with lasting output locations.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatsieve import schemas
-from chatsieve.operators.codec import bytes_as_text, decode_valid, invalid_records
+from chatsieve.operators.codec import bytes_as_text, decode_valid, encode_records, invalid_records
 from chatsieve.operators.moderation import Rules
 from chatsieve.plans import archive, backfill, block_store, delivery, publishing, quarantine
 from chatsieve.plans.ordered_log import OrderedLog
 from chatsieve.sources.day_table import DayTable
 from chatsieve.sources.folder_log import FolderLog
+from chatsieve.sources.kafka import StoredTopic
 from chatsieve.sources.logs import Logs
 from chatsieve.sources.tables import Tables
 from chatsieve.sources.workspace import scratch_folder
@@ -66,7 +68,7 @@ def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     log = OrderedLog(scratch_folder(spark, "ordered"))
     log.deliver(tables.chat_messages, _rules(tables))
-    return log.messages()
+    return log.messages().drop("partition_id", "ts")
 
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,24 @@ def publish_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that is pending, rules and messages, appended to the three input logs."""
-    return publish_rules(spark, data_dir).unionByName(publish_messages(spark, data_dir))
+    logs = Logs.in_scratch_space(spark)
+    publishing.publish_to_logs(_pending(Tables(spark, data_dir)), logs)
+    stored = logs.blocks.read().unionByName(logs.words.read()).unionByName(logs.messages.read())
+    return bytes_as_text(stored).select("topic", "seq", "ts", "record_key", "record_value")
+
+
+def publish_broker_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of publishing all that is pending to topics that hold the stored rule logs.
+
+    Returns a receipt per record: the offset that it got and the rule value that it replaced.
+    """
+    tables, broker = Tables(spark, data_dir), scratch_folder(spark, "topics")
+    rule_logs = {schemas.BLOCKS_TOPIC: tables.block_log, schemas.WORDS_TOPIC: tables.word_log}
+    for name, log in rule_logs.items():
+        key, value = map(F.col, log.columns[-2:])
+        records = encode_records(log.distinct(), name, key, value)
+        StoredTopic(broker / name).load(records.withColumn("partition_id", F.lit(0)))
+    return publishing.publish_to_topics(spark, _pending(tables), broker.path).receipts
 
 
 def merge_block_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +135,7 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rules(tables: Tables) -> Rules:
     return Rules.current(tables.block_log, tables.word_log)
+
+
+def _pending(tables: Tables) -> publishing.Pending:
+    return publishing.Pending(tables.block_requests, tables.word_proposals, tables.chat_messages)

@@ -47,7 +47,7 @@ def partition_health(records: DataFrame, late_after: timedelta = timedelta(hours
     times = records.select("partition_id", "seq", "ts")
     newest = F.greatest("newest", "ts")
     lateness = (
-        with_preceding(times, "newest", F.max, ts, ["partition_id"], SlicedOrder.by_seq())
+        with_preceding(times, "newest", F.max, ts, ["partition_id"], SlicedOrder.by_seq(times))
         .groupBy("partition_id")
         .agg(
             F.count_if(newest - ts > late_after).alias("late_records"),
@@ -70,7 +70,7 @@ def _problems(
     name: str, log: DataFrame, key: str, value: str, own_checks: dict[str, Column]
 ) -> DataFrame:
     update = F.struct("seq", "ts", value)
-    rows = with_preceding(log.distinct(), "previous", F.max, update, [key], SlicedOrder.by_seq())
+    rows = with_preceding(log.distinct(), "previous", F.max, update, [key], SlicedOrder.by_seq(log))
     checks = {
         **own_checks,
         "no_change": F.col(value).eqNullSafe(F.col("previous")[value]),

@@ -9,6 +9,8 @@ RECORD = (
     "record_key BINARY, record_value BINARY"
 )
 QUARANTINED_RECORD = f"{RECORD}, problem STRING"
+# A marker ends a transaction of its producer; a record sent outside of one has no producer.
+BROKER_RECORD = f"{RECORD}, producer_id BIGINT, marker STRING"
 PAYLOAD = "text STRING, receiver STRING"
 MESSAGE = "seq BIGINT, ts TIMESTAMP_NTZ, sender STRING, receiver STRING, text STRING"
 DAILY_MESSAGE = f"partition_id INT, {MESSAGE}, sent_on DATE"

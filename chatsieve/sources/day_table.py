@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from chatsieve import schemas
+from chatsieve.sources.commits import Divert, Journal, draft
 from chatsieve.sources.files import Location
 
 DAY_COLUMN = "sent_on"
@@ -16,27 +17,60 @@ DAY_COLUMN = "sent_on"
 
 @dataclass(frozen=True)
 class DayTable:
-    """Messages partitioned by ``sent_on``; any Parquet reader can use the folder."""
+    """Messages partitioned by ``sent_on``; any Parquet reader can use the folder.
+
+    A write that is interrupted once its files are complete is finished by the next one. For
+    ``divert``, see ``commits.draft``.
+    """
 
     location: Location
 
     def read(self) -> DataFrame:
         return self.location.spark.read.schema(schemas.DAILY_MESSAGE).parquet(self.location.path)
 
-    def replace_days(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> None:
+    def append(self, rows: DataFrame, token: str, divert: Divert | None = None) -> None:
+        """Add ``rows`` to their days, unless that was done under ``token`` before."""
+        journal = Journal(self.location)
+        if journal.holds(token):
+            return
+        new = self._write(rows, journal, divert)
+        days = (self.location / new).children()
+        files = [f"{day.name}/{file.name}" for day in days for file in day.children()]
+        journal.commit(token, [(f"{new}/{file}", file) for file in files])
+
+    def replace_days(
+        self,
+        rows: DataFrame,
+        first: date = date.min,
+        last: date = date.max,
+        divert: Divert | None = None,
+    ) -> None:
         """Make ``rows``, which must lie in that range, the whole content of ``first`` to ``last``.
 
         Unlike a dynamic partition overwrite, this also empties a day that has no rows any more.
-        The earlier content stays under ``_replaced``, hidden from readers, for a rollback.
+        Days are swapped one by one, so at most one is ever missing. The earlier content stays
+        under ``_replaced``, hidden from readers, for a rollback.
         """
+        journal, run = Journal(self.location), uuid.uuid4().hex
+        journal.finish()
+        new = self._write(rows, journal, divert)
+        new_days = {day.name for day in (self.location / new).children()}
+        old_days = {
+            day.name
+            for day in self.location.children()
+            if first <= date.fromisoformat(day.name.removeprefix(f"{DAY_COLUMN}=")) <= last
+        }
+        moves = []
+        for day in sorted(old_days | new_days):
+            if day in old_days:
+                moves.append((day, f"_replaced/{run}/{day}"))
+            if day in new_days:
+                moves.append((f"{new}/{day}", day))
+        journal.commit(run, moves)
+
+    def _write(self, rows: DataFrame, journal: Journal, divert: Divert | None) -> str:
         if (self.location / "_spark_metadata").exists():
             raise OSError(f"{self.location.path} is written by a stream, which tracks its files")
-        run = uuid.uuid4().hex
-        pending = self.location / "_pending" / run
         # Rebalancing yields few files per day and still splits a day that is too big for a task.
-        rows.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(pending.path)
-        for folder in self.location.children():
-            if first <= date.fromisoformat(folder.name.removeprefix(f"{DAY_COLUMN}=")) <= last:
-                folder.move(self.location / "_replaced" / run / folder.name)
-        for folder in pending.children():
-            folder.move(self.location / folder.name)
+        with draft(rows.hint("rebalance", DAY_COLUMN), self.location, divert, [DAY_COLUMN]) as new:
+            return journal.keep(new)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatsieve import schemas
+from chatsieve.sources.commits import DIVERTED, TOKEN, Divert, check_token, draft
 from chatsieve.sources.files import Location
 
 # By default a micro-batch takes at most about one input split per core.
 BYTES_PER_CORE = 128 * 1024 * 1024
+# Spark would skip files dated over a week before the newest, as a restored one can be.
+ANY_FILE_AGE = "365000d"
 
-_TOKEN = r"[A-Za-z0-9_.-]+"
-_APPEND = re.compile(rf"/entry=(?P<number>\d+)-(?P<token>{_TOKEN})$")
+_NOTE = "_note.json"
+_APPEND = re.compile(rf"/entry=(?P<number>\d+)-(?P<token>{TOKEN})$")
 
 
 class FolderLog:
-    """A folder whose entries are Parquet files, or subfolders of them, that never change.
+    """A folder of entries that never change.
 
-    Any Parquet file or folder can be read as a log, and any Parquet reader can read one. ``append``
-    adds a subfolder ``entry=<number>-<token>``, which readers see whole or not at all. A log takes
-    one writer at a time.
+    ``append`` adds a subfolder ``entry=<number>-<token>``, which readers see whole or not at all.
+    Each Parquet file that others put anywhere in the folder is an entry too, so any Parquet file
+    or folder can be read as a log, and any Parquet reader can read one. A log takes one appending
+    writer at a time.
     """
 
     def __init__(self, location: Location, schema: str = schemas.RECORD) -> None:
@@ -45,27 +49,23 @@ class FolderLog:
             raise FileNotFoundError(f"no log at {self.location.path}")
         return self
 
-    def position(self) -> dict[str, Any]:
-        """A small JSON value that stands for the entries that the log has now."""
-        paths = self.entries()
-        others = [path for path in paths if not _APPEND.search(path)]
-        return {"appends": _next_number(paths), "others": others}
-
-    def entries(self, position: dict[str, Any] | None = None) -> list[str]:
-        """The paths of all entries, or of those up to an earlier ``position``, in order."""
-        paths = [child.path for child in self.location.children()]
-        if position is None:
-            return paths
-        older = (entry for entry in _appends(paths) if int(entry["number"]) < position["appends"])
-        return [*position["others"], *(entry.string for entry in older)]
+    def entries(self) -> list[str]:
+        """The paths of all entries, in order."""
+        return [
+            entry.path
+            for child in self.location.children()
+            for entry in ([child] if _APPEND.search(child.path) else child.files())
+        ]
 
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given entries, by default of all that exist now."""
         if entries is None:
-            entries = self.entries()
+            entries = self._top_level()
             # A folder written by others is read as a whole, with its own partitions and metadata.
             if entries and not _appends(entries):
                 entries = [self.location.path]
+            elif len(_appends(entries)) < len(entries):
+                entries = self.entries()
         if not entries:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*columns).limit(0)
@@ -74,43 +74,67 @@ class FolderLog:
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The log as a stream from its earliest entry; a backlog comes in several batches."""
         limit = max_bytes_per_batch or BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", limit)
-        return reader.parquet(self.location.path, recursiveFileLookup=True)
+        return self._stream(maxBytesPerTrigger=limit)
+
+    def stream_whole_entries(self) -> DataFrame:
+        """Like ``stream``, but a batch takes all that has arrived and so never splits an append."""
+        return self._stream()
 
     def tokens(self) -> dict[str, str]:
         """The path of each entry under the token of its append, oldest first."""
-        return {entry["token"]: entry.string for entry in _appends(self.entries())}
+        return {entry["token"]: entry.string for entry in _appends(self._top_level())}
 
     def holds(self, token: str) -> bool:
         """Whether an append was made under ``token``."""
         return token in self.tokens()
 
-    def append(self, rows: DataFrame, token: str | None = None, note: Any = None) -> bool:
+    def append(
+        self,
+        rows: DataFrame,
+        token: str | None = None,
+        note: Any | Callable[[DataFrame], Any] = None,
+        divert: Divert | None = None,
+    ) -> bool:
         """Add ``rows`` as one entry and return whether anything was written.
 
         A second append under the same ``token`` does nothing, which makes retries safe. A
-        ``note`` is a small JSON value that is committed together with the rows.
+        ``note`` is a small JSON value that is committed together with the rows, or a function
+        that makes one from the written rows and may refuse them by raising an error. For
+        ``divert``, see ``commits.draft``.
         """
-        if token is not None and not re.fullmatch(_TOKEN, token):
-            raise ValueError(f"a token may hold only letters, digits, '_', '.' and '-': {token!r}")
-        if token is not None and self.holds(token):
+        token = uuid.uuid4().hex if token is None else check_token(token)
+        earlier = self._top_level()
+        if any(entry["token"] == token for entry in _appends(earlier)):
             return False
-        attempt = uuid.uuid4().hex
-        pending = self.location / "_pending" / attempt
-        rows.select(*self.schema.names).write.parquet(pending.path)
-        if note is not None:
-            (pending / "_note.json").write_json(note)
-        pending.move(self.location / f"entry={self.next_number():010d}-{token or attempt}")
+        columns = [*self.schema.names, DIVERTED] if divert else self.schema.names
+        with draft(rows.select(*columns), self.location, divert) as written:
+            if callable(note):
+                note = note(self.read([written.path]))
+            if note is not None:
+                (written / _NOTE).write_json(note)
+            written.move(self.location / f"entry={_next_number(earlier):010d}-{token}")
         return True
 
     def next_number(self) -> int:
         """The number that the next append gets; it keeps rising if old entries are retired."""
-        return _next_number(self.entries())
+        return _next_number(self._top_level())
+
+    def note_of(self, entry: str) -> Any:
+        """The note that was committed with an entry, or ``None``."""
+        note = Location(self.spark, entry) / _NOTE
+        return note.read_json() if _APPEND.search(entry) and note.exists() else None
 
     def last_note(self) -> Any:
         """The note of the latest entry that has one, or ``None``."""
-        notes = (child / "_note.json" for child in reversed(self.location.children()))
-        return next((note.read_json() for note in notes if note.exists()), None)
+        notes = map(self.note_of, reversed(self._top_level()))
+        return next((note for note in notes if note is not None), None)
+
+    def _top_level(self) -> list[str]:
+        return [child.path for child in self.location.children()]
+
+    def _stream(self, **options: int) -> DataFrame:
+        reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options)
+        return reader.schema(self.schema).parquet(self.location.path, recursiveFileLookup=True)
 
 
 def _appends(paths: Sequence[str]) -> list[re.Match]:

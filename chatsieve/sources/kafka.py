@@ -1,34 +1,100 @@
 """Broker topics behind the same ``read``, ``stream`` and ``append`` as a folder log.
 
-Needs Spark's ``spark-sql-kafka-0-10`` connector on the class path.
+A ``KafkaTopic`` needs Spark's ``spark-sql-kafka-0-10`` connector on the class path. A
+``StoredTopic`` keeps rows of the connector's shape in a folder, for dry runs and exports.
 """
 
 from __future__ import annotations
 
+import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.clock import to_utc_clock
+from chatsieve.functions.clock import to_instant, to_utc_clock
+from chatsieve.operators.ordered import SlicedOrder, top_per_key, with_position
+from chatsieve.sources.files import Location
+from chatsieve.sources.folder_log import FolderLog
+from chatsieve.sources.workspace import discard, materialize
 
+BROKER_ROW = (
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+    "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+)
 # Skip aborted transactions, and start at the beginning when there is no checkpoint yet.
-READ_OPTIONS = {"kafka.isolation.level": "read_committed", "startingOffsets": "earliest"}
+READ_OPTIONS = {
+    "kafka.isolation.level": "read_committed",
+    "startingOffsets": "earliest",
+    "includeHeaders": "true",
+}
 # An idempotent producer keeps a partition's order and does not repeat records on its own retries.
 WRITE_OPTIONS = {"kafka.enable.idempotence": "true", "kafka.acks": "all"}
 RECORDS_PER_CORE = 1_000_000
+# The producer's default limit for a request, and room in it for headers and framing.
+MAX_REQUEST_BYTES = 1024 * 1024
+RECORD_OVERHEAD_BYTES = 512
+
+
+class Topic(ABC):
+    """One topic. Subclasses move the connector's rows; this class maps them to and from records."""
+
+    max_record_bytes: int | None = None
+
+    def read(self) -> DataFrame:
+        """All committed records that the topic holds now, at their offsets."""
+        return from_broker(self.fetch())
+
+    def stream(self) -> DataFrame:
+        """The committed records as a stream."""
+        return from_broker(self.follow())
+
+    def read_once(self) -> DataFrame:
+        """The records as they were given to ``append``, without the repeats of any retry."""
+        return as_produced(self.fetch())
+
+    def append(self, rows: DataFrame, token: str | None = None) -> bool:
+        """Produce ``rows``. Spark's sink has no transactions, so a retry can repeat records.
+
+        ``token`` cannot prevent that here, but it travels in a header beside the record's position
+        and lets ``as_produced`` drop the repeats.
+        """
+        self.produce(to_broker(rows, token or uuid.uuid4().hex))
+        return True
+
+    @abstractmethod
+    def create(self) -> Topic:
+        """Create the topic with one partition if it is missing, and leave it intact otherwise."""
+
+    @abstractmethod
+    def fetch(self) -> DataFrame:
+        """What the topic holds now, as ``BROKER_ROW``."""
+
+    @abstractmethod
+    def follow(self) -> DataFrame:
+        """The same as a stream."""
+
+    @abstractmethod
+    def produce(self, rows: DataFrame) -> None:
+        """Send the rows of ``to_broker``."""
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
-    """One topic. ``options`` go to the connector, for credentials or ``maxOffsetsPerTrigger``."""
+class KafkaTopic(Topic):
+    """A live topic. ``options`` go to the connector, such as credentials or batch sizes."""
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def max_record_bytes(self) -> int:
+        limit = int(self.options.get("kafka.max.request.size", MAX_REQUEST_BYTES))
+        return limit - RECORD_OVERHEAD_BYTES
+
     def read_options(self) -> dict[str, str]:
         """A backlog comes in several batches, and a busy partition is read by several tasks."""
         cores = self.spark.sparkContext.defaultParallelism
@@ -39,52 +105,154 @@ class KafkaTopic:
     def write_options(self) -> dict[str, str]:
         return self._options({"topic": self.name, **WRITE_OPTIONS})
 
-    def read(self) -> DataFrame:
-        """All committed records that the topic holds now."""
-        return from_broker(self.spark.read.load(format="kafka", **self.read_options()))
+    def create(self) -> KafkaTopic:
+        java = self.spark.sparkContext._jvm
+        settings, clients = java.java.util.Properties(), java.org.apache.kafka.clients
+        for option, value in self._options({}).items():
+            if option.startswith("kafka."):
+                settings.setProperty(option.removeprefix("kafka."), value)
+        admin = clients.admin.AdminClient.create(settings)
+        try:
+            if not admin.listTopics().names().get().contains(self.name):
+                optional = java.java.util.Optional
+                topic = clients.admin.NewTopic(self.name, optional.of(1), optional.empty())
+                admin.createTopics([topic]).all().get()
+        finally:
+            admin.close()
+        return self
 
-    def stream(self) -> DataFrame:
-        """The committed records as a stream."""
-        return from_broker(self.spark.readStream.load(format="kafka", **self.read_options()))
+    def fetch(self) -> DataFrame:
+        return self.spark.read.load(format="kafka", **self.read_options())
 
-    def append(self, rows: DataFrame, token: str | None = None) -> bool:
-        """Produce ``rows``. Spark's sink has no transactions, so a retry can repeat records.
+    def follow(self) -> DataFrame:
+        return self.spark.readStream.load(format="kafka", **self.read_options())
 
-        ``token`` cannot prevent that here. Each record carries its source position in the header
-        ``source``, by which a consumer can recognize a repeat.
-        """
-        to_broker(rows).write.save(format="kafka", mode="append", **self.write_options())
-        return True
+    def produce(self, rows: DataFrame) -> None:
+        rows.write.save(format="kafka", mode="append", **self.write_options())
 
     def _options(self, own: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
 
+class StoredTopic(Topic):
+    """A topic in a folder. New records go to partition 0, in the order of their own ``seq``."""
+
+    def __init__(self, location: Location) -> None:
+        self.log = FolderLog(location, BROKER_ROW)
+
+    def create(self) -> StoredTopic:
+        self.log.create()
+        return self
+
+    def load(self, records: DataFrame) -> StoredTopic:
+        """Add records that another topic or log held, at the positions that they have."""
+        self.log.append(
+            records.select(
+                F.col("record_key").alias("key"),
+                F.col("record_value").alias("value"),
+                "topic",
+                F.col("partition_id").alias("partition"),
+                F.col("seq").alias("offset"),
+                to_instant(F.col("ts")).alias("timestamp"),
+                F.lit(None).cast(self.log.schema["headers"].dataType).alias("headers"),
+            )
+        )
+        return self
+
+    def fetch(self) -> DataFrame:
+        return self.log.existing().read()
+
+    def follow(self) -> DataFrame:
+        return self.log.stream()
+
+    def produce(self, rows: DataFrame) -> None:
+        (last,) = self.fetch().where(F.col("partition") == 0).agg(F.max("offset")).first()
+        sent = materialize(rows.withColumns(_source_position()), "sent")
+        numbered = with_position(sent, "offset", [], SlicedOrder.by_seq(sent, "partition_id"))
+        stamps = {
+            "topic": F.lit(self.log.location.name),
+            "partition": F.lit(0),
+            "offset": F.col("offset") + (0 if last is None else last + 1),
+            "timestamp": F.current_timestamp(),
+        }
+        self.log.append(numbered.withColumns(stamps))
+        discard(sent)
+
+
+def open_topic(
+    spark: SparkSession, address: str, name: str, options: Mapping[str, str] | None = None
+) -> Topic:
+    """A topic of the brokers ``host:port,...``, or of the folder if ``address`` is a path."""
+    if "/" in address:
+        return StoredTopic(Location(spark, address) / name)
+    return KafkaTopic(spark, address, name, options or {})
+
+
 def from_broker(rows: DataFrame) -> DataFrame:
-    """The connector's rows as records."""
+    """The connector's rows as records at their offsets, with their producer's ``ts`` if given."""
     return rows.select(
-        F.col("offset").alias("seq"),
-        F.col("partition").alias("partition_id"),
-        "topic",
-        to_utc_clock(F.col("timestamp")).alias("ts"),
-        F.col("key").alias("record_key"),
-        F.col("value").alias("record_value"),
+        F.col("offset").alias("seq"), F.col("partition").alias("partition_id"), *_content()
+    )
+
+
+def as_produced(rows: DataFrame) -> DataFrame:
+    """The connector's rows at the positions that they were produced from, and their ``offset``.
+
+    Of the copies that retries made, a table keeps the first and a stream the first to arrive. A
+    record without our headers keeps the broker's position.
+    """
+    position = _source_position()
+    restored = rows.select(
+        F.coalesce(position["seq"], "offset").alias("seq"),
+        F.coalesce(position["partition_id"], "partition").alias("partition_id"),
+        *_content(),
+        "offset",
+        _header("token").alias("token"),
     )
+    identity = ["topic", "token", "partition_id", "seq"]
+    if rows.isStreaming:
+        return restored.dropDuplicates(identity).drop("token")
+    return top_per_key(restored, identity, [F.col("offset")], 1).drop("token", "place")
 
 
-def to_broker(records: DataFrame) -> DataFrame:
-    """Records as the connector's rows.
+def produced_under(token: str) -> Column:
+    """Whether one of the connector's rows was appended under ``token``."""
+    return _header("token") == token
+
+
+def to_broker(records: DataFrame, token: str = "") -> DataFrame:
+    """Records as the connector's rows; headers carry their position, ``ts`` and ``token``.
 
     A broker orders records by their arrival, so each key has to be produced by one task.
     """
     source = F.concat_ws("-", "partition_id", "seq").cast("binary")
-    header = F.struct(F.lit("source").alias("key"), source.alias("value"))
+    values = {"source": source, "ts": F.col("ts").cast("string"), "token": F.lit(token)}
+    headers = (
+        F.struct(F.lit(name).alias("key"), value.cast("binary").alias("value"))
+        for name, value in values.items()
+    )
     return (
         records.repartition(F.coalesce("record_key", source))
         .sortWithinPartitions("seq")
         .select(
             F.col("record_key").alias("key"),
             F.col("record_value").alias("value"),
-            F.array(header).alias("headers"),
+            F.array(*headers).alias("headers"),
         )
     )
+
+
+def _header(name: str) -> Column:
+    named = F.filter("headers", lambda header: header["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"].cast("string")
+
+
+def _source_position() -> dict[str, Column]:
+    parts = (F.regexp_extract(_header("source"), r"^(-?\d+)-(-?\d+)$", group) for group in (1, 2))
+    return {"partition_id": next(parts).try_cast("int"), "seq": next(parts).try_cast("bigint")}
+
+
+def _content() -> list[Column]:
+    ts = F.coalesce(_header("ts").try_cast("timestamp_ntz"), to_utc_clock(F.col("timestamp")))
+    key, value = F.col("key").alias("record_key"), F.col("value").alias("record_value")
+    return [F.col("topic"), ts.alias("ts"), key, value]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,24 +11,42 @@ from pyspark.sql import functions as F
 from chatsieve.sources.files import Location
 from chatsieve.sources.folder_log import FolderLog
 
+BUCKETS = 1 << 16
+# A lookup in more buckets than this would read most pages anyway, as would one in a small table.
+MAX_LOOKUP_BUCKETS = 4096
+SMALL_TABLE_BYTES = 1024 * 1024
+# Changes are folded among themselves until they reach this share of the snapshot's size.
+SNAPSHOT_AT = 0.25
+
 _SNAPSHOT = "snapshot"
+_FOLDED = "folded"
 
 
 class KeyedTable:
     """A full snapshot followed by sets of changed rows, each committed whole and at most once.
 
     A merge writes only its changes. A read overlays them on the snapshot, which it does not have
-    to shuffle while they are small. After ``max_changes`` merges a new snapshot is written, and
-    the entries before it are no longer read. Keys must not be null.
+    to shuffle while they are small. After ``max_changes`` merges they are folded into one set, or
+    into a new snapshot once they are large, and the entries before are no longer read. Keys must
+    not be null.
+
+    With ``lookup_by``, rows are stored in the order of a hash bucket of those key columns, so that
+    a lookup of a few keys skips all other row groups and pages.
     """
 
     def __init__(
-        self, location: Location, schema: str, keys: Sequence[str], max_changes: int = 32
+        self,
+        location: Location,
+        schema: str,
+        keys: Sequence[str],
+        max_changes: int = 32,
+        lookup_by: Sequence[str] = (),
     ) -> None:
-        self._log = FolderLog(location, f"{schema}, _version BIGINT, _deleted BOOLEAN")
+        self._log = FolderLog(location, f"{schema}, _version BIGINT, _deleted BOOLEAN, _bucket INT")
         self._keys = list(keys)
         self._max_changes = max_changes
-        self.columns = self._log.schema.names[:-2]
+        self._lookup_by = list(lookup_by)
+        self.columns = self._log.schema.names[:-3]
 
     def exists(self) -> bool:
         return bool(self._log.entries())
@@ -40,18 +58,25 @@ class KeyedTable:
     def last_note(self) -> Any:
         return self._log.last_note()
 
+    def notes(self) -> list[Any]:
+        """The notes of all merges that had one, oldest first."""
+        return [note for note in map(self._log.note_of, self._log.entries()) if note is not None]
+
+    def size(self) -> int:
+        """The bytes that a full read takes."""
+        return self._size(self._live_entries())
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of some key columns."""
-        entries = self._live_entries()
-        rows = self._read(entries[:1], matching)
-        if len(entries) > 1:
-            changed = self._read(entries[1:], matching)
-            latest = changed.groupBy(*self._keys).agg(
-                F.max_by(F.struct(*changed.columns), "_version").alias("row")
-            )
-            untouched = rows.join(changed.select(*self._keys), self._keys, "left_anti")
-            rows = untouched.unionByName(latest.select("row.*"))
-        return rows.where(~F.col("_deleted")).select(*self.columns)
+        if matching is None:
+            return self._current(lambda rows: rows)
+        is_near, wanted = self._in_buckets_of(matching), matching.distinct()
+        return self._current(lambda rows: rows.where(is_near).join(wanted, wanted.columns, "semi"))
+
+    def read_buckets(self, wanted: DataFrame) -> DataFrame:
+        """At least the current rows that agree with ``wanted``, for a caller who joins anyway."""
+        is_near = self._in_buckets_of(wanted)
+        return self._current(lambda rows: rows.where(is_near))
 
     def merge(
         self,
@@ -65,23 +90,63 @@ class KeyedTable:
         ``token`` and ``note`` work as in ``FolderLog.append``.
         """
         self._append(changes, delete_where, token, note)
-        if len(self._live_entries()) > self._max_changes:
-            self._append(self.read(), None, f"{self._log.next_number()}.{_SNAPSHOT}", note)
+        snapshot, *changes = self._live_entries()
+        if len(changes) < max(self._max_changes, 1):
+            return
+        number = self._log.next_number()
+        if self._size(changes) >= SNAPSHOT_AT * self._size([snapshot]):
+            self._append(self.read(), None, f"{number}.{_SNAPSHOT}", None)
+        else:
+            folded = self._latest(self._log.read(changes))
+            self._append(folded, F.col("_deleted"), f"{number}.{_FOLDED}", None)
 
     def _append(
         self, rows: DataFrame, delete_where: Column | None, token: str | None, note: Any
     ) -> None:
         version = F.lit(self._log.next_number()).cast("bigint")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._log.append(rows.withColumns({"_version": version, "_deleted": deleted}), token, note)
+        own = {"_version": version, "_deleted": deleted, "_bucket": self._bucket()}
+        rows = rows.withColumns(own)
+        if self._lookup_by:
+            rows = rows.repartitionByRange("_bucket").sortWithinPartitions("_bucket")
+        self._log.append(rows, token, note)
 
     def _live_entries(self) -> list[str]:
-        entries = self._log.entries()
-        snapshots = [index for index, path in enumerate(entries) if path.endswith(f".{_SNAPSHOT}")]
-        return entries[max(snapshots, default=0) :]
+        """The snapshot and the changes since, without those that were folded."""
+        entries = _from_last(self._log.entries(), _SNAPSHOT)
+        return entries[:1] + _from_last(entries[1:], _FOLDED)
 
-    def _read(self, entries: list[str], matching: DataFrame | None) -> DataFrame:
-        rows = self._log.read(entries)
-        if matching is None:
-            return rows
-        return rows.join(matching.distinct(), matching.columns, "left_semi")
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        entries = self._live_entries()
+        rows = narrow(self._log.read(entries[:1]))
+        if len(entries) > 1:
+            changed = narrow(self._log.read(entries[1:]))
+            untouched = rows.join(changed.select(*self._keys), self._keys, "left_anti")
+            rows = untouched.unionByName(self._latest(changed))
+        return rows.where(~F.col("_deleted")).select(*self.columns)
+
+    def _latest(self, changed: DataFrame) -> DataFrame:
+        winner = F.max_by(F.struct(*changed.columns), "_version").alias("row")
+        return changed.groupBy(*self._keys).agg(winner).select("row.*")
+
+    def _bucket(self) -> Column:
+        hashed = F.xxhash64(*self._lookup_by) if self._lookup_by else F.lit(None)
+        return F.pmod(hashed, F.lit(BUCKETS)).cast("int")
+
+    def _in_buckets_of(self, wanted: DataFrame) -> Column:
+        if not self._lookup_by or self.size() <= SMALL_TABLE_BYTES:
+            return F.lit(True)
+        buckets = wanted.select(self._bucket()).distinct().take(MAX_LOOKUP_BUCKETS + 1)
+        if not 0 < len(buckets) <= MAX_LOOKUP_BUCKETS:
+            return F.lit(bool(buckets))
+        listed = ", ".join(str(bucket) for (bucket,) in buckets)
+        # Rows that were stored without ``lookup_by`` have no bucket.
+        return F.expr(f"_bucket IN ({listed}) OR _bucket IS NULL")
+
+    def _size(self, entries: Sequence[str]) -> int:
+        return sum(Location(self._log.spark, entry).size() for entry in entries)
+
+
+def _from_last(entries: list[str], kind: str) -> list[str]:
+    places = [index for index, path in enumerate(entries) if path.endswith(f".{kind}")]
+    return entries[max(places, default=0) :]

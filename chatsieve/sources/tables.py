@@ -23,6 +23,11 @@ class Tables:
         """The raw message log: the sender as key and a JSON payload as value."""
         return self._read("message_records", schemas.RECORD)
 
+    @property
+    def broker_records(self) -> DataFrame:
+        """A message topic as the broker stores it, with transactions and their markers."""
+        return self._read("broker_records", schemas.BROKER_RECORD)
+
     @property
     def rule_records(self) -> DataFrame:
         """Raw updates of both rule topics."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.plans.delivery import RecordSink
-from chatsieve.plans.publishing import publish_blocks, publish_messages, publish_words
+from chatsieve.plans.publishing import Pending, publish_to_logs
 from chatsieve.sources.files import Location
 from chatsieve.sources.folder_log import FolderLog
 from chatsieve.sources.logs import Logs
@@ -19,7 +19,7 @@ from chatsieve.streaming.service import start_service
 
 
 class RecordSource(Protocol):
-    """Where records can be streamed from: a ``KafkaTopic`` or a ``FolderLog``."""
+    """Where records can be streamed from: a ``Topic`` or a ``FolderLog``."""
 
     def stream(self) -> DataFrame: ...
 
@@ -37,9 +37,7 @@ def publish_and_moderate(
     a ``token``, running the job again publishes nothing twice.
     """
     logs = Logs.create(home)
-    publish_blocks(block_requests, logs.blocks, token)
-    publish_words(word_edits, logs.words, token)
-    publish_messages(messages, logs.messages, token)
+    publish_to_logs(Pending(block_requests, word_edits, messages), logs, token)
     rules = LiveRules(logs.blocks, logs.words)
     run = Run(home / "checkpoint")
     service = start_service(logs.messages.stream(), rules, logs.output, logs.quarantine, run)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.functions.clock import day_of
-from chatsieve.operators.codec import decode_messages, invalid_records
+from chatsieve.functions.payloads import INVALID, OK
+from chatsieve.operators.codec import decode_valid, validate_records
 from chatsieve.sources.day_table import DAY_COLUMN, DayTable
 from chatsieve.sources.folder_log import FolderLog
 from chatsieve.streaming.runner import Batch, Run
@@ -15,17 +16,17 @@ from chatsieve.streaming.runner import Batch, Run
 
 def start_ingest(
     records: DataFrame, table: DayTable, quarantine: FolderLog, run: Run
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Store each message once under the day it was sent, however late it arrives."""
-    messages = decode_messages(records).withColumn(DAY_COLUMN, day_of(F.col("ts")))
 
-    def set_aside(batch: Batch) -> None:
-        quarantine.append(batch.rows, batch.token)
+    def land(batch: Batch) -> None:
+        messages = decode_valid(batch.rows.where(F.col("status") == OK))
+        table.append(messages.withColumn(DAY_COLUMN, day_of(F.col("ts"))), batch.token)
+        invalid = batch.rows.where(F.col("status") == INVALID)
+        if not invalid.isEmpty():
+            quarantine.append(invalid, batch.token)
 
-    return [
-        run.part("messages").append_files(messages, table.location, DAY_COLUMN),
-        run.part("quarantine").each_batch(invalid_records(records), set_aside),
-    ]
+    return run.each_batch(validate_records(records), land)
 
 
 def stored_summary(messages: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Rules that follow their logs while a stream runs.
 
 A join between a stream and a static folder would never see new files, so the logs are listed anew
-for every micro-batch. The checkpoint remembers how far they reached, and a retry of the batch gets
-the same rules. A log may hold typed rows or raw records.
+for every micro-batch. Each new entry is read once and merged into a table of the latest updates,
+which lies in the checkpoint and so outlasts a restart. The checkpoint also remembers which entries
+a batch took up, and a retry of it gets the same rules. A log may hold typed rows or raw records.
 """
 
 from __future__ import annotations
@@ -11,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.keys import block_key
-from chatsieve.operators.blocking import current_blocks
+from chatsieve.operators.blocking import is_block
 from chatsieve.operators.changelog import latest_by_key, typed_changelog
 from chatsieve.operators.dictionary import Dictionary
 from chatsieve.operators.moderation import Rules
 from chatsieve.sources.folder_log import FolderLog
-from chatsieve.sources.workspace import discard, materialize
+from chatsieve.sources.keyed_table import KeyedTable
 from chatsieve.streaming.runner import Batch
 
-# A large block log is filtered by the keys of the batch before anything shuffles it. Those keys
+# A large block table is filtered by the keys of the batch before anything shuffles it. Those keys
 # are broadcast as one 8-byte hash each, which only batches of a bounded size may do.
 LARGE_LOG_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_KEYS = 2_000_000
@@ -30,7 +31,7 @@ class LiveRules:
 
     def __init__(self, block_log: FolderLog, word_log: FolderLog, max_tail: int = 16) -> None:
         self._blocks = LiveBlocks(block_log, max_tail)
-        self._words = LiveWords(word_log)
+        self._words = LiveWords(word_log, max_tail)
 
     def for_batch(self, batch: Batch) -> Rules:
         return Rules.from_tables(self._blocks.for_batch(batch), self._words.for_batch(batch))
@@ -39,51 +40,66 @@ class LiveRules:
 class LiveWords:
     """The dictionary for each micro-batch, which is rebuilt only after an edit."""
 
-    def __init__(self, log: FolderLog) -> None:
-        self._log = log.existing()
+    def __init__(self, log: FolderLog, max_tail: int = 16) -> None:
+        self._edits = LatestUpdates(log, "word", "flag", max_tail)
         self._dictionary: Dictionary | None = None
-        self._entries: list[str] = []
 
     def for_batch(self, batch: Batch) -> Dictionary:
-        entries = self._log.entries(batch.remember("words", self._log.position))
-        if self._dictionary is None or entries != self._entries:
+        table, has_changed = self._edits.catch_up(batch)
+        if self._dictionary is None or has_changed:
             if self._dictionary is not None:
                 self._dictionary.release()
-            edits = typed_changelog(self._log.read(entries), "word", "flag")
-            self._dictionary, self._entries = Dictionary.current(edits), entries
+            self._dictionary = Dictionary.current(table.read())
         return self._dictionary
 
 
 class LiveBlocks:
-    """The blocks for each micro-batch, from a snapshot and at most ``max_tail`` newer entries."""
+    """The blocks for each micro-batch, of which a small batch reads only a few buckets."""
 
     def __init__(self, log: FolderLog, max_tail: int) -> None:
-        self._log = log.existing()
-        self._max_tail = max_tail
-        self._is_large = False
-        self._snapshot: DataFrame | None = None
-        self._in_snapshot: set[str] = set()
+        self._updates = LatestUpdates(log, "block_key", "reason", max_tail)
 
     def for_batch(self, batch: Batch) -> DataFrame:
         """A block table with at least those current blocks that concern the batch's messages."""
-        updates = self._updates(self._log.entries(batch.remember("blocks", self._log.position)))
-        self._is_large = self._is_large or self._log.location.size() > LARGE_LOG_BYTES
-        if self._is_large and batch.size <= MAX_BROADCAST_KEYS:
-            wanted = batch.rows.select(F.xxhash64(block_key()).alias("wanted")).distinct()
+        table, _ = self._updates.catch_up(batch)
+        keys = batch.rows.select(block_key().alias("block_key"))
+        blocks = table.read_buckets(keys).where(is_block())
+        if table.size() > LARGE_LOG_BYTES and batch.size <= MAX_BROADCAST_KEYS:
+            wanted = keys.select(F.xxhash64("block_key").alias("wanted")).distinct()
             is_wanted = F.xxhash64("block_key") == F.col("wanted")
-            updates = updates.join(F.broadcast(wanted), is_wanted, "left_semi")
-        return current_blocks(updates)
-
-    def _updates(self, entries: list[str]) -> DataFrame:
-        tail = [entry for entry in entries if entry not in self._in_snapshot]
-        updates = typed_changelog(self._log.read(tail), "block_key", "reason")
-        if self._snapshot is not None:
-            updates = updates.unionByName(self._snapshot)
-        if len(tail) <= self._max_tail:
-            return updates
-        outdated = self._snapshot
-        self._snapshot = materialize(latest_by_key(updates, "block_key", "reason"), "blocks")
-        self._in_snapshot = set(entries)
-        if outdated is not None:
-            discard(outdated)
-        return self._snapshot
+            blocks = blocks.join(F.broadcast(wanted), is_wanted, "left_semi")
+        return blocks
+
+
+class LatestUpdates:
+    """Each key's winning update, deletes included, for the batches of one stream.
+
+    The table is a snapshot and at most ``max_tail`` sets of changes. Every merge notes the log
+    entries that it came from.
+    """
+
+    def __init__(self, log: FolderLog, key: str, value: str, max_tail: int) -> None:
+        self._log = log.existing()
+        self._key, self._value, self._max_tail = key, value, max_tail
+        self._merged: set[str] | None = None
+
+    def catch_up(self, batch: Batch) -> tuple[KeyedTable, bool]:
+        """The table as of the batch's first attempt, and whether that batch brought updates."""
+        key, value = self._key, self._value
+        schema = f"seq BIGINT, ts TIMESTAMP_NTZ, {key} STRING, {value} STRING"
+        table = KeyedTable(batch.checkpoint / "rules" / key, schema, [key], self._max_tail, [key])
+        if self._merged is None:
+            self._merged = {entry for entries in table.notes() for entry in entries}
+
+        new = batch.remember(f"new-{key}-entries", self._unmerged)
+        if new and not table.holds(batch.token):
+            updates = typed_changelog(self._log.read(new), key, value)
+            if table.exists():
+                # An entry can arrive late, so a stored update may still beat the new ones.
+                updates = updates.unionByName(table.read(matching=updates.select(key)))
+            table.merge(latest_by_key(updates, key, value), token=batch.token, note=new)
+        self._merged.update(new)
+        return table, bool(new)
+
+    def _unmerged(self) -> list[str]:
+        return [entry for entry in self._log.entries() if entry not in self._merged]

@@ -23,7 +23,7 @@ def strike_table(location: Location) -> KeyedTable:
         "sender STRING, flagged_seq BIGINT, flagged_at TIMESTAMP_NTZ, strikes BIGINT, "
         "earliest ARRAY<STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT>>"
     )
-    return KeyedTable(location, schema, ["sender"])
+    return KeyedTable(location, schema, ["sender"], lookup_by=["sender"])
 
 
 def flagged_senders(table: KeyedTable) -> DataFrame:

@@ -87,8 +87,7 @@ def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     table, logs = DayTable(scratch_folder(spark, "messages")), Logs.in_scratch_space(spark)
     run = Run(scratch_folder(spark, "checkpoint"))
     for _ in records:
-        for stream in ingest.start_ingest(records.log.stream(), table, logs.quarantine, run):
-            stream.awaitTermination()
+        ingest.start_ingest(records.log.stream(), table, logs.quarantine, run).awaitTermination()
     return ingest.stored_summary(table.read())
 
 

@@ -37,6 +37,9 @@ def start_service(
     a batch's records and rules before anything is written, and each append is made at most once.
     Without a ``quarantine``, a batch with an invalid record ends the service before any of it is
     delivered.
+
+    An ``OrderedLog`` as ``output`` also keeps each sender's order, provided that every partition
+    of ``records`` arrives in order, as from a topic or ``FolderLog.stream_whole_entries``.
     """
 
     def moderate(batch: Batch) -> None:

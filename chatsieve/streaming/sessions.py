@@ -29,7 +29,7 @@ def session_table(location: Location) -> KeyedTable:
         "account_a STRING, account_b STRING, started TIMESTAMP_NTZ, ended TIMESTAMP_NTZ, "
         "messages BIGINT, sent_by_a BIGINT, masked BIGINT"
     )
-    return KeyedTable(location, schema, [*_PAIR, "started"])
+    return KeyedTable(location, schema, [*_PAIR, "started"], lookup_by=_PAIR)
 
 
 def start_sessions(

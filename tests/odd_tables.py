@@ -32,6 +32,7 @@ BROKEN += [b'{"text":-58,"receiver":true} x', b'{"text":"ab","receiver":"a","mor
 
 SCHEMAS = {
     "message_records": schemas.RECORD,
+    "broker_records": schemas.BROKER_RECORD,
     "rule_records": schemas.RECORD,
     "chat_messages": schemas.MESSAGE,
     "block_log": schemas.BLOCK_LOG,
@@ -93,8 +94,19 @@ class _Inventor:
                 900, lambda: (self.pick(messages)[0], self.pick([True, False, None]))
             ),
             "documents": list(enumerate(documents)),
+            "broker_records": self.broker_records(),
         }
 
+    def broker_records(self) -> list[tuple]:
+        data = []
+        for seq in self.positions(600):
+            producer = self.pick([None, 1, 1, 1, 2, 3])
+            marker = producer and self.pick([None, None, None, "commit", "commit", "abort"])
+            value = None if marker else self.pick(BROKEN)
+            place = (seq, self.pick([0, 1, 2]), schemas.MESSAGES_TOPIC, self.time())
+            data.append((*place, None, value, producer, marker))
+        return data
+
     def time(self) -> datetime:
         """Includes the night of 2025-03-09, when some zones skip the hour after two."""
         return datetime(2025, 3, self.pick([2, 3, 9, 9, 9, 10, 16, 17, 23, 24, 25])) + timedelta(

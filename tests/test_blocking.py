@@ -106,7 +106,7 @@ def test_sliced_running_aggregates_equal_a_plain_window(spark, aggregate, descen
         F.nullif(F.pmod(F.hash("id"), F.lit(3)), F.lit(0)).alias("key"),
         F.nullif(F.hash("id", "id") % 5, F.lit(0)).alias("value"),
     )
-    order = SlicedOrder.by_seq().reversed() if descending else SlicedOrder.by_seq()
+    order = SlicedOrder.by_seq(data).reversed() if descending else SlicedOrder.by_seq(data)
     window = Window.partitionBy("key").orderBy(F.desc("seq") if descending else F.asc("seq"))
     plain = aggregate("value").over(window.rowsBetween(Window.unboundedPreceding, -1))
     sliced = with_preceding(data, "before", aggregate, F.col("value"), ["key"], order)
@@ -115,5 +115,5 @@ def test_sliced_running_aggregates_equal_a_plain_window(spark, aggregate, descen
 
 def test_positions_have_no_gaps_across_slices(spark):
     data = spark.range(500).select((F.col("id") * 77_777).alias("seq"), "id")
-    placed = with_position(data, "position", [], SlicedOrder.by_seq(), keep_ranges=True)
+    placed = with_position(data, "position", [], SlicedOrder.by_seq(data), keep_ranges=True)
     assert [(row.id, row.position) for row in placed.collect()] == [(n, n) for n in range(500)]

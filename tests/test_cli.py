@@ -58,6 +58,8 @@ def test_commands_write_the_moderated_log(spark, run, small_tables, tmp_path, li
     [
         (["backfill records blocks words table quarantine first-day=2025-03-10"], "table"),
         (["write-ordered messages blocks words output"], "output"),
+        (["serve-ordered records blocks words output quarantine checkpoint"], "output"),
+        (["publish-topics servers block-requests word-edits report"], "report"),
         (["remoderate messages blocks words table report"], "report"),
         (["merge-blocks blocks updates table"], "table"),
         (["compact-blocks blocks output"], "output"),
@@ -109,9 +111,13 @@ def test_published_raw_rule_logs_can_drive_a_batch_run(spark, run, small_tables,
     assert_matches_sql(written.drop("partition_id", "ts"), "${publish_and_moderate}", small_tables)
 
 
-def test_strict_moderation_fails_and_names_the_record(run, capsys):
+def test_strict_moderation_fails_names_the_record_and_stores_its_report(spark, run, tmp_path, capsys):
     assert run("moderate-strict records blocks words output") == 1
-    assert " at seq " in capsys.readouterr().err
+    error = capsys.readouterr().err
+    (stored,) = tmp_path.glob("output/_reports/*")
+    report = spark.read.parquet(str(stored))
+    assert " at seq " in error
+    assert f"halted {report.dropna().count()} of {report.count()} partitions" in error
 
 
 def test_a_mistyped_rule_log_fails_before_anything_is_delivered(run, tmp_path, capsys):

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatsieve import schemas
-from chatsieve.sources import workspace
+from chatsieve.sources import keyed_table, workspace
 from chatsieve.sources.folder_log import FolderLog
 from chatsieve.sources.kafka import KafkaTopic, from_broker, to_broker
 from chatsieve.sources.keyed_table import KeyedTable
@@ -35,11 +35,11 @@ def test_an_append_under_a_token_happens_once(spark, home):
 def test_files_of_other_producers_are_read_beside_appends(spark, home):
     log = FolderLog(home / "log", "id BIGINT")
     log.append(spark.range(1))
-    before = log.position()
+    before = log.entries()
     pq.write_table(pa.table({"id": [7]}), (log.location / "dropped.parquet").path)
     log.append(spark.range(1, 2))
     assert rows(log.read()) == [(0,), (1,), (7,)]
-    assert rows(log.read(log.entries(before))) == [(0,)]
+    assert rows(log.read(before)) == [(0,)]
 
 
 def test_a_failed_append_leaves_nothing_visible(spark, home):
@@ -65,7 +65,9 @@ def test_creating_logs_keeps_existing_ones_and_fails_loudly(spark, home):
         Logs.create(home / "a-file")
 
 
-def test_a_keyed_table_upserts_and_deletes_across_snapshots(spark, home):
+@pytest.mark.parametrize("snapshot_at", [0, 1000], ids=["snapshots", "folded changes"])
+def test_a_keyed_table_upserts_and_deletes_across_snapshots(spark, home, monkeypatch, snapshot_at):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_AT", snapshot_at)
     table = KeyedTable(home / "table", PAIR, ["key"], max_changes=2)
     steps = [{"a": 1, "b": 1, "x": None}, {"a": None, "c": 2}, {"b": 3}, {"a": 4}, {"c": None}]
     expected = {}
@@ -108,6 +110,7 @@ def test_topics_are_read_committed_and_from_the_start(spark):
         "subscribe": "messages",
         "kafka.isolation.level": "read_committed",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "9",
     }
@@ -116,7 +119,8 @@ def test_topics_are_read_committed_and_from_the_start(spark):
 def test_broker_rows_become_records_in_utc(spark):
     fetched = spark.sql(
         "SELECT X'61' AS key, X'7B7D' AS value, 'messages' AS topic, 3 AS partition, 7L AS offset, "
-        "TIMESTAMP '2025-03-09 02:30:00.000001Z' AS timestamp, 0 AS timestampType"
+        "TIMESTAMP '2025-03-09 02:30:00.000001Z' AS timestamp, 0 AS timestampType, "
+        "array(named_struct('key', 'trace', 'value', X'00')) AS headers"
     )
     converted = from_broker(fetched)
     assert converted.dtypes == frame(spark, [], schemas.RECORD).dtypes
