@@ -105,7 +105,8 @@ def _fit(texts: DataFrame, topics: int) -> LDAModel:
 
 def _labels(themed: DataFrame, terms_shown: int) -> DataFrame:
     """Per ``topic``, the ``top_terms`` that its texts use most."""
-    counts = themed.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    uses = themed.select("topic", F.explode("terms").alias("term"))
+    counts = uses.groupBy("topic", "term").count()
     leading = top_per_key(counts, ["topic"], [F.desc("count"), F.col("term")], terms_shown)
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))

@@ -75,7 +75,9 @@ class OrderedLog:
     def end_offsets(self) -> list[int]:
         """For each partition, the offset that its next record gets."""
         newest = [last.path for part in self.location.children() for last in part.children()[-1:]]
-        ends = dict(self._read(newest).groupBy("partition_id").max("seq").collect() if newest else [])
+        if not newest:
+            return [0] * self.partitions
+        ends = dict(self._read(newest).groupBy("partition_id").max("seq").collect())
         return [ends.get(number, -1) + 1 for number in range(self.partitions)]
 
     def records(self) -> DataFrame:
@@ -90,7 +92,7 @@ class OrderedLog:
         return self._read(needed).where(F.col("seq") >= offset)
 
     def messages(self) -> DataFrame:
-        """The stored messages at their input position, with ``out_partition`` and ``out_offset``."""
+        """Each stored message at its input position, with ``out_partition`` and ``out_offset``."""
         return with_message(self.records()).select(
             F.col("message_partition").alias("partition_id"),
             F.col("message_seq").alias("seq"),

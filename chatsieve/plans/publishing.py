@@ -181,7 +181,8 @@ def _receipts(topic: Topic, token: str, is_changelog: bool) -> DataFrame:
         log = topic.read().where(F.col("record_key").isNotNull())
         update, in_order = F.struct("seq", "record_value"), SlicedOrder.by_seq(log)
         chained = with_preceding(log, "before", F.max, update, ["record_key"], in_order)
-        earlier = bytes_as_text(chained).select("record_key", F.col("seq").alias("offset"), "before")
-        sent = sent.join(earlier, ["record_key", "offset"], "left")
+        earlier = bytes_as_text(chained).withColumnRenamed("seq", "offset")
+        position = ["record_key", "offset"]
+        sent = sent.join(earlier.select(*position, "before"), position, "left")
         replaced = utf8_text(F.col("before.record_value"))
     return sent.select("topic", "seq", "ts", "record_key", "record_value", "offset", replaced)

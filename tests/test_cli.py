@@ -111,7 +111,7 @@ def test_published_raw_rule_logs_can_drive_a_batch_run(spark, run, small_tables,
     assert_matches_sql(written.drop("partition_id", "ts"), "${publish_and_moderate}", small_tables)
 
 
-def test_strict_moderation_fails_names_the_record_and_stores_its_report(spark, run, tmp_path, capsys):
+def test_strict_moderation_names_the_record_and_stores_its_report(spark, run, tmp_path, capsys):
     assert run("moderate-strict records blocks words output") == 1
     error = capsys.readouterr().err
     (stored,) = tmp_path.glob("output/_reports/*")

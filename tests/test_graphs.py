@@ -44,7 +44,8 @@ def test_a_chain_is_walked_and_peeled_without_reading_all_edges_per_step(spark):
     links, found = clique.where("src <> dst").union(chain), {}
 
     def search():
-        found["hops"] = dict(rows(graphs.nearest_sources(nodes(spark, [214]), links), "node", "hops"))
+        reached = graphs.nearest_sources(nodes(spark, [214]), links)
+        found["hops"] = dict(rows(reached, "node", "hops"))
         found["core"] = graphs.k_core(links, 2).count()
 
     assert rows_read(spark, search) < 14 * 200 * 200

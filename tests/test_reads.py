@@ -25,7 +25,8 @@ KEYS = 300_000
 
 @pytest.mark.parametrize("job", ["moderate", "audit", "backfill", "ingest", "write in order"])
 def test_a_job_reads_its_source_once(spark, home, odd_tables, job):
-    tables, logs, seen = Tables(spark, odd_tables), Logs.create(home), spark.sparkContext.accumulator(0)
+    tables, logs, days = Tables(spark, odd_tables), Logs.create(home), DayTable(home / "days")
+    seen = spark.sparkContext.accumulator(0)
     rules = Rules.current(tables.block_log, tables.word_log)
 
     def count_rows(batches):
@@ -41,11 +42,11 @@ def test_a_job_reads_its_source_once(spark, home, odd_tables, job):
         audit = FolderLog(home / "audit", delivery.AUDIT)
         delivery.moderate_with_audit(counted, rules, logs.output, logs.quarantine, audit)
     elif job == "backfill":
-        backfill(counted, tables.block_log, tables.word_log, DayTable(home / "days"), logs.quarantine)
+        backfill(counted, tables.block_log, tables.word_log, days, logs.quarantine)
     elif job == "ingest":
         logs.messages.append(source)
-        stream, run = logs.messages.stream().mapInArrow(count_rows, source.schema), Run(home / "run")
-        ingest.start_ingest(stream, DayTable(home / "days"), logs.quarantine, run).awaitTermination()
+        stream = logs.messages.stream().mapInArrow(count_rows, source.schema)
+        ingest.start_ingest(stream, days, logs.quarantine, Run(home / "run")).awaitTermination()
     else:
         OrderedLog(home / "ordered").deliver(counted, rules)
     assert seen.value == source.count()

@@ -58,7 +58,8 @@ def test_mutual_blocks(report):
 
 
 def test_block_key_collisions(report):
-    pairs = [("c", "a:b"), ("b:c", "a"), ("b:c", "a"), (None, "x"), ("null", "x"), *[("p", "q")] * 2]
+    pairs = [("c", "a:b"), ("b:c", "a"), ("b:c", "a"), (None, "x"), ("null", "x")]
+    pairs += [("p", "q")] * 2
     sent = [(at(), *pair, "hi") for pair in pairs]
     log = [(at(), "a:b:c", "spam"), (at(), "x:null", "spam"), (at(), "x:null", None)]
     found = report("block_key_collisions", chat_messages=sent, block_log=log)
@@ -81,8 +82,8 @@ def test_block_request_impact(report):
 
 
 def test_block_race_messages(report):
-    times = [at(microseconds=micros) for micros in (-5_000_001, -5_000_000, 0, 4_999_999, 5_000_000)]
-    sent = [(ts, "b", "a", "hi") for ts in times]
+    times = (-5_000_001, -5_000_000, 0, 4_999_999, 5_000_000)
+    sent = [(at(microseconds=micros), "b", "a", "hi") for micros in times]
     assert report("block_race_messages", chat_messages=sent, block_log=[(at(), "a:b", "")]) == [
         (1, "a:b", False, False, True),
         (2, "a:b", False, True, True),
@@ -91,7 +92,8 @@ def test_block_race_messages(report):
 
 
 def test_validate_rule_logs(report):
-    blocks = [(at(), None, None), (at(), "a:b", "x"), (at(seconds=-1), "a:b", "x"), (at(), "a:", None)]
+    blocks = [(at(), None, None), (at(), "a:b", "x"), (at(seconds=-1), "a:b", "x")]
+    blocks += [(at(), "a:", None)]
     words = [(at(), "", "no"), (at(), "red", "YES"), (at(), "red", None), (at(), "red", None)]
     assert report("validate_rule_logs", block_log=blocks, word_log=words) == [
         ("block_log", 0, "null_key"),
@@ -133,7 +135,10 @@ def test_dictionary_vs_reviews(report):
     verdicts = [(0, False), (0, True), (0, None), (1, False), (2, True), (3, True), (4, True)]
     reviews = [(at(), *verdict) for verdict in [*verdicts, (5, None), (6, False), (99, True)]]
     assert report(
-        "dictionary_vs_reviews", chat_messages=sent, word_log=forbidden("red"), message_reviews=reviews
+        "dictionary_vs_reviews",
+        chat_messages=sent,
+        word_log=forbidden("red"),
+        message_reviews=reviews,
     ) == [(date(2025, 3, 3), 1, 1, 3, 0, 0.5, 0.25), (date(2025, 3, 10), 0, 0, 0, 1, None, None)]
 
 

@@ -35,10 +35,11 @@ def test_published_rules_override_stored_ones_and_reach_the_service(spark, home,
     messages, blocks, words, output = (open_topic(spark, home.path, name) for name in names)
     blocks.load(records(spark, [("a:b", b"spam"), ("a:c", None)], first=500, topic=names[1]))
     monkeypatch.setattr(StoredTopic, "max_record_bytes", 100)
+    texts = [("b", "a", "red"), ("c", "a", "hi"), ("b", "a", "x" * 99)]
     pending = Pending(
         numbered(spark, [("a", "b", None), ("a", "c", "rude")], schemas.BLOCK_REQUEST),
         numbered(spark, [("red", "no"), ("red", "yes")], schemas.WORD_LOG),
-        numbered(spark, [("b", "a", "red"), ("c", "a", "hi"), ("b", "a", "x" * 99)], schemas.MESSAGE),
+        numbered(spark, texts, schemas.MESSAGE),
     )
     sent = publish_to_topics(spark, pending, home.path)
     assert rows(sent.receipts, "topic", "seq", "log_offset", "replaced_value") == [
