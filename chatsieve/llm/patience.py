@@ -19,7 +19,9 @@ def common_blocks(old: Sequence[int], new: Sequence[int]) -> list[range]:
     return blocks
 
 
-def moved_blocks(old: Sequence[int], new: Sequence[int], is_open: Sequence[bool]) -> Iterator[range]:
+def moved_blocks(
+    old: Sequence[int], new: Sequence[int], is_open: Sequence[bool]
+) -> Iterator[range]:
     """Common blocks that an alignment misses because they changed places or are repeated.
 
     Each is grown from a line of ``new`` that ``is_open`` and that line's first place in ``old``.
@@ -50,9 +52,9 @@ def align(old: Sequence[int], new: Sequence[int]) -> list[Match]:
         left, right = gaps.pop()
         if not left or not right:
             continue
-        in_old = _unique_places(old, left)
-        in_new = _unique_places(new, right)
-        chain = _longest_chain([(in_old[line], at) for line, at in in_new.items() if line in in_old])
+        in_old, in_new = _unique_places(old, left), _unique_places(new, right)
+        landmarks = [(in_old[line], place) for line, place in in_new.items() if line in in_old]
+        chain = _longest_chain(landmarks)
         if not chain:
             matches += _equal_ends(old, new, left, right)
             continue

@@ -91,7 +91,8 @@ class Sanitiser:
         text = F.col("text")
 
         def last_words(words: Column) -> Column:
-            return F.slice(words, F.greatest(F.size(words) - self.window, F.lit(0)) + 1, self.window)
+            skipped = F.greatest(F.size(words) - self.window, F.lit(0))
+            return F.slice(words, skipped + 1, self.window)
 
         def mentions_of(detector: Detector) -> Column:
             return F.transform(

@@ -29,7 +29,9 @@ from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.files import Location
 from chatsieve.sources.workspace import materialize
 
-INDEX = "record_id STRING, page_id BIGINT, frame BIGINT, offset BIGINT, length BIGINT, bundle STRING"
+INDEX = (
+    "record_id STRING, page_id BIGINT, frame BIGINT, offset BIGINT, length BIGINT, bundle STRING"
+)
 _SPLIT_RECORD = "header STRING, payload BINARY"
 
 Record = tuple[str, int | None, bytes]

@@ -50,7 +50,8 @@ def test_list_decoding_finds_exactly_the_directions_that_reach_the_height(blocks
 def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     draw = np.random.default_rng(1)
     firsts = units(draw.normal(size=(2000, 64)))
-    vectors = [*firsts, *turned(draw, firsts[:1000], 0.930001), *turned(draw, firsts[1000:], 0.929999)]
+    above, below = turned(draw, firsts[:1000], 0.930001), turned(draw, firsts[1000:], 0.929999)
+    vectors = [*firsts, *above, *below]
     data = frame(spark, ((n, vector.tolist(), 0) for n, vector in enumerate(vectors)), EMBEDDING)
     links = [count for _, count in rows(EmbeddingDedup().groups(data), "vec_id", "n_links")]
     assert 990 <= sum(links[:1000]) and max(links) == 1 and sum(links[1000:2000]) == 0
@@ -59,11 +60,11 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
 @pytest.mark.parametrize("shard_size", [1024, 40])
 def test_a_crowded_group_and_a_chain_match_all_pairs(spark, shard_size):
     draw = np.random.default_rng(2)
-    centre, *chain = units(draw.normal(size=(2, 1, 32)).reshape(2, 32))[:, None]
+    centre, *chain = units(draw.normal(size=(2, 32)))[:, None]
     for _ in range(40):
         chain.append(turned(draw, chain[-1], 0.96))
     crowd = turned(draw, np.repeat(centre, 200, axis=0), 0.99)
-    vectors = [*crowd, *crowd[:50], *(3 * crowd[:9]), *np.vstack(chain), *draw.normal(size=(300, 32))]
+    vectors = np.vstack([crowd, crowd[:50], 3 * crowd[:9], *chain, draw.normal(size=(300, 32))])
     data = [(7 * n, vector.tolist(), int(n % 50 == 3)) for n, vector in enumerate(vectors)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
         found = rows(EmbeddingDedup(shard_size=shard_size).groups(frame(spark, data, EMBEDDING)))

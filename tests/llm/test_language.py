@@ -31,7 +31,8 @@ def model(spark):
 def test_gradients_match_finite_differences():
     shape, draw = Architecture(window=9, embedding=3, filters=2), np.random.default_rng(1)
     network, labels = ByteNetwork(shape, 3), np.array([0, 2, 1, 2])
-    network.weights = {name: draw.normal(size=w.shape) * (w != 0) for name, w in network.weights.items()}
+    for name, weights in network.weights.items():
+        network.weights[name] = draw.normal(size=weights.shape) * (weights != 0)
     windows = np.array([draw.permutation(16)[: shape.span] for _ in labels])
 
     def loss():

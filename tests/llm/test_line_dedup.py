@@ -60,7 +60,9 @@ def test_landmarks_win_over_frequent_lines():
 @pytest.mark.parametrize("max_frequency", [1, 5, 1000])
 def test_rare_and_frequent_passages_go_as_in_the_plain_version(spark, max_frequency):
     draw = random.Random(0)
-    passages = [[f"{n}.{k} {prose((n, k), k * n % 7)}" for k in range(n % 6 + 1)] for n in range(60)]
+    passages = [
+        [f"{n}.{k} {prose((n, k), k * n % 7)}" for k in range(n % 6 + 1)] for n in range(60)
+    ]
     texts = []
     for number in range(150):
         parts = [*draw.sample(passages, 3), [prose(number, 9)], passages[5] * (number % 3 == 0)]

@@ -35,8 +35,10 @@ def assert_meets_targets(plan):
     sizes = {name: sum(row.size for row in own) for name, own in by_source.items()}
     for name, target in plain_targets(sizes).items():
         own, epochs = by_source[name], target // max(sizes[name], 1)
-        assert all((row.source_size, row.target) == (sizes[name], pytest.approx(target)) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        assert all(row.source_size == sizes[name] for row in own)
+        assert all(row.target == pytest.approx(target) for row in own)
+        half_a_document = max(row.size for row in own) / 2
+        assert abs(sum(row.taken for row in own) - target) <= half_a_document + 1e-6
         assert all(epochs <= row.copies <= min(epochs + 1, 2) for row in own)
 
 

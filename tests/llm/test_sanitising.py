@@ -46,7 +46,8 @@ def plain_spans(text):
 
 
 def test_random_texts_have_the_spans_of_the_plain_rules(spark):
-    pieces = [*"+@.-_ ()a7😀é\n", CARD, "x@y.z", "10.0.0.1", "256", "000255", "+49 30 1234567", "9" * 12]
+    pieces = [*"+@.-_ ()a7😀é\n", CARD, "x@y.z", "10.0.0.1", "256", "000255"]
+    pieces += ["+49 30 1234567", "9" * 12]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 14))) for _ in range(3000)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3.4 " * 300]

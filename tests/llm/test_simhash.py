@@ -55,7 +55,8 @@ def test_a_value_goes_to_exactly_the_anchors_within_reach(width):
     for value in range(2**width):
         flips = table[syndrome(value)]
         assert flips[0].bit_count() <= 1
-        assert sorted(value ^ x for x in flips) == [x for x in anchors if (x ^ value).bit_count() <= 2]
+        in_reach = [anchor for anchor in anchors if (anchor ^ value).bit_count() <= 2]
+        assert sorted(value ^ flip for flip in flips) == in_reach
 
 
 def test_allowances_leave_no_way_to_spread_the_distance():

@@ -75,7 +75,8 @@ def test_the_fitted_law_predicts_how_often_chance_scores_high(spark):
     assert expected == pytest.approx(3 * math.exp(-3), rel=0.1)
 
     joint = (joint_surprise(F.lit(x).cast("array<double>")) for x in ([], [5.0], [5.0, 4.0, 3.0]))
-    assert tuple(spark.range(1).select(*joint).first()) == (None, 5, pytest.approx(12 - math.log(12)))
+    found = spark.range(1).select(*joint).first()
+    assert tuple(found) == (None, 5, pytest.approx(12 - math.log(12)))
 
 
 def test_every_passage_of_a_long_text_is_found_and_located(spark, model):

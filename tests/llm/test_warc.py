@@ -22,13 +22,14 @@ PAGE = "page_id BIGINT, url STRING, html STRING"
 CAPTURED = datetime(2025, 3, 3, 12, tzinfo=timezone.utc)
 SMALL = BundleLayout(frame_bytes=4000, bundle_bytes=8000)
 AT_LIMIT, BELOW_LIMIT = "é" * 500, "x" * 999
+LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n"
 PAGES = [
     *((n, f"https://example.org/{n}", prose(n, 100)) for n in range(100)),
     *((100 + n, "https://example.org/copy", AT_LIMIT) for n in range(50)),
     *((200 + n, None, text) for n, text in enumerate([*ODD_TEXTS, BELOW_LIMIT, BELOW_LIMIT])),
     (149, "https://example.org/copy", AT_LIMIT),
     (None, "", AT_LIMIT),
-    (300, "https://example.org/a b\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n"),
+    (300, "https://example.org/a b\r\nWARC-Type: revisit", LOOKS_LIKE_A_RECORD),
     (301, "https://example.org/long", prose(0, 300_000)),
 ]
 
@@ -51,11 +52,12 @@ def test_every_page_is_read_back_with_its_payload(archive):
 
 def test_single_records_are_fetched_by_either_id(spark, archive):
     found = archive.fetch(frame(spark, [(7,), (100,), (200,), (300,), (999,)], "page_id BIGINT"))
+    escaped = "https://example.org/a%20b%0D%0AWARC-Type:%20revisit"
     assert rows(found, "page_id", "record_type", "url", "payload") == [
         (7, "response", "https://example.org/7", prose(7, 100).encode()),
         (100, "revisit", "https://example.org/copy", b""),
         (200, "response", "about:blank", b""),
-        (300, "response", "https://example.org/a%20b%0D%0AWARC-Type:%20revisit", PAGES[-2][2].encode()),
+        (300, "response", escaped, LOOKS_LIKE_A_RECORD.encode()),
     ]
     originals = archive.fetch(found.selectExpr("refers_to AS record_id"))
     assert rows(originals, "page_id", "payload") == [(149, AT_LIMIT.encode())] * 2
