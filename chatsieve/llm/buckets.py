@@ -29,15 +29,21 @@ def map_tiles(
     bucket is dealt into shards of about ``shard_size``, and a tile is one shard or two. In the
     first case all its rows have ``side`` 0, in the second -1 and 1. So two members meet exactly
     once with sides that add up to zero, and a crowded bucket is spread over many tasks.
+
+    Members with the same non-null ``clique`` need not meet. The largest clique of a crowded bucket
+    gets shards of its own that only meet the others, so its cost grows linearly with its size.
     """
-    crowded = members.groupBy(*bucket).agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    crowded = materialize(crowded.where(F.col("shards") > 1), "crowded")
-    shards, other = F.coalesce("shards", F.lit(1)), F.col("other")
-    own = F.pmod(F.xxhash64("node"), shards)
+    crowded = materialize(_crowded_buckets(members, bucket, shard_size), "crowded")
+    shards, open_shards = F.coalesce("shards", F.lit(1)), F.coalesce("open_shards", F.lit(1))
+    is_apart, draw = F.col("clique") == F.col("largest"), F.xxhash64("node")
+    own = F.when(is_apart, open_shards + F.pmod(draw, shards - open_shards))
+    own, other = own.otherwise(F.pmod(draw, open_shards)), F.col("other")
+    partners = F.when(is_apart, open_shards).otherwise(shards)
     tile = [*bucket, "tile"]
     tiled = (
         skewed_join(members, crowded, *bucket, how="left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .where(partners > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             *members.columns,
             (F.least(own, other) * shards + F.greatest(own, other)).alias("tile"),
@@ -67,6 +73,24 @@ def least_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return roots
 
 
+def _crowded_buckets(members: DataFrame, bucket: Sequence[str], shard_size: int) -> DataFrame:
+    """Their ``largest`` clique, the ``open_shards`` of all other members, and all ``shards``."""
+    in_clique = F.when(F.col("clique").isNotNull(), F.col("count")).otherwise(0)
+    open_shards = F.ceil((F.sum("count") - F.max(in_clique)) / shard_size)
+    return (
+        members.groupBy(*bucket, "clique")
+        .count()
+        .groupBy(*bucket)
+        .agg(
+            F.sum("count").alias("members"),
+            F.max_by("clique", in_clique).alias("largest"),
+            open_shards.alias("open_shards"),
+            (open_shards + F.ceil(F.max(in_clique) / shard_size)).alias("shards"),
+        )
+        .where(F.col("members") > shard_size)
+    )
+
+
 def _whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

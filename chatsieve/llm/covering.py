@@ -111,4 +111,6 @@ def hamming_links(
 
     copies = (code.replicate(values) for code in block_codes(max_distance, blocks))
     members = reduce(lambda left, right: left.union(right), copies)
+    # Two values that both only visit an anchor are compared at the home of either.
+    members = members.withColumn("clique", F.when(~F.col("is_home"), True))
     return map_tiles(members, ["anchor"], shard_size, compare, "src BIGINT, dst BIGINT")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,15 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.llm.arrays import let
 from chatsieve.llm.batches import offsets_of, places_in
 from chatsieve.llm.buckets import least_reachable, map_tiles
 from chatsieve.llm.product_code import Decoder, ProductCode
 from chatsieve.llm.rows import attach
 from chatsieve.operators.graphs import connected_components
 from chatsieve.operators.joins import skewed_join
-from chatsieve.sources.workspace import materialize
+from chatsieve.sources.workspace import discard, materialize
 
 _BUCKET = ("filter", "label", "dimension")
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,8 @@ class EmbeddingDedup:
         Repeated rows link with each other. A null id is never the smallest and is not kept.
         """
         rows = embeddings.select("vec_id", "label", "embedding")
-        nodes = self._distinct_vectors(rows)
-        links = materialize(self._links(nodes), "links")
+        nodes = self._with_cliques(self._with_filters(self._distinct_vectors(rows)))
+        links = materialize(self._compared_links(nodes).union(_clique_links(nodes)), "links")
         degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
         labelled = materialize(
             nodes.select("node", "least_id", "copies")
@@ -84,24 +87,82 @@ class EmbeddingDedup:
             "vectors",
         )
 
-    def _links(self, nodes: DataFrame) -> DataFrame:
-        """Edges ``src, dst`` that span the groups, each with some of the ``links`` of ``src``."""
+    def _with_filters(self, nodes: DataFrame) -> DataFrame:
+        """Add the ``filters`` that each vector passes, of a code that suits the largest label."""
         sizes = nodes.groupBy("label", "dimension").count()
         largest, dimension = sizes.agg(F.max("count"), F.max("dimension")).first()
         code = ProductCode.design(
             largest or 0, dimension or 0, self.min_cosine, self.recall, self.seed
         )
+        decoded = materialize(nodes.withColumn("filters", _filters("embedding", code)), "vectors")
+        discard(nodes)
+        return decoded
+
+    def _with_cliques(self, nodes: DataFrame) -> DataFrame:
+        """Add the ``clique`` of vectors that are sure to link, as a group of near copies is.
+
+        Each vector is held against the mean of its most crowded filter. Those within half the
+        threshold angle of it are within the whole angle of each other, without being compared.
+        """
+        members = nodes.select("node", "label", "dimension", F.explode("filters").alias("filter"))
+        crowds = members.groupBy(*_BUCKET).count().where(F.col("count") > self.shard_size)
+        crowds = materialize(crowds.withColumn("clique", F.monotonically_increasing_id()), "crowds")
+        if crowds.isEmpty():
+            return nodes.withColumn("clique", F.lit(None).cast("bigint"))
+        candidates = (
+            skewed_join(members, crowds, *_BUCKET)
+            .groupBy("node")
+            .agg(F.max(F.struct("count", "clique"))["clique"].alias("clique"))
+            .join(nodes.select("node", "embedding"), "node")
+            .select("node", "clique", _unit(F.col("embedding")).alias("unit"))
+        )
+        centres = (
+            candidates.select("clique", F.posexplode("unit").alias("axis", "value"))
+            .groupBy("clique", "axis")
+            .agg(F.sum("value").alias("sum"))
+            .groupBy("clique")
+            .agg(F.sort_array(F.collect_list(F.struct("axis", "sum")))["sum"].alias("sums"))
+            .select("clique", _unit(F.col("sums")).alias("centre"))
+        )
+        half_angle = math.sqrt((1 + self.min_cosine) / 2) + _ROUNDING_MARGIN
+        is_close = _dot(F.col("unit"), F.col("centre")) >= half_angle
+        close = skewed_join(candidates, centres, "clique").where(is_close)
+        return nodes.join(materialize(close.select("node", "clique"), "cliques"), "node", "left")
+
+    def _compared_links(self, nodes: DataFrame) -> DataFrame:
+        """Edges ``src, dst`` that span the groups, each with some of the ``links`` of ``src``."""
         members = (
-            nodes.withColumn("filters", _filters(F.col("embedding"), code))
-            .select("*", F.posexplode_outer("filters").alias("place", "filter"))
+            nodes.select("*", F.posexplode("filters").alias("place", "filter"))
             .withColumn("earlier", F.slice("filters", 1, F.col("place")))
-            .select(*_BUCKET, "node", "copies", "embedding", "earlier")
+            .select(*_BUCKET, "node", "copies", "clique", "embedding", "earlier")
         )
         verify = partial(_verify, self.min_cosine)
         schema = "src BIGINT, dst BIGINT, links BIGINT"
         return map_tiles(members, _BUCKET, self.shard_size, verify, schema)
 
 
+def _clique_links(nodes: DataFrame) -> DataFrame:
+    """The links inside cliques, in the form of the compared ones."""
+    members = nodes.dropna(subset="clique").select("node", "copies", "clique")
+    totals = F.min("node").alias("dst"), F.sum("copies").alias("rows")
+    joined = skewed_join(members, members.groupBy("clique").agg(*totals), "clique")
+    return joined.select("node", "dst", F.col("rows") - F.col("copies"))
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _unit(vector: Column) -> Column:
+    """``_unit_rows`` for one array; all of its values become null if it is zero."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(values, lambda value: F.try_divide(value, by)))
+
+    scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return let(scaled, lambda values: divided(values, F.sqrt(_dot(values, values))))
+
+
 def _canonical(embedding: Column) -> Column:
     """The vector with negative zeros made positive, so that equal vectors hash alike."""
     return F.transform(embedding, lambda value: F.when(value == 0, F.abs(value)).otherwise(value))
@@ -114,7 +175,7 @@ def _unit_rows(values: np.ndarray, rows: int) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
-def _filters(embedding: Column, code: ProductCode) -> Column:
+def _filters(embedding: str, code: ProductCode) -> Column:
     """The filters that a vector passes, in rising order."""
 
     @F.arrow_udf("ARRAY<BIGINT>")
@@ -137,12 +198,15 @@ def _verify(
     """Count and span each tile's links. A pair counts only in the first filter that it shares."""
     nodes, copies, sides = (batch[name].to_numpy() for name in ("node", "copies", "side"))
     vectors, earlier = batch["embedding"], batch["earlier"]
+    cliques = batch["clique"].fill_null(-1).to_numpy()
+    cliques = np.where(cliques < 0, -1 - np.arange(len(nodes)), cliques)
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes))
     for start, stop in pairwise(offsets.tolist()):
         size, side = stop - start, sides[start:stop]
         units = _unit_rows(vectors[start:stop].flatten().to_numpy(), size)
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
         is_linked = units[left] @ units[right].T >= min_cosine
+        is_linked &= cliques[start + left, None] != cliques[start + right]
         if not side[0]:
             is_linked = np.triu(is_linked, 1)
         if not is_linked.any():

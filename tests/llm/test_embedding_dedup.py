@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chatsieve.llm import queries
 from chatsieve.llm.embedding_dedup import EmbeddingDedup
@@ -63,7 +64,7 @@ def test_a_crowded_group_and_a_chain_match_all_pairs(spark, shard_size):
     centre, *chain = units(draw.normal(size=(2, 32)))[:, None]
     for _ in range(40):
         chain.append(turned(draw, chain[-1], 0.96))
-    crowd = turned(draw, np.repeat(centre, 200, axis=0), 0.99)
+    crowd = np.vstack([turned(draw, np.repeat(centre, 100, axis=0), c) for c in (0.99, 0.96)])
     vectors = np.vstack([crowd, crowd[:50], 3 * crowd[:9], *chain, draw.normal(size=(300, 32))])
     data = [(7 * n, vector.tolist(), int(n % 50 == 3)) for n, vector in enumerate(vectors)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
@@ -71,6 +72,15 @@ def test_a_crowded_group_and_a_chain_match_all_pairs(spark, shard_size):
     assert found == plain_groups(data)
 
 
+def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark):
+    """In each of its filters, this group would take 800 million comparisons."""
+    size = 40_000
+    embedding = F.array(*(F.randn(axis) / 20 + axis % 3 - 1 for axis in range(16)))
+    data = spark.range(size).select("id", embedding, F.lit(0)).toDF("vec_id", "embedding", "label")
+    found = EmbeddingDedup().groups(data).groupBy("n_links", "component_id").count()
+    assert rows(found) == [(size - 1, 0, size)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     data = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
