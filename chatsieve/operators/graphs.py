@@ -123,7 +123,7 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The edges among the largest set of nodes that all have ``k`` neighbours inside the set.
 
-    ``edges`` must be distinct and hold both directions. They stay in place: in each round the nodes
+    ``edges`` must be distinct and hold both directions. They stay in place: in each step the nodes
     that drop out tell their neighbours, and a table counts how many each of those has ``left``.
     """
     edges, is_weak = materialize(edges, "links"), F.col("left") < k

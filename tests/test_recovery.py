@@ -11,7 +11,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from chatsieve import Rules, decode_messages, schemas
 from chatsieve.plans import delivery, publishing
