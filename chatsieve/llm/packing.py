@@ -15,17 +15,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from chatsieve.llm.batches import offsets_of
 from chatsieve.llm.hashing import scramble
 from chatsieve.llm.hilbert import fit_curve
 from chatsieve.llm.rows import IDENTITY, identity
-from chatsieve.llm.tokens import Vocabulary, encode_by_word, encode_texts
+from chatsieve.llm.tokens import Vocabulary, encoder
 from chatsieve.operators.ordered import SlicedOrder, in_ranges, with_position, with_preceding
 from chatsieve.sources.workspace import materialize
 
 VECTOR_WIDTH = 64
+# Tokenizing gets faster as a task learns words, so smaller input splits are joined up to this.
+BYTES_PER_TASK = 128 << 20
+
+_COUNTERS = 16 * VECTOR_WIDTH
 
 
 @dataclass(frozen=True)
@@ -89,22 +92,21 @@ class Packer:
     def _encoded(self, docs: DataFrame, id_type: np.dtype) -> DataFrame:
         """Each row with a unique number, its packed ``ids`` and its hashed ``vector``."""
         definition = docs.sparkSession.sparkContext.broadcast(self.vocabulary.definition)
-        encode = encode_by_word if self.vocabulary.by_word else encode_texts
+        by_word = self.vocabulary.by_word
         ending = np.array([self.vocabulary.end_id], id_type).tobytes()
 
         @F.arrow_udf("STRUCT<ids: BINARY, vector: BINARY>")
         def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = Tokenizer.from_str(definition.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+            encode = encoder(definition.value, by_word)
             for texts in batches:
-                rows = [
-                    (ids.astype(id_type).tobytes() + ending, _hashed_vector(ids))
-                    for ids in encode(tokenizer, texts)
-                ]
+                lists = encode(texts)
+                rows = [(ids.astype(id_type).tobytes() + ending, _hashed(ids)) for ids in lists]
+                # Arrow would hold on to its large word tables for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
                 yield pa.array(rows, pa.struct({"ids": pa.binary(), "vector": pa.binary()}))
 
-        tokenized = docs.select("doc_id", *identity("text"), tokenize("text").alias("tokens"))
+        tokens = tokenize("text").alias("tokens")
+        tokenized = _in_large_tasks(docs).select("doc_id", *identity("text"), tokens)
         return tokenized.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
@@ -125,12 +127,19 @@ class Packer:
         return summed.select("row", "copy", F.coalesce("position", F.lit(0)).alias("position"))
 
 
-def _hashed_vector(ids: np.ndarray) -> bytes:
+def _in_large_tasks(docs: DataFrame) -> DataFrame:
+    """Fewer partitions, without a shuffle, as long as every core still gets one."""
+    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
+    return docs.coalesce(min(tasks, 2**31 - 1))
+
+
+def _hashed(ids: np.ndarray) -> bytes:
     """Signed feature hashing of the damped token counts, as a unit vector in signed bytes."""
-    distinct, counts = np.unique(ids, return_counts=True)
-    slots = scramble(distinct.astype(np.uint64)) % np.uint64(2 * VECTOR_WIDTH)
-    sums = np.bincount(slots.astype(np.int64), np.sqrt(counts), 2 * VECTOR_WIDTH)
-    vector = sums[:VECTOR_WIDTH] - sums[VECTOR_WIDTH:]
+    counters = scramble(ids.astype(np.uint64)).view(np.int64) & (_COUNTERS - 1)
+    damped = np.sqrt(np.bincount(counters, minlength=_COUNTERS))
+    added, subtracted = damped.reshape(2, -1, VECTOR_WIDTH).sum(axis=1)
+    vector = added - subtracted
     return np.rint(127 * vector / max(np.sqrt(vector @ vector), 1e-9)).astype(np.int8).tobytes()
 
 

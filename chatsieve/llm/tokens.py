@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,16 +15,21 @@ from tokenizers import Tokenizer
 
 from chatsieve.llm.batches import offsets_of, spans_up_to, text_chunks
 
+# A task remembers the ids of the words that it meets first, which include all frequent ones.
+KNOWN_WORD_BYTES = 32 << 20
+
 _WORDS_PER_CALL = 256
-_WORDS_PER_LOOKUP = 1 << 16
+_WORDS_AT_ONCE = 1 << 16
+_SEPARATOR = "\n"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON ``definition`` and the id that ends a document.
 
-    ``by_word`` states that the tokenizer drops white space and never looks across it. Each
-    distinct word of a batch is then encoded only once, which gives the same ids much faster.
+    ``by_word`` states that the tokenizer drops white space, never looks across it, and parts a
+    letter from a following full stop or comma. A word that was met before is then not encoded
+    again, which gives the same ids much faster.
     """
 
     definition: str = field(repr=False)
@@ -41,32 +47,69 @@ class Vocabulary:
         return np.dtype("<u2" if largest < 2**16 else "<u4")
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The ids of each text, without special tokens around them."""
+def encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function from texts to the ids of each, without special tokens around them."""
+    # A task has one core, and each further thread would keep a cache that outlives the tokenizer.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _WordEncoder(tokenizer) if by_word else partial(_encode_texts, tokenizer)
+
+
+class _WordEncoder:
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        tokenizer.add_special_tokens([_SEPARATOR])
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words, numbered_texts = _numbered_words(texts.fill_null("").cast(pa.string()))
+        detached = pc.replace_substring_regex(words, r"([A-Za-z])([.,])$", r"\1 \2")
+        parts, numbered_words = _numbered_words(detached)
+        word_ids = _spelled_out(numbered_words, self._look_up(parts))
+        for start, stop in spans_up_to(numbered_texts.value_lengths().to_numpy(), _WORDS_AT_ONCE):
+            for ids in _spelled_out(numbered_texts[start:stop], word_ids):
+                yield ids.values.to_numpy()
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, _encode_words(self._tokenizer, new)])
+        if self._words.nbytes + self._ids.nbytes < KNOWN_WORD_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     for chunk in text_chunks(texts):
         for encoding in tokenizer.encode_batch_fast(chunk, add_special_tokens=False):
             yield np.array(encoding.ids, np.int32)
 
 
-def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Like ``encode_texts``, for a tokenizer that treats each word on its own."""
-    words = pc.ascii_split_whitespace(texts.fill_null(""))
-    counts = words.value_lengths().to_numpy()
-    words, offsets = words.flatten().dictionary_encode(), offsets_of(counts)
-    known = _encode_words(tokenizer, words.dictionary)
-    for start, stop in spans_up_to(counts, _WORDS_PER_LOOKUP):
-        by_word = known.take(words.indices[offsets[start] : offsets[stop]])
-        ids = by_word.values.to_numpy()
-        ends = by_word.offsets.to_numpy()[offsets[start : stop + 1] - offsets[start]]
-        yield from (ids[first:last] for first, last in pairwise(ends.tolist()))
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, and each text as a list of their numbers."""
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.values.dictionary_encode()
+    return words.dictionary, pa.ListArray.from_arrays(lists.offsets, words.indices)
+
+
+def _spelled_out(numbered: pa.ListArray, ids: pa.ListArray) -> pa.ListArray:
+    """Each list of word numbers as the ids of those words."""
+    by_word = ids.take(numbered.flatten())
+    offsets = by_word.offsets.take(offsets_of(numbered.value_lengths()))
+    return pa.ListArray.from_arrays(offsets, by_word.values)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-    for chunk in text_chunks(words):
-        for start in range(0, len(chunk), _WORDS_PER_CALL):
-            some = chunk[start : start + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+    """Encode many words per call, with a separator that shows where each one's ids end."""
+    joined = [
+        _SEPARATOR.join([*chunk[start : start + _WORDS_PER_CALL], ""])
+        for chunk in text_chunks(words)
+        for start in range(0, len(chunk), _WORDS_PER_CALL)
+    ]
+    ids = np.concatenate(list(_encode_texts(tokenizer, pa.array([*joined, ""]))))
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+    offsets = np.append(0, ends - np.arange(len(ends)))
+    return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
