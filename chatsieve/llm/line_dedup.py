@@ -31,9 +31,12 @@ _OUTLINE = """STRUCT<
 
 
 def remove_repeated_blocks(
-    docs: DataFrame, min_block_chars: int = 20, max_frequency: int = 1000
+    docs: DataFrame,
+    min_block_chars: int = 20,
+    max_frequency: int = 1000,
+    count_as: str = "lines_removed",
 ) -> DataFrame:
-    """Delete from each ``text`` what a smaller ``doc_id`` has too, and add ``lines_removed``.
+    """Delete from each ``text`` what a smaller ``doc_id`` has too, and count the lines that go.
 
     A block is a run of lines with at least ``min_block_chars`` characters in all. Lines are
     compared without the ASCII white space around them; blank ones are skipped, and go only with
@@ -70,8 +73,9 @@ def remove_repeated_blocks(
     discard(repeats)
 
     found = unused_name(docs, "cuts")
-    edited = _without_blocks(F.col("text"), F.col(found)["blocks"])
-    return attach(docs, cuts, document, found).withColumns(edited).drop(found)
+    text, count = _without_blocks(F.col("text"), F.col(found)["blocks"])
+    joined = attach(docs, cuts, document, found)
+    return joined.withColumns({"text": text, count_as: count}).drop(found)
 
 
 def _outlines(texts: list[str], min_chars: int) -> pa.Array:
@@ -158,8 +162,8 @@ def _all_blocks(old: np.ndarray, new: np.ndarray, sizes: np.ndarray, min_chars:
     return found
 
 
-def _without_blocks(text: Column, blocks: Column) -> dict[str, Column]:
-    """The new ``text`` and ``lines_removed``; ``blocks`` is null for a text that loses nothing."""
+def _without_blocks(text: Column, blocks: Column) -> tuple[Column, Column]:
+    """The new text and its lost lines; ``blocks`` is null for a text that loses nothing."""
     numbers = F.flatten(F.transform(blocks, lambda each: F.sequence(each["first"], each["last"])))
     rest = let(
         F.split(text, "\n"),
@@ -169,7 +173,5 @@ def _without_blocks(text: Column, blocks: Column) -> dict[str, Column]:
         ),
     )
     edited = F.regexp_replace(F.array_join(rest, "\n"), r"\A\s++\z", "")
-    return {
-        "text": F.when(blocks.isNull(), text).otherwise(edited),
-        "lines_removed": F.coalesce(F.array_size(F.array_distinct(numbers)), F.lit(0)),
-    }
+    count = F.coalesce(F.array_size(F.array_distinct(numbers)), F.lit(0))
+    return F.when(blocks.isNull(), text).otherwise(edited), count
