@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm.batches import offsets_of, places_in, text_function
 from chatsieve.llm.byte_network import PADDING, Architecture, ByteNetwork
-from chatsieve.operators.ordered import top_per_key
+from chatsieve.llm.rows import even_sample
 
 UNDETERMINED = "und"
 WINDOWS_PER_EXAMPLE = 4
@@ -90,9 +90,9 @@ def _example_windows(docs: DataFrame, limit: int, shape: Architecture) -> list[t
 
     labelled = docs.select("lang", "text", F.xxhash64("doc_id").alias("draw")).dropna(subset="lang")
     draws = labelled.select("lang", "draw").distinct()
-    chosen = top_per_key(draws, ["lang"], [F.col("draw")], limit).orderBy("place", "lang")
+    chosen = even_sample(draws, F.col("draw"), limit, F.col("lang"))
     samples = (
-        labelled.join(F.broadcast(chosen.limit(limit)), ["lang", "draw"])
+        labelled.join(F.broadcast(chosen), ["lang", "draw"])
         .where(_has_letter())
         .withColumn("sample", text_function(spaced_windows, "BINARY")("text"))
         .groupBy("lang", "draw")

@@ -1,4 +1,4 @@
-"""Bringing decisions made on narrow tables back to the rows they concern."""
+"""Choosing rows, and bringing decisions made on narrow tables back to the rows they concern."""
 
 from __future__ import annotations
 
@@ -29,6 +29,18 @@ def attach(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], name:
     return rows.join(table.select(F.struct("*").alias(name)), same, "left")
 
 
+def even_sample(rows: DataFrame, draw: Column, limit: int, group: Column | int = 0) -> DataFrame:
+    """At most ``limit`` rows, about as many from each ``group``, with the least hashes ``draw``.
+
+    A row's rank in its group is estimated from its hash, so no group has to be sorted in one task.
+    """
+    sizes = rows.groupBy(F.xxhash64(F.lit(group)).alias("group")).count()
+    size = unused_name(rows, "size")
+    rank = (draw / 2.0**64 + 0.5) * F.col(size)["count"]
+    ranked = attach(rows, sizes, {"group": F.xxhash64(F.lit(group))}, size).where(rank <= limit)
+    return ranked.orderBy(rank, *rows.columns).limit(limit).drop(size)
+
+
 def identity(*content: str) -> list[Column]:
     """The ``IDENTITY`` columns, which tell documents apart even if ids are null or reused."""
     return [F.xxhash64("doc_id").alias(IDENTITY[0]), F.xxhash64(*content).alias(IDENTITY[1])]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm.batches import text_function
 from chatsieve.llm.hashing import RangeHashes
-from chatsieve.llm.rows import unused_name
+from chatsieve.llm.rows import even_sample, unused_name
 from chatsieve.llm.segments import ExtremeValues, joint_surprise, maximal_segments
 from chatsieve.llm.terms import MAX_BROADCAST_TERMS, TermTable, Weigh, Words, term_counts
 from chatsieve.sources.workspace import discard, materialize
@@ -114,13 +114,12 @@ class ToxicityModel:
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``text``, ``toxic`` and ``family`` of one labelled document per family of near copies."""
-    chosen = (
+    known = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(limit)
     )
+    chosen = even_sample(known, F.xxhash64("doc_id"), limit)
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
