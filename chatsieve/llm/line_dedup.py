@@ -2,6 +2,7 @@
 
 Texts are reduced to outlines of line hashes. Documents that share a rare hash are aligned with
 patience diff, and the later one loses the common blocks. Only that last step moves any text.
+A long outline is cut into overlapping parts, so that a pair costs little however long its texts.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ from chatsieve.llm.rows import attach, unused_name
 from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import discard, materialize
 
+LINES_PER_PART = 256
+
 _BLANKS = " \t\x0b\x0c\r"
 _DOCUMENT = ("doc_id", "digest")
-_OUTLINE = """STRUCT<
+_PART = (*_DOCUMENT, "part")
+_OUTLINE = """ARRAY<STRUCT<
     lines: ARRAY<STRUCT<hash: BIGINT, size: INT, number: INT>>,
     keys: ARRAY<STRUCT<key: BIGINT, first: INT, last: INT>>
->"""
+>>"""
 
 
 def remove_repeated_blocks(
@@ -55,8 +59,9 @@ def remove_repeated_blocks(
     outlines = materialize(
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", document["digest"].alias("digest"), outline("text").alias("outline"))
-        .select(*_DOCUMENT, "outline.*")
-        .dropDuplicates(_DOCUMENT),
+        .select(*_DOCUMENT, F.posexplode_outer("outline").alias("part", "content"))
+        .select(*_PART, "content.*")
+        .dropDuplicates(_PART),
         "outlines",
     )
     repeats = materialize(_repeated_keys(outlines), "repeats")
@@ -79,11 +84,18 @@ def remove_repeated_blocks(
 
 
 def _outlines(texts: list[str], min_chars: int) -> pa.Array:
-    """Per text, its non-blank lines and the hashes of its shortest blocks."""
+    """Per part of each text, its non-blank lines and the hashes of its shortest blocks."""
     stripped = ([line.strip(_BLANKS) for line in text.split("\n")] for text in texts)
     numbered = [[(at, line) for at, line in enumerate(lines) if line] for lines in stripped]
-    counts = np.array([len(lines) for lines in numbered], np.int64)
-    flat = [entry for lines in numbered for entry in lines]
+    # A shortest block has at most ``min_chars`` lines, so each lies wholly in some part.
+    firsts = [range(0, len(lines), LINES_PER_PART) for lines in numbered]
+    parts = [
+        lines[first : first + LINES_PER_PART + min_chars]
+        for lines, own in zip(numbered, firsts)
+        for first in own
+    ]
+    counts = np.array([len(lines) for lines in parts], np.int64)
+    flat = [entry for lines in parts for entry in lines]
     hashes = np.array([xxhash.xxh3_64_intdigest(line.encode()) for _, line in flat], np.uint64)
     sizes = np.array([len(line) for _, line in flat], np.int32)
     numbers = np.array([number for number, _ in flat], np.int32)
@@ -97,7 +109,8 @@ def _outlines(texts: list[str], min_chars: int) -> pa.Array:
     }
     offsets = offsets_of(counts)
     lists = [_lists(lines, offsets), _lists(keys, np.searchsorted(starts, offsets))]
-    return pa.StructArray.from_arrays(lists, ["lines", "keys"])
+    contents = pa.StructArray.from_arrays(lists, ["lines", "keys"])
+    return pa.ListArray.from_arrays(offsets_of([len(own) for own in firsts]), contents)
 
 
 def _shortest_blocks(sizes: np.ndarray, counts: np.ndarray, min_chars: int) -> np.ndarray:
@@ -120,14 +133,18 @@ def _lists(fields: dict[str, np.ndarray], offsets: np.ndarray) -> pa.Array:
 
 def _repeated_keys(outlines: DataFrame) -> DataFrame:
     """Every use of a key after the first document that has it, which is its ``origin``."""
-    uses = outlines.select(*_DOCUMENT, F.inline("keys"))
+    uses = outlines.select(*_PART, F.inline("keys"))
     shared = (
-        outlines.select("doc_id", F.explode(F.array_distinct("keys.key")).alias("key"))
+        outlines.select(_origin(), F.explode(F.array_distinct("keys.key")).alias("key"))
         .groupBy("key")
-        .agg(F.min("doc_id").alias("origin"), F.count("*").alias("frequency"))
+        .agg(F.min("origin").alias("origin"), F.count("*").alias("frequency"))
         .where(F.col("frequency") > 1)
     )
-    return skewed_join(uses, shared, "key").where(F.col("origin") < F.col("doc_id"))
+    return skewed_join(uses, shared, "key").where(F.col("origin.doc_id") < F.col("doc_id"))
+
+
+def _origin() -> Column:
+    return F.struct("doc_id", "part").alias("origin")
 
 
 def _aligned_blocks(repeats: DataFrame, outlines: DataFrame, min_chars: int) -> DataFrame:
@@ -144,9 +161,9 @@ def _aligned_blocks(repeats: DataFrame, outlines: DataFrame, min_chars: int) ->
             found.append([(numbers[c + block[0]], numbers[c + block[-1]]) for block in blocks])
         return pa.array(found, pa.list_(pa.struct({"first": pa.int32(), "last": pa.int32()})))
 
-    pairs = repeats.select(*_DOCUMENT, "origin").distinct()
-    origins = outlines.select(F.col("doc_id").alias("origin"), F.col("lines.hash").alias("earlier"))
-    pairs = skewed_join(pairs, outlines.drop("keys"), *_DOCUMENT)
+    pairs = repeats.select(*_PART, "origin").distinct()
+    origins = outlines.select(_origin(), F.col("lines.hash").alias("earlier"))
+    pairs = skewed_join(pairs, outlines.drop("keys"), *_PART)
     pairs = skewed_join(pairs, origins, "origin")
     return pairs.select(*_DOCUMENT, F.inline(shared_blocks("earlier", "lines")))
 

@@ -96,6 +96,12 @@ def test_odd_rows_and_a_very_long_text(spark):
     assert rows(result, "doc_id", "text", "lines_removed") == in_order(expected)
 
 
+def test_blocks_of_short_lines_are_found_across_the_parts_of_a_long_text(spark):
+    lines = [f"{number:04d}" for number in range(1000)]
+    texts = ["\n".join(lines), *("\n".join(["new", *lines[at : at + 5]]) for at in range(240, 280))]
+    assert deduplicated(spark, texts) == [texts[0], *["new"] * 40]
+
+
 def test_no_documents(spark):
     assert deduplicated(spark, []) == []
 
