@@ -56,13 +56,6 @@ class Location:
         found = (Location(self.spark, line) for line in sorted(listing.splitlines()))
         return [child for child in found if not child.name.startswith(("_", "."))]
 
-    def files(self) -> list[Location]:
-        """The files that Spark would read here, at any depth, by name."""
-        file_system, path = self._resolve()
-        if file_system.isFile(path):
-            return [self]
-        return [file for child in self.children() for file in child.files()]
-
     def make_folder(self) -> None:
         """Create the folder unless it exists; raise ``OSError`` if that is impossible."""
         file_system, path = self._resolve()

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,13 @@ class FolderLog:
         return self
 
     def entries(self) -> list[str]:
-        """The paths of all entries, in order."""
-        return [
-            entry.path
-            for child in self.location.children()
-            for entry in ([child] if _APPEND.search(child.path) else child.files())
-        ]
+        """The paths of all entries: the files of other writers, then the appends in order."""
+        paths = self._top_level()
+        others = [path for path in paths if not _APPEND.search(path)]
+        if others:
+            reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+            others = sorted(map(unquote, reader.parquet(*others).inputFiles()))
+        return [*others, *(entry.string for entry in _appends(paths))]
 
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given entries, by default of all that exist now."""
