@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatsieve.functions.arrays import running
 from chatsieve.functions.clock import day_of, time_cell, week_of
 from chatsieve.functions.text import count_substring, mask_in_turn, utf16_length, word_pattern
 from chatsieve.operators.blocking import drop_blocked_as_of
@@ -42,15 +43,16 @@ def word_hit_counts(messages: DataFrame, word_log: DataFrame) -> DataFrame:
 def mask_spans(messages: DataFrame, word_log: DataFrame) -> DataFrame:
     """Explain every mask: which word hid which stretch of a message, in UTF-16 units from 0."""
 
-    def gaps_before_matches(text: Column, word: Column) -> Column:
-        gaps = F.transform(F.split(text, word_pattern(word)), utf16_length)
-        return F.slice(gaps, 1, count_substring(text, word).cast("int"))
+    def match_ends(text: Column, word: Column) -> Column:
+        count = count_substring(text, word).cast("int")
+        gaps = F.slice(F.split(text, word_pattern(word)), 1, count)
+        steps = F.transform(gaps, lambda gap: utf16_length(gap) + utf16_length(word))
+        return running(steps, lambda total, step: total + step)
 
-    turns = Dictionary.current(word_log).turns(messages, gaps_before_matches, "array<int>")
-    matches = turns.select("seq", "word", F.posexplode("value").alias("index", "gap"))
+    turns = Dictionary.current(word_log).turns(messages, match_ends, "array<int>")
+    matches = turns.select("seq", "word", F.explode("value").alias("end"))
     units = utf16_length(F.col("word"))
-    unmasked_so_far = F.sum("gap").over(Window.partitionBy("seq", "word").orderBy("index"))
-    start = (unmasked_so_far + F.col("index") * units).cast("int")
+    start = F.col("end") - units
     return matches.select("seq", "word", start.alias("start_unit"), units.alias("units"))
 
 
