@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.arrays import let
+from chatsieve.functions.arrays import let
 from chatsieve.llm.batches import offsets_of, places_in
 from chatsieve.llm.buckets import least_reachable, map_tiles
 from chatsieve.llm.product_code import Decoder, ProductCode

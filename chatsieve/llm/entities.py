@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatsieve.llm.arrays import let, running
+from chatsieve.functions.arrays import let, running
 
 WORD = r"[\p{L}\p{M}\p{N}]++"
 

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.arrays import let
+from chatsieve.functions.arrays import let
 from chatsieve.llm.batches import offsets_of, places_in, text_function
 from chatsieve.llm.hashing import RangeHashes
 from chatsieve.llm.patience import common_blocks, moved_blocks

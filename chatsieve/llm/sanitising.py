@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.arrays import let, running
+from chatsieve.functions.arrays import let, running
 from chatsieve.llm.entities import PERSONAL_DATA, WORD, Detector, lower_words, matches
 from chatsieve.llm.rows import attach, unused_name
 from chatsieve.operators.joins import skewed_join

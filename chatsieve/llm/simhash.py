@@ -18,7 +18,7 @@ from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import materialize
 
 SEED = 42
-# At distance 4, three blocks send a fingerprint to 31 anchors and two blocks to 188, but those are
+# At distance 4, three blocks send a fingerprint to 32 anchors and two blocks to 188, but those are
 # a thousand times as many. From this many fingerprints on, the saved comparisons are worth it.
 MANY_FINGERPRINTS = 100_000_000
 
