@@ -13,6 +13,7 @@ from chatsieve.llm.language import LanguageIdentifier
 from chatsieve.llm.line_dedup import remove_repeated_blocks
 from chatsieve.llm.presets import training_mixture, training_packer
 from chatsieve.llm.queries import piece_checksums, read_table
+from chatsieve.llm.rows import unused_name
 from chatsieve.llm.simhash import SimHashDedup
 from chatsieve.sources.workspace import discard, materialize
 
@@ -24,11 +25,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the lines that earlier documents have, and the documents that lose all of theirs."""
-    edited = remove_repeated_blocks(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    is_edited = F.col("lines_removed") > 0
-    n_chars = F.when(is_edited, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return edited.where(~is_edited | (F.col("text") != "")).select(F.inline(F.array(row)))
+    removed = unused_name(docs, "lines_removed")
+    is_edited = F.col(removed) > 0
+    return (
+        remove_repeated_blocks(docs, count_as=removed)
+        .where(~is_edited | (F.col("text") != ""))
+        .withColumn("n_chars", F.when(is_edited, F.length("text")).otherwise(F.col("n_chars")))
+        .drop(removed)
+    )
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
