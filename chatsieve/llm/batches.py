@@ -21,11 +21,16 @@ def spans_up_to(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([0, *cuts.tolist(), len(weights)])
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Whole texts in order, about ``size`` bytes at a time."""
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    return (texts[start:stop] for start, stop in spans_up_to(lengths, size))
+
+
 def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
     """All texts in order, a few at a time. Nulls become empty and broken UTF-8 is replaced."""
-    encoded = texts.cast(pa.binary()).fill_null(b"")
-    for start, stop in spans_up_to(pc.binary_length(encoded).to_numpy(), CHUNK_BYTES):
-        yield [text.decode(errors="replace") for text in encoded[start:stop].to_pylist()]
+    for chunk in slices(texts.cast(pa.binary()), CHUNK_BYTES):
+        yield [(text or b"").decode(errors="replace") for text in chunk.to_pylist()]
 
 
 def text_function(

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.batches import offsets_of
+from chatsieve.llm.batches import offsets_of, slices
 from chatsieve.llm.hashing import scramble
 from chatsieve.llm.hilbert import fit_curve
 from chatsieve.llm.rows import IDENTITY, identity
@@ -28,6 +29,7 @@ VECTOR_WIDTH = 64
 # Tokenizing gets faster as a task learns words, so smaller input splits are joined up to this.
 BYTES_PER_TASK = 128 << 20
 
+_BYTES_AT_ONCE = 6 << 20
 _COUNTERS = 16 * VECTOR_WIDTH
 
 
@@ -98,10 +100,10 @@ class Packer:
         @F.arrow_udf("STRUCT<ids: BINARY, vector: BINARY>")
         def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = encoder(definition.value, by_word)
-            for texts in batches:
+            for texts in chain.from_iterable(slices(each, _BYTES_AT_ONCE) for each in batches):
                 lists = encode(texts)
                 rows = [(ids.astype(id_type).tobytes() + ending, _hashed(ids)) for ids in lists]
-                # Arrow would hold on to its large word tables for as long as the worker lives.
+                # Arrow would hold on to its word tables for as long as the worker lives.
                 pa.default_memory_pool().release_unused()
                 yield pa.array(rows, pa.struct({"ids": pa.binary(), "vector": pa.binary()}))
 

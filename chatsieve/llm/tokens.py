@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from chatsieve.llm.batches import offsets_of, spans_up_to, text_chunks
 
 # A task remembers the ids of the words that it meets first, which include all frequent ones.
-KNOWN_WORD_BYTES = 32 << 20
+KNOWN_WORD_BYTES = 24 << 20
 
 _WORDS_PER_CALL = 256
 _WORDS_AT_ONCE = 1 << 16
@@ -73,7 +73,10 @@ class _WordEncoder:
                 yield ids.values.to_numpy()
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built over the second list, which had better be the short one.
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, _encode_words(self._tokenizer, new)])
