@@ -5,7 +5,7 @@ It only shortlists words; the masking itself stays with Spark's own string funct
 that runs in a task is a closure, so executors do not need this package.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -17,6 +17,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from chatsieve.functions.text import MASK
 
+# A shorter piece of a word is in so many texts that searching for it would save nothing.
+MIN_CLUE_LENGTH = 3
+
 
 def shortlist_type(entry_type: StructType) -> ArrayType:
     """Entries with two findings about the text at hand.
@@ -63,23 +66,16 @@ def word_search(
 
 
 def _matcher(needles: list[str]) -> Callable[[pa.Array], tuple[np.ndarray, ...]]:
-    """A function from texts to sorted pairs of text and needle number, and the two findings.
-
-    An asterisk in a needle can also match what another word has masked, so beside any hit it
-    counts as a wildcard. It may stand for no sign at all, because two asterisks can hide one.
-    """
-    count, lengths = len(needles), np.array([len(needle.encode()) for needle in needles])
+    """A function from texts to sorted pairs of text and needle number, and the two findings."""
+    clues, match_wildcards = _wildcard_matcher(needles)
+    keys = [key.encode() for key in (*needles, *clues)]
+    count, lengths = len(needles), np.array([len(key) for key in keys])
     automaton = ahocorasick.Automaton()
-    for number, needle in enumerate(needles):
+    for number, key in enumerate(keys):
         # Bytes are searched as Latin-1 characters, so that positions are byte offsets.
-        key = needle.encode().decode("latin-1")
-        automaton.add_word(key, (*automaton.get(key, ()), number))
+        signs = key.decode("latin-1")
+        automaton.add_word(signs, (*automaton.get(signs, ()), number))
     automaton.make_automaton()
-    wildcards = {
-        number: "".join("(?s:.?)" if sign == MASK else rf"\x{{{ord(sign):x}}}" for sign in needle)
-        for number, needle in enumerate(needles)
-        if MASK in needle
-    }
 
     def match(texts: pa.Array) -> tuple[np.ndarray, ...]:
         bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
@@ -93,16 +89,15 @@ def _matcher(needles: list[str]) -> Callable[[pa.Array], tuple[np.ndarray, ...]]
         starts, rows = ends - lengths[found], np.searchsorted(bounds, ends) - 1
         capitals = np.flatnonzero(np.frombuffer(joined, "u1") != np.frombuffer(folded, "u1"))
         has_capital = np.searchsorted(capitals, starts) < np.searchsorted(capitals, ends)
-        inside_one_text = starts >= bounds[rows]
+        is_needle = (found < count) & (starts >= bounds[rows])
+        hit_rows = np.unique(rows[is_needle])
+        is_clue = (found >= count) & np.isin(rows, hit_rows)
 
         # A pair is packed into one number, which sorts by text and then by needle.
-        occurring = (rows * count + found)[inside_one_text]
-        inexact = [occurring[has_capital[inside_one_text]]]
-        hit_rows = np.unique(rows[inside_one_text])
-        hit_texts = pc.ascii_lower(texts.take(hit_rows))
-        for number, pattern in wildcards.items():
-            fits = pc.match_substring_regex(hit_texts, pattern).to_numpy(zero_copy_only=False)
-            inexact.append(hit_rows[fits] * count + number)
+        occurring = (rows * count + found)[is_needle]
+        inexact = [occurring[has_capital[is_needle]]]
+        for number, fits in match_wildcards(texts, hit_rows, found[is_clue] - count, rows[is_clue]):
+            inexact.append(fits * count + number)
 
         pairs = np.unique(np.concatenate([occurring, *inexact]))
         is_verbatim = ~np.isin(pairs, np.concatenate(inexact))
@@ -111,6 +106,40 @@ def _matcher(needles: list[str]) -> Callable[[pa.Array], tuple[np.ndarray, ...]]
     return match
 
 
+def _wildcard_matcher(needles: list[str]) -> tuple[list[str], Callable[..., Iterator]]:
+    """Clues to search for, and a function from their hits to the rows that wildcard needles fit.
+
+    An asterisk in a needle can also match what another word has masked, so beside any hit it
+    counts as a wildcard. It may stand for no sign at all, because two asterisks can hide one.
+    Such a needle is tried only on texts that hold its clue, the longest piece without asterisks.
+    """
+    by_clue: dict[str, dict[int, str]] = {}
+    for number, needle in enumerate(needles):
+        if MASK in needle:
+            piece = max(needle.split(MASK), key=len)
+            signs = ("(?s:.?)" if sign == MASK else rf"\x{{{ord(sign):x}}}" for sign in needle)
+            clue = piece if len(piece) >= MIN_CLUE_LENGTH else ""
+            by_clue.setdefault(clue, {})[number] = "".join(signs)
+    without_clue = by_clue.pop("", {})
+    with_clue = list(by_clue.values())
+
+    def fitting(texts: pa.Array, rows: np.ndarray, patterns: dict[int, str]) -> Iterator:
+        folded = pc.ascii_lower(texts.take(rows))
+        for number, pattern in patterns.items():
+            yield number, rows[np.asarray(pc.match_substring_regex(folded, pattern))]
+
+    def match(
+        texts: pa.Array, hit_rows: np.ndarray, clues: np.ndarray, clue_rows: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        yield from fitting(texts, hit_rows, without_clue)
+        order = np.argsort(clues)
+        present, firsts = np.unique(clues[order], return_index=True)
+        for clue, rows in zip(present, np.split(clue_rows[order], firsts[1:])):
+            yield from fitting(texts, np.unique(rows), with_clue[clue])
+
+    return list(by_clue), match
+
+
 def _entry_lookup(
     entries: pa.StructArray, word_numbers: np.ndarray
 ) -> Callable[[np.ndarray, pa.Array], np.ndarray]:

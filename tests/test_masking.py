@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from chatsieve import Dictionary, Tables, schemas
+from chatsieve.functions.word_search import _matcher
 from chatsieve.operators.dictionary import current_words
 from chatsieve.operators.redaction import mask_and_count, redact_each
 from tests import model
@@ -31,6 +34,10 @@ CASES = [
     (["\uffffa", "😀\uffff"], "😀\uffffa", "😀**"),
     (["a", "b*c"], "bac", "***"),
     (["b*c"], "bac b*c", "bac ***"),
+    (["a", "blo*t", "blo*ted"], "BLOAT bloxt", "***** bloxt"),
+    (["blo*t"], "bloat blo*t", "bloat *****"),
+    (["red", "**d hat"], "red hat", "*** hat"),
+    (["hat", "red ***"], "red hat, red cap", "*******, red cap"),
     (["a"], None, None),
     ([], "abc", "abc"),
     ([""], "abc", "abc"),
@@ -81,6 +88,20 @@ def test_each_message_gets_the_words_of_its_time(spark, odd_tables, max_shipped)
     assert rows(dictionary.mask(tables.chat_messages), "seq", "text") == expected
 
 
+def test_words_with_asterisks_are_tried_only_on_texts_that_hold_their_clue(monkeypatch):
+    tried, search = [], pc.match_substring_regex
+
+    def record(values, pattern):
+        tried.extend(values.to_pylist())
+        return search(values, pattern)
+
+    monkeypatch.setattr(pc, "match_substring_regex", record)
+    match = _matcher(["a", *(f"w{number:04}*z" for number in range(1, 2000))])
+    found_rows, needles, _, _ = match(pa.array(["banana", "w0007az", "w0008bz", "a w0009"]))
+    assert list(zip(found_rows, needles)) == [(0, 0), (1, 0), (1, 7), (3, 0)]
+    assert tried == ["w0007az", "a w0009"]
+
+
 def test_a_word_never_matches_across_two_texts(spark):
     halves = texts(spark, ["xa", None, "", "bx", "ab"] * 5).coalesce(1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
