@@ -39,7 +39,6 @@ def map_tiles(
     own = F.when(is_apart, open_shards + F.pmod(draw, shards - open_shards))
     own, other = own.otherwise(F.pmod(draw, open_shards)), F.col("other")
     partners = F.when(is_apart, open_shards).otherwise(shards)
-    tile = [*bucket, "tile"]
     tiled = (
         skewed_join(members, crowded, *bucket, how="left")
         .where(partners > 0)
@@ -49,15 +48,20 @@ def map_tiles(
             (F.least(own, other) * shards + F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("tinyint").alias("side"),
         )
-        .repartition(*tile)
-        .sortWithinPartitions(*tile)
     )
+    return map_groups(tiled, [*bucket, "tile"], compare, schema)
 
-    def over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, offsets in _whole_groups(batches, tile):
+
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], compare: CompareTiles, schema: str
+) -> DataFrame:
+    """Call ``compare`` with batches of whole groups, whose size the caller must have bounded."""
+
+    def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, offsets in _whole_groups(batches, keys):
             yield from compare(batch, offsets)
 
-    return tiled.mapInArrow(over_tiles, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_groups, schema)
 
 
 def least_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

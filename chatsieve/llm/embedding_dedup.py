@@ -1,4 +1,8 @@
-"""Near-duplicate embeddings: join vectors on spherical-cap filters, then verify their cosine."""
+"""Near-duplicate embeddings: join vectors on spherical-cap filters, then verify their cosine.
+
+A vector passes dozens of filters and meets only strangers in most of them. The join therefore
+carries short sketches, and a whole vector goes only to where these show a possible near copy.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +20,10 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.arrays import let
 from chatsieve.llm.batches import offsets_of, places_in
-from chatsieve.llm.buckets import least_reachable, map_tiles
+from chatsieve.llm.buckets import least_reachable, map_groups, map_tiles
 from chatsieve.llm.product_code import Decoder, ProductCode
 from chatsieve.llm.rows import attach
+from chatsieve.llm.sign_sketch import SignSketch
 from chatsieve.operators.graphs import connected_components
 from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import discard, materialize
@@ -48,55 +53,61 @@ class EmbeddingDedup:
         its label is null, or its vector is null, zero, or holds a null or non-finite value.
         Repeated rows link with each other. A null id is never the smallest and is not kept.
         """
-        rows = embeddings.select("vec_id", "label", "embedding")
-        nodes = self._with_cliques(self._with_filters(self._distinct_vectors(rows)))
-        links = materialize(self._compared_links(nodes).union(_clique_links(nodes)), "links")
+        nodes = _distinct_vectors(embeddings)
+        candidates = self._candidates(nodes)
+        compared = self._with_cliques(candidates)
+        links = materialize(self._compared_links(compared).union(_clique_links(compared)), "links")
         degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
         labelled = materialize(
-            nodes.select("node", "least_id", "copies")
+            nodes.select("node", "digest", "least_id", "copies")
             .join(degrees, "node", "left")
             .join(connected_components(links), "node", "left")
             .withColumn("component", F.coalesce("component", "node")),
             "groups",
         )
+        for table in (nodes, candidates, links):
+            discard(table)
         smallest = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-        found = nodes.select("node", "label", "embedding").join(
-            skewed_join(labelled, smallest, "component"), "node"
-        )
+        found = skewed_join(labelled, smallest, "component")
 
-        keys = {"label": F.col("label"), "embedding": _canonical(F.col("embedding"))}
+        rows = embeddings.select("vec_id", F.when(_is_usable(), _digest()).alias("digest"))
         copies = F.coalesce("found.copies", F.lit(1))
         component_id = F.coalesce("found.component_id", "vec_id")
-        return attach(rows, found, keys, "found").select(
+        return attach(rows, found, {"digest": F.col("digest")}, "found").select(
             "vec_id",
             (copies - 1 + F.coalesce("found.links", F.lit(0))).alias("n_links"),
             component_id.alias("component_id"),
             (F.col("vec_id") == component_id).eqNullSafe(True).alias("kept"),
         )
 
-    def _distinct_vectors(self, rows: DataFrame) -> DataFrame:
-        """A ``node`` for each usable label and vector, so that copies are compared only once."""
-        is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-        is_nonzero = F.exists("embedding", lambda value: value != 0)
-        return materialize(
-            rows.where(F.col("label").isNotNull() & is_finite & is_nonzero)
-            .groupBy("label", _canonical(F.col("embedding")).alias("embedding"))
-            .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-            .withColumn("dimension", F.size("embedding"))
-            .withColumn("node", F.monotonically_increasing_id()),
-            "vectors",
-        )
+    def _candidates(self, nodes: DataFrame) -> DataFrame:
+        """The vectors that may have a link, with the ``filters`` in which to look for it.
 
-    def _with_filters(self, nodes: DataFrame) -> DataFrame:
-        """Add the ``filters`` that each vector passes, of a code that suits the largest label."""
+        A filter of bounded size is replaced by the circles that its members' sketches form. A
+        crowded one stays whole, to be thinned out by its clique and compared in tiles.
+        """
         sizes = nodes.groupBy("label", "dimension").count()
-        largest, dimension = sizes.agg(F.max("count"), F.max("dimension")).first()
-        code = ProductCode.design(
-            largest or 0, dimension or 0, self.min_cosine, self.recall, self.seed
-        )
-        decoded = materialize(nodes.withColumn("filters", _filters("embedding", code)), "vectors")
-        discard(nodes)
-        return decoded
+        largest, dimension = sizes.agg(F.max("count"), F.max("dimension")).fillna(0).first()
+        code = ProductCode.design(largest, dimension, self.min_cosine, self.recall, self.seed)
+        sketch = SignSketch.design(dimension, self.min_cosine, self.seed)
+        decoded = nodes.withColumn("decoded", _decoded("embedding", code, sketch))
+        decoded = materialize(decoded.select("node", "label", "dimension", "decoded.*"), "filters")
+
+        members = decoded.withColumn("filter", F.explode("filters")).drop("filters")
+        crowds = materialize(self._crowds(members), "crowds")
+        crowded = skewed_join(members, crowds, *_BUCKET).select("node", "filter")
+        sparse = skewed_join(members, crowds, *_BUCKET, how="left_anti")
+        circles = map_groups(sparse, _BUCKET, sketch.circles, "node BIGINT, circle BIGINT")
+        filters = F.sort_array(F.collect_set("filter")).alias("filters")
+        wanted = crowded.union(circles).groupBy("node").agg(filters)
+        candidates = materialize(nodes.drop("digest").join(wanted, "node"), "candidates")
+        discard(decoded)
+        discard(crowds)
+        return candidates
+
+    def _crowds(self, members: DataFrame) -> DataFrame:
+        """The filters that are too full for one task, with the ``count`` of their members."""
+        return members.groupBy(*_BUCKET).count().where(F.col("count") > self.shard_size)
 
     def _with_cliques(self, nodes: DataFrame) -> DataFrame:
         """Add the ``clique`` of vectors that are sure to link, as a group of near copies is.
@@ -105,8 +116,8 @@ class EmbeddingDedup:
         threshold angle of it are within the whole angle of each other, without being compared.
         """
         members = nodes.select("node", "label", "dimension", F.explode("filters").alias("filter"))
-        crowds = members.groupBy(*_BUCKET).count().where(F.col("count") > self.shard_size)
-        crowds = materialize(crowds.withColumn("clique", F.monotonically_increasing_id()), "crowds")
+        crowds = self._crowds(members).withColumn("clique", F.monotonically_increasing_id())
+        crowds = materialize(crowds, "crowds")
         if crowds.isEmpty():
             return nodes.withColumn("clique", F.lit(None).cast("bigint"))
         candidates = (
@@ -141,6 +152,30 @@ class EmbeddingDedup:
         return map_tiles(members, _BUCKET, self.shard_size, verify, schema)
 
 
+def _distinct_vectors(embeddings: DataFrame) -> DataFrame:
+    """A ``node`` for each usable label and vector, so that copies are compared only once."""
+    return materialize(
+        embeddings.where(_is_usable())
+        .groupBy("label", _canonical(F.col("embedding")).alias("embedding"))
+        .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
+        .withColumns({"dimension": F.size("embedding"), "digest": _digest()})
+        .withColumn("node", F.monotonically_increasing_id()),
+        "vectors",
+    )
+
+
+def _is_usable() -> Column:
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    is_nonzero = F.exists("embedding", lambda value: value != 0)
+    return F.col("label").isNotNull() & is_finite & is_nonzero
+
+
+def _digest() -> Column:
+    """128 bits that stand for a usable label and vector, by which rows find their results."""
+    content = "label", _canonical(F.col("embedding"))
+    return F.array(*(F.xxhash64(F.lit(half), *content) for half in range(2)))
+
+
 def _clique_links(nodes: DataFrame) -> DataFrame:
     """The links inside cliques, in the form of the compared ones."""
     members = nodes.dropna(subset="clique").select("node", "copies", "clique")
@@ -175,19 +210,22 @@ def _unit_rows(values: np.ndarray, rows: int) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
-def _filters(embedding: str, code: ProductCode) -> Column:
-    """The filters that a vector passes, in rising order."""
+def _decoded(embedding: str, code: ProductCode, sketch: SignSketch) -> Column:
+    """The ``filters`` that a vector passes, and its ``sketch``."""
 
-    @F.arrow_udf("ARRAY<BIGINT>")
+    @F.arrow_udf("STRUCT<filters: ARRAY<BIGINT>, sketch: BINARY>")
     def list_decode(vectors: pa.Array) -> pa.Array:
         dimensions = vectors.value_lengths().to_numpy()
-        order, lists = np.argsort(dimensions, kind="stable"), [pa.array([], pa.list_(pa.int64()))]
+        lists, sketches = [pa.array([], pa.list_(pa.int64()))], [pa.array([], pa.binary())]
         for dimension in np.unique(dimensions).tolist():
             alike = vectors.filter(dimensions == dimension)
             units = _unit_rows(alike.flatten().to_numpy(), len(alike))
             rows, filters = Decoder(code, dimension).decode(units)
             lists.append(pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), filters))
-        return pa.concat_arrays(lists).take(np.argsort(order))
+            sketches.append(sketch.of(units))
+        fields = [pa.concat_arrays(lists), pa.concat_arrays(sketches)]
+        places = np.argsort(np.argsort(dimensions, kind="stable"))
+        return pa.StructArray.from_arrays(fields, ["filters", "sketch"]).take(places)
 
     return list_decode(embedding)
 

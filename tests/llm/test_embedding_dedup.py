@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chatsieve.llm import queries
-from chatsieve.llm.embedding_dedup import EmbeddingDedup
+from chatsieve.llm.embedding_dedup import EmbeddingDedup, _distinct_vectors
 from chatsieve.llm.product_code import Decoder, ProductCode
+from chatsieve.llm.sign_sketch import SignSketch
 from tests.helpers import frame, in_order, rows, settings
 from tests.llm.corpus import components, with_clashes
 
@@ -48,6 +50,41 @@ def test_list_decoding_finds_exactly_the_directions_that_reach_the_height(blocks
     assert np.array_equal(decoder.decode(vectors), np.nonzero(heights >= needed))
 
 
+@pytest.mark.parametrize("dimension", [3, 64, 400])
+def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones(dimension):
+    draw, sketch = np.random.default_rng(3), SignSketch.design(dimension, 0.93)
+    firsts = units(draw.normal(size=(5000, dimension)))
+
+    def passing(cosine):
+        pairs = np.stack([firsts, turned(draw, firsts, cosine)], axis=1).reshape(-1, dimension)
+        batch = pa.record_batch({"node": np.arange(len(pairs)), "sketch": sketch.of(pairs)})
+        (circles,) = sketch.circles(batch, np.arange(0, len(pairs) + 1, 2))
+        return len(circles) // 2
+
+    assert (passing(0.93), passing(0.0)) == (5000, 0)
+
+
+def test_circles_stay_in_their_bucket_and_are_named_by_their_members():
+    sketch, axes = SignSketch.design(8, 0.93), np.eye(8)
+    vectors = {1: axes[0], 2: axes[0], 3: axes[1], 4: axes[0]}
+    nodes = [1, 3, 2, 2, 1, 4, 1, 2, 4]
+    sketches = sketch.of(np.array([vectors[node] for node in nodes]))
+    batch = pa.record_batch({"node": nodes, "sketch": sketches})
+    (found,) = sketch.circles(batch, np.array([0, 3, 5, 6, 9]))
+    assert found["node"].to_pylist() == [1, 2, 2, 1, 1, 2, 4]
+    assert found["circle"].dictionary_encode().indices.to_pylist() == [0] * 4 + [1] * 3
+
+
+def test_only_vectors_with_a_near_copy_are_moved_and_only_once(spark):
+    draw = np.random.default_rng(4)
+    firsts = units(draw.normal(size=(1500, 128)))
+    vectors = [*firsts, *turned(draw, firsts[:100], 0.99)]
+    data = frame(spark, ((n, vector.tolist(), 0) for n, vector in enumerate(vectors)), EMBEDDING)
+    moved = EmbeddingDedup()._candidates(_distinct_vectors(data))
+    expected = [(n, 1) for n in (*range(100), *range(1500, 1600))]
+    assert rows(moved.select("least_id", F.size("filters"))) == expected
+
+
 def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     draw = np.random.default_rng(1)
     firsts = units(draw.normal(size=(2000, 64)))
@@ -93,6 +130,11 @@ def test_odd_vectors(spark):
     assert rows(found) == in_order(expected)
 
 
+def test_a_vector_with_a_null_is_not_taken_for_the_shorter_one(spark):
+    data = frame(spark, [(1, [1.0], 1), (2, [1.0, None], 1), (3, [1.0], 2)], EMBEDDING)
+    assert rows(EmbeddingDedup().groups(data)) == [(n, 0, n, True) for n in (1, 2, 3)]
+
+
 def test_no_vectors(spark):
     assert EmbeddingDedup().groups(frame(spark, [], EMBEDDING)).count() == 0
 
