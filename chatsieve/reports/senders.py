@@ -67,11 +67,17 @@ def suggest_blocks(
 def inbox_latest(
     messages: DataFrame, block_log: DataFrame, word_log: DataFrame, size: int = 20
 ) -> DataFrame:
-    """Each receiver's newest messages as the current rules show them; only those are masked."""
+    """Each receiver's newest messages as the current rules show them; only those are masked.
+
+    Counting in the window that picks them would shuffle every text. The inbox sizes come from the
+    two name columns instead, summed per pair before the blocks are looked up.
+    """
     rules = Rules.current(block_log, word_log)
-    kept = rules.drop_blocked(messages.where(F.col("receiver").isNotNull()))
-    newest = top_per_key(kept, ["receiver"], [F.desc("ts"), F.desc("seq")], size)
-    totals = kept.groupBy("receiver").agg(F.count("*").alias("inbox_size"))
+    addressed = messages.where(F.col("receiver").isNotNull())
+    newest_first = [F.desc("ts"), F.desc("seq")]
+    newest = top_per_key(rules.drop_blocked(addressed), ["receiver"], newest_first, size)
+    pairs = rules.drop_blocked(addressed.groupBy("receiver", "sender").count())
+    totals = pairs.groupBy("receiver").agg(F.sum("count").alias("inbox_size"))
     return rules.dictionary.mask(newest.join(totals, "receiver")).select(
         "receiver", "place", "seq", "ts", "sender", "text", "inbox_size"
     )
