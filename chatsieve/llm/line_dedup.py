@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.arrays import let
 from chatsieve.llm.batches import offsets_of, places_in, text_function
 from chatsieve.llm.hashing import RangeHashes
+from chatsieve.llm.line_chance import beyond_chance
 from chatsieve.llm.patience import common_blocks, moved_blocks
 from chatsieve.llm.rows import attach, unused_name
 from chatsieve.operators.joins import skewed_join
@@ -30,7 +31,8 @@ _DOCUMENT = ("doc_id", "digest")
 _PART = (*_DOCUMENT, "part")
 _OUTLINE = """ARRAY<STRUCT<
     lines: ARRAY<STRUCT<hash: BIGINT, size: INT, number: INT>>,
-    keys: ARRAY<STRUCT<key: BIGINT, first: INT, last: INT>>
+    keys: ARRAY<STRUCT<key: BIGINT, first: INT, last: INT>>,
+    short: ARRAY<STRUCT<line: STRING, number: INT>>
 >>"""
 
 
@@ -46,19 +48,21 @@ def remove_repeated_blocks(
     compared without the ASCII white space around them; blank ones are skipped, and go only with
     a block around them. Every row stays, with an empty text if nothing else is left of it.
 
-    A line that is too short to be a block is common by chance, so it is looked up together with
-    its neighbours. A hash in at most ``max_frequency`` documents is rare, and pairs each of them
-    with the first. A more frequent one would pair one document with much of the corpus; as it
-    stands for a block that this document has, its lines are deleted without an alignment.
+    A line that is too short to be a block may be common by chance. It goes together with its
+    neighbours, or alone if far more documents have it than its words explain (``beyond_chance``).
+
+    A hash in at most ``max_frequency`` documents is rare, and pairs each of them with the first.
+    A more frequent one would pair one document with much of the corpus; as it stands for a block
+    that this document has, its lines are deleted without an alignment.
 
     Rows with a null id or text are left alone, and so are repeats within one text. Rows with the
     same id are not compared with each other.
     """
     outline = text_function(lambda texts: _outlines(texts, min_block_chars), _OUTLINE)
     document = {"doc_id": F.col("doc_id"), "digest": F.xxhash64("text")}
+    known = docs.where(F.col("doc_id").isNotNull())
     outlines = materialize(
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", document["digest"].alias("digest"), outline("text").alias("outline"))
+        known.select("doc_id", document["digest"].alias("digest"), outline("text").alias("outline"))
         .select(*_DOCUMENT, F.posexplode_outer("outline").alias("part", "content"))
         .select(*_PART, "content.*")
         .dropDuplicates(_PART),
@@ -67,15 +71,24 @@ def remove_repeated_blocks(
     repeats = materialize(_repeated_keys(outlines), "repeats")
     is_rare = F.col("frequency") <= max_frequency
     frequent_blocks = repeats.where(~is_rare).select(*_DOCUMENT, "first", "last")
+    short = outlines.select(*_DOCUMENT, F.inline("short"))
+    boilerplate = beyond_chance(_repeated_lines(short), known)
+    lone_lines = (
+        skewed_join(short, boilerplate, "line")
+        .where(F.col("origin") < F.col("doc_id"))
+        .select(*_DOCUMENT, F.col("number").alias("first"), F.col("number").alias("last"))
+    )
     cuts = materialize(
         _aligned_blocks(repeats.where(is_rare), outlines, min_block_chars)
         .unionByName(frequent_blocks)
+        .unionByName(lone_lines)
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set(F.struct("first", "last")).alias("blocks")),
         "cuts",
     )
     discard(outlines)
     discard(repeats)
+    discard(boilerplate)
 
     found = unused_name(docs, "cuts")
     text, count = _without_blocks(F.col("text"), F.col(found)["blocks"])
@@ -84,7 +97,7 @@ def remove_repeated_blocks(
 
 
 def _outlines(texts: list[str], min_chars: int) -> pa.Array:
-    """Per part of each text, its non-blank lines and the hashes of its shortest blocks."""
+    """Per part of each text, its non-blank lines, its shortest blocks and its short lines."""
     stripped = ([line.strip(_BLANKS) for line in text.split("\n")] for text in texts)
     numbered = [[(at, line) for at, line in enumerate(lines) if line] for lines in stripped]
     # A shortest block has at most ``min_chars`` lines, so each lies wholly in some part.
@@ -107,9 +120,18 @@ def _outlines(texts: list[str], min_chars: int) -> pa.Array:
         "first": numbers[starts],
         "last": numbers[stops - 1],
     }
+    places = np.flatnonzero(sizes < min_chars)
+    short = {
+        "line": pa.array([flat[place][1] for place in places], pa.string()),
+        "number": numbers[places],
+    }
     offsets = offsets_of(counts)
-    lists = [_lists(lines, offsets), _lists(keys, np.searchsorted(starts, offsets))]
-    contents = pa.StructArray.from_arrays(lists, ["lines", "keys"])
+    lists = [
+        _lists(lines, offsets),
+        _lists(keys, np.searchsorted(starts, offsets)),
+        _lists(short, np.searchsorted(places, offsets)),
+    ]
+    contents = pa.StructArray.from_arrays(lists, ["lines", "keys", "short"])
     return pa.ListArray.from_arrays(offsets_of([len(own) for own in firsts]), contents)
 
 
@@ -143,6 +165,12 @@ def _repeated_keys(outlines: DataFrame) -> DataFrame:
     return skewed_join(uses, shared, "key").where(F.col("origin.doc_id") < F.col("doc_id"))
 
 
+def _repeated_lines(uses: DataFrame) -> DataFrame:
+    """Each shared ``line``, its first document and the number of ``repeats`` in further ones."""
+    repeats = (F.count_distinct("doc_id") - 1).alias("repeats")
+    return uses.groupBy("line").agg(F.min("doc_id").alias("origin"), repeats).where("repeats > 0")
+
+
 def _origin() -> Column:
     return F.struct("doc_id", "part").alias("origin")
 
@@ -163,7 +191,7 @@ def _aligned_blocks(repeats: DataFrame, outlines: DataFrame, min_chars: int) ->
 
     pairs = repeats.select(*_PART, "origin").distinct()
     origins = outlines.select(_origin(), F.col("lines.hash").alias("earlier"))
-    pairs = skewed_join(pairs, outlines.drop("keys"), *_PART)
+    pairs = skewed_join(pairs, outlines.select(*_PART, "lines"), *_PART)
     pairs = skewed_join(pairs, origins, "origin")
     return pairs.select(*_DOCUMENT, F.inline(shared_blocks("earlier", "lines")))
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -18,14 +21,35 @@ from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, with
 A, B, C, D = (prose(seed, 10) for seed in "ABCD")
 
 
+def plain_boilerplate(texts):
+    """The lines that far more texts have than independently drawn words would give."""
+    lines = [[line.strip() for line in text.split("\n") if line.strip()] for text in texts]
+    holders = Counter(line for own in lines for line in set(own))
+    words = {line: regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()) for line in holders}
+    uses = Counter(word for own in lines for line in own for word in words[line])
+    lengths = Counter(len(words[line]) for own in lines for line in own)
+    found, total = set(), uses.total()
+    for line, count in holders.items():
+        shares, repeats = [uses[word] / total for word in words[line]], count - 1
+        mean = lengths[len(shares)] * math.prod(shares) if shares else count**2 / total
+        if repeats and repeats >= 4 * mean:
+            if math.exp(-mean) * (math.e * mean / repeats) ** repeats <= 1e-4:
+                found.add((line,))
+    return found
+
+
 def plain_dedup(texts, min_chars=20):
-    """Delete every line that lies in a long enough run of lines that an earlier text has."""
-    seen, results = set(), []
+    """Delete the boilerplate and the long enough runs of lines that an earlier text has."""
+    seen, results, boilerplate = set(), [], plain_boilerplate(texts)
     for text in texts:
         lines = text.split("\n")
         spans = [(a, b) for a in range(len(lines)) for b in range(a + 1, a + min_chars + 1)]
         runs = {(a, b): tuple(line.strip() for line in lines[a:b]) for a, b in spans}
-        runs = {span: run for span, run in runs.items() if sum(map(len, run)) >= min_chars}
+        runs = {
+            span: run
+            for span, run in runs.items()
+            if sum(map(len, run)) >= min_chars or run in boilerplate
+        }
         cut = {line for span, run in runs.items() if run in seen for line in range(*span)}
         results.append("\n".join(line for at, line in enumerate(lines) if at not in cut))
         seen.update(runs.values())
@@ -86,6 +110,15 @@ def test_hand_worked_cases(spark):
     assert deduplicated(spark, texts) == list(expected)
 
 
+def test_short_boilerplate_goes_alone_while_an_equally_common_chance_line_stays(spark):
+    # Made-up pages, in whose prose "th" is one of the commonest words.
+    short = ["Read more", "Menu", "* * *", "Th."]
+    own = [(f"{prose(n, 30)} {'th ' * 9}end", prose(-n - 1, 30)) for n in range(80)]
+    texts = [f"{head}\n {short[n % 4]}\n{tail}" for n, (head, tail) in enumerate(own)]
+    expected = [text if n < 4 or n % 4 == 3 else "\n".join(own[n]) for n, text in enumerate(texts)]
+    assert deduplicated(spark, texts) == expected
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     long = [f"line number {number} of a long text" for number in range(60_000)]
     unchanged = [*enumerate(ODD_TEXTS), (None, A), (10, A), (10, A), (10, B), (20, "\n".join(long))]
