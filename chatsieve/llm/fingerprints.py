@@ -22,14 +22,18 @@ from chatsieve.llm.hashing import scramble
 from chatsieve.llm.terms import MAX_BROADCAST_TERMS, TermTable, Weigh, Words, term_counts
 
 SEPARATOR = ":"
+# A text's subsets end where all further ones together are expected to hold so few of its words.
+NEGLIGIBLE_TERMS = 0.05
 
 
 @dataclass(frozen=True)
 class Subsets:
-    """``count`` random subsets of a lexicon, of which the k-th keeps the share ``shrink ** k``.
+    """Random subsets of a lexicon, of which the k-th keeps the share ``shrink ** k``.
 
-    Large subsets suit short texts and small ones long texts. A text with fewer than ``min_terms``
-    lexicon words is signed by all its words, lest unrelated short texts all look the same.
+    Large subsets suit short texts and small ones long texts. Every text is signed over the first
+    ``count``, and over further ones until they are too small to hold its words, so a fingerprint
+    grows with the logarithm of their number. A text with fewer than ``min_terms`` lexicon words is
+    signed by all its words, lest unrelated short texts all look the same.
     """
 
     count: int = 48
@@ -44,12 +48,19 @@ class Subsets:
         is_short = np.diff(np.searchsorted(np.flatnonzero(is_kept), offsets)) < self.min_terms
         terms, offsets = _select(terms, offsets, is_kept | np.repeat(is_short, np.diff(offsets)))
 
-        signatures = [_signatures(terms, offsets)]
-        salts = scramble(np.arange(1, self.count + 1, dtype=np.uint64) + np.uint64(self.seed << 32))
+        signatures, counts = [_signatures(terms, offsets)], self._needed(np.diff(offsets))
+        numbers = np.arange(1, max(counts, default=0) + 1, dtype=np.uint64)
+        salts = scramble(numbers + np.uint64(self.seed << 32))
         for number, salt in enumerate(salts | np.uint64(1), 1):
             is_member = terms.view(np.uint64) * salt < np.uint64(self.shrink**number * 2**64)
             signatures.append(_signatures(*_select(terms, offsets, is_member)))
-        return pa.array(map(SEPARATOR.join, zip(*signatures)), pa.string())
+        kept = (own[: 1 + count] for own, count in zip(zip(*signatures), counts))
+        return pa.array(map(SEPARATOR.join, kept), pa.string())
+
+    def _needed(self, sizes: np.ndarray) -> list[int]:
+        """The number of subsets for texts that are signed by so many words."""
+        share = NEGLIGIBLE_TERMS * (1 - self.shrink) / np.maximum(sizes, 1)
+        return np.maximum(np.log(share) // math.log(self.shrink), self.count).astype(int).tolist()
 
 
 @dataclass(frozen=True)
@@ -93,12 +104,13 @@ class IMatch:
 
         With subsets that shrink geometrically, texts of Jaccard similarity J are expected to agree
         in ``log(1 - J) / log(shrink)`` non-blank signatures; this solves that for J. Equal
-        fingerprints give exactly 1.
+        fingerprints give exactly 1. A signature that only the longer one has is no agreement.
         """
         agreements = F.zip_with(
             F.split(left, SEPARATOR), F.split(right, SEPARATOR), lambda a, b: (a == b) & (a != "")
         )
-        estimate = 1 - F.pow(F.lit(self.subsets.shrink), F.size(F.array_remove(agreements, False)))
+        agreed = F.size(F.filter(agreements, lambda agrees: agrees))
+        estimate = 1 - F.pow(F.lit(self.subsets.shrink), agreed)
         return F.when(left == right, 1.0).otherwise(estimate)
 
 

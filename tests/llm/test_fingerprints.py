@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 from statistics import mean
 
+import pytest
 import regex
 from hypothesis import given
 from hypothesis import settings as examples
@@ -75,6 +76,19 @@ def test_likeness_follows_the_share_of_common_lexicon_words(spark):
         assert abs(found[changes] - mean(jaccard(a, b) for n, a, b in pairs if n == changes)) < 0.08
 
 
+@pytest.mark.parametrize("size", [20_000, 1_000_000])
+def test_likeness_holds_for_very_long_texts(spark, size):
+    words = [f"w{number}" for number in range(2 * size)]
+    whole, other = " ".join(words[:size]), " ".join(words[size:])
+    model = IMatch.fit(documents(spark, enumerate([whole, other])), (0, 1))
+    probes = [whole, " ".join(words[: size * 85 // 100]), other, words[-1]]
+    prints = model.fingerprint(documents(spark, enumerate(probes)))
+    (_, own), *others = rows(prints, "doc_id", "fingerprint")
+    compared = frame(spark, others, "doc_id BIGINT, fingerprint STRING")
+    found = dict(rows(compared.select("doc_id", model.likeness(F.lit(own), F.col("fingerprint")))))
+    assert found == {1: pytest.approx(0.85, abs=0.15), 2: 0, 3: 0}
+
+
 def test_odd_rows_get_the_same_fingerprints_from_a_broadcast_and_a_joined_lexicon(spark):
     long = prose("long", 200_000)
     texts = [*ODD_TEXTS, *TEXTS[:9], "one two", "three four", long, f"{long} {TEXTS[0]}"]
