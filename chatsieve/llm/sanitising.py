@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.arrays import let, running
 from chatsieve.llm.entities import PERSONAL_DATA, WORD, Detector, lower_words, matches
+from chatsieve.llm.families import near_copy_families
 from chatsieve.llm.rows import attach, unused_name
 from chatsieve.operators.joins import skewed_join
 from chatsieve.sources.workspace import discard, materialize
 
 TERM = "term"
-SHINGLE_WORDS = 5
+
+_ENTITY = ("kind", "entity")
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,8 @@ class Sanitiser:
 
     ``window``: a term co-occurs with an entity if it is part of a mention or at most so many words
     from one, with no other match of that kind in between.
-    ``min_support``: in how many unrelated texts that must happen. Copies of one text say no more
-    than the text itself.
+    ``min_support``: in how many unrelated texts that must happen. A text counts once with all
+    its copies and near copies.
     ``generalise_at``: from this disclosure on, a term is replaced by what kind of data it hints at.
     ``remove_at``: from this disclosure on, it is deleted.
     ``max_broadcast``: up to so many revealing terms are broadcast, as hashes; more are shuffled.
@@ -66,6 +68,12 @@ class Sanitiser:
     def revealing_terms(self, docs: DataFrame) -> DataFrame:
         """Each ``term`` to hide, with its greatest ``disclosure`` and that entity's ``kind``."""
         mentions = materialize(self._mentions(docs), "mentions")
+        recurring = materialize(self._supported(mentions, "digest"), "recurring")
+        texts = materialize(_words_by_text(docs, recurring), "texts")
+        families = near_copy_families(texts)
+        supported = materialize(
+            self._supported(skewed_join(recurring, families, "digest"), "family"), "supported"
+        )
         frequencies = (
             docs.select(F.explode(F.array_distinct(lower_words(F.col("text")))).alias("term"))
             .groupBy("term")
@@ -75,7 +83,7 @@ class Sanitiser:
         mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
         disclosure = F.try_divide(mutual_information, information).alias("disclosure")
         terms = materialize(
-            skewed_join(self._co_occurrences(mentions), frequencies, "term")
+            skewed_join(self._co_occurrences(supported), frequencies, "term")
             .select("term", "kind", disclosure)
             .where(F.col("disclosure") >= self.generalise_at)
             .groupBy("term")
@@ -83,7 +91,8 @@ class Sanitiser:
             .select("term", "worst.*"),
             "revealing",
         )
-        discard(mentions)
+        for table in (mentions, recurring, texts, families, supported):
+            discard(table)
         return terms
 
     def _mentions(self, docs: DataFrame) -> DataFrame:
@@ -113,30 +122,27 @@ class Sanitiser:
             text,
             F.monotonically_increasing_id().alias("row"),
             F.xxhash64(text).alias("digest"),
-            let(lower_words(text), _least_shingle).alias("family"),
         )
         found = F.concat(*map(mentions_of, self.detectors))
-        return numbered.select("row", "digest", "family", F.inline(found))
+        return numbered.select("row", "digest", F.inline(found))
+
+    def _supported(self, mentions: DataFrame, unit: str) -> DataFrame:
+        """The mentions of entities that occur with at least ``min_support`` values of ``unit``."""
+        spread = mentions.groupBy(*_ENTITY).agg(F.count_distinct(unit).alias("support"))
+        entities = spread.where(F.col("support") >= self.min_support).select(*_ENTITY)
+        return skewed_join(mentions, entities, *_ENTITY)
 
     def _co_occurrences(self, mentions: DataFrame) -> DataFrame:
         """Well supported pairs of entity and term, and the documents with the entity and both."""
-        entity, pair = ("kind", "entity"), ("kind", "entity", "with_entity", "term")
-        recurring = (
-            mentions.groupBy(*entity)
-            .agg(F.count_distinct("row").alias("with_entity"))
-            .where(F.col("with_entity") >= self.min_support)
-        )
-        by_family = (
-            skewed_join(mentions, recurring, *entity)
+        pair = (*_ENTITY, "with_entity", "term")
+        entities = mentions.groupBy(*_ENTITY).agg(F.count_distinct("row").alias("with_entity"))
+        return (
+            skewed_join(mentions, entities, *_ENTITY)
             .withColumn("term", F.explode(F.array_distinct("terms")))
             .groupBy(*pair, "family")
-            .agg(F.count_distinct("row").alias("rows"), F.count_distinct("digest").alias("texts"))
-        )
-        # The effective number of families, which a few strays from a large one hardly raise.
-        support = F.pow(F.sum("texts"), 2) / F.sum(F.pow("texts", 2))
-        return (
-            by_family.groupBy(*pair)
-            .agg(F.sum("rows").alias("with_both"), support.alias("support"))
+            .agg(F.count_distinct("row").alias("rows"))
+            .groupBy(*pair)
+            .agg(F.sum("rows").alias("with_both"), F.count("*").alias("support"))
             .where(F.col("support") >= self.min_support)
         )
 
@@ -188,10 +194,13 @@ class Sanitiser:
         return F.transform(needed, lambda span: F.struct(*(span[x].alias(x) for x in fields)))
 
 
-def _least_shingle(words: Column) -> Column:
-    """A one-value MinHash, which near copies are likely to share."""
-    return F.array_min(
-        F.transform(words, lambda _, index: F.xxhash64(F.slice(words, index + 1, SHINGLE_WORDS)))
+def _words_by_text(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The ``digest`` and ``words`` of each distinct text that has one of the mentions."""
+    return (
+        docs.select(F.xxhash64("text").alias("digest"), "text")
+        .join(mentions.select("digest").distinct(), "digest", "semi")
+        .dropDuplicates(["digest"])
+        .select("digest", lower_words(F.col("text")).alias("words"))
     )
 
 

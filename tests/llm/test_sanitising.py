@@ -97,6 +97,16 @@ def test_copies_and_near_copies_are_no_evidence(spark):
     assert rows(Sanitiser().revealing_terms(documents(spark, enumerate(texts)))) == []
 
 
+def test_a_large_group_of_near_copies_counts_once_beside_unrelated_texts(spark):
+    unrelated = [f"{prose(n, 100)} quillmoor ann@example.org" for n in range(3)]
+    too_few = [f"{prose(n, 100)} lantern bob@example.org" for n in range(3, 5)]
+    texts = unrelated + too_few + [f"{prose(n, 300)} ann bob example org" for n in range(5, 300)]
+    texts += [f"{edited(prose(0, 100), n, 2)} quillmoor ann@example.org" for n in range(100)]
+    texts += [f"{edited(prose(3, 100), n, 2)} lantern bob@example.org" for n in range(100)]
+    found = Sanitiser().revealing_terms(documents(spark, enumerate(texts)))
+    assert rows(found) == [("quillmoor", pytest.approx(1), "email")]
+
+
 def test_any_pattern_can_be_protected(spark):
     texts = [f"{prose(n, 40)} greyscale needs moonwort" for n in range(4)] + ["needs"] * 50
     sanitiser = Sanitiser([Detector("illness", "(?i)greyscale")])
