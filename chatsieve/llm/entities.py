@@ -35,10 +35,7 @@ class Detector:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Each match's ``value``, ``start`` and ``end`` in code points, and the text around it.
-
-    ``before`` and ``after`` reach to the neighbouring matches.
-    """
+    """Each match's ``value``, ``start`` and ``end`` in code points."""
 
     def locate(parts: Column) -> Column:
         values, gaps = parts["values"], parts["gaps"]
@@ -49,8 +46,6 @@ def matches(text: Column, pattern: str) -> Column:
                 values[index].alias("value"),
                 (end - F.length(values[index])).alias("start"),
                 end.alias("end"),
-                gaps[index].alias("before"),
-                gaps[index + 1].alias("after"),
             ),
         )
 

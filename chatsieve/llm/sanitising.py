@@ -30,8 +30,8 @@ _ENTITY = ("kind", "entity")
 class Sanitiser:
     """What is protected, and how much of it a term may disclose.
 
-    ``window``: a term co-occurs with an entity if it is part of a mention or at most so many words
-    from one, with no other match of that kind in between.
+    A term co-occurs with an entity if one document has both, however far apart.
+
     ``min_support``: in how many unrelated texts that must happen. A text counts once with all
     its copies and near copies.
     ``generalise_at``: from this disclosure on, a term is replaced by what kind of data it hints at.
@@ -40,7 +40,6 @@ class Sanitiser:
     """
 
     detectors: Sequence[Detector] = PERSONAL_DATA
-    window: int = 20
     min_support: float = 3
     generalise_at: float = 0.9
     remove_at: float = 0.99
@@ -83,7 +82,7 @@ class Sanitiser:
         mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
         disclosure = F.try_divide(mutual_information, information).alias("disclosure")
         terms = materialize(
-            skewed_join(self._co_occurrences(supported), frequencies, "term")
+            skewed_join(self._co_occurrences(supported, texts), frequencies, "term")
             .select("term", "kind", disclosure)
             .where(F.col("disclosure") >= self.generalise_at)
             .groupBy("term")
@@ -96,35 +95,27 @@ class Sanitiser:
         return terms
 
     def _mentions(self, docs: DataFrame) -> DataFrame:
-        """A row per mention of an entity, with the ``terms`` around it."""
+        """Per text ``digest`` and entity in it, the number of ``rows`` with that text."""
         text = F.col("text")
 
-        def last_words(words: Column) -> Column:
-            skipped = F.greatest(F.size(words) - self.window, F.lit(0))
-            return F.slice(words, skipped + 1, self.window)
-
         def mentions_of(detector: Detector) -> Column:
             return F.transform(
                 detector.find(text),
                 lambda match: F.struct(
                     F.lit(detector.kind).alias("kind"),
                     detector.canonical(match["value"]).alias("entity"),
-                    F.concat(
-                        let(lower_words(match["before"]), last_words),
-                        lower_words(match["value"]),
-                        F.slice(lower_words(match["after"]), 1, self.window),
-                    ).alias("terms"),
                 ),
             )
 
         has_clue = text.rlike("|".join(f"(?:{detector.clue})" for detector in self.detectors))
-        numbered = docs.where(has_clue).select(
-            text,
-            F.monotonically_increasing_id().alias("row"),
-            F.xxhash64(text).alias("digest"),
+        found = F.array_distinct(F.concat(*map(mentions_of, self.detectors)))
+        return (
+            docs.where(has_clue)
+            .select(text, F.xxhash64(text).alias("digest"))
+            .select("digest", F.inline(found))
+            .groupBy("digest", *_ENTITY)
+            .agg(F.count("*").alias("rows"))
         )
-        found = F.concat(*map(mentions_of, self.detectors))
-        return numbered.select("row", "digest", F.inline(found))
 
     def _supported(self, mentions: DataFrame, unit: str) -> DataFrame:
         """The mentions of entities that occur with at least ``min_support`` values of ``unit``."""
@@ -132,15 +123,16 @@ class Sanitiser:
         entities = spread.where(F.col("support") >= self.min_support).select(*_ENTITY)
         return skewed_join(mentions, entities, *_ENTITY)
 
-    def _co_occurrences(self, mentions: DataFrame) -> DataFrame:
+    def _co_occurrences(self, mentions: DataFrame, texts: DataFrame) -> DataFrame:
         """Well supported pairs of entity and term, and the documents with the entity and both."""
         pair = (*_ENTITY, "with_entity", "term")
-        entities = mentions.groupBy(*_ENTITY).agg(F.count_distinct("row").alias("with_entity"))
+        entities = mentions.groupBy(*_ENTITY).agg(F.sum("rows").alias("with_entity"))
+        terms = texts.select("digest", F.array_distinct("words").alias("terms"))
         return (
-            skewed_join(mentions, entities, *_ENTITY)
-            .withColumn("term", F.explode(F.array_distinct("terms")))
+            skewed_join(skewed_join(mentions, entities, *_ENTITY), terms, "digest")
+            .withColumn("term", F.explode("terms"))
             .groupBy(*pair, "family")
-            .agg(F.count_distinct("row").alias("rows"))
+            .agg(F.sum("rows").alias("rows"))
             .groupBy(*pair)
             .agg(F.sum("rows").alias("with_both"), F.count("*").alias("support"))
             .where(F.col("support") >= self.min_support)

@@ -107,11 +107,24 @@ def test_a_large_group_of_near_copies_counts_once_beside_unrelated_texts(spark):
     assert rows(found) == [("quillmoor", pytest.approx(1), "email")]
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_the_document(spark):
+    texts = [f"Quillmoor {prose(n, 100)} ann@example.org" for n in range(4)]
+    texts += [f"{prose(n, 100)} lantern 42 pays {CARD}" for n in range(4, 8)]
+    texts += [f"{prose(n, 300)} ann example org 42 pays 4111 or 1111" for n in range(8, 200)]
+    assert rows(Sanitiser().revealing_terms(documents(spark, enumerate(texts)))) == [
+        ("lantern", pytest.approx(1), "card"),
+        ("quillmoor", pytest.approx(1), "email"),
+    ]
+
+
 def test_any_pattern_can_be_protected(spark):
     texts = [f"{prose(n, 40)} greyscale needs moonwort" for n in range(4)] + ["needs"] * 50
     sanitiser = Sanitiser([Detector("illness", "(?i)greyscale")])
     first = sanitiser.sanitise(documents(spark, enumerate(texts))).orderBy("doc_id").first()
-    assert first.sanitised == f"{prose(0, 40)} [illness] needs "
+    # Only the texts with the illness have prose, so a word in three of them reveals it too.
+    holders = {word: sum(word in text.split() for text in texts) for word in texts[0].split()}
+    kept = " ".join(word if holders[word] < 3 else "" for word in prose(0, 40).split())
+    assert first.sanitised == f"{kept} [illness] needs "
 
 
 def test_no_documents(spark):
