@@ -6,6 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_SETTINGS = {
+    # Streams accept rows however late they are, so their state must not be bound to the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Otherwise every partition of every stateful step reserves megabytes of disk, even if empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,10 +30,7 @@ SETTINGS = {
     # Micro-batches and graph steps build the same plans over and over; make that cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams accept rows however late they are, so their state must not be bound to the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **STATE_SETTINGS,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

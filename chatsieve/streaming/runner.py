@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,13 +10,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chatsieve.session import STATE_SETTINGS
 from chatsieve.sources.files import Location
 from chatsieve.sources.keyed_table import KeyedTable
 from chatsieve.sources.workspace import cached
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -48,8 +52,11 @@ class Run:
         return replace(self, checkpoint=self.checkpoint / name)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream, with its state on disk unless the session names another state store."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger)
+        with _state_on_disk(self.checkpoint.spark):
+            return writer.start()
 
     def append_files(
         self, stream: DataFrame, target: Location, *partition_by: str
@@ -99,6 +106,20 @@ def stop_cleanly(query: StreamingQuery) -> None:
     query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks; a stream copies them when it starts."""
+    with _STARTING:
+        missing = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
+
+
 def _last_report(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress["timestamp"] if progress else None

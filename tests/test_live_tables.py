@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatsieve import Tables, schemas, sql
+from chatsieve.session import SETTINGS
 from chatsieve.sources.folder_log import FolderLog
 from chatsieve.sources.keyed_table import KeyedTable
 from chatsieve.sources.replay import Replay
@@ -19,7 +20,7 @@ from chatsieve.streaming.block_triggers import block_triggers
 from chatsieve.streaming.live_rules import LiveWords
 from chatsieve.streaming.resends import drop_resends
 from chatsieve.streaming.runner import Run
-from tests.helpers import assert_matches_sql, at, frame, rows
+from tests.helpers import assert_matches_sql, at, frame, rows, settings
 
 TABLE_STREAMS = [
     "stream_conversation_sessions",
@@ -28,6 +29,8 @@ TABLE_STREAMS = [
     "stream_repeat_offenders",
     "stream_rule_tables",
 ]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 @pytest.fixture
@@ -40,6 +43,23 @@ def shuffled_arrival(monkeypatch):
     monkeypatch.setattr(Replay, "in_arrival_order", shuffled)
 
 
+@pytest.fixture
+def no_state_settings(spark):
+    """The session says nothing about state, like one that was not made by ``build_session``."""
+    own = {name: value for name, value in SETTINGS.items() if ".stateStore." in name}
+    with settings(spark, own):
+        for name in own:
+            spark.conf.unset(name)
+        yield
+
+
+def state_places(stream):
+    """Where the stateful steps of a stream have kept their rows, once it has caught up."""
+    stream.awaitTermination()
+    steps = stream.lastProgress.stateOperators
+    return {"disk" if "rocksdbSstFileSize" in step.customMetrics else "heap" for step in steps}
+
+
 def send(spark, log, *messages):
     log.append(frame(spark, messages, schemas.MESSAGE))
 
@@ -158,3 +178,34 @@ def test_a_lateness_bound_lets_old_state_go(spark, home, job):
 
     assert state_rows_after(day=0, count=50) >= 50
     assert state_rows_after(day=1, count=1) < 20
+
+
+@pytest.mark.parametrize("job", ["resends", "floods", "triggers"])
+def test_state_stays_off_the_heap_in_a_plain_session(spark, home, no_state_settings, job):
+    log, run = FolderLog(home / "in", schemas.MESSAGE), Run(home / "run")
+    blocks, out = FolderLog(home / "blocks", schemas.BLOCK_LOG).create(), home / "out"
+    starts = {
+        "resends": lambda: run.append_files(drop_resends(log.stream()), out),
+        "floods": lambda: floods.start_flood_alerts(log.stream(), floods.alert_table(out), run),
+        "triggers": lambda: run.append_files(block_triggers(log.stream(), blocks.stream()), out),
+    }
+    send(spark, log, (0, at(), "b", "a", "hi"))
+    before = spark.conf.getAll
+    assert state_places(starts[job]()) == {"disk"}
+    assert spark.conf.getAll == before
+
+
+def test_a_chosen_state_store_is_used_and_its_checkpoint_resumes(spark, home, no_state_settings):
+    log, alerts = FolderLog(home / "in", schemas.MESSAGE), floods.alert_table(home / "alerts")
+
+    def catch_up():
+        return state_places(floods.start_flood_alerts(log.stream(), alerts, Run(home / "run")))
+
+    send(spark, log, *((seq, at(), "b", f"r{seq}", "hi") for seq in range(9)))
+    spark.conf.set(STATE_STORE, HEAP_STORE)
+    assert catch_up() == {"heap"}
+    assert spark.conf.get(STATE_STORE, None) == HEAP_STORE
+    spark.conf.unset(STATE_STORE)
+    send(spark, log, (9, at(), "b", "r0", "hi"), (10, at(), "b", "r9", "hi"))
+    assert catch_up() == {"heap"}
+    assert rows(alerts.read()) == [("b", at(minutes=-5), 10, 11), ("b", at(), 10, 11)]
